@@ -1,5 +1,7 @@
 """Exact arithmetic on stored prices and their display formats, as SQL fragments."""
 
+from quotelake.schemas import PRICE_TYPE
+
 TICKS_PER_UNIT = 10_000
 
 
@@ -8,6 +10,11 @@ def ticks(price: str) -> str:
     return f"CAST(rint(CAST({price} AS DOUBLE) * {TICKS_PER_UNIT}) AS BIGINT)"
 
 
+def from_ticks(count: str) -> str:
+    """The stored price with that many ten-thousandths."""
+    return f"CAST(CAST({count} AS DECIMAL(12,0)) / {TICKS_PER_UNIT} AS {PRICE_TYPE})"
+
+
 def change(price: str, base: str) -> str:
     """`price / base - 1` as a double. Equal ratios always give the same double."""
     return f"({ticks(price)} / {ticks(base)} - 1)"

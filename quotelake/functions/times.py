@@ -30,3 +30,8 @@ def slot_number(timestamp: str, micros: int) -> str:
 def utc_date(timestamp: str) -> str:
     """The UTC date of a timestamp."""
     return f"date_from_unix_date(CAST({slot_number(timestamp, MICROS_PER_DAY)} AS INT))"
+
+
+def utc_month(timestamp: str) -> str:
+    """The UTC month of a timestamp, as yyyy-MM."""
+    return f"left(CAST({utc_date(timestamp)} AS STRING), 7)"

@@ -10,13 +10,13 @@ from quotelake import schemas
 from quotelake.feeds.records import last_valid
 from quotelake.feeds.responses import logged_payloads, with_status
 from quotelake.feeds.statements import statement_records
-from quotelake.functions.times import instant, utc_date
+from quotelake.functions.times import instant, utc_month
 from quotelake.operators.execution import cached, run_together
 from quotelake.sources.landing import read_landing
 from quotelake.sources.store import Store
 from quotelake.sources.tables import Table
 
-_LOG_MONTH = f"coalesce(left(CAST({utc_date('extracted_at')} AS STRING), 7), 'unknown')"
+_LOG_MONTH = f"coalesce({utc_month('extracted_at')}, 'unknown')"
 
 
 def land_files(store: Store, folder: str) -> DataFrame:

@@ -60,6 +60,13 @@ MEASURES = tuple(MEASURE_KEYS)
 TOTALS = ("total_assets", "total_liabilities", "total_shareholder_equity")
 HEADLINE_MEASURES = (*TOTALS, "retained_earnings", "shares_outstanding")
 
+# Measure -> the two measures that it is the sum of.
+SUBTOTALS = {
+    "total_assets": ("total_current_assets", "total_non_current_assets"),
+    "total_liabilities": ("total_current_liabilities", "total_non_current_liabilities"),
+    "cash_and_short_term_investments": ("cash_and_cash_equivalents", "short_term_investments"),
+}
+
 PRICE_KEY = ("stock_id", "price_date")
 STATEMENT_KEY = ("stock_id", "fiscal_date_ending", "period_type")
 STATEMENT_VALUES = ("reported_currency", *MEASURES)

@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotelake.schemas import BAR, PRICE_FEED
+from quotelake.schemas import BAR, BAR_DDL, PRICE_FEED
 from quotelake.serving import views
 from quotelake.watchlist.schedule import due, tracked
 
@@ -15,6 +15,10 @@ HISTORY_ROWS = 10
 NEWEST_RESPONSES = 3
 NEWEST_PRICES = 6
 
+_HEAD = "section string, ticker string, row_rank int, company_name string"
+DASHBOARD = f"{_HEAD}, price_date date, {BAR_DDL}"
+LAYER_STATUS = f"{_HEAD}, log_id bigint, status string, price_date date, {BAR_DDL}"
+
 
 def dashboard(prices: DataFrame, stocks: DataFrame) -> DataFrame:
     """The tracked `stocks`, their peak days (`max_days`) and their newest prices (`history`)."""

@@ -34,6 +34,10 @@ class Folder:
     def make(self, subfolder: str = "") -> None:
         self._fs.mkdirs(self._child(subfolder))
 
+    def rename(self, name: str, new_name: str) -> None:
+        if not self._fs.rename(self._child(name), self._child(new_name)):
+            raise OSError(f"Could not rename {name} to {new_name} in {self.path}.")
+
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._child(name))
         try:
