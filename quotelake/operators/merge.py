@@ -6,10 +6,14 @@ from pyspark.sql import DataFrame
 
 
 def pair_up(old: DataFrame, new: DataFrame, key: Sequence[str]) -> DataFrame:
-    """One row per key of either table, with its other columns in the structs `old` and `new`."""
-    others = ", ".join(name for name in old.columns if name not in key)
-    return old.selectExpr(*key, f"struct({others}) AS old").join(
-        new.selectExpr(*key, f"struct({others}) AS new"), list(key), "full"
+    """One row per key of either table, with their common columns in the structs `old` and `new`.
+
+    Columns that only the old table has stay as they are.
+    """
+    common = ", ".join(name for name in old.columns if name in new.columns and name not in key)
+    own = [name for name in old.columns if name not in new.columns]
+    return old.selectExpr(*key, *own, f"struct({common}) AS old").join(
+        new.selectExpr(*key, f"struct({common}) AS new"), list(key), "full"
     )
 
 
@@ -25,7 +29,7 @@ def merge(
     values: Sequence[str],
     version: Sequence[str] = (),
 ) -> DataFrame:
-    """Insert each change, or let it replace the stored row whole, nulls included.
+    """Insert each change, or let all its columns replace the stored ones, nulls included.
 
     With `version` columns, a change that sorts before the stored row is ignored, which makes the
     result independent of the order in which batches are merged. `merge_result` tells whether a
@@ -37,12 +41,12 @@ def merge(
     return (
         pair_up(stored, changes, key)
         .selectExpr(
-            *key,
-            f"if({keeps_old}, old, new) AS merged",
+            "* EXCEPT (old, new)",
+            f"inline(array(if({keeps_old}, old, new)))",
             f"""CASE WHEN {keeps_old} THEN 'untouched'
                      WHEN old IS NULL THEN 'inserted'
-                     WHEN {fields('new', values)} = {fields('old', values)} THEN 'same'
+                     WHEN {fields("new", values)} = {fields("old", values)} THEN 'same'
                      ELSE 'updated' END AS merge_result""",
         )
-        .selectExpr(*key, "merged.*", "merge_result")
+        .selectExpr(*stored.columns, "merge_result")
     )

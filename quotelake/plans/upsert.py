@@ -23,7 +23,7 @@ def upsert(
     untouched = table.read(without=partitions).selectExpr("*", "'untouched' AS merge_result")
     if not partitions:
         return untouched
-    values = [name for name in table.columns if name not in (*table.key, *LINEAGE)]
+    values = [name for name in changes.columns if name not in (*table.key, *LINEAGE)]
     merged = merge(table.read(partitions), changes, table.key, values, LINEAGE if newer_only else ())
     return untouched.unionByName(table.replace_partitions(merged, partitions))
 

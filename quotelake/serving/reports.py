@@ -31,3 +31,14 @@ def formatted_statements(statements: DataFrame, stocks: DataFrame) -> DataFrame:
         f"{amount_text('total_liabilities')} AS liabilities_text",
         f"{amount_text('total_shareholder_equity')} AS equity_text",
     )
+
+
+def formatted_closes(snapshot: DataFrame) -> DataFrame:
+    """The close and volume of each row of the price snapshot."""
+    return snapshot.selectExpr(
+        "ticker",
+        "company_name",
+        "price_date",
+        f"{price_text('close_price')} AS close_text",
+        f"{count_text('volume')} AS volume_text",
+    )

@@ -33,6 +33,8 @@ class Store:
         Without a location, the store lives in scratch space until the application ends.
         """
         folder = Folder(spark, location) if location else Scratch(spark, "store")
+        if folder.names():
+            raise FileExistsError(f"{folder.path} isn't empty.")
         folder.create_text(_ORIGIN, Folder(spark, data_dir).uri)
         return cls(spark, folder.path)
 

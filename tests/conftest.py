@@ -3,7 +3,9 @@ import os
 import pytest
 
 from quotelake.session import get_session
+from quotelake.sources.exports import read_table
 from quotelake.sources.store import Store
+from tests import builders, markets
 
 
 def pytest_addoption(parser):
@@ -12,6 +14,7 @@ def pytest_addoption(parser):
         default="sf0.01",
         help="The folder in TEST_DATA_DIR that the whole-table tests read.",
     )
+    parser.addoption("--seed", type=int, default=0, help="The seed of the made-up awkward tables.")
 
 
 @pytest.fixture(scope="session")
@@ -29,3 +32,11 @@ def export(request) -> str:
 @pytest.fixture
 def store(spark, tmp_path) -> Store:
     return Store(spark, str(tmp_path / "store"))
+
+
+@pytest.fixture(scope="session", params=["given", "made_up"])
+def market(request, spark, export):
+    """A price table: the export's, or a made-up one that includes odd histories."""
+    if request.param == "given":
+        return read_table(spark, export, "fact_daily_prices")
+    return builders.prices(*markets.random_market(24, 380), *markets.ODD_HISTORIES)

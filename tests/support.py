@@ -1,15 +1,32 @@
 """Comparing Spark results with expected rows and with DuckDB."""
 
 import math
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from quotelake.sources.exports import TABLE_SCHEMAS
 
 
+@contextmanager
+def settings(spark: SparkSession, values: dict[str, str]):
+    """Change session settings for one block."""
+    before = {key: spark.conf.get(key, None) for key in values}
+    for key, value in values.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 def run_sql(sql: str, export: str) -> pa.Table:
     """Run DuckDB SQL with the export's tables as views."""
     with duckdb.connect() as connection:
@@ -49,8 +66,8 @@ def assert_same_rows(actual: list[tuple], expected: list[tuple], in_order: bool
     assert len(actual) == len(expected)
 
 
-def assert_matches_sql(frame: DataFrame, sql: str, export: str, in_order: bool = False) -> None:
-    actual, expected = frame.toArrow(), run_sql(sql, export)
+def assert_matches_sql(actual: pa.Table, sql: str, export: str, in_order: bool = False) -> None:
+    expected = run_sql(sql, export)
     assert [(f.name, _kind(f.type)) for f in actual.schema] == [
         (f.name, _kind(f.type)) for f in expected.schema
     ]

@@ -1,5 +1,7 @@
 """Every query whose result SQL can state gives the same rows as DuckDB does."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from quotelake.analytics import queries as analytics
@@ -8,6 +10,7 @@ from quotelake.audits import queries as audits
 from quotelake.audits import sql as audits_sql
 from quotelake.feeds import queries as feeds
 from quotelake.feeds import sql as feeds_sql
+from quotelake.operators.sequences import MAX_GROUP_ROWS_SETTING
 from quotelake.plans import queries as plans
 from quotelake.plans import sql as plans_sql
 from quotelake.serving import queries as serving
@@ -16,7 +19,8 @@ from quotelake.streaming import queries as streaming
 from quotelake.streaming import sql as streaming_sql
 from quotelake.watchlist import queries as watchlist
 from quotelake.watchlist import sql as watchlist_sql
-from tests.support import assert_matches_sql
+from tests.awkward_export import awkward_tables, write_export
+from tests.support import assert_matches_sql, settings
 
 EXPECTED = {
     feeds.classify_responses: feeds_sql.RESPONSE_STATUSES,
@@ -124,7 +128,35 @@ SORTED = {
     serving.silver_balances_tail,
 }
 
+# Results must not depend on any of these. The small group limit sends hot keys down the sliced path.
+AWKWARD_SETTINGS = {"spark.sql.session.timeZone": "Asia/Kathmandu", MAX_GROUP_ROWS_SETTING: "9"}
+
+
+@pytest.fixture(scope="module", params=["given", "awkward", "empty"])
+def data_dir(request, spark, export, tmp_path_factory):
+    if request.param == "given":
+        yield export
+    elif request.param == "empty":
+        yield write_export(tmp_path_factory.mktemp("empty"), {})
+    else:
+        tables = awkward_tables(request.config.getoption("--seed", 0))
+        with settings(spark, AWKWARD_SETTINGS):
+            yield write_export(tmp_path_factory.mktemp("awkward"), tables)
+
+
+@pytest.fixture(scope="module")
+def results(request, spark, data_dir):
+    """The selected queries, run side by side since each mostly waits for small Spark jobs."""
+    calls = (getattr(item, "callspec", None) for item in request.session.items)
+    selected = {call.params.get("query") for call in calls if call}
+    with ThreadPoolExecutor(6) as pool:
+        yield {
+            query: pool.submit(lambda query: query(spark, data_dir).toArrow(), query)
+            for query in EXPECTED
+            if query in selected
+        }
+
 
 @pytest.mark.parametrize("query", EXPECTED, ids=lambda query: query.__name__)
-def test_query_matches_sql(spark, export, query):
-    assert_matches_sql(query(spark, export), EXPECTED[query], export, in_order=query in SORTED)
+def test_query_matches_sql(results, data_dir, query):
+    assert_matches_sql(results[query].result(), EXPECTED[query], data_dir, in_order=query in SORTED)
