@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from quotelake.functions import casts
 from quotelake.functions.documents import read_document, record_fields
 from quotelake.operators.execution import computed_once
-from quotelake.schemas import BAR_KEYS, PRICE_FEED, PRICE_SERIES_KEY, PRICE_TYPE, PRICES
+from quotelake.schemas import BAR, BAR_KEYS, PRICE_FEED, PRICE_SERIES_KEY, PRICE_TYPE, PRICES
 
 
 def price_series(body: Column) -> Column:
@@ -22,42 +22,38 @@ def flatten_entries(calls: DataFrame, keep_empty: bool = False) -> DataFrame:
     """
     carried = [name for name in calls.columns if name != "response_json"]
     series = price_series(F.expr("CASE WHEN status = 'SUCCESS' THEN response_json END"))
-    by_key = """sort_array(transform(map_entries(series), (entry, position) ->
-        struct(entry.key AS raw_date, position AS position, entry.value AS raw_record)))"""
-    last_of_key = "filter(entries, (e, i) -> NOT (e.raw_date <=> get(entries, i + 1).raw_date))"
-    parsed = calls.where(f"api_called = '{PRICE_FEED}'").select(*carried, series.alias("series"))
-    return (
-        computed_once(parsed, f"{by_key} AS entries")
-        .selectExpr(*carried, f"{'inline_outer' if keep_empty else 'inline'}({last_of_key})")
-        .drop("position")
+    is_last = "NOT array_contains(slice(dates, position + 2, size(dates)), entry.key)"
+    entries = f"""if(size(array_distinct(dates)) = size(dates), map_entries(series),
+                     filter(map_entries(series), (entry, position) -> {is_last}))"""
+    parsed = computed_once(calls.where(f"api_called = '{PRICE_FEED}'"), series.alias("series"))
+    return parsed.selectExpr("*", "map_keys(series) AS dates").selectExpr(
+        *carried, f"{'inline_outer' if keep_empty else 'inline'}({entries}) AS (raw_date, raw_record)"
     )
 
 
-def with_sent_fields(entries: DataFrame) -> DataFrame:
-    """Add the struct `sent` with the text of the four prices and the volume."""
-    return computed_once(entries, record_fields("raw_record", BAR_KEYS).alias("sent"))
+def with_raw_fields(entries: DataFrame) -> DataFrame:
+    """Add the text of the four prices and the volume, as `raw_open_price` and so on."""
+    keys = {f"raw_{name}": key for name, key in BAR_KEYS.items()}
+    return entries.select("*", record_fields("raw_record", keys))
 
 
 def cast_entries(entries: DataFrame) -> DataFrame:
     """Add `price_date`, the prices to 18 places and `volume`, each null where it doesn't convert.
 
-    `well_typed` tells whether all six are spelled correctly, even if too large to convert. Such
-    values can still be compared through the struct `size`, which holds the nearest doubles.
+    `well_typed` tells whether all six are spelled correctly, even if too large to convert.
     """
-    sizes = ", ".join(f"{casts.magnitude(f'sent.{name}')} AS {name}" for name in PRICES)
-    spelled = computed_once(
-        with_sent_fields(entries),
+    converted = computed_once(
+        with_raw_fields(entries),
         f"{casts.iso_date('raw_date')} AS price_date",
-        f"struct({sizes}) AS size",
-        f"{casts.whole_digits('sent.volume')} AS volume_digits",
-    )
-    required = ["price_date", *(f"size.{name}" for name in PRICES), "volume_digits"]
-    return computed_once(
-        spelled,
-        *(f"{casts.exact_number(f'sent.{name}', f'size.{name}')} AS {name}" for name in PRICES),
-        "try_cast(volume_digits AS BIGINT) AS volume",
-        f"{' AND '.join(f'{name} IS NOT NULL' for name in required)} AS well_typed",
+        *(f"{casts.exact_number(f'raw_{name}')} AS {name}" for name in PRICES),
+        f"{casts.whole_number('raw_volume')} AS volume",
     )
+    spelled = [
+        "price_date IS NOT NULL",
+        *(f"({name} IS NOT NULL OR {casts.is_number(f'raw_{name}')})" for name in PRICES),
+        f"(volume IS NOT NULL OR {casts.is_whole_number('raw_volume')})",
+    ]
+    return converted.selectExpr("*", f"({' AND '.join(spelled)}) IS TRUE AS well_typed")
 
 
 def price_records(calls: DataFrame, keep_empty: bool = False) -> DataFrame:
@@ -69,23 +65,26 @@ def price_records(calls: DataFrame, keep_empty: bool = False) -> DataFrame:
     entries = flatten_entries(calls, keep_empty)
     rounded = ", ".join(f"try_cast({name} AS {PRICE_TYPE}) AS {name}" for name in PRICES)
     typed = computed_once(cast_entries(entries), f"struct(price_date, {rounded}, volume) AS bar")
-    non_positive = " OR ".join(f"coalesce({name} <= 0, size.{name} < 0)" for name in PRICES)
-    too_large = " OR ".join(f"bar.{name} IS NULL" for name in BAR_KEYS)
+    # A value that is too large to convert is compared as its nearest double.
+    rough = {name: f"try_cast(raw_{name} AS DOUBLE)" for name in BAR}
+    non_positive = " OR ".join(f"coalesce({name} <= 0, {rough[name]} < 0)" for name in PRICES)
+    too_large = " OR ".join(f"bar.{name} IS NULL" for name in BAR)
     checked = computed_once(
         typed,
         f"""CASE WHEN NOT well_typed THEN 'invalid_type'
                  WHEN {non_positive} THEN 'non_positive_price'
-                 WHEN coalesce(volume < 0, volume_digits LIKE '-%') THEN 'negative_volume'
-                 WHEN coalesce(low_price > high_price, size.low_price > size.high_price)
+                 WHEN coalesce(volume < 0, {rough["volume"]} < 0) THEN 'negative_volume'
+                 WHEN coalesce(low_price > high_price, {rough["low_price"]} > {rough["high_price"]})
                      THEN 'low_above_high'
                  WHEN {too_large} THEN 'out_of_range'
             END AS reject_reason""",
     )
+    values = ("price_date", *BAR)
     return checked.selectExpr(
         *(name for name in entries.columns if name != "raw_record"),
         "raw_date AS entry_key",
         "CAST(NULL AS STRING) AS period_type",
-        *(f"if(reject_reason IS NULL, bar.{name}, NULL) AS {name}" for name in ("price_date", *BAR_KEYS)),
+        *(f"if(reject_reason IS NULL, bar.{name}, NULL) AS {name}" for name in values),
         "reject_reason",
         "if(reject_reason IS NULL, NULL, coalesce(raw_record, 'null')) AS raw_record",
     )

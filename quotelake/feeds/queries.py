@@ -23,8 +23,8 @@ def classify_responses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flatten_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every daily entry with the text of its five fields, before any conversion."""
-    entries = prices.with_sent_fields(prices.flatten_entries(_calls(spark, data_dir, PRICE_FEED)))
-    texts = (f"sent.{name} AS raw_{name}" for name in BAR)
+    entries = prices.with_raw_fields(prices.flatten_entries(_calls(spark, data_dir, PRICE_FEED)))
+    texts = (f"raw_{name}" for name in BAR)
     return entries.selectExpr("id AS response_id", "raw_date", "ticker", *texts)
 
 

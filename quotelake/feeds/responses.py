@@ -38,7 +38,7 @@ def as_calls(responses: DataFrame) -> DataFrame:
 
 def classify(responses: DataFrame) -> DataFrame:
     """One call per response id; rows that share an id are copies of one another."""
-    return as_calls(responses.dropDuplicates(["response_id"]))
+    return as_calls(spread(responses, "response_id").dropDuplicates(["response_id"]))
 
 
 def of_feeds(rows: DataFrame, *feeds: str) -> DataFrame:

@@ -47,26 +47,25 @@ def flatten_reports(calls: DataFrame, keep_empty: bool = False) -> DataFrame:
 def normalize_reports(reports: DataFrame, added: Mapping[str, str] | None = None) -> DataFrame:
     """Rename and convert the fields of each report; "None" means no value.
 
-    Adds the fields as `sent`, the date and the currency. The arrays `digits` and `amounts` hold
-    the measures in table order, as text of any length and as 64-bit integers. `well_typed` tells
-    whether date and currency are there and every measure that has a value is a whole number.
-    `added` maps further columns of `sent` to the vendor's keys.
+    Adds each field's text as `raw_<column>`, the date, the currency and the array `amounts` with
+    the measures in table order. `well_typed` tells whether date and currency are there and every
+    measure that has a value is a whole number; `unconverted` lists those that gave no 64-bit one.
+    `added` maps further columns to the vendor's keys.
     """
     keys = REPORT_HEADER_KEYS | MEASURE_KEYS | dict(added or {})
-    texts = f"array({', '.join(f'sent.{name}' for name in MEASURES)})"
-    rows = computed_once(reports, record_fields("raw_record", keys).alias("sent"))
-    rows = computed_once(
-        rows,
-        f"{casts.iso_date('sent.fiscal_date_ending')} AS fiscal_date_ending",
-        f"nullif(sent.reported_currency, '{NO_VALUE}') AS reported_currency",
-        f"transform({texts}, text -> {casts.whole_digits('text')}) AS digits",
-        f"size(filter({texts}, text -> text != '{NO_VALUE}')) AS measures_given",
+    fields = record_fields("raw_record", {f"raw_{name}": key for name, key in keys.items()})
+    texts = f"array({', '.join(f'raw_{name}' for name in MEASURES)})"
+    converted = computed_once(
+        reports.select("*", fields),
+        f"{casts.iso_date('raw_fiscal_date_ending')} AS fiscal_date_ending",
+        f"nullif(raw_reported_currency, '{NO_VALUE}') AS reported_currency",
+        f"transform({texts}, text -> {casts.whole_number('text')}) AS amounts",
     )
-    return computed_once(
-        rows,
-        "transform(digits, text -> try_cast(text AS BIGINT)) AS amounts",
-        """fiscal_date_ending IS NOT NULL AND reported_currency IS NOT NULL
-           AND size(array_compact(digits)) = measures_given AS well_typed""",
+    lost = f"filter({texts}, (text, i) -> amounts[i] IS NULL AND text != '{NO_VALUE}')"
+    return computed_once(converted, f"{lost} AS unconverted").selectExpr(
+        "*",
+        f"""fiscal_date_ending IS NOT NULL AND reported_currency IS NOT NULL
+            AND forall(unconverted, text -> {casts.is_whole_number("text")}) AS well_typed""",
     )
 
 
@@ -76,16 +75,16 @@ def measure_columns(amounts: str = "amounts") -> list[str]:
 
 
 def _reject_reason() -> str:
-    digits = [f"digits[{MEASURES.index(name)}]" for name in TOTALS]
-    assets, liabilities, equity = (f"CAST({text} AS DOUBLE)" for text in digits)
-    exact = "{} != {} + {}".format(*(f"try_cast({text} AS DECIMAL(37,0))" for text in digits))
+    """Totals beyond 64 bits are still added exactly; past 37 digits, as their nearest doubles."""
+    assets, liabilities, equity = (f"try_cast(raw_{name} AS DOUBLE)" for name in TOTALS)
+    exact = "{} != {} + {}".format(*(f"try_cast(raw_{name} AS DECIMAL(37,0))" for name in TOTALS))
     return f"""
         CASE WHEN NOT well_typed THEN 'invalid_type'
              WHEN {assets} < 0 OR {liabilities} < 0 THEN 'negative_ledger'
              WHEN {assets} != 0 AND {liabilities} != 0 AND {equity} != 0
                  AND coalesce({exact}, {assets} != {liabilities} + {equity}) THEN 'unbalanced'
-             WHEN size(array_compact(amounts)) < measures_given
-                 OR length(reported_currency) > {MAX_LENGTHS['reported_currency']}
+             WHEN size(unconverted) > 0
+                 OR length(reported_currency) > {MAX_LENGTHS["reported_currency"]}
                  THEN 'out_of_range'
         END"""
 
@@ -101,18 +100,16 @@ def statement_records(
     """
     reports = flatten_reports(calls, keep_empty)
     checked = computed_once(normalize_reports(reports, added), f"{_reject_reason()} AS reject_reason")
-    values = "struct(fiscal_date_ending, reported_currency, amounts, sent)"
+    further = (f"{casts.whole_number(f'raw_{name}')} AS {name}" for name in added or ())
+    values = f"struct({', '.join(['fiscal_date_ending', 'reported_currency', 'amounts', *further])})"
     return computed_once(checked, f"if(reject_reason IS NULL, {values}, NULL) AS valid").selectExpr(
         *(name for name in reports.columns if name != "raw_record"),
         "concat(period_type, '/', report_index) AS entry_key",
-        "sent.fiscal_date_ending AS raw_date",
+        "raw_fiscal_date_ending AS raw_date",
         "valid.fiscal_date_ending",
         "valid.reported_currency",
         *measure_columns("valid.amounts"),
-        *(
-            f"try_cast({casts.whole_digits(f'valid.sent.{name}')} AS BIGINT) AS {name}"
-            for name in added or ()
-        ),
+        *(f"valid.{name}" for name in added or ()),
         "reject_reason",
         "if(reject_reason IS NULL, NULL, coalesce(raw_record, 'null')) AS raw_record",
     )

@@ -5,7 +5,9 @@ Spark's own casts accept too much (`2020-3-4`, `NaN`, digits of other scripts) a
 """
 
 _DATE = r"^(?!0000)\d{4}-\d\d-\d\d\z"
-_NUMBER = r"^ *+[-+]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][-+]?+\d++)?+ *+\z"
+_DIGITS = r"[-+]?+(?:\d++\.?+\d*+|\.\d++)"
+_NUMBER = rf"^ *+{_DIGITS}(?:[eE][-+]?+\d++)?+ *+\z"
+_PLAIN_NUMBER = rf"^{_DIGITS}\z"
 _WHOLE_NUMBER = r"^ *+[-+]?+\d++(?:\.0++)?+ *+\z"
 
 
@@ -14,22 +16,29 @@ def iso_date(text: str) -> str:
     return f"CASE WHEN {text} RLIKE r'{_DATE}' THEN try_cast({text} AS DATE) END"
 
 
-def magnitude(text: str) -> str:
-    """A decimal number of any size, exponent allowed, as the nearest double."""
-    return f"CASE WHEN {text} RLIKE r'{_NUMBER}' THEN try_cast({text} AS DOUBLE) END"
+def is_number(text: str) -> str:
+    """Whether the text is a finite decimal number of any size; an exponent is allowed."""
+    return f"({text} RLIKE r'{_NUMBER}')"
 
 
-def exact_number(text: str, size: str) -> str:
-    """The number whose `magnitude` is `size`, to 18 places; null from 1e20 upwards.
+def exact_number(text: str) -> str:
+    """A decimal number to 18 places, null from 1e20 upwards.
 
-    Vanishing values skip the cast, which would otherwise expand an exponent such as e-999999999.
+    The size is checked first, since the cast would expand an exponent such as e-999999999.
     """
-    return (
-        f"CASE WHEN abs({size}) < 1e-19 THEN 0 "
-        f"WHEN abs({size}) <= 1e20 THEN try_cast({text} AS DECIMAL(38,18)) END"
-    )
+    exact, size = f"try_cast({text} AS DECIMAL(38,18))", f"abs(try_cast({text} AS DOUBLE))"
+    return f"""CASE WHEN {text} RLIKE r'{_PLAIN_NUMBER}' THEN {exact}
+                    WHEN {is_number(text)}
+                        THEN CASE WHEN {size} < 1e-19 THEN 0 WHEN {size} <= 1e20 THEN {exact} END
+               END"""
 
 
-def whole_digits(text: str) -> str:
-    """The sign and digits of a whole number of any size, without padding or a zero fraction."""
-    return f"CASE WHEN {text} RLIKE r'{_WHOLE_NUMBER}' THEN substring_index(trim({text}), '.', 1) END"
+def is_whole_number(text: str) -> str:
+    """Whether the text is digits of any length, with an optional sign and zero fraction."""
+    return f"({text} RLIKE r'{_WHOLE_NUMBER}')"
+
+
+def whole_number(text: str) -> str:
+    """A whole number, null beyond 64 bits."""
+    digits = f"substring_index({text}, '.', 1)"
+    return f"CASE WHEN {is_whole_number(text)} THEN try_cast({digits} AS BIGINT) END"

@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _END_KEY = "quotelake: end of document"
 
-# A quote that follows a letter or digit always closes a string, so this never matches inside one.
-_UNQUOTED_FRACTION = r'("(?<=\w")\s*+:\s*+)(-?\d++[.eE][-+.\deE]*+)'
-_STRING_THAT_SPELLS_AN_OBJECT = r'(?<!\\)"(?=\{(?: |\\[nrt])*+\\")'
+# A quote that follows a letter or digit always closes a key, so this never matches inside a string.
+_UNQUOTED_FRACTION = r':(?=\s*+[-\d])(?<=\w"\s{0,99}:)\s*+(-?\d++[.eE][-+.\deE]*+)'
+_STRING_THAT_SPELLS_AN_OBJECT = r"""(?<!\\)"(?=\{(?: |\\[nrt])*+(?:\\"|'))"""
 
 
 def object_keys(text: str) -> Column:
@@ -40,21 +40,19 @@ def read_document(text: Column, schema: str) -> Column:
     Numbers keep the digits that were sent. The text of a value starts with `{"` only if the value
     is an object. A field of the wrong shape is null and doesn't affect its siblings.
     """
-    exact = F.regexp_replace(text, _UNQUOTED_FRACTION, '$1"$2"')
+    exact = F.regexp_replace(text, _UNQUOTED_FRACTION, ':"$1"')
     unambiguous = F.when(
-        text.contains('\\"'), F.regexp_replace(exact, _STRING_THAT_SPELLS_AN_OBJECT, '" ')
+        text.contains('"{'), F.regexp_replace(exact, _STRING_THAT_SPELLS_AN_OBJECT, '" ')
     ).otherwise(exact)
     return F.from_json(unambiguous, schema, _STRICT)
 
 
 def record_fields(record: str, keys: Mapping[str, str]) -> Column:
-    """A struct with the text of one record's fields, null if the record isn't an object.
+    """Generate a column with the text of each field of a record, null if it isn't an object.
 
-    `record` is a value taken from `read_document`; `keys` maps each struct field to its JSON key.
+    `record` is a value taken from `read_document`; `keys` maps each new column to its JSON key.
     """
-    sent = ", ".join(f"`{key.replace('`', '``')}` string" for key in keys.values())
-    renamed = ", ".join(f"{name}: string" for name in keys)
-    return F.from_json(_if_object(record), sent, _STRICT).cast(f"struct<{renamed}>")
+    return F.json_tuple(_if_object(record), *keys.values()).alias(*keys)
 
 
 def record_keys(record: Column) -> Column:

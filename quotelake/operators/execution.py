@@ -8,6 +8,8 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+_SMALL_BYTES_PER_CORE = 2 << 20
+
 
 def computed_once(rows: DataFrame, *columns: Column | str) -> DataFrame:
     """Add costly aliased columns so that later filters reuse them instead of repeating them.
@@ -18,13 +20,15 @@ def computed_once(rows: DataFrame, *columns: Column | str) -> DataFrame:
     return rows.select("*", F.inline(F.array(F.struct(*expressions))))
 
 
-def spread(scan: DataFrame, by: str) -> DataFrame:
-    """Give every core a share of a scan that has few splits. A large scan isn't shuffled.
+def spread(rows: DataFrame, by: str) -> DataFrame:
+    """Give every core a share of an input that is too small to be split by its size in bytes.
 
-    Response bodies compress so well that one small file can hold minutes of parsing.
+    Response bodies compress so well that a few megabytes hold many seconds of parsing. An input
+    that is large, or of unknown size, is left as it is.
     """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, by) if 2 * scan.rdd.getNumPartitions() <= cores else scan
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    size = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return rows.repartition(cores, by) if size < cores * _SMALL_BYTES_PER_CORE else rows
 
 
 @contextmanager

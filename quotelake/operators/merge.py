@@ -6,14 +6,10 @@ from pyspark.sql import DataFrame
 
 
 def pair_up(old: DataFrame, new: DataFrame, key: Sequence[str]) -> DataFrame:
-    """One row per key of either table, with their common columns in the structs `old` and `new`.
-
-    Columns that only the old table has stay as they are.
-    """
-    common = ", ".join(name for name in old.columns if name in new.columns and name not in key)
-    own = [name for name in old.columns if name not in new.columns]
-    return old.selectExpr(*key, *own, f"struct({common}) AS old").join(
-        new.selectExpr(*key, f"struct({common}) AS new"), list(key), "full"
+    """One row per key of either table, with the old one's other columns in `old` and `new`."""
+    others = ", ".join(name for name in old.columns if name not in key)
+    return old.selectExpr(*key, f"struct({others}) AS old").join(
+        new.selectExpr(*key, f"struct({others}) AS new"), list(key), "full"
     )
 
 
@@ -34,19 +30,32 @@ def merge(
     With `version` columns, a change that sorts before the stored row is ignored, which makes the
     result independent of the order in which batches are merged. `merge_result` tells whether a
     row was `inserted`, `updated` in one of its `values`, rewritten the `same`, or `untouched`.
+
+    Rows are shuffled by the first key column alone, which must not be a hot key. All the days of a
+    stock then end up in the same file, where later scans can reduce them without a shuffle.
     """
-    keeps_old = "new IS NULL"
-    if version:
-        keeps_old += f" OR {fields('new', version)} < {fields('old', version)}"
+    winner_first = ", ".join(f"{name} DESC" for name in (*version, "_is_change"))
+    rivals = f"OVER (PARTITION BY {', '.join(key)} ORDER BY {winner_first})"
+    content = f"struct({', '.join(values)})"
+    given = [name for name in stored.columns if name in changes.columns]
+    kept = [name for name in stored.columns if name not in changes.columns]
     return (
-        pair_up(stored, changes, key)
+        stored.selectExpr("*", "false AS _is_change")
+        .unionByName(changes.selectExpr(*given, "true AS _is_change"), allowMissingColumns=True)
+        .repartition(key[0])
+        .selectExpr(
+            *given,
+            *(f"if(_is_change, lead({name}) {rivals}, {name}) AS {name}" for name in kept),
+            "_is_change",
+            f"lag(true, 1, false) {rivals} AS _lost",
+            f"lead({content}) {rivals} AS _beaten",
+        )
+        .where("NOT _lost")
         .selectExpr(
-            "* EXCEPT (old, new)",
-            f"inline(array(if({keeps_old}, old, new)))",
-            f"""CASE WHEN {keeps_old} THEN 'untouched'
-                     WHEN old IS NULL THEN 'inserted'
-                     WHEN {fields("new", values)} = {fields("old", values)} THEN 'same'
+            *stored.columns,
+            f"""CASE WHEN NOT _is_change THEN 'untouched'
+                     WHEN _beaten IS NULL THEN 'inserted'
+                     WHEN _beaten = {content} THEN 'same'
                      ELSE 'updated' END AS merge_result""",
         )
-        .selectExpr(*stored.columns, "merge_result")
     )

@@ -1,4 +1,8 @@
-"""Picking rows per key. Each input partition is reduced first, so a hot key shuffles little."""
+"""Picking rows per key.
+
+Spark applies a literal rank limit on both sides of the shuffle (`WindowGroupLimit`). So each input
+partition is reduced first, and even a key that holds most of the table shuffles only a few rows.
+"""
 
 from collections.abc import Sequence
 
@@ -8,9 +12,9 @@ from pyspark.sql import functions as F
 
 def last_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The whole row that is last by the `order` columns, nulls first, within each key."""
-    others = [name for name in rows.columns if name not in key]
-    last = F.expr(f"max_by(struct({', '.join(others)}), struct({', '.join(order)})) AS last")
-    return rows.groupBy(*key).agg(last).selectExpr(*key, "last.*")
+    backwards = ", ".join(f"{name} DESC" for name in order)
+    rank = f"row_number() OVER (PARTITION BY {', '.join(key)} ORDER BY {backwards}) AS _rank"
+    return rows.selectExpr("*", rank).where("_rank = 1").drop("_rank")
 
 
 def top_per_key(
@@ -22,8 +26,7 @@ def top_per_key(
 ) -> DataFrame:
     """The first `limit` rows of each key, numbered from 1 in the column `rank`.
 
-    Spark applies a literal rank limit on both sides of the shuffle, up to the limit set in
-    `spark.sql.optimizer.windowGroupLimitThreshold` (1,000 by default).
+    Limits above `spark.sql.optimizer.windowGroupLimitThreshold` (1,000) shuffle whole groups.
     """
     numbered = F.row_number().over(Window.partitionBy(*key).orderBy(*order))
     return rows.withColumn(rank, numbered).where(f"{rank} <= {int(limit)}")

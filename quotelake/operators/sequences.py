@@ -33,12 +33,21 @@ class OrderedGroups:
 
     @classmethod
     def of(
-        cls, rows: DataFrame, key: Sequence[str], order: Sequence[str], *, distinct: bool = False
+        cls,
+        rows: DataFrame,
+        key: Sequence[str],
+        order: Sequence[str],
+        *,
+        distinct: bool = False,
+        total: int | None = None,
     ) -> "OrderedGroups":
-        """Count the groups and slice the oversized ones. `distinct` drops repeated rows first."""
+        """Count the groups and slice the oversized ones.
+
+        `distinct` drops repeated rows first. `total` is the number of rows, if already known.
+        """
         key, order = tuple(key), tuple(order)
         setting = rows.sparkSession.conf.get(MAX_GROUP_ROWS_SETTING, str(DEFAULT_MAX_GROUP_ROWS))
-        total = rows.count()
+        total = rows.count() if total is None else total
         limit = max(int(setting), math.ceil(total / MAX_SLICES))
         ordinary, sliced = rows, None
         if total > limit:
@@ -138,11 +147,14 @@ class _WindowColumns:
         return self._each("{name} + _carried_{name} AS {name}", nearest, nearest)
 
 
-def numbered(rows: DataFrame, order: Sequence[str], key: Sequence[str] = ()) -> DataFrame:
+def numbered(
+    rows: DataFrame, order: Sequence[str], key: Sequence[str] = (), total: int | None = None
+) -> DataFrame:
     """Add `position`, which counts from 1 in that order, within each key or over all rows."""
     if not key:
-        return numbered(rows.withColumn("_all", F.lit(0)), order, ["_all"]).drop("_all")
-    return OrderedGroups.of(rows, key, order).annotate(running={"position": "1"}).rows()
+        return numbered(rows.withColumn("_all", F.lit(0)), order, ["_all"], total).drop("_all")
+    groups = OrderedGroups.of(rows, key, order, total=total)
+    return groups.annotate(running={"position": "1"}).rows()
 
 
 def runs(groups: OrderedGroups, values: Sequence[str]) -> DataFrame:

@@ -1,11 +1,12 @@
 """Loading responses into the store, and rebuilding the facts from the raw log."""
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterator, Sequence
 from contextlib import ExitStack, contextmanager
+from dataclasses import dataclass
 from datetime import UTC, datetime
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from quotelake.feeds.records import FEEDS, last_valid, records_of, rejected, valid
@@ -16,56 +17,76 @@ from quotelake.sources.scratch import Scratch
 from quotelake.sources.store import Store
 from quotelake.watchlist import edits
 
-# The checked records of some calls, by feed.
-Records = Mapping[str, DataFrame]
+
+@dataclass(frozen=True)
+class Batch:
+    """One feed's checked records, with the fact partitions and the call ids that they span.
+
+    A call without records keeps one row, so that it still has an outcome.
+    """
+
+    feed: str
+    records: DataFrame
+    partitions: list[str]
+    id_range: list[int | None]
 
 
 def log_calls(store: Store, calls: DataFrame) -> None:
     """Append the delivered calls, vendor errors included, that the raw log doesn't have yet."""
-    store.raw_log.append_new(calls.where("status != 'FAILED'"))
+    id_range = calls.selectExpr("min(id)", "max(id)").first()
+    store.raw_log.append_new(calls.where("status != 'FAILED'"), id_range)
 
 
 @contextmanager
-def checked_records(store: Store, calls: DataFrame, feeds: Sequence[str]) -> Iterator[Records]:
-    """Parse the calls once, for all the writes of a block. Calls without records keep one row."""
+def parsed(store: Store, calls: DataFrame, feeds: Sequence[str]) -> Iterator[list[Batch]]:
+    """Parse the calls once, into one batch per feed, for all the writes of a block."""
     added = store.added_measures()
-    with Scratch(store.spark, "records") as scratch:
 
-        def parse(feed: str) -> DataFrame:
-            return scratch.keep(records_of(calls, feed, keep_empty=True, added=added))
+    def parse(feed: str, scratch: Scratch) -> Batch:
+        extent = Observation()
+        records = records_of(calls, feed, keep_empty=True, added=added).observe(
+            extent,
+            F.expr(f"concat_ws(' ', collect_set({store.facts(feed).partition})) AS partitions"),
+            F.expr("min(id) AS least"),
+            F.expr("max(id) AS greatest"),
+        )
+        records, seen = scratch.keep(records), extent.get
+        return Batch(feed, records, seen["partitions"].split(), [seen["least"], seen["greatest"]])
 
-        yield dict(zip(feeds, run_together(store.spark, *(partial(parse, f) for f in feeds))))
+    with Scratch(store.spark, "records") as scratch:
+        yield run_together(store.spark, *(partial(parse, feed, scratch) for feed in feeds))
 
 
 @contextmanager
-def received(store: Store, responses: DataFrame, feeds: Sequence[str]) -> Iterator[Records]:
+def received(store: Store, responses: DataFrame, feeds: Sequence[str]) -> Iterator[list[Batch]]:
     """Put the responses of these feeds in the raw log, and only then parse them."""
     with ExitStack() as stack:
         with cached(classify(of_feeds(responses, *feeds))) as calls:
             log_calls(store, calls)
-            records = stack.enter_context(checked_records(store, calls, feeds))
-        yield records
+            batches = stack.enter_context(parsed(store, calls, feeds))
+        yield batches
 
 
-def admit_stocks(store: Store, records: Records, run_at: datetime | None, retrack: bool) -> None:
+def admit_stocks(
+    store: Store, batches: Sequence[Batch], run_at: datetime | None, retrack: bool
+) -> None:
     """Make sure that every ticker with a valid record is on the watchlist."""
-    tickers = reduce(DataFrame.union, (valid(rows).select("ticker") for rows in records.values()))
+    tickers = reduce(DataFrame.union, (valid(batch.records).select("ticker") for batch in batches))
     run_at = run_at or datetime.now(UTC)
     store.stocks.replace(edits.resolve(store.stocks.read(), tickers, run_at, retrack))
 
 
-def store_records(store: Store, records: Records, newer_only: bool = False) -> None:
+def store_records(store: Store, batches: Sequence[Batch], newer_only: bool = False) -> None:
     """Merge the valid records of known stocks into the facts, and quarantine the rejected ones."""
 
-    def merge_facts(feed: str) -> None:
-        table = store.facts(feed)
-        touched = table.partitions_of(valid(records[feed]))
-        upsert(table, _as_facts(store, records, feed), touched, newer_only)
+    def merge_facts(batch: Batch) -> None:
+        upsert(store.facts(batch.feed), _as_facts(store, batch), batch.partitions, newer_only)
 
-    def quarantine(feed: str) -> None:
-        store.quarantine(feed).append_new(rejected(records[feed]))
+    def quarantine(batch: Batch) -> None:
+        rejects = rejected(batch.records).hint("rebalance")
+        store.quarantine(batch.feed).append_new(rejects, batch.id_range)
 
-    steps = (partial(step, feed) for step in (merge_facts, quarantine) for feed in records)
+    steps = (partial(step, batch) for step in (merge_facts, quarantine) for batch in batches)
     run_together(store.spark, *steps)
 
 
@@ -82,9 +103,9 @@ def ingest(
     """
     if ticker:
         responses = responses.where(F.upper("ticker") == F.upper(F.lit(ticker)))
-    with received(store, responses, feeds) as records:
-        admit_stocks(store, records, run_at, retrack=True)
-        store_records(store, records)
+    with received(store, responses, feeds) as batches:
+        admit_stocks(store, batches, run_at, retrack=True)
+        store_records(store, batches)
 
 
 def replay(store: Store, feeds: Sequence[str] = FEEDS, run_at: datetime | None = None) -> None:
@@ -93,18 +114,21 @@ def replay(store: Store, feeds: Sequence[str] = FEEDS, run_at: datetime | None =
     Facts that the log doesn't hold are gone afterwards. Unknown stocks are created, but a stock
     that was untracked stays untracked. Readers see the earlier tables until the new are whole.
     """
-    payloads = logged_payloads(store.raw_log.read(only=feeds))
-    with checked_records(store, payloads, feeds) as records:
-        admit_stocks(store, records, run_at, retrack=False)
-        run_together(
-            store.spark,
-            *(partial(store.facts(f).replace, _as_facts(store, records, f)) for f in feeds),
-            *(partial(store.quarantine(f).replace, rejected(records[f])) for f in feeds),
-        )
+
+    def rebuild_facts(batch: Batch) -> None:
+        store.facts(batch.feed).replace(_as_facts(store, batch).repartition("stock_id"))
+
+    def rebuild_quarantine(batch: Batch) -> None:
+        store.quarantine(batch.feed).replace(rejected(batch.records).hint("rebalance"))
+
+    with parsed(store, logged_payloads(store.raw_log.read(only=feeds)), feeds) as batches:
+        admit_stocks(store, batches, run_at, retrack=False)
+        rebuilds = (rebuild_facts, rebuild_quarantine)
+        run_together(store.spark, *(partial(step, batch) for step in rebuilds for batch in batches))
 
 
-def _as_facts(store: Store, records: Records, feed: str) -> DataFrame:
+def _as_facts(store: Store, batch: Batch) -> DataFrame:
     """The winning records under their stock's id. A hot ticker is reduced before the join."""
-    winners = last_valid(records[feed], feed, store.added_measures())
+    winners = last_valid(batch.records, batch.feed, store.added_measures())
     ids = store.stocks.read().selectExpr("ticker", "id AS stock_id")
     return winners.join(ids, "ticker").drop("ticker")

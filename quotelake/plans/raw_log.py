@@ -38,11 +38,12 @@ def land_files(store: Store, folder: str) -> DataFrame:
             "status",
             "CAST(length(response_json) AS BIGINT) AS json_length",
         )
+        unreadable = files.where("status = 'UNREADABLE'")
         store.raw_log.append_new(readable)
         stored, _ = run_together(
             store.spark,
-            lambda: store.publish("landed_files", receipts),
-            lambda: store.publish("unreadable_files", files.where("status = 'UNREADABLE'")),
+            lambda: store.publish("landed_files", receipts.hint("rebalance")),
+            lambda: store.publish("unreadable_files", unreadable.hint("rebalance")),
         )
     return stored
 

@@ -59,8 +59,8 @@ def sync_tracked(store: Store, responses: DataFrame) -> None:
     It stamps nothing, so stocks that were due stay due.
     """
     wanted = schedule.responses_for(responses, schedule.tracked(store.stocks.read()))
-    with received(store, wanted, FEEDS) as records:
-        store_records(store, records)
+    with received(store, wanted, FEEDS) as batches:
+        store_records(store, batches)
     gold.refresh(store)
 
 
@@ -88,14 +88,14 @@ def sync_due(
     if due.isEmpty():
         return stocks.selectExpr("ticker", f"{without_call} AS outcome")
 
-    with received(store, schedule.responses_for(responses, due), [feed]) as records:
-        every_stock = stocks.join(last_outcomes(records[feed]), "ticker", "left").selectExpr(
+    with received(store, schedule.responses_for(responses, due), [feed]) as [batch]:
+        every_stock = stocks.join(last_outcomes(batch.records), "ticker", "left").selectExpr(
             "ticker", f"coalesce(outcome, {without_call}) AS outcome"
         )
         outcomes, _ = run_together(
             store.spark,
             lambda: store.publish(f"sync_outcomes/{feed}", every_stock),
-            lambda: store_records(store, records),
+            lambda: store_records(store, [batch]),
         )
     on_step("facts")
 

@@ -14,18 +14,19 @@ from quotelake.sources.tables import Table
 
 def upsert(
     table: Table, changes: DataFrame, partitions: Collection[str], newer_only: bool = False
-) -> DataFrame:
+) -> DataFrame | None:
     """Merge changes, at most one per key, that all belong in `partitions`.
 
     A change normally beats the stored row. With `newer_only`, a row that came from a later source
-    stays, so batches may arrive in any order. Returns the whole table with each `merge_result`.
+    stays, so batches may arrive in any order. Returns the rewritten partitions as stored, with each
+    row's `merge_result`, or None if there were none.
     """
-    untouched = table.read(without=partitions).selectExpr("*", "'untouched' AS merge_result")
     if not partitions:
-        return untouched
+        return None
     values = [name for name in changes.columns if name not in (*table.key, *LINEAGE)]
-    merged = merge(table.read(partitions), changes, table.key, values, LINEAGE if newer_only else ())
-    return untouched.unionByName(table.replace_partitions(merged, partitions))
+    version = LINEAGE if newer_only else ()
+    merged = merge(table.read(partitions), changes, table.key, values, version)
+    return table.replace_partitions(merged, partitions)
 
 
 def last_writes(writes: DataFrame, key: Collection[str]) -> DataFrame:
@@ -34,17 +35,22 @@ def last_writes(writes: DataFrame, key: Collection[str]) -> DataFrame:
 
 
 def merge_writes(store: Store, feed: str, writes: DataFrame, newer_only: bool = False) -> DataFrame:
-    """Merge a backlog of typed writes into a feed's facts, and return the result as `upsert` does.
+    """Merge typed writes into a feed's facts, and return all facts with their `merge_result`.
 
     Writes for stocks that aren't on the watchlist go to `unknown_stock_writes/<feed>` instead.
     """
     table = store.facts(feed)
     known = store.stocks.read().selectExpr("id AS stock_id")
-    set_aside = store.table(f"unknown_stock_writes/{feed}", writes.schema, ["write_id"])
-    winners = last_writes(writes, table.key).join(known, "stock_id", "left_semi")
-    merged, _ = run_together(
-        store.spark,
-        lambda: upsert(table, winners, table.partitions_of(writes), newer_only),
-        lambda: set_aside.append_new(writes.join(known, "stock_id", "left_anti").distinct()),
-    )
-    return merged
+
+    def merge_known() -> DataFrame:
+        years = table.partitions_of(writes)
+        winners = last_writes(writes, table.key).join(known, "stock_id", "left_semi")
+        merged = upsert(table, winners, years, newer_only)
+        others = table.read(without=years).selectExpr("*", "'untouched' AS merge_result")
+        return others if merged is None else others.unionByName(merged)
+
+    def set_aside_unknown() -> None:
+        unknown = writes.join(known, "stock_id", "left_anti").distinct()
+        store.table(f"unknown_stock_writes/{feed}", writes.schema, ["write_id"]).append_new(unknown)
+
+    return run_together(store.spark, merge_known, set_aside_unknown)[0]

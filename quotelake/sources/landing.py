@@ -92,11 +92,13 @@ def read_landing(spark: SparkSession, folder: str) -> DataFrame:
             "_metadata.file_modification_time AS extracted_at",
         )
     )
+    # Spark reckons megabytes for opening a file, and so gives a task only a few dozen of them.
+    tasks = max(files.rdd.getNumPartitions() // 100, spark.sparkContext.defaultParallelism)
     response_id, feed, ticker = (
         f"regexp_extract(replace(path, '{_CONTINUED}'), r'{_FILE_NAME}', {group})"
         for group in (1, 2, 3)
     )
-    return files.selectExpr(
+    return files.coalesce(tasks).selectExpr(
         f"try_cast({response_id} AS BIGINT) AS id",
         f"try_url_decode({feed}) AS api_called",
         f"upper(try_url_decode({ticker})) AS ticker",

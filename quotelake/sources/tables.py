@@ -102,7 +102,7 @@ class Table:
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make these rows the whole table, and return them as stored."""
-        return self._write(rows.select(*self.columns), "full")
+        return self._write(rows.selectExpr(*self.columns), "full")
 
     def replace_partitions(self, rows: DataFrame, partitions: Collection[str]) -> DataFrame:
         """Make these rows the content of the given partitions, and return them as stored.
@@ -111,19 +111,21 @@ class Table:
         """
         return self._write(rows, "patch", partitions)
 
-    def append_new(self, rows: DataFrame) -> None:
+    def append_new(self, rows: DataFrame, id_range: Sequence[int | None] | None = None) -> None:
         """Add the rows whose key isn't stored yet, so that repeating an append adds nothing.
 
-        Keys start with an id that rises over time. Only stored keys in the batch's id range are
-        compared, which lets Parquet statistics skip almost all of a long log.
+        Keys start with an id that rises over time. Only stored keys in the batch's `id_range` are
+        compared, which lets Parquet statistics skip almost all of a long log. The range is looked
+        up unless it is given.
         """
         if self.exists():
-            least, greatest = rows.agg(F.min(self.key[0]), F.max(self.key[0])).first()
+            id_column = self.key[0]
+            least, greatest = id_range or rows.agg(F.min(id_column), F.max(id_column)).first()
             if least is None:
                 return
-            stored = self.read().where(F.col(self.key[0]).between(least, greatest))
-            rows = rows.join(stored.select(*self.key), self.key, "left_anti")
-        self._write(rows.select(*self.columns), "append")
+            stored = self.read().where(f"{id_column} BETWEEN {least}L AND {greatest}L")
+            rows = rows.join(stored, self.key, "left_anti")
+        self._write(rows.selectExpr(*self.columns), "append")
 
     def superseded(self) -> list[str]:
         """Folders that no new reader uses, for a retention job to remove once old readers end."""

@@ -8,16 +8,16 @@ from pyspark.sql.streaming import DataStreamWriter
 from quotelake.feeds.records import FEEDS
 from quotelake.feeds.responses import logged_payloads
 from quotelake.plans import gold
-from quotelake.plans.load import admit_stocks, checked_records, store_records
+from quotelake.plans.load import admit_stocks, parsed, store_records
 from quotelake.sources.store import Store
 from quotelake.streaming.runner import for_each_batch
 
 
 def load_batch(store: Store, log_rows: DataFrame, feeds: Sequence[str] = FEEDS) -> None:
     """Load some rows of the raw log. A fact from a later call stays, whenever that call arrived."""
-    with checked_records(store, logged_payloads(log_rows, *feeds), feeds) as records:
-        admit_stocks(store, records, run_at=None, retrack=True)
-        store_records(store, records, newer_only=True)
+    with parsed(store, logged_payloads(log_rows, *feeds), feeds) as batches:
+        admit_stocks(store, batches, run_at=None, retrack=True)
+        store_records(store, batches, newer_only=True)
 
 
 def ingest_stream(store: Store, log_rows: DataFrame) -> DataStreamWriter:

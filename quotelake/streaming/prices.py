@@ -10,7 +10,6 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from quotelake import schemas
 from quotelake.analytics.returns import returns
-from quotelake.operators.execution import cached
 from quotelake.operators.merge import pair_up
 from quotelake.operators.ranking import last_per_key
 from quotelake.plans.upsert import last_writes, upsert
@@ -18,7 +17,7 @@ from quotelake.schemas import BAR, PRICE_KEY, PRICE_TYPE
 from quotelake.serving.views import with_stock
 from quotelake.sources.store import Store
 from quotelake.sources.tables import Table
-from quotelake.streaming.runner import for_each_batch
+from quotelake.streaming.runner import append_batch, for_each_batch
 from quotelake.watchlist.schedule import tracked
 
 
@@ -49,8 +48,7 @@ def latest_price_stream(store: Store, writes: DataFrame) -> DataStreamWriter:
     )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch.selectExpr(f"{batch_id}L AS batch_id", "*")) as changes:
-            latest_price_changes(store).append_new(changes)
+        append_batch(latest_price_changes(store), batch, batch_id)
 
     return for_each_batch(changed, store, "latest_prices", handle)
 
@@ -95,15 +93,14 @@ def alert_stream(store: Store, writes: DataFrame, percent: int = 5) -> DataStrea
         earlier = changes.read().where(f"batch_id < {batch_id}").join(touched, "stock_id", "left_semi")
         histories = closes.read().join(touched, "stock_id", "left_semi")
         due = large_moves(histories, store.stocks.read(), percent)
-        changes.append_new(
+        action = """CASE WHEN old IS NULL THEN 'raised'
+                         WHEN new IS NULL THEN 'withdrawn'
+                         ELSE 'changed' END AS action"""
+        differences = (
             pair_up(standing_alerts(earlier), due, PRICE_KEY)
             .where("NOT (old <=> new)")
-            .selectExpr(
-                f"{batch_id}L AS batch_id",
-                "CASE WHEN old IS NULL THEN 'raised' WHEN new IS NULL THEN 'withdrawn' ELSE 'changed' END AS action",
-                *PRICE_KEY,
-                "inline(array(coalesce(new, old)))",
-            )
+            .selectExpr(action, *PRICE_KEY, "inline(array(coalesce(new, old)))")
         )
+        append_batch(changes, differences, batch_id)
 
     return for_each_batch(writes, store, "alerts", handle)

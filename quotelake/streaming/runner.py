@@ -9,6 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from quotelake.sources.files import Folder
 from quotelake.sources.scratch import Scratch
 from quotelake.sources.store import Store
+from quotelake.sources.tables import Table
 
 
 def for_each_batch(
@@ -22,6 +23,11 @@ def for_each_batch(
     )
 
 
+def append_batch(log: Table, rows: DataFrame, batch_id: int) -> None:
+    """Append a batch's rows, exactly once, to a table whose key starts with `batch_id`."""
+    log.append_new(rows.selectExpr(f"{batch_id}L AS batch_id", "*"), (batch_id, batch_id))
+
+
 def catch_up(job: DataStreamWriter) -> None:
     """Process everything that has arrived, then stop."""
     job.trigger(availableNow=True).start().awaitTermination()

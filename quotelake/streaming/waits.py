@@ -16,7 +16,7 @@ from quotelake.plans.upsert import upsert
 from quotelake.schemas import PRICE_FEED
 from quotelake.sources.store import Store
 from quotelake.sources.tables import Table
-from quotelake.streaming.runner import for_each_batch
+from quotelake.streaming.runner import append_batch, for_each_batch
 from quotelake.watchlist.edits import effective
 
 LONGEST_WAIT = MICROS_PER_DAY
@@ -79,7 +79,7 @@ def wait_stream(store: Store, requests: DataFrame, responses: DataFrame) -> Data
             first, last = events.selectExpr("unix_micros(min(at))", "unix_micros(max(at))").first()
             if first is None:
                 return
-            seen.append_new(events.distinct().selectExpr(f"{batch_id}L AS batch_id", "*"))
+            append_batch(seen, events.distinct(), batch_id)
         nearby = seen.read().where(between("at", first - LONGEST_WAIT, last + LONGEST_WAIT))
         affected = between("requested_at", first - LONGEST_WAIT, last)
         asked = nearby.where("NOT is_answer").selectExpr("at AS requested_at").where(affected)

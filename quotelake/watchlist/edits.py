@@ -105,25 +105,26 @@ def to_purge(stocks: DataFrame, requests: DataFrame) -> DataFrame:
 
 def _as_new_stocks(created: DataFrame, stocks: DataFrame) -> DataFrame:
     """Give new stocks consecutive unused ids in ticker order, so every run gives the same ones."""
-    never = F.expr("CAST(NULL AS TIMESTAMP)")
-    return (
-        numbered(created, ["ticker"])
-        .withColumns(
-            {
-                "id": F.expr(f"position - 1 + {_first_free_id(stocks)}L"),
-                "last_price_sync_at": never,
-                "last_balance_sheet_sync_at": never,
-            }
-        )
-        .select(*stocks.columns)
+    ids = stocks.select("id").union(created.selectExpr("NULL"))
+    newcomers, greatest, used_blocks = ids.selectExpr(
+        "count_if(id IS NULL)", "max(id)", f"collect_set(shiftright(id, {_ID_BLOCK_BITS}))"
+    ).first()
+    if not newcomers:
+        return stocks.limit(0)
+    return numbered(created, ["ticker"], total=newcomers).selectExpr(
+        f"position - 1 + {_first_free_id(greatest or 0, used_blocks)}L AS id",
+        "ticker",
+        "company_name",
+        "should_fetch",
+        "CAST(NULL AS TIMESTAMP) AS last_price_sync_at",
+        "CAST(NULL AS TIMESTAMP) AS last_balance_sheet_sync_at",
+        "created_at",
     )
 
 
-def _first_free_id(stocks: DataFrame) -> int:
+def _first_free_id(greatest: int, used_blocks: list[int]) -> int:
     """The id after the greatest, or the start of an empty block if that is about to overflow."""
-    greatest, used = stocks.selectExpr(
-        "coalesce(max(id), 0)", f"collect_set(shiftright(id, {_ID_BLOCK_BITS}))"
-    ).first()
     if greatest >> _ID_BLOCK_BITS < _ID_BLOCKS[-1]:
         return greatest + 1
-    return min(set(_ID_BLOCKS) - set(used), key=lambda block: (block < 0, block)) << _ID_BLOCK_BITS
+    empty = set(_ID_BLOCKS) - set(used_blocks)
+    return min(empty, key=lambda block: (block < 0, block)) << _ID_BLOCK_BITS

@@ -108,6 +108,7 @@ PRICE_VERDICTS = [
     (unquoted(entry(volume="?"), "1e3"), "invalid_type"),
     *((text, "invalid_type") for text in ("null", '"halted"', "[1]", "7", "{}")),
     (json.dumps([entry()]), "invalid_type"),
+    (json.dumps(repr(entry())), "invalid_type"),
     (json.dumps(json.dumps(entry())), "invalid_type"),
     (json.dumps(json.dumps(entry(), indent=2)), "invalid_type"),
     (entry(close="0", volume="x"), "invalid_type"),

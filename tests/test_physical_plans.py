@@ -24,7 +24,7 @@ def plan(spark, export, capsys):
 )
 def test_validation_parses_each_level_once_after_one_shuffle_and_without_python(plan, name):
     text = plan(name)
-    assert text.count("from_json(") == 3
+    assert (text.count("from_json("), text.count("json_tuple(")) == (2, 1)
     assert text.count("Exchange") == 1
     assert "Python" not in text and "Arrow" not in text
 
