@@ -18,7 +18,7 @@ from quotelake.sources.scratch import Scratch
 
 _RESULT = "price_date date, stocks bigint, factor double, explained_share double"
 _RESIDUAL = 1e-9
-_ROWS_PER_SLAB = 128
+_ROWS_PER_SLAB = 16
 
 
 def leading_factor(prices: DataFrame, block_cells: int = 1 << 21) -> DataFrame:
@@ -86,7 +86,8 @@ def _gram_times(series: DataFrame, days: np.ndarray, block: np.ndarray | None) -
         yield _slab(batch["start"][0].as_py(), total)
 
     schema = "start bigint, cells array<double>"
-    slabs = series.mapInArrow(multiply, schema).groupBy("start").applyInArrow(add, schema)
+    one_per_core = series.coalesce(series.sparkSession.sparkContext.defaultParallelism)
+    slabs = one_per_core.mapInArrow(multiply, schema).groupBy("start").applyInArrow(add, schema)
     return flat(slabs.toArrow().sort_by("start")["cells"]).reshape(len(days), -1)
 
 

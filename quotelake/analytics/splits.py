@@ -5,7 +5,7 @@ same, so the share counts of the statements on both sides decide. Where they are
 must be at least twofold and trading volume must move the opposite way.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotelake.analytics.returns import positive_closes
@@ -83,22 +83,26 @@ def _lasting_jumps(prices: DataFrame) -> DataFrame:
 def adjust(prices: DataFrame, splits: DataFrame) -> DataFrame:
     """Every price row restated in today's shares, which keeps price times volume as it was.
 
-    `split_factor` is the product of the ratios of all the stock's later splits.
+    `split_factor` is the product of the ratios of all the stock's later splits. A stock's few
+    splits travel as one array, so the prices need no sorting.
     """
-    later = (
-        Window.partitionBy("stock_id")
-        .orderBy(F.desc("price_date"))
-        .rowsBetween(Window.unboundedPreceding, -1)
+    per_stock = splits.groupBy("stock_id").agg(
+        F.expr("sort_array(collect_list(struct(price_date, split_ratio, split_evidence))) AS splits")
     )
     return (
-        prices.join(splits, list(PRICE_KEY), "left")
-        .withColumn("split_factor", F.coalesce(F.product("split_ratio").over(later), F.lit(1.0)))
+        prices.join(per_stock, "stock_id", "left")
+        .selectExpr(
+            "*",
+            "get(filter(splits, split -> split.price_date = price_date), 0) AS today",
+            """coalesce(aggregate(filter(splits, split -> split.price_date > price_date), 1D,
+                        (product, split) -> product * split.split_ratio), 1D) AS split_factor""",
+        )
         .selectExpr(
             *PRICE_KEY,
             "close_price",
             "volume",
-            "split_ratio",
-            "split_evidence",
+            "today.split_ratio",
+            "today.split_evidence",
             "split_factor",
             *(f"{name} / split_factor AS adjusted_{name.removesuffix('_price')}" for name in PRICES),
             "volume * split_factor AS adjusted_volume",

@@ -1,14 +1,13 @@
 """Indicators along each stock's history. Each needs one shuffle and constant work per row."""
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotelake.analytics.returns import positive_closes
 from quotelake.functions.numbers import TICKS_PER_UNIT, change, exact_ratio, ticks
 from quotelake.functions.series import ALL_BEFORE, BY_DATE, SO_FAR
-from quotelake.operators.histories import History, map_histories
+from quotelake.operators.histories import History, discounted_sums, map_histories
 
 _YEAR_DAYS = 364
 _RSI_ROWS = 14
@@ -30,7 +29,10 @@ def simple_averages(prices: DataFrame) -> DataFrame:
         )
         .selectExpr(
             "*",
-            *(f"if(row_no >= {n}, total - lag(total, {n}, 0) OVER ({BY_DATE}), NULL) AS sum_{n}" for n in lengths),
+            *(
+                f"if(row_no >= {n}, total - lag(total, {n}, 0) OVER ({BY_DATE}), NULL) AS sum_{n}"
+                for n in lengths
+            ),
         )
         .selectExpr("*", "4 * sum_50 - sum_200 AS lead_of_50")
         .selectExpr("*", f"lag(lead_of_50) OVER ({BY_DATE}) AS earlier_lead")
@@ -132,7 +134,8 @@ def _smooth(history: History) -> History:
 
 
 def _exponential(values: np.ndarray, weight: float) -> np.ndarray:
-    return pd.Series(values).ewm(alpha=weight, adjust=False).mean().to_numpy()
+    """The average that starts at the first value, and moves by `weight` towards each later one."""
+    return discounted_sums(np.append(values[0], weight * values[1:]), 1 - weight)
 
 
 def _relative_strength(close: np.ndarray) -> np.ndarray:

@@ -102,10 +102,15 @@ def disagreements_with_log(raw_log: DataFrame, prices: DataFrame, stocks: DataFr
     """
     bar, key = f"struct({', '.join(BAR)})", ["ticker", "price_date"]
     logged = last_valid(price_records(logged_payloads(raw_log, PRICE_FEED)), PRICE_FEED)
+    stored = with_stock(prices, stocks).selectExpr(*key, f"{bar} AS stored")
     span = "{}(if(logged IS NULL, NULL, price_date)) OVER (PARTITION BY ticker)"
     return (
         logged.selectExpr(*key, f"{bar} AS logged")
-        .join(with_stock(prices, stocks).selectExpr(*key, f"{bar} AS stored"), key, "full")
+        .unionByName(stored, allowMissingColumns=True)
+        # Both sides have one row per ticker and day by now, so one shuffle serves all that follows.
+        .repartition("ticker")
+        .groupBy(*key)
+        .agg(F.expr("max(logged) AS logged"), F.expr("max(stored) AS stored"))
         .selectExpr("*", f"price_date BETWEEN {span.format('min')} AND {span.format('max')} AS in_span")
         .where("in_span AND NOT (logged <=> stored)")
         .join(stocks.select("ticker", "id"), "ticker", "left")

@@ -6,8 +6,9 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from quotelake.audits import constraints, copies, prices, rejects, revisions, statements, vendor
-from quotelake.feeds.records import FEEDS, records_of, rejected
+from quotelake.feeds.records import records_of, rejected
 from quotelake.feeds.responses import classify, of_feeds
+from quotelake.schemas import FEEDS
 from quotelake.sources.exports import DEFAULT_RUN_TIME, TABLE_SCHEMAS, read_table, read_tables
 from quotelake.sources.scratch import materialize
 from quotelake.sources.store import Store

@@ -5,11 +5,11 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotelake.feeds.records import FEEDS, records_of, valid
+from quotelake.feeds.records import records_of, valid
 from quotelake.feeds.responses import logged_payloads
 from quotelake.functions.times import utc_date
 from quotelake.operators.ranking import top_per_key
-from quotelake.schemas import PRICE_FEED
+from quotelake.schemas import FEEDS, PRICE_FEED
 from quotelake.sources.scratch import materialize
 
 

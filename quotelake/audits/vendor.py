@@ -1,6 +1,6 @@
 """How the vendor behaves, as the raw log shows it."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotelake.feeds.prices import price_series
@@ -108,5 +108,5 @@ def symbol_mismatches(raw_log: DataFrame) -> DataFrame:
     )
 
 
-def _body_of(feed: str):
+def _body_of(feed: str) -> Column:
     return F.expr(f"CASE WHEN api_called = '{feed}' THEN response_json END")

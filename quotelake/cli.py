@@ -10,15 +10,14 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from quotelake import schemas
-from quotelake.feeds.records import FEEDS
 from quotelake.plans import gold, load, raw_log, sync, watchlist
 from quotelake.plans.upsert import merge_writes
+from quotelake.schemas import FEEDS
 from quotelake.serving import reports, views
 from quotelake.session import get_session
 from quotelake.sources.store import Store
 from quotelake.sources.vendor import DEFAULT_PAUSE_SECONDS, HttpConnection
 from quotelake.streaming import boards, calls, ingest
-from quotelake.streaming.runner import catch_up
 from quotelake.watchlist import schedule
 
 API_KEY_VARIABLE = "QUOTELAKE_API_KEY"
@@ -143,13 +142,18 @@ def _refresh(store: Store, arguments: Arguments) -> None:
     boards.refresh_layer_status(store, arguments.at)
 
 
+def _compact(store: Store, arguments: Arguments) -> None:
+    """Merge each table's versions, and list the folders that may then be deleted."""
+    for table in store.core_tables():
+        table.compact()
+        for path in table.superseded():
+            print(path)
+
+
 def _stream(store: Store, arguments: Arguments) -> None:
     """Run a streaming job on the rows appended to the raw log."""
     job = _LOG_STREAMS[arguments.job](store, store.raw_log.read_appends())
-    if arguments.every:
-        job.trigger(processingTime=arguments.every).start().awaitTermination()
-    else:
-        catch_up(job)
+    job.start(arguments.every).awaitTermination()
 
 
 def _latest_gold(store: Store, arguments: Arguments) -> DataFrame:
@@ -239,6 +243,7 @@ def _parser() -> argparse.ArgumentParser:
     command(_archive, on_store, shows).add_argument("before", type=datetime.fromisoformat)
     command(_add_measure, on_store, positional="column vendor_key")
     command(_refresh, on_store, timed)
+    command(_compact, on_store)
     sub = command(_stream, on_store)
     sub.add_argument("job", choices=_LOG_STREAMS)
     sub.add_argument("--every", help='keep running, with a batch this often, as in "5 seconds"')

@@ -9,9 +9,7 @@ from quotelake.feeds.prices import price_records
 from quotelake.feeds.responses import CALL_ORDER
 from quotelake.feeds.statements import statement_records
 from quotelake.operators.ranking import last_per_key
-from quotelake.schemas import BAR, LINEAGE, PRICE_FEED, STATEMENT_FEED, STATEMENT_VALUES
-
-FEEDS = (PRICE_FEED, STATEMENT_FEED)
+from quotelake.schemas import BAR, FEEDS, LINEAGE, PRICE_FEED, STATEMENT_FEED, STATEMENT_VALUES
 
 
 def records_of(

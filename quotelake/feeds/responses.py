@@ -36,9 +36,17 @@ def as_calls(responses: DataFrame) -> DataFrame:
     )
 
 
-def classify(responses: DataFrame) -> DataFrame:
-    """One call per response id; rows that share an id are copies of one another."""
-    return as_calls(spread(responses, "response_id").dropDuplicates(["response_id"]))
+def classify(responses: DataFrame, stocks: DataFrame | None = None) -> DataFrame:
+    """One call per response id, optionally only for the tickers of `stocks`.
+
+    Rows that share an id are copies. Tickers are matched without the bodies, so that these are
+    shuffled only once, by id, and never pile up under a busy ticker.
+    """
+    unique = spread(responses, "response_id").dropDuplicates(["response_id"])
+    if stocks is not None:
+        tickers = responses.selectExpr("response_id", "upper(ticker) AS ticker")
+        unique = unique.join(tickers.join(stocks, "ticker", "left_semi"), "response_id", "left_semi")
+    return as_calls(unique)
 
 
 def of_feeds(rows: DataFrame, *feeds: str) -> DataFrame:

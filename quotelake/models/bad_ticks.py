@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotelake.analytics.returns import positive_closes
+from quotelake.functions.series import BY_DATE
 from quotelake.operators.asof import with_nearest
 from quotelake.schemas import PRICE_KEY, PRICES
 from quotelake.sources.scratch import materialize
@@ -56,7 +57,7 @@ def train(store: Store, prices: DataFrame) -> None:
     )
     market_range = ranges.selectExpr("percentile_approx(own_range, 0.5)").first()[0] or _FALLBACK_RANGE
     # A stored bar is compared with the close before it, as a write for a new day would be.
-    previous = "lag(struct(price_date, close_price AS close)) OVER (PARTITION BY stock_id ORDER BY price_date)"
+    previous = f"lag(struct(price_date, close_price AS close)) OVER ({BY_DATE})"
     placed = bars.selectExpr("*", f"{previous} AS before").selectExpr("*", "before AS after")
     quantiles = F.percentile_approx("value", [0.5, _UPPER_QUANTILE], 1000).alias("quantiles")
     shape_table(store).replace(
@@ -66,7 +67,10 @@ def train(store: Store, prices: DataFrame) -> None:
         .groupBy("feature")
         .agg(quantiles)
         .selectExpr(
-            "feature", "quantiles[0] AS typical", "quantiles[1] AS upper", f"{market_range!r}D AS market_range"
+            "feature",
+            "quantiles[0] AS typical",
+            "quantiles[1] AS upper",
+            f"{market_range!r}D AS market_range",
         )
     )
 

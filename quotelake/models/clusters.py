@@ -3,13 +3,13 @@
 import math
 from functools import partial
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotelake.analytics.returns import CLIPPED_RETURN, with_returns
-from quotelake.operators.execution import run_together
+from quotelake.operators.execution import cached, run_together
 from quotelake.sources.scratch import materialize
 from quotelake.sources.store import Store
 
@@ -68,13 +68,9 @@ def cluster(
     # The seeding samples each partition, so the layout must not depend on that of the input.
     tasks = math.ceil(scales[FEATURES[0]].stocks / _STOCKS_PER_TASK)
     points = stocks.repartition(tasks, "stock_id").sortWithinPartitions("stock_id")
-    training = points.select(point.alias("features"))
-    attempts = (
-        KMeans(k=clusters, seed=seed * restarts + attempt, maxIter=50, tol=0.02)
-        for attempt in range(restarts)
-    )
-    fits = run_together(store.spark, *(partial(attempt.fit, training) for attempt in attempts))
-    best = min(fits, key=lambda model: model.summary.trainingCost)
+    seeds = range(seed * restarts, (seed + 1) * restarts)
+    with cached(points.select(point.alias("features"))) as training:
+        best = _best_fit(training, clusters, seeds)
 
     assigned = best.transform(stocks.withColumn("features", point))
     centres = store.publish(
@@ -87,3 +83,14 @@ def cluster(
     )
     names = F.broadcast(centres.select("prediction", "cluster_id"))
     return assigned.join(names, "prediction").select(*stocks.columns, "cluster_id")
+
+
+def _best_fit(training: DataFrame, clusters: int, seeds: range) -> KMeansModel:
+    """Far outliers can starve the seeding of centres, in which case it is given more steps."""
+    for seeding_steps in (2, 2 * clusters):
+        settings = {"k": clusters, "initSteps": seeding_steps, "maxIter": 50, "tol": 0.02}
+        fits = (partial(KMeans(seed=seed, **settings).fit, training) for seed in seeds)
+        best = min(run_together(training.sparkSession, *fits), key=lambda fit: fit.summary.trainingCost)
+        if len(best.clusterCenters()) == clusters:
+            break
+    return best

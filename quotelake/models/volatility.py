@@ -4,7 +4,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from quotelake.analytics.returns import CLIPPED_RETURN, returns
-from quotelake.operators.histories import History, map_histories
+from quotelake.operators.histories import History, discounted_sums, map_histories
 
 MAX_PERSISTENCE = 0.999
 
@@ -53,14 +53,10 @@ def _fit(history: History) -> History:
 def _evaluate(squares: np.ndarray, alphas: np.ndarray, betas: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Log likelihood and next variance for every pair; pairs that aren't allowed get -inf.
 
-    The variance is the long-run one plus alpha times the surprises so far, discounted by beta. That
-    sum is built by doubling, in a logarithmic number of array operations.
+    The variance is the long-run one plus alpha times the surprises so far, discounted by beta.
     """
     long_run = squares.mean()
-    discounted = np.tile(np.append(0.0, squares - long_run), (len(betas), 1))
-    for lag in 2 ** np.arange(len(squares).bit_length()):
-        discounted[:, lag:] += betas[:, None] ** lag * discounted[:, :-lag]
-
+    discounted = discounted_sums(np.append(0.0, squares - long_run), betas[:, None])
     rows, columns = np.nonzero(alphas[:, None] + betas <= MAX_PERSISTENCE)
     variances = long_run + alphas[rows, None] * discounted[columns]
     likelihoods, forecasts = np.full((2, len(alphas), len(betas)), -np.inf)

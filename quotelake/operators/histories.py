@@ -1,6 +1,7 @@
 """Running a NumPy function over each stock's history, for recursions that SQL can't express."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -13,15 +14,50 @@ History = dict[str, np.ndarray]
 def map_histories(rows: DataFrame, function: Callable[[History], History], schema: str) -> DataFrame:
     """Give `function` each stock's rows; `schema` declares the columns that it returns.
 
-    The rows must be unique by `stock_id` and `price_date`, which bounds a group by the calendar.
-    The result also has `stock_id`, and NaN and NaT become null.
+    The rows must be unique by `stock_id` and `price_date`, which bounds a history by the calendar.
+    Many stocks travel to Python in one Arrow batch, which is far cheaper than a batch per stock. The
+    result also has `stock_id`, and NaN and NaT become null.
     """
 
-    def apply(group: pa.Table) -> pa.Table:
-        order = np.argsort(group["price_date"].to_numpy())
-        result = function({name: group[name].to_numpy()[order] for name in group.column_names})
-        columns = {name: pa.array(values, from_pandas=True) for name, values in result.items()}
-        length = len(next(iter(columns.values())))
-        return pa.table({"stock_id": pa.repeat(group["stock_id"][0], length), **columns})
-
-    return rows.groupBy("stock_id").applyInArrow(apply, f"stock_id bigint, {schema}")
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for stocks in _whole_stocks(batches):
+            columns = {name: stocks[name].to_numpy() for name in stocks.column_names}
+            ids, starts = np.unique(columns["stock_id"], return_index=True)
+            results = [
+                function({name: values[start:end] for name, values in columns.items()})
+                for start, end in pairwise([*starts, len(stocks)])
+            ]
+            lengths = [len(next(iter(result.values()))) for result in results]
+            combined = {
+                name: pa.array(np.concatenate([result[name] for result in results]), from_pandas=True)
+                for name in results[0]
+            }
+            yield pa.record_batch({"stock_id": np.repeat(ids, lengths), **combined})
+
+    in_order = rows.repartition("stock_id").sortWithinPartitions("stock_id", "price_date")
+    return in_order.mapInArrow(apply, f"stock_id bigint, {schema}")
+
+
+def _whole_stocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Recut sorted batches so that no stock is split: the last of each waits for the next batch."""
+    waiting = []
+    for batch in batches:
+        table = pa.Table.from_batches([*waiting, batch])
+        ids = table["stock_id"].to_numpy()
+        last_start = np.searchsorted(ids, ids[-1])
+        waiting = table[last_start:].to_batches()
+        if last_start:
+            yield table[:last_start]
+    if waiting:
+        yield pa.Table.from_batches(waiting)
+
+
+def discounted_sums(values: np.ndarray, decay: np.ndarray | float) -> np.ndarray:
+    """Along the last axis, each value plus `decay` times the sum before it.
+
+    The span that each sum covers doubles with every step, so there is no loop over the days.
+    """
+    sums = values * np.ones_like(decay)
+    for lag in 2 ** np.arange((sums.shape[-1] - 1).bit_length()):
+        sums[..., lag:] += decay**lag * sums[..., :-lag]
+    return sums

@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotelake.operators.execution import cached, run_together
+from quotelake.operators.execution import run_together
 from quotelake.operators.merge import fields, pair_up
 from quotelake.operators.ranking import last_per_key
 from quotelake.schemas import BAR, PRICE_KEY
 from quotelake.serving import views
+from quotelake.sources.scratch import Scratch
 from quotelake.sources.store import Store
 
 
@@ -64,7 +65,8 @@ def advance_prices(store: Store, writes: DataFrame) -> DataFrame:
                      AND {fields('new', BAR)} != {fields('old', BAR)} THEN 'corrected'
             END AS change_kind""",
     ).selectExpr("stock_id", "latest.*", "change_kind")
-    with cached(views.with_stock(latest, store.stocks.read()).drop("should_fetch")) as snapshot:
+    with Scratch(store.spark, "snapshot") as scratch:
+        snapshot = scratch.keep(views.with_stock(latest, store.stocks.read()).drop("should_fetch"))
         changes = store.publish("gold_price_changes", snapshot.where("change_kind IS NOT NULL"))
         store.gold_prices.replace(snapshot)
     return changes

@@ -9,10 +9,11 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from quotelake.feeds.records import FEEDS, last_valid, records_of, rejected, valid
+from quotelake.feeds.records import last_valid, records_of, rejected, valid
 from quotelake.feeds.responses import classify, logged_payloads, of_feeds
 from quotelake.operators.execution import cached, run_together
 from quotelake.plans.upsert import upsert
+from quotelake.schemas import FEEDS
 from quotelake.sources.scratch import Scratch
 from quotelake.sources.store import Store
 from quotelake.watchlist import edits
@@ -58,10 +59,12 @@ def parsed(store: Store, calls: DataFrame, feeds: Sequence[str]) -> Iterator[lis
 
 
 @contextmanager
-def received(store: Store, responses: DataFrame, feeds: Sequence[str]) -> Iterator[list[Batch]]:
-    """Put the responses of these feeds in the raw log, and only then parse them."""
+def received(
+    store: Store, responses: DataFrame, feeds: Sequence[str], stocks: DataFrame | None = None
+) -> Iterator[list[Batch]]:
+    """Put the responses of these feeds, and stocks if given, in the raw log; then parse them."""
     with ExitStack() as stack:
-        with cached(classify(of_feeds(responses, *feeds))) as calls:
+        with cached(classify(of_feeds(responses, *feeds), stocks)) as calls:
             log_calls(store, calls)
             batches = stack.enter_context(parsed(store, calls, feeds))
         yield batches

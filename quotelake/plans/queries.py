@@ -9,12 +9,12 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotelake.feeds.records import FEEDS, records_of, rejected
+from quotelake.feeds.records import records_of, rejected
 from quotelake.feeds.responses import classify, of_feeds
 from quotelake.operators.execution import run_together
 from quotelake.plans import gold, load, raw_log, sync, watchlist
 from quotelake.plans.upsert import merge_writes
-from quotelake.schemas import BAR, LINEAGE, PRICE_FEED, STATEMENT_FEED, STATEMENT_VALUES
+from quotelake.schemas import BAR, FEEDS, LINEAGE, PRICE_FEED, STATEMENT_FEED, STATEMENT_VALUES
 from quotelake.serving.views import with_stock
 from quotelake.sources.exports import DEFAULT_RUN_TIME, read_table
 from quotelake.sources.landing import write_landing

@@ -7,11 +7,11 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotelake.feeds.records import FEEDS, finished_tickers, last_outcomes
+from quotelake.feeds.records import finished_tickers, last_outcomes
 from quotelake.operators.execution import run_together
 from quotelake.plans import gold
 from quotelake.plans.load import received, store_records
-from quotelake.schemas import PRICE_FEED
+from quotelake.schemas import FEEDS, PRICE_FEED
 from quotelake.sources.store import Store
 from quotelake.sources.vendor import DEFAULT_PAUSE_SECONDS, Connection, call_vendor
 from quotelake.watchlist import schedule
@@ -58,8 +58,7 @@ def sync_tracked(store: Store, responses: DataFrame) -> None:
 
     It stamps nothing, so stocks that were due stay due.
     """
-    wanted = schedule.responses_for(responses, schedule.tracked(store.stocks.read()))
-    with received(store, wanted, FEEDS) as batches:
+    with received(store, responses, FEEDS, schedule.tracked(store.stocks.read())) as batches:
         store_records(store, batches)
     gold.refresh(store)
 
@@ -88,7 +87,7 @@ def sync_due(
     if due.isEmpty():
         return stocks.selectExpr("ticker", f"{without_call} AS outcome")
 
-    with received(store, schedule.responses_for(responses, due), [feed]) as [batch]:
+    with received(store, responses, [feed], due) as [batch]:
         every_stock = stocks.join(last_outcomes(batch.records), "ticker", "left").selectExpr(
             "ticker", f"coalesce(outcome, {without_call}) AS outcome"
         )
@@ -101,7 +100,7 @@ def sync_due(
 
     finished = finished_tickers(outcomes, retry_api_errors)
     if not finished.isEmpty():
-        if feed == PRICE_FEED if refresh_gold is None else refresh_gold:
+        if refresh_gold or (refresh_gold is None and feed == PRICE_FEED):
             gold.refresh(store)
             on_step("gold")
         store.stocks.replace(schedule.mark_synced(store.stocks.read(), finished, feed, run_at))

@@ -8,6 +8,7 @@ from quotelake.operators.execution import run_together
 from quotelake.operators.merge import merge
 from quotelake.operators.ranking import last_per_key
 from quotelake.schemas import LINEAGE
+from quotelake.sources.scratch import Scratch
 from quotelake.sources.store import Store
 from quotelake.sources.tables import Table
 
@@ -50,7 +51,11 @@ def merge_writes(store: Store, feed: str, writes: DataFrame, newer_only: bool =
         return others if merged is None else others.unionByName(merged)
 
     def set_aside_unknown() -> None:
-        unknown = writes.join(known, "stock_id", "left_anti").distinct()
-        store.table(f"unknown_stock_writes/{feed}", writes.schema, ["write_id"]).append_new(unknown)
+        set_aside = store.table(f"unknown_stock_writes/{feed}", writes.schema, ["write_id"])
+        unknown_ids = writes.select("stock_id").distinct().join(known, "stock_id", "left_anti")
+        # Once written, the ids have a known size: if they are few, the writes aren't shuffled.
+        with Scratch(store.spark, "unknown") as scratch:
+            unknown = writes.join(scratch.keep(unknown_ids), "stock_id", "left_semi")
+            set_aside.append_new(unknown.distinct())
 
     return run_together(store.spark, merge_known, set_aside_unknown)[0]

@@ -32,7 +32,7 @@ def dashboard(prices: DataFrame, stocks: DataFrame) -> DataFrame:
 
 def newest_price_calls(raw_log: DataFrame) -> DataFrame:
     """Those of the three newest responses that are price calls, with their place among the three."""
-    newest = _ranked(views.log_tail(raw_log, NEWEST_RESPONSES), "extracted_at DESC, id DESC")
+    newest = _ranked(views.newest_calls(raw_log, NEWEST_RESPONSES), "extracted_at DESC, id DESC")
     return newest.where(f"api_called = '{PRICE_FEED}'")
 
 
@@ -40,7 +40,7 @@ def layer_status(
     raw_log: DataFrame, prices: DataFrame, stocks: DataFrame, gold: DataFrame, run_at: datetime
 ) -> DataFrame:
     """The stocks awaiting a price sync, and the newest content of bronze, silver and gold."""
-    calls = newest_price_calls(raw_log.drop("response_json"))
+    calls = newest_price_calls(raw_log)
     return _stack(
         ["company_name", "log_id", "status", "price_date", *BAR],
         pending_syncs=due(stocks, PRICE_FEED, run_at).select("ticker", "company_name"),

@@ -57,7 +57,7 @@ def bronze_tail(spark: SparkSession, data_dir: str, limit: int = 20) -> DataFram
 
 def bronze_tail_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The price responses among the three newest responses of any feed."""
-    return boards.newest_price_calls(read_table(spark, data_dir, "bronze_api_responses"))
+    return boards.newest_price_calls(bronze_tail(spark, data_dir, boards.NEWEST_RESPONSES))
 
 
 def silver_prices_tail(spark: SparkSession, data_dir: str, limit: int = 20) -> DataFrame:

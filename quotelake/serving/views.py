@@ -71,25 +71,37 @@ def peak_days(prices: DataFrame, stocks: DataFrame, ticker: str | None = None) -
         chosen = chosen.where(F.col("ticker") == F.upper(F.lit(ticker)))
         prices = prices.join(chosen.selectExpr("id AS stock_id"), "stock_id", "left_semi")
     shown = ("price_date", "high_price", "close_price", "volume")
-    days = prices.selectExpr("stock_id", *shown, "-unix_date(price_date) AS earliness")
-    peaks = last_per_key(days, ["stock_id"], ["high_price", "earliness"])
+    peaks = top_per_key(prices, ["stock_id"], [F.desc("high_price"), "price_date"], 1)
     return with_stock(peaks, chosen).select("ticker", *shown)
 
 
+def newest_calls(calls: DataFrame, limit: int) -> DataFrame:
+    """The newest calls, newest first; those without a time come last."""
+    return calls.orderBy(F.desc("extracted_at"), F.desc("id")).limit(limit)
+
+
 def log_tail(raw_log: DataFrame, limit: int) -> DataFrame:
-    """The newest raw responses, newest first; those without a time come last."""
-    return raw_log.orderBy(F.desc("extracted_at"), F.desc("id")).limit(limit)
+    """The newest raw responses. Their ids are found first, so that few other bodies are read."""
+    ids = newest_calls(raw_log, limit).agg(F.collect_list("id")).first()[0]
+    return newest_calls(raw_log.where(F.col("id").isin(ids)), limit)
 
 
 def prices_tail(prices: DataFrame, stocks: DataFrame, limit: int) -> DataFrame:
     """The newest prices over all stocks, then by ticker."""
-    named = with_stock(prices, stocks).select("ticker", "price_date", *BAR)
-    return named.orderBy(F.desc("price_date"), "ticker").limit(limit)
+    return _tail(prices, stocks, limit, "price_date").select("ticker", "price_date", *BAR)
 
 
 def statements_tail(statements: DataFrame, stocks: DataFrame, limit: int) -> DataFrame:
     """The newest statements over all stocks, then by ticker and period type."""
-    named = with_stock(statements, stocks).select(
+    return _tail(statements, stocks, limit, "fiscal_date_ending", "period_type").select(
         "ticker", "fiscal_date_ending", "period_type", "reported_currency", *TOTALS
     )
-    return named.orderBy(F.desc("fiscal_date_ending"), "ticker", "period_type").limit(limit)
+
+
+def _tail(facts: DataFrame, stocks: DataFrame, limit: int, date: str, *ties: str) -> DataFrame:
+    """Only the last few dates meet the watchlist, unless facts without a stock leave them short."""
+    since = facts.orderBy(F.desc(date)).limit(limit).agg(F.min(date)).first()[0]
+    named = with_stock(facts.where(F.col(date) >= since), stocks)
+    if named.count() < limit:
+        named = with_stock(facts, stocks)
+    return named.orderBy(F.desc(date), "ticker", *ties).limit(limit)

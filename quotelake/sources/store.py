@@ -60,9 +60,8 @@ class Store:
 
     @cached_property
     def raw_log(self) -> Table:
-        return self._inherited(
-            "bronze_api_responses", schemas.RAW_LOG, ["id"], partition="api_called"
-        )
+        by_feed = f"if(api_called IN {schemas.FEEDS}, api_called, 'other')"
+        return self._inherited("bronze_api_responses", schemas.RAW_LOG, ["id"], partition=by_feed)
 
     @cached_property
     def stocks(self) -> Table:
@@ -105,6 +104,11 @@ class Store:
         """The rejected records of one feed."""
         return self.table(f"quarantine/{feed}", schemas.QUARANTINE, ["response_id", "entry_key"])
 
+    def core_tables(self) -> list[Table]:
+        """The tables that the loads and syncs write."""
+        layers = [self.raw_log, self.stocks, self.prices, self.statements]
+        return [*layers, *map(self.quarantine, schemas.FEEDS), self.gold_prices, self.gold_statements]
+
     def added_measures(self) -> dict[str, str]:
         """Column and vendor key of each measure added to the statement table after the fact."""
         names = self.folder.names(_ADDED_MEASURES)

@@ -13,8 +13,9 @@ Nothing is changed in place or deleted. A table has one writer at a time.
 import copy
 import re
 from collections.abc import Collection, Iterator, Sequence
+from itertools import dropwhile
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -127,23 +128,26 @@ class Table:
             rows = rows.join(stored, self.key, "left_anti")
         self._write(rows.selectExpr(*self.columns), "append")
 
+    def compact(self) -> None:
+        """Rewrite patches and appends as one version, so that readers list and open fewer files."""
+        if len(list(self._live_versions())) > 1:
+            self.replace(self.read().repartitionByRange(*self.key))
+
     def superseded(self) -> list[str]:
         """Folders that no new reader uses, for a retention job to remove once old readers end."""
-        live = [version for version, _ in self._live_versions()]
-        if not live:
-            return []
-        versions = [match[0] for match in self._versions()]
-        earlier = versions[versions.index(live[0]) :]
-        unused = [f"{self.folder.path}/{version}" for version in earlier if version not in live]
-        replaced = set()
-        for version, kind in self._live_versions():
+        live, replaced, unused = dict(self._live_versions()), set(), []
+        # A folder newer than every finished one may still be being written.
+        for version in dropwhile(lambda name: name not in live, (match[0] for match in self._versions())):
+            if version not in live:
+                unused.append(f"{self.folder.path}/{version}")
+                continue
             held = self._partition_folders(version)
             unused += [path for value, path in held.items() if value in replaced]
-            if kind == "patch":
+            if live[version] == "patch":
                 replaced.update(held)
         return sorted(unused)
 
-    def _part(self):
+    def _part(self) -> Column:
         return F.expr(self.partition)
 
     def _versions(self) -> list[re.Match]:

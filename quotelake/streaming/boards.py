@@ -3,18 +3,17 @@
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter
 
 from quotelake import schemas
 from quotelake.operators.execution import run_together
 from quotelake.plans import gold
 from quotelake.plans.upsert import merge_writes
 from quotelake.serving import boards
-from quotelake.serving.views import log_tail
+from quotelake.serving.views import newest_calls
 from quotelake.sources.store import Store
 from quotelake.sources.tables import Table
 from quotelake.streaming.ingest import load_batch
-from quotelake.streaming.runner import for_each_batch
+from quotelake.streaming.runner import StreamJob
 
 
 def dashboard_table(store: Store) -> Table:
@@ -27,7 +26,7 @@ def refresh_dashboard(store: Store) -> None:
     dashboard_table(store).replace(boards.with_json(board))
 
 
-def dashboard_stream(store: Store, writes: DataFrame) -> DataStreamWriter:
+def dashboard_stream(store: Store, writes: DataFrame) -> StreamJob:
     """The job that merges typed price writes and republishes the dashboard.
 
     Peaks are recomputed rather than kept as a running maximum, since a correction can lower a high.
@@ -37,21 +36,21 @@ def dashboard_stream(store: Store, writes: DataFrame) -> DataStreamWriter:
         merge_writes(store, schemas.PRICE_FEED, batch, newer_only=True)
         refresh_dashboard(store)
 
-    return for_each_batch(writes, store, "dashboard", handle)
+    return StreamJob(store, "dashboard", writes, handle)
 
 
 def layer_status_table(store: Store) -> Table:
     return store.table("layer_status", f"{boards.LAYER_STATUS}, row_json string")
 
 
-def _newest_calls(store: Store) -> Table:
+def _seen_calls(store: Store) -> Table:
     """The few newest log rows seen so far, so that a refresh need not scan the whole log."""
     return store.table("newest_calls", schemas.RAW_LOG)
 
 
 def refresh_layer_status(store: Store, run_at: datetime | None = None) -> None:
     """Publish the view of all layers from the stored tables, as is also needed on a new day."""
-    calls = _newest_calls(store) if _newest_calls(store).exists() else store.raw_log
+    calls = _seen_calls(store) if _seen_calls(store).exists() else store.raw_log
     tables = (calls, store.prices, store.stocks, store.gold_prices)
     board = boards.layer_status(*(table.read() for table in tables), run_at or datetime.now(UTC))
     layer_status_table(store).replace(boards.with_json(board))
@@ -59,7 +58,7 @@ def refresh_layer_status(store: Store, run_at: datetime | None = None) -> None:
 
 def layer_status_stream(
     store: Store, log_rows: DataFrame, run_at: datetime | None = None
-) -> DataStreamWriter:
+) -> StreamJob:
     """The job that loads price responses and republishes the view of all layers."""
 
     def load_prices(batch: DataFrame) -> None:
@@ -67,12 +66,12 @@ def layer_status_stream(
         gold.refresh_prices(store)
 
     def note_newest(batch: DataFrame) -> None:
-        newest = _newest_calls(store)
-        candidates = newest.read().unionByName(log_tail(batch, boards.NEWEST_RESPONSES)).distinct()
-        newest.replace(log_tail(candidates, boards.NEWEST_RESPONSES))
+        seen, limit = _seen_calls(store), boards.NEWEST_RESPONSES
+        candidates = seen.read().unionByName(newest_calls(batch, limit)).distinct()
+        seen.replace(newest_calls(candidates, limit))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         run_together(store.spark, lambda: load_prices(batch), lambda: note_newest(batch))
         refresh_layer_status(store, run_at)
 
-    return for_each_batch(log_rows, store, "layer_status", handle)
+    return StreamJob(store, "layer_status", log_rows, handle)

@@ -2,14 +2,13 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from quotelake.functions.times import MICROS_PER_SECOND, slot_number, utc_month
 from quotelake.operators.execution import cached
 from quotelake.plans.upsert import upsert
 from quotelake.sources.store import Store
 from quotelake.sources.tables import Table
-from quotelake.streaming.runner import for_each_batch
+from quotelake.streaming.runner import StreamJob
 
 MIN_ALERT_ERRORS = 3
 
@@ -23,7 +22,7 @@ def error_rate_table(store: Store) -> Table:
     return store.table("error_rates", schema, key, partition=utc_month("window_start"))
 
 
-def error_rate_stream(store: Store, log_rows: DataFrame) -> DataStreamWriter:
+def error_rate_stream(store: Store, log_rows: DataFrame) -> StreamJob:
     """The job that counts each feed's calls and errors in hours that start every quarter hour.
 
     Spark's state holds two counters per window and feed, so it grows with time but not with calls.
@@ -47,7 +46,7 @@ def error_rate_stream(store: Store, log_rows: DataFrame) -> DataStreamWriter:
         with cached(batch) as updated:
             upsert(table, updated, table.partitions_of(updated))
 
-    return for_each_batch(windows, store, "error_rates", handle)
+    return StreamJob(store, "error_rates", windows, handle, state_partitions=2)
 
 
 def session_table(store: Store) -> Table:
@@ -59,7 +58,7 @@ def session_table(store: Store) -> Table:
     return store.table("call_sessions", schema, ["ticker", "started_at"], partition=utc_month("ended_at"))
 
 
-def session_stream(store: Store, log_rows: DataFrame, gap_seconds: int = 1800) -> DataStreamWriter:
+def session_stream(store: Store, log_rows: DataFrame, gap_seconds: int = 1800) -> StreamJob:
     """The job that groups each ticker's calls into bursts with pauses of at most `gap_seconds`.
 
     Spark's session windows would need a watermark, and so drop late calls. Here a batch is merged
@@ -93,7 +92,7 @@ def session_stream(store: Store, log_rows: DataFrame, gap_seconds: int = 1800) -
             slots = _combine(calls, slot_number("started_at", gap))
             table.replace_partitions(_join_up(table.read(touched).unionByName(slots), gap), touched)
 
-    return for_each_batch(log_rows, store, "call_sessions", handle)
+    return StreamJob(store, "call_sessions", log_rows, handle)
 
 
 def _combine(spans: DataFrame, group: str) -> DataFrame:

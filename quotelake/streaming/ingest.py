@@ -3,14 +3,13 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter
 
-from quotelake.feeds.records import FEEDS
 from quotelake.feeds.responses import logged_payloads
 from quotelake.plans import gold
 from quotelake.plans.load import admit_stocks, parsed, store_records
+from quotelake.schemas import FEEDS
 from quotelake.sources.store import Store
-from quotelake.streaming.runner import for_each_batch
+from quotelake.streaming.runner import StreamJob
 
 
 def load_batch(store: Store, log_rows: DataFrame, feeds: Sequence[str] = FEEDS) -> None:
@@ -20,11 +19,11 @@ def load_batch(store: Store, log_rows: DataFrame, feeds: Sequence[str] = FEEDS)
         store_records(store, batches, newer_only=True)
 
 
-def ingest_stream(store: Store, log_rows: DataFrame) -> DataStreamWriter:
+def ingest_stream(store: Store, log_rows: DataFrame) -> StreamJob:
     """The job that loads both feeds and refreshes both snapshots after each batch."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         load_batch(store, batch)
         gold.refresh(store)
 
-    return for_each_batch(log_rows, store, "ingest", handle)
+    return StreamJob(store, "ingest", log_rows, handle)

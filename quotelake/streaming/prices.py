@@ -6,7 +6,6 @@ current state.
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from quotelake import schemas
 from quotelake.analytics.returns import returns
@@ -17,7 +16,7 @@ from quotelake.schemas import BAR, PRICE_KEY, PRICE_TYPE
 from quotelake.serving.views import with_stock
 from quotelake.sources.store import Store
 from quotelake.sources.tables import Table
-from quotelake.streaming.runner import append_batch, for_each_batch
+from quotelake.streaming.runner import StreamJob, append_batch
 from quotelake.watchlist.schedule import tracked
 
 
@@ -31,7 +30,7 @@ def current_latest_prices(store: Store) -> DataFrame:
     return last_per_key(latest_price_changes(store).read(), ["stock_id"], ["batch_id"]).drop("batch_id")
 
 
-def latest_price_stream(store: Store, writes: DataFrame) -> DataStreamWriter:
+def latest_price_stream(store: Store, writes: DataFrame) -> StreamJob:
     """The job that follows each stock's last write by date, then time, then id.
 
     Spark's state holds that write and the start time of the batch that first brought it. A stock is
@@ -50,7 +49,8 @@ def latest_price_stream(store: Store, writes: DataFrame) -> DataStreamWriter:
     def handle(batch: DataFrame, batch_id: int) -> None:
         append_batch(latest_price_changes(store), batch, batch_id)
 
-    return for_each_batch(changed, store, "latest_prices", handle)
+    cores = store.spark.sparkContext.defaultParallelism
+    return StreamJob(store, "latest_prices", changed, handle, state_partitions=cores)
 
 
 def alert_changes(store: Store) -> Table:
@@ -76,7 +76,7 @@ def large_moves(closes: DataFrame, stocks: DataFrame, percent: int) -> DataFrame
     )
 
 
-def alert_stream(store: Store, writes: DataFrame, percent: int = 5) -> DataStreamWriter:
+def alert_stream(store: Store, writes: DataFrame, percent: int = 5) -> StreamJob:
     """The job that raises alerts, and withdraws them when a correction or a late day undoes them.
 
     Only the stocks in a batch are looked at again.
@@ -103,4 +103,4 @@ def alert_stream(store: Store, writes: DataFrame, percent: int = 5) -> DataStrea
         )
         append_batch(changes, differences, batch_id)
 
-    return for_each_batch(writes, store, "alerts", handle)
+    return StreamJob(store, "alerts", writes, handle)

@@ -1,26 +1,56 @@
 """Starting a checkpointed stream, and feeding stored tables through one as a backfill."""
 
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import StreamingQuery
 
 from quotelake.sources.files import Folder
 from quotelake.sources.scratch import Scratch
 from quotelake.sources.store import Store
 from quotelake.sources.tables import Table
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
-def for_each_batch(
-    stream: DataFrame, store: Store, name: str, handle: Callable[[DataFrame, int], None]
-) -> DataStreamWriter:
-    """A writer that hands on each batch's new or updated rows, and resumes where it last stopped."""
-    return (
-        stream.writeStream.outputMode("update")
-        .option("checkpointLocation", f"{store.location}/_progress/{name}")
-        .foreachBatch(handle)
-    )
+
+@dataclass(frozen=True)
+class StreamJob:
+    """Hands each batch's new or updated rows to `handle`, and resumes where it last stopped.
+
+    Adaptive execution can't size an aggregation's state, and every state partition costs a few files
+    per batch. So a job that has state names `state_partitions`, which holds from its first start on.
+    """
+
+    store: Store
+    name: str
+    stream: DataFrame
+    handle: Callable[[DataFrame, int], None]
+    state_partitions: int | None = None
+
+    def start(self, every: str | None = None) -> StreamingQuery:
+        """Run a batch `every` so often, such as "5 seconds", or else only for what has arrived."""
+        writer = (
+            self.stream.writeStream.outputMode("update")
+            .option("checkpointLocation", f"{self.store.location}/_progress/{self.name}")
+            .foreachBatch(self.handle)
+            .trigger(**{"processingTime": every} if every else {"availableNow": True})
+        )
+        if self.state_partitions is None:
+            return writer.start()
+        # A query takes a copy of the session's settings as it starts.
+        settings = self.stream.sparkSession.conf
+        usual = settings.get(_SHUFFLE_PARTITIONS)
+        settings.set(_SHUFFLE_PARTITIONS, self.state_partitions)
+        try:
+            return writer.start()
+        finally:
+            settings.set(_SHUFFLE_PARTITIONS, usual)
+
+    def catch_up(self) -> None:
+        """Process everything that has arrived, then stop."""
+        self.start().awaitTermination()
 
 
 def append_batch(log: Table, rows: DataFrame, batch_id: int) -> None:
@@ -28,12 +58,7 @@ def append_batch(log: Table, rows: DataFrame, batch_id: int) -> None:
     log.append_new(rows.selectExpr(f"{batch_id}L AS batch_id", "*"), (batch_id, batch_id))
 
 
-def catch_up(job: DataStreamWriter) -> None:
-    """Process everything that has arrived, then stop."""
-    job.trigger(availableNow=True).start().awaitTermination()
-
-
-def backfill(job: Callable[..., DataStreamWriter], *tables: DataFrame, deliveries: int = 3) -> None:
+def backfill(job: Callable[..., StreamJob], *tables: DataFrame, deliveries: int = 3) -> None:
     """Feed stored tables to a streaming job, unchanged, in order of their first column, an id.
 
     `job` gets one stream per table. Every delivery is one batch, after which the job stops and is
@@ -54,7 +79,7 @@ def backfill(job: Callable[..., DataStreamWriter], *tables: DataFrame, deliverie
             for inbox in inboxes:
                 if inbox.has(f"waiting/delivery={delivery}"):
                     inbox.rename(f"waiting/delivery={delivery}", f"arrived/{delivery}")
-            catch_up(job(*streams))
+            job(*streams).catch_up()
 
 
 def _in_deliveries(table: DataFrame, deliveries: int) -> DataFrame:

@@ -6,7 +6,6 @@ which a request's answer is simply the next response.
 """
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter
 
 from quotelake.feeds.responses import as_calls, of_feeds
 from quotelake.functions.times import MICROS_PER_DAY, MICROS_PER_SECOND, utc_month
@@ -16,7 +15,7 @@ from quotelake.plans.upsert import upsert
 from quotelake.schemas import PRICE_FEED
 from quotelake.sources.store import Store
 from quotelake.sources.tables import Table
-from quotelake.streaming.runner import append_batch, for_each_batch
+from quotelake.streaming.runner import StreamJob, append_batch
 from quotelake.watchlist.edits import effective
 
 LONGEST_WAIT = MICROS_PER_DAY
@@ -62,7 +61,7 @@ def first_answers(events: DataFrame) -> DataFrame:
     )
 
 
-def wait_stream(store: Store, requests: DataFrame, responses: DataFrame) -> DataStreamWriter:
+def wait_stream(store: Store, requests: DataFrame, responses: DataFrame) -> StreamJob:
     """The job that keeps the waits current, whichever of the two streams runs ahead.
 
     A batch can only affect requests from a day before its first event up to its last.
@@ -86,4 +85,4 @@ def wait_stream(store: Store, requests: DataFrame, responses: DataFrame) -> Data
         answers = first_answers(nearby.drop("batch_id")).where(affected)
         upsert(waits, answers, waits.partitions_of(asked))
 
-    return for_each_batch(timeline(requests, responses), store, "first_load_waits", handle)
+    return StreamJob(store, "first_load_waits", timeline(requests, responses), handle)

@@ -5,9 +5,9 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quotelake.feeds.records import FEEDS, finished_tickers, last_outcomes, records_of, valid
+from quotelake.feeds.records import finished_tickers, last_outcomes, records_of, valid
 from quotelake.feeds.responses import classify, of_feeds
-from quotelake.schemas import PRICE_FEED, STATEMENT_FEED
+from quotelake.schemas import FEEDS, PRICE_FEED, STATEMENT_FEED
 from quotelake.sources.exports import DEFAULT_RUN_TIME, read_table
 from quotelake.sources.scratch import materialize
 from quotelake.watchlist import edits, history, schedule

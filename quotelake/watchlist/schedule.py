@@ -46,9 +46,3 @@ def mark_synced(stocks: DataFrame, tickers: DataFrame, feed: str, run_at: dateti
         .withColumn(stamp, F.expr(f"if(synced, {instant(run_at)}, {stamp})"))
         .select(*stocks.columns)
     )
-
-
-def responses_for(responses: DataFrame, stocks: DataFrame) -> DataFrame:
-    """The responses whose upper-cased ticker is that of one of the stocks."""
-    wanted = stocks.selectExpr("ticker AS wanted")
-    return responses.join(wanted, F.expr("upper(ticker) = wanted"), "left_semi")

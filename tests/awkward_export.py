@@ -97,7 +97,9 @@ class _Dice(random.Random):
         return list({(s["stock_id"], s["fiscal_date_ending"], s["period_type"]): s for s in drawn}.values())
 
     def price_write(self, write_id: int) -> dict:
-        key = self.mostly((1, 394), [(self.choice((*IDS, 999)), self.choice((-400, 5, 392, 393, 394, 395)))], 0.65)
+        key = self.mostly(
+            (1, 394), [(self.choice((*IDS, 999)), self.choice((-400, 5, 392, 393, 394, 395)))], 0.65
+        )
         close = self.choice((10, 10, 10, 10.5, 9.5, 0, 10.4999))
         return self.bar(*key, close, write_id=write_id, extracted_at=build.minute(self.time()))
 
@@ -136,7 +138,9 @@ class _Dice(random.Random):
         if feed == STATEMENT_FEED:
             arrays = (self.mostly([self.report() for _ in range(3)], (None, "none", {"a": {}})) for _ in "aq")
             return build.statement_body(*arrays, symbol=symbol, **extra)
-        dates = ("2024-01-31", "2024-01-30", "2024-01-29", "2024-01-22", "2019-05-05", "2023-02-30", "1/2/2024")
+        dates = (
+            "2024-01-31", "2024-01-30", "2024-01-29", "2024-01-22", "2019-05-05", "2023-02-30", "1/2/2024"
+        )
         series = {key: self.entry() for key in self.sample(dates, self.randrange(5))}
         meta = {"Meta Data": self.mostly({"2. Symbol": symbol}, ("none", None))}
         return build.price_body(self.mostly(series, (None, [build.entry()], "")), **meta, **extra)

@@ -11,8 +11,8 @@ from quotelake.analytics import backtests, correlation, factor, returns, similar
 from quotelake.analytics.market import capped_weights, daily_movers
 from quotelake.serving.views import peak_days
 from quotelake.sources.scratch import Scratch
-from tests import builders as build
 from tests import markets
+from tests import builders as build
 from tests.builders import day
 from tests.support import assert_same_rows, rows
 
@@ -142,7 +142,9 @@ def test_moves_too_close_for_a_double_are_still_ranked_exactly():
 
 
 def test_the_yearly_window_reaches_back_exactly_363_days():
-    bars = [build.price(start, start + gap, 9 if gap else 20) for start in range(364) for gap in (0, 363, 364)]
+    bars = [
+        build.price(start, start + gap, 9 if gap else 20) for start in range(364) for gap in (0, 363, 364)
+    ]
     found = rows(trends.yearly_extremes(build.prices(*bars)), "stock_id", "price_date", "high_52w")
     assert [high for _, _, high in found] == [20, 20, 9] * 364
 
@@ -165,13 +167,20 @@ def test_capping_passes_on_the_excess_through_many_levels():
 def test_splits_are_told_from_crashes_and_bad_ticks():
     def stock(stock_id, *levels, volume_follows=True):
         return [
-            build.price(stock_id, 20 * step + n, level * (1 + 0.002 * (n % 3)), int(1e6 / level) if volume_follows else 500)
+            build.price(
+                stock_id,
+                20 * step + n,
+                level * (1 + 0.002 * (n % 3)),
+                int(1e6 / level) if volume_follows else 500,
+            )
             for step, level in enumerate(levels)
             for n in range(20)
         ]
 
     def shares(stock_id, before, after):
-        return [build.statement(stock_id, day(d), shares_outstanding=n) for d, n in ((-1, before), (89, after))]
+        return [
+            build.statement(stock_id, day(d), shares_outstanding=n) for d, n in ((-1, before), (89, after))
+        ]
 
     spike = [build.price(5, n, 300 if n == 20 else 100) for n in range(40)]
     prices = build.prices(

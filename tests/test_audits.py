@@ -24,14 +24,24 @@ def test_distinct_estimates_are_within_five_percent(spark, export):
 
 
 def test_repeated_writes_change_only_the_row_count():
-    sent = [build.write(1, 0, 1, 0), build.write(2, 1440, 1, 0), build.write(3, 1440, 1, 1), build.write(4, None, 2, 0)]
-    assert [row[1:] for row in rows(revisions.daily_reach(build.writes(*sent * 3)))] == [(3, 1, 1, 1), (6, 1, 2, 2)]
+    sent = [
+        build.write(1, 0, 1, 0),
+        build.write(2, 1440, 1, 0),
+        build.write(3, 1440, 1, 1),
+        build.write(4, None, 2, 0),
+    ]
+    assert [row[1:] for row in rows(revisions.daily_reach(build.writes(*sent * 3)))] == [
+        (3, 1, 1, 1),
+        (6, 1, 2, 2),
+    ]
 
 
 def test_sampled_rejects_are_real_rows_of_their_group(spark, export):
     groups = defaultdict(set)
     for row in run_sql(QUARANTINED_RECORDS, export).to_pylist():
-        groups[row["api_called"], row["reject_reason"]].add((row["response_id"], row["entry_key"], row["ticker"]))
+        groups[row["api_called"], row["reject_reason"]].add(
+            (row["response_id"], row["entry_key"], row["ticker"])
+        )
     drawn = rows(queries.reject_review_sample(spark, export))
     assert [row[:4] for row in drawn] == [
         (*group, number + 1, len(members))

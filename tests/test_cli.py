@@ -20,7 +20,11 @@ def run(store, capsys):
 
 
 def test_each_command_works_from_what_the_one_before_stored(run, tmp_path):
-    sent = [response(1, "acme", BODY), response(2, "gone", BODY), response(3, "acme", statement_body([report()]))]
+    sent = [
+        response(1, "acme", BODY),
+        response(2, "gone", BODY),
+        response(3, "acme", statement_body([report()])),
+    ]
     responses = f"{write_export(tmp_path, {'vendor_responses': sent})}/vendor_responses.parquet"
     run("add", "acme", "Acme")
     run("add", "gone", "Gone")
@@ -30,7 +34,9 @@ def test_each_command_works_from_what_the_one_before_stored(run, tmp_path):
     assert "|ACME|Acme|2024-01-02|$2.67|1,234,567|" in shown and "GONE" not in shown
     assert "|ACME|Acme|2023-12-31|Annual|USD|100|" in run("latest-gold", "--period", "annual")
     assert "|LOADED|1|" in run("sync-due", "statements", "--responses", responses, "--at", "2024-01-31T01:00")
-    assert "|NOT_DUE|2|" in run("sync-due", "statements", "--responses", responses, "--at", "2024-01-31T23:59")
+    assert "|NOT_DUE|2|" in run(
+        "sync-due", "statements", "--responses", responses, "--at", "2024-01-31T23:59"
+    )
 
 
 def test_landed_files_stream_into_the_facts(run, tmp_path):

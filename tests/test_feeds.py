@@ -73,7 +73,9 @@ DOCUMENTS = st.recursive(
 def damaged_documents(draw):
     text = json.dumps(draw(st.dictionaries(KEYS, DOCUMENTS, max_size=2)))
     place = draw(st.integers(0, len(text)))
-    return text[:place] + draw(st.text('{}[],:"\\ 0e.-', max_size=2)) + text[place + draw(st.integers(0, 2)) :]
+    return text[:place] + draw(st.text('{}[],:"\\ 0e.-', max_size=2)) + text[
+        place + draw(st.integers(0, 2)) :
+    ]
 
 
 @settings(max_examples=8, deadline=None, derandomize=True, suppress_health_check=list(HealthCheck))
@@ -151,7 +153,12 @@ def test_valid_prices_are_rounded_half_up_and_rejected_ones_are_null():
 
 
 def test_a_repeated_date_keeps_only_its_last_value():
-    pairs = [("2024-01-02", entry("0")), ("2024-01-03", entry()), ("2024-01-02", entry("7")), ("2024-01-03", None)]
+    pairs = [
+        ("2024-01-02", entry("0")),
+        ("2024-01-03", entry()),
+        ("2024-01-02", entry("7")),
+        ("2024-01-03", None),
+    ]
     series = ", ".join(f'"{key}": {json.dumps(value)}' for key, value in pairs)
     entries = price_records(calls_with([f'{{"Time Series (Daily)": {{{series}}}}}']))
     assert rows(entries, "raw_date", "close_price") == [("2024-01-02", 7), ("2024-01-03", None)]

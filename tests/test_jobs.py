@@ -9,11 +9,10 @@ from pathlib import Path
 import pytest
 
 from quotelake import schemas
-from quotelake.feeds.records import FEEDS
 from quotelake.operators.execution import run_together
 from quotelake.plans import gold, load, queries, raw_log, sql, sync, watchlist
 from quotelake.plans.upsert import merge_writes
-from quotelake.schemas import PRICE_FEED, STATEMENT_FEED
+from quotelake.schemas import FEEDS, PRICE_FEED, STATEMENT_FEED
 from quotelake.serving.views import with_stock
 from quotelake.sources.store import Store
 from quotelake.sources.tables import Table
@@ -68,7 +67,9 @@ def responses(spark):
 
 
 def closes(store: Store) -> list[tuple]:
-    return rows(with_stock(store.prices.read(), store.stocks.read()), "ticker", "year(price_date)", "close_price")
+    return rows(
+        with_stock(store.prices.read(), store.stocks.read()), "ticker", "year(price_date)", "close_price"
+    )
 
 
 def test_ingest_logs_quarantines_creates_and_merges(store, responses):
@@ -83,7 +84,13 @@ def test_ingest_logs_quarantines_creates_and_merges(store, responses):
         ("NEW Inc", True, RUN_AT),
         ("OFF Holdings", True, None),
     ]
-    assert closes(store) == [("NEW", 2024, 7), ("OFF", 2021, 10), ("OFF", 2024, 7), ("ON", 2023, 10), ("ON", 2024, 7)]
+    assert closes(store) == [
+        ("NEW", 2024, 7),
+        ("OFF", 2021, 10),
+        ("OFF", 2024, 7),
+        ("ON", 2023, 10),
+        ("ON", 2024, 7),
+    ]
     assert store.stocks.read().where("last_price_sync_at IS NOT NULL").isEmpty()
     assert not store.gold_prices.exists()
     assert [path.name for path in Path(store.prices.folder.path).glob("*/part=*")] == ["part=2024"]
@@ -98,14 +105,19 @@ def test_ingest_of_one_ticker_lets_nulls_overwrite(store, responses):
 def test_replay_starts_from_nothing_and_keeps_flags(store):
     load.replay(store, [PRICE_FEED])
     assert closes(store) == [("GONE", 2024, 7), ("OFF", 2024, 7), ("ON", 2024, 7)]
-    assert rows(store.stocks.read().where("id IN (2, 7)"), "ticker", "should_fetch") == [("GONE", True), ("OFF", False)]
+    assert rows(store.stocks.read().where("id IN (2, 7)"), "ticker", "should_fetch") == [
+        ("GONE", True),
+        ("OFF", False),
+    ]
     assert rows(store.quarantine(PRICE_FEED).read(), "response_id") == [(1,), (2,), (3,)]
 
 
 @pytest.mark.parametrize(("retry", "stamped"), [(False, ["LIMITED", "ON"]), (True, ["ON"])])
 def test_the_nightly_sync_stamps_finished_stocks_last(store, responses, retry, stamped):
     steps = []
-    outcomes = sync.sync_due(store, responses, PRICE_FEED, RUN_AT, retry_api_errors=retry, on_step=steps.append)
+    outcomes = sync.sync_due(
+        store, responses, PRICE_FEED, RUN_AT, retry_api_errors=retry, on_step=steps.append
+    )
     assert dict(rows(outcomes)) == {
         "ON": "LOADED",
         "OFF": "NOT_DUE",
@@ -146,10 +158,19 @@ def test_a_snapshot_stays_until_the_next_refresh(store, responses):
 def test_advancing_the_snapshot_stores_only_what_changed(store):
     gold.refresh_prices(store)
     store.prices.replace(store.prices.read().limit(0))
-    sent = [build.write(1, 0, 1, 366, 11), build.write(2, 0, 2, -500), build.write(3, 0, 3, 5), build.write(4, 0, 99, 5)]
+    sent = [
+        build.write(1, 0, 1, 366, 11),
+        build.write(2, 0, 2, -500),
+        build.write(3, 0, 3, 5),
+        build.write(4, 0, 99, 5),
+    ]
     changes = gold.advance_prices(store, build.writes(*sent))
     assert rows(changes, "ticker", "change_kind") == [("LIMITED", "added"), ("ON", "corrected")]
-    assert rows(gold.published_prices(store), "ticker", "close_price") == [("LIMITED", 10), ("OFF", 10), ("ON", 11)]
+    assert rows(gold.published_prices(store), "ticker", "close_price") == [
+        ("LIMITED", 10),
+        ("OFF", 10),
+        ("ON", 11),
+    ]
 
 
 def test_writes_for_unknown_stocks_are_set_aside_once(store):
@@ -165,7 +186,9 @@ def test_tracking_again_keeps_the_id_and_the_facts(store):
     watchlist.untrack(store, "unheard")
     watchlist.track(store, "on", "Renamed")
     watchlist.apply_requests(store, build.requests(*[build.request(1, "track", "nameless")] * 2))
-    assert rows(store.stocks.read().where("ticker = 'ON'"), "id", "company_name", "should_fetch") == [(1, "Renamed", True)]
+    assert rows(
+        store.stocks.read().where("ticker = 'ON'"), "id", "company_name", "should_fetch"
+    ) == [(1, "Renamed", True)]
     assert (store.stocks.read().count(), store.prices.read().count()) == (6, 3)
     assert rows(watchlist.refused_requests(store).read(), "ticker") == [("nameless",)]
 
@@ -236,8 +259,7 @@ class FailingStore(Store):
 
 
 def content(store: Store) -> list[list[tuple]]:
-    tables = [store.raw_log, store.stocks, store.prices, store.statements, store.gold_prices]
-    tables += [store.gold_statements, raw_log.archive_of(store), *map(store.quarantine, FEEDS)]
+    tables = [*store.core_tables(), raw_log.archive_of(store)]
     return [rows(table.read()) for table in tables if table.exists()]
 
 

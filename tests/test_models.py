@@ -11,8 +11,8 @@ import pytest
 from quotelake import schemas
 from quotelake.models import bad_ticks, clusters, imputation, large_moves, volatility, volume
 from quotelake.sources.exports import read_table
-from tests import builders as build
 from tests import markets
+from tests import builders as build
 from tests.support import assert_same_rows, rows
 
 pytestmark = pytest.mark.usefixtures("spark")
@@ -39,7 +39,9 @@ def converged_k_means(points: np.ndarray, seed: int) -> np.ndarray:
 def test_clusters_are_tight_and_repeatable(store, market):
     found = rows(clusters.cluster(store, clusters.profiles(market)))
     moves = {s: list(r.values()) for s, r in markets.returns_by_stock(market, 0.2).items() if len(r) >= 20}
-    assert_same_rows([row[:3] for row in found], [(s, np.mean(r), np.std(r, ddof=1)) for s, r in moves.items()])
+    assert_same_rows(
+        [row[:3] for row in found], [(s, np.mean(r), np.std(r, ddof=1)) for s, r in moves.items()]
+    )
 
     points, labels = np.array([row[1:4] for row in found]), np.array([row[4] for row in found])
     points = (points - points.mean(axis=0)) / points.std(axis=0)
@@ -81,7 +83,9 @@ def test_the_volume_forecast_is_the_least_squares_fit(store, market):
 @pytest.mark.parametrize("early_volume", [lambda n: 500, lambda n: 500 + 90 * (n % 2), lambda n: 0])
 def test_of_equal_volume_fits_the_smallest_is_taken(store, early_volume):
     traded = [early_volume(n) if n < 40 else n**3 for n in range(50)]
-    prices = build.prices(*(build.price(1, n, volume=v) for n, v in enumerate(traded)), build.price(1, 50, volume=-1))
+    prices = build.prices(
+        *(build.price(1, n, volume=v) for n, v in enumerate(traded)), build.price(1, 50, volume=-1)
+    )
     cutoff = build.day(40)
     assert_same_rows(rows(volume.backtest(store, prices, cutoff)), forecasts_by_brute_force(prices, cutoff))
 
@@ -114,14 +118,19 @@ def test_large_moves_are_forecast_better_than_by_the_baselines(store, market):
     model = roc_area(chances, outcomes), np.mean((chances - outcomes) ** 2)
     baseline = roc_area(recent, outcomes), np.mean((np.mean(training) - outcomes) ** 2)
     assert model[0] >= baseline[0] - 0.02 and model[1] < baseline[1]
-    report = store.table("models/large_moves_report", "predictor string, roc_area double, squared_error double")
+    report = store.table(
+        "models/large_moves_report", "predictor string, roc_area double, squared_error double"
+    )
     assert [row[1:] for row in rows(report.read())] == [pytest.approx(q, abs=1e-3) for q in (baseline, model)]
 
 
 def test_a_chance_does_not_depend_on_its_own_day(store):
     earlier = markets.random_market(6, 80)
     chances = [
-        rows(large_moves.backtest(store, build.prices(*earlier, build.price(0, 80, close)), build.day(80)), "probability")
+        rows(
+            large_moves.backtest(store, build.prices(*earlier, build.price(0, 80, close)), build.day(80)),
+            "probability",
+        )
         for close in (1, 500)
     ]
     assert_same_rows(*chances)
@@ -167,7 +176,11 @@ def test_planted_bad_ticks_stand_out_from_later_real_bars(spark, store, export):
     sent = [(reason, bar.asDict() | damage(bar)) for reason, damage in errors.items() for bar in clean]
     writes = [bar | {"write_id": n} for n, (_, bar) in enumerate(sent)]
     bad_ticks.train(store, known)
-    scored = rows(bad_ticks.score(store, build.writes(*writes, writes[0]), known), "write_id", "if(is_suspect, reason, NULL)")
+    scored = rows(
+        bad_ticks.score(store, build.writes(*writes, writes[0]), known),
+        "write_id",
+        "if(is_suspect, reason, NULL)",
+    )
     assert len(scored) == len(sent)
     for reason in errors:
         assert np.mean([found == reason for n, found in scored if sent[n][0] == reason]) > 0.97
@@ -176,7 +189,10 @@ def test_planted_bad_ticks_stand_out_from_later_real_bars(spark, store, export):
 def test_writes_are_scored_even_with_nothing_stored(store):
     bad_ticks.train(store, build.prices())
     writes = build.writes(build.write(1, None, 7, 0), build.write(2, 0, 7, 0, high_price=90))
-    assert rows(bad_ticks.score(store, writes, build.prices()), "write_id", "is_suspect") == [(1, False), (2, True)]
+    assert rows(bad_ticks.score(store, writes, build.prices()), "write_id", "is_suspect") == [
+        (1, False),
+        (2, True),
+    ]
 
 
 def test_hidden_measures_are_estimated_closely_and_identities_hold(spark, export):
@@ -212,10 +228,14 @@ def test_a_measure_never_reported_comes_from_similar_companies():
     statements = build.statements(
         *(build.statement(n, ending, total_assets=2000, inventory=200) for n in (1, 2)),
         *(build.statement(n, ending, total_assets=10**9, inventory=10**7) for n in (3, 4, 5)),
-        build.statement(6, ending, total_assets=5000, cash_and_cash_equivalents=-(2**63), short_term_investments=-1),
+        build.statement(
+            6, ending, total_assets=5000, cash_and_cash_equivalents=-(2**63), short_term_investments=-1
+        ),
         build.statement(7, ending, reported_currency=None),
     )
     filled = imputation.impute(statements).where("stock_id >= 6")
-    assert rows(filled, "stock_id", "inventory", "cash_and_short_term_investments", "goodwill")[0] == (6, 500, None, None)
+    assert rows(
+        filled, "stock_id", "inventory", "cash_and_short_term_investments", "goodwill"
+    )[0] == (6, 500, None, None)
     assert "total_assets=peers" in filled.where("stock_id = 7").first().imputed
     assert imputation.impute(build.statements()).isEmpty()

@@ -7,6 +7,7 @@ import pytest
 from quotelake.operators.asof import with_nearest
 from quotelake.operators.components import connected_components
 from quotelake.operators.execution import run_together
+from quotelake.operators.histories import map_histories
 from quotelake.operators.merge import merge
 from quotelake.operators.ranking import last_per_key
 from quotelake.operators.sequences import MAX_GROUP_ROWS_SETTING, OrderedGroups, numbered, runs
@@ -94,7 +95,12 @@ def test_merge_replaces_whole_rows_unless_the_change_is_older():
     schema = "key int, value int, at int"
     stored = table(schema, [(1, 5, 2), (2, 5, None), (3, None, 2), (4, 5, 2)])
     changes = table(schema, [(1, 6, 1), (2, None, 1), (3, None, 3), (5, 7, None)])
-    later_rows = [(2, None, 1, "updated"), (3, None, 3, "same"), (4, 5, 2, "untouched"), (5, 7, None, "inserted")]
+    later_rows = [
+        (2, None, 1, "updated"),
+        (3, None, 3, "same"),
+        (4, 5, 2, "untouched"),
+        (5, 7, None, "inserted"),
+    ]
     assert rows(merge(stored, changes, ["key"], ["value"])) == [(1, 6, 1, "updated"), *later_rows]
     assert rows(merge(stored, changes, ["key"], ["value"], ["at"])) == [(1, 5, 2, "untouched"), *later_rows]
 
@@ -103,17 +109,37 @@ def test_merge_replaces_whole_rows_unless_the_change_is_older():
 def test_as_of_join_finds_the_nearest_mark_on_each_side(same_day, middle):
     days = table("key int, day int", [(1, 1), (1, 5), (1, 9), (2, 6)])
     marks = table("key int, day int", [(1, 2), (1, 5), (1, 8), (3, 6)])
-    found = rows(with_nearest(days, marks, "key", "day", same_day), "day", "before.day AS a", "after.day AS b")
+    found = rows(
+        with_nearest(days, marks, "key", "day", same_day), "day", "before.day AS a", "after.day AS b"
+    )
     assert found == [(1, None, 2), middle, (6, None, None), (9, 8, None)]
 
 
 def test_components_follow_long_chains_and_big_stars():
     chain = random.Random(2).sample(range(-30, 30), 60)
-    edges = [*zip(chain, chain[1:]), *((500, leaf) for leaf in range(100, 160)), (900, 900), (71, 70), (70, 71)]
+    edges = [
+        *zip(chain, chain[1:]),
+        *((500, leaf) for leaf in range(100, 160)),
+        (900, 900),
+        (71, 70),
+        (70, 71),
+    ]
     expected = dict.fromkeys(chain, -30) | dict.fromkeys([500, *range(100, 160)], 100) | {70: 70, 71: 70}
     assert rows(connected_components(table("a bigint, b bigint", edges))) == sorted(expected.items())
 
 
+@pytest.mark.parametrize("batch_rows", ["1", "7", "10000"])
+def test_a_history_stays_whole_across_arrow_batches(spark, batch_rows):
+    def running_total(history):
+        return {"price_date": history["price_date"], "total": history["price_date"].cumsum()}
+
+    days = [(stock_id, day) for stock_id in range(-3, 30) for day in range(abs(stock_id))]
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": batch_rows}):
+        source = table("stock_id bigint, price_date bigint", days[::-1])
+        found = rows(map_histories(source, running_total, "price_date bigint, total bigint"))
+    assert found == [(stock_id, day, day * (day + 1) // 2) for stock_id, day in days]
+
+
 def test_run_together_waits_for_every_step_before_it_fails(spark):
     failed, finished = threading.Event(), []
 

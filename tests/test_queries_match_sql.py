@@ -1,5 +1,6 @@
 """Every query whose result SQL can state gives the same rows as DuckDB does."""
 
+import math
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
@@ -8,6 +9,7 @@ from quotelake.analytics import queries as analytics
 from quotelake.analytics import sql as analytics_sql
 from quotelake.audits import queries as audits
 from quotelake.audits import sql as audits_sql
+from quotelake.cli import named_queries
 from quotelake.feeds import queries as feeds
 from quotelake.feeds import sql as feeds_sql
 from quotelake.operators.sequences import MAX_GROUP_ROWS_SETTING
@@ -119,6 +121,9 @@ EXPECTED = {
     streaming.stream_first_load_delay: streaming_sql.FIRST_LOAD_WAITS,
 }
 
+# The other test modules check the values of these.
+WITHOUT_SQL = [query for query in named_queries().values() if query not in EXPECTED]
+
 SORTED = {
     serving.recent_prices,
     serving.recent_balance_sheets,
@@ -152,7 +157,7 @@ def results(request, spark, data_dir):
     with ThreadPoolExecutor(6) as pool:
         yield {
             query: pool.submit(lambda query: query(spark, data_dir).toArrow(), query)
-            for query in EXPECTED
+            for query in [*EXPECTED, *WITHOUT_SQL]
             if query in selected
         }
 
@@ -160,3 +165,9 @@ def results(request, spark, data_dir):
 @pytest.mark.parametrize("query", EXPECTED, ids=lambda query: query.__name__)
 def test_query_matches_sql(results, data_dir, query):
     assert_matches_sql(results[query].result(), EXPECTED[query], data_dir, in_order=query in SORTED)
+
+
+@pytest.mark.parametrize("query", WITHOUT_SQL, ids=lambda query: query.__name__)
+def test_other_queries_give_only_finite_numbers(results, query):
+    for column in results[query].result().columns:
+        assert all(math.isfinite(value) for value in column.to_pylist() if isinstance(value, float))

@@ -61,6 +61,16 @@ def test_a_reader_keeps_its_version_while_the_table_is_replaced(table, values):
     assert [Path(path).name for path in table.superseded()] == ["000001-append"]
 
 
+def test_compacting_keeps_the_rows_and_frees_the_earlier_versions(table, values):
+    table.append_new(values(_2="d"))
+    table.replace_partitions(values(_12="e"), ["1"])
+    before = rows(table.read())
+    for _ in range(2):
+        table.compact()
+    assert rows(table.read()) == before
+    assert [Path(path).name for path in table.superseded()] == ["000001-append", "000002-patch"]
+
+
 def test_a_failed_write_changes_nothing(table, values):
     failing = values(_1="x", _11="y").selectExpr("id", "if(id = 11, raise_error('stopped'), value) AS value")
     with pytest.raises(Exception, match="stopped"):
@@ -91,7 +101,11 @@ def test_scratch_lies_in_the_shared_folder_and_removes_only_itself(spark):
 def test_landed_files_hold_exactly_the_bodies(spark, tmp_path):
     tickers = ["0700", "a/b", " pad ", "åb", "a+b%20,c=", "", "_x", "..", "[*]", "é" * 150]
     sent = [build.response(i - 2, t, f'{{\r\n "n": "{t}😀"\n}}') for i, t in enumerate(tickers)]
-    unlanded = [build.response(90, "A", ""), build.response(91, "A", None), build.response(92, "A", "{}", 0, 503)]
+    unlanded = [
+        build.response(90, "A", ""),
+        build.response(91, "A", None),
+        build.response(92, "A", "{}", 0, 503),
+    ]
     folder = tmp_path / "landing +1"
     assert write_landing(build.responses(*sent, sent[0], *unlanded), str(folder)) == len(sent)
     assert sorted(path.read_bytes().decode() for path in folder.rglob("*") if path.is_file()) == sorted(

@@ -5,12 +5,11 @@ from functools import partial
 from pathlib import Path
 
 import pyarrow.parquet as pq
-import pytest
 
 from quotelake import schemas
 from quotelake.plans import gold, watchlist
 from quotelake.streaming import boards, calls, ingest, prices, waits
-from quotelake.streaming.runner import backfill, catch_up, for_each_batch
+from quotelake.streaming.runner import StreamJob, backfill
 from tests import builders as build
 from tests.builders import RUN_AT, day, entry, log_row, minute, price_body, write
 from tests.support import rows
@@ -30,12 +29,12 @@ class Feeder:
             inbox.mkdir(exist_ok=True)
             pq.write_table(build.arrow_table(schema, records), inbox / f"{self.batches}.parquet")
             streams.append(self.store.spark.readStream.schema(schema).parquet(str(inbox)))
-        catch_up(self.job(self.store, *streams))
+        self.job(self.store, *streams).catch_up()
         # Without its commit record, the batch looks as if the job died just after storing it.
         [commits] = Path(self.store.location).glob("_progress/*/commits")
         for name in (str(self.batches), f".{self.batches}.crc"):
             (commits / name).unlink()
-        catch_up(self.job(self.store, *streams))
+        self.job(self.store, *streams).catch_up()
         assert (commits / str(self.batches)).exists()
         self.batches += 1
 
@@ -44,7 +43,7 @@ def test_a_backfill_delivers_every_row_once_in_id_order(spark, store):
     seen = []
 
     def job(stream):
-        return for_each_batch(stream, store, "test", lambda batch, _: seen.append(rows(batch)))
+        return StreamJob(store, "test", stream, lambda batch, _: seen.append(rows(batch)))
 
     backfill(job, spark.range(2**60, 2**60 + 90_000, 1000).repartition(4))
     assert len(seen) == 3 and all(seen)
@@ -120,7 +119,9 @@ def test_alerts_are_raised_changed_and_withdrawn(store):
 
 def test_a_late_error_still_counts_in_its_windows(store):
     feeder = Feeder(store, calls.error_rate_stream, schemas.RAW_LOG)
-    feeder.send([log_row(1, "A", status="ERROR"), log_row(2, "A", status="ERROR"), log_row(3, "A", at=99_000)])
+    feeder.send(
+        [log_row(1, "A", status="ERROR"), log_row(2, "A", status="ERROR"), log_row(3, "A", at=99_000)]
+    )
     feeder.send([log_row(4, "A", at=45, status="ERROR"), log_row(5, "A", at=None, status="ERROR")])
     windows = calls.error_rate_table(store).read()
     assert rows(windows.where("alert"), "window_start", "calls") == [(minute(0), 3)]
