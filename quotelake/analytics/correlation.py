@@ -20,7 +20,7 @@ _WELL_CONDITIONED = 1e-4
 
 
 def correlated_peers(
-    prices: DataFrame, stocks: DataFrame, peers: int = 5, min_days: int = 60, block_size: int = 2048
+    prices: DataFrame, stocks: DataFrame, peers: int = 5, min_days: int = 60, block_size: int = 1024
 ) -> DataFrame:
     """For each tracked stock, the tracked stocks whose returns correlate most on shared days."""
     watched = prices.join(tracked(stocks).selectExpr("id AS stock_id"), "stock_id", "left_semi")

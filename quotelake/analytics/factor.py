@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotelake.analytics.returns import return_series
-from quotelake.operators.matrices import dense, flat
+from quotelake.operators.matrices import dense, flat, in_blocks
 from quotelake.sources.scratch import Scratch
 
 _RESULT = "price_date date, stocks bigint, factor double, explained_share double"
@@ -73,7 +73,7 @@ def _gram_times(series: DataFrame, days: np.ndarray, block: np.ndarray | None) -
 
     def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         product = np.zeros((len(days), len(days)) if block is None else block.shape)
-        for batch in batches:
+        for batch in in_blocks(batches):
             rows = dense(batch["days"], days, batch["returns"])
             product += rows.T @ (rows if block is None else rows @ block)
         for start in range(0, len(days), _ROWS_PER_SLAB):

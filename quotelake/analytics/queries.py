@@ -14,6 +14,7 @@ from quotelake.analytics import (
     splits,
     trends,
 )
+from quotelake.operators.execution import spread
 from quotelake.sources.exports import read_table
 
 
@@ -21,6 +22,11 @@ def _prices(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "fact_daily_prices")
 
 
+def _histories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The prices, for a query that starts with a window over each stock."""
+    return spread(_prices(spark, data_dir), "stock_id")
+
+
 def _statements(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "fact_balance_sheets")
 
@@ -31,17 +37,17 @@ def _stocks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stock's daily return and its rolling annualised volatility."""
-    return returns.with_volatility(_prices(spark, data_dir))
+    return returns.with_volatility(_histories(spark, data_dir))
 
 
 def approx_return_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spread and tails of daily returns over all stocks, month by month."""
-    return returns.monthly_quantiles(_prices(spark, data_dir))
+    return returns.monthly_quantiles(_histories(spark, data_dir))
 
 
 def moving_averages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20, 50 and 200 day average closes, and where the 50 crosses the 200."""
-    return trends.simple_averages(_prices(spark, data_dir))
+    return trends.simple_averages(_histories(spark, data_dir))
 
 
 def year_high_low(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,7 +57,7 @@ def year_high_low(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def max_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stock's worst fall from an earlier peak, and when it recovered."""
-    return trends.worst_drawdowns(_prices(spark, data_dir))
+    return trends.worst_drawdowns(_histories(spark, data_dir))
 
 
 def smoothed_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,22 +72,22 @@ def price_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def filled_daily_closes(spark: SparkSession, data_dir: str) -> DataFrame:
     """A close for every stock and calendar day, carried over weekends, holidays and holes."""
-    return resampling.calendar_closes(_prices(spark, data_dir))
+    return resampling.calendar_closes(_histories(spark, data_dir))
 
 
 def top_movers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten biggest gainers and losers among tracked stocks on every day."""
-    return market.daily_movers(_prices(spark, data_dir), _stocks(spark, data_dir))
+    return market.daily_movers(_histories(spark, data_dir), _stocks(spark, data_dir))
 
 
 def market_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily market breadth and an equal-weighted index of all stocks."""
-    return market.breadth_and_index(_prices(spark, data_dir))
+    return market.breadth_and_index(_histories(spark, data_dir))
 
 
 def market_beta(spark: SparkSession, data_dir: str) -> DataFrame:
     """How strongly each stock's daily returns follow the market's."""
-    return market.betas(_prices(spark, data_dir))
+    return market.betas(_histories(spark, data_dir))
 
 
 def capped_index_weights(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,7 +98,7 @@ def capped_index_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def market_factor(spark: SparkSession, data_dir: str) -> DataFrame:
     """The one daily pattern that explains most of the common movement of all stocks."""
-    return factor.leading_factor(_prices(spark, data_dir))
+    return factor.leading_factor(_histories(spark, data_dir))
 
 
 def daily_valuation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,17 +123,17 @@ def momentum_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_correlated_peers(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every tracked stock, the five tracked stocks whose returns correlate most with its own."""
-    return correlation.correlated_peers(_prices(spark, data_dir), _stocks(spark, data_dir))
+    return correlation.correlated_peers(_histories(spark, data_dir), _stocks(spark, data_dir))
 
 
 def approx_similar_stocks(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every stock, five others that move much like it."""
-    return similarity.similar_stocks(_prices(spark, data_dir))
+    return similarity.similar_stocks(_histories(spark, data_dir))
 
 
 def share_splits(spark: SparkSession, data_dir: str) -> DataFrame:
     """The splits found in the stored prices, with their ratio and evidence."""
-    return splits.detect_splits(_prices(spark, data_dir), _statements(spark, data_dir))
+    return splits.detect_splits(_histories(spark, data_dir), _statements(spark, data_dir))
 
 
 def split_adjusted_prices(spark: SparkSession, data_dir: str) -> DataFrame:

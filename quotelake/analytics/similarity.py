@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from quotelake.analytics.returns import return_series
 from quotelake.analytics.tiles import CANDIDATES, best_in_tile, exhaustive_candidates, rank_peers
-from quotelake.operators.matrices import dense, flat
+from quotelake.operators.matrices import dense, flat, in_blocks
 from quotelake.operators.sequences import numbered
 from quotelake.sources.scratch import Scratch
 
@@ -96,7 +96,7 @@ def _cell_candidates(
     pivots = _sample(series, PIVOTS, seed, orderings.start)
 
     def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_blocks(batches):
             days = np.union1d(flat(batch["days"]), flat(pivots["days"]))
             likeness, _ = cosine(*(dense(s["days"], days, s["returns"]) for s in (batch, pivots)))
             for ordering in orderings:
@@ -128,7 +128,7 @@ def _probe(series: DataFrame, peers: int, seed: int) -> DataFrame:
     probes = _sample(series, PROBES, seed)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_blocks(batches):
             yield from best_in_tile(probes, pa.table(batch), cosine, peers).to_batches()
 
     best = rank_peers(series.mapInArrow(compare, CANDIDATES), peers)

@@ -34,8 +34,13 @@ def share_of(numerator: str, divisor: str) -> str:
 
 
 def price_text(price: str) -> str:
-    """`$12345.50`: the nearest double rounded to cents, halves to even, without grouping."""
-    return f"concat('$', replace(format_number(CAST({price} AS DOUBLE), 2), ','))"
+    """`$12345.50`: the nearest double rounded to cents, halves to even, without grouping.
+
+    Only half cents and the sign of zero need the double; other prices take the much faster cast.
+    """
+    by_double = f"replace(format_number(CAST({price} AS DOUBLE), 2), ',')"
+    plain = f"{price} >= 0 AND {ticks(price)} % 100 != 50"
+    return f"concat('$', if({plain}, CAST(round({price}, 2) AS STRING), {by_double}))"
 
 
 def count_text(count: str) -> str:

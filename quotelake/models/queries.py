@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from quotelake.models import bad_ticks, clusters, imputation, large_moves, volatility, volume
+from quotelake.operators.execution import spread
 from quotelake.sources.exports import read_table
 from quotelake.sources.store import Store
 
@@ -16,27 +17,32 @@ def _prices(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "fact_daily_prices")
 
 
+def _histories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The prices, for a query that starts with a window over each stock."""
+    return spread(_prices(spark, data_dir), "stock_id")
+
+
 def stock_clusters(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
     """The stocks grouped into five risk and liquidity profiles."""
-    profiles = clusters.profiles(_prices(spark, data_dir))
+    profiles = clusters.profiles(_histories(spark, data_dir))
     return clusters.cluster(Store.temporary(spark), profiles, seed=seed)
 
 
 def volume_forecast(spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_CUTOFF) -> DataFrame:
     """Forecast and actual log volume for every day from the cutoff on."""
-    return volume.backtest(Store.temporary(spark), _prices(spark, data_dir), cutoff)
+    return volume.backtest(Store.temporary(spark), _histories(spark, data_dir), cutoff)
 
 
 def large_move_classifier(
     spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_CUTOFF
 ) -> DataFrame:
     """The forecast chance of a move of 3 percent or more, for every day from the cutoff on."""
-    return large_moves.backtest(Store.temporary(spark), _prices(spark, data_dir), cutoff)
+    return large_moves.backtest(Store.temporary(spark), _histories(spark, data_dir), cutoff)
 
 
 def volatility_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stock's stored GARCH(1,1) parameters and its next day's volatility."""
-    fits = volatility.fit_garch(_prices(spark, data_dir))
+    fits = volatility.fit_garch(_histories(spark, data_dir))
     return Store.temporary(spark).publish("models/volatility", fits)
 
 

@@ -23,7 +23,7 @@ def computed_once(rows: DataFrame, *columns: Column | str) -> DataFrame:
 def spread(rows: DataFrame, by: str) -> DataFrame:
     """Give every core a share of an input that is too small to be split by its size in bytes.
 
-    Response bodies compress so well that a few megabytes hold many seconds of parsing. An input
+    A few compressed megabytes can hold many seconds of parsing or window arithmetic. An input
     that is large, or of unknown size, is left as it is.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
@@ -31,6 +31,11 @@ def spread(rows: DataFrame, by: str) -> DataFrame:
     return rows.repartition(cores, by) if size < cores * _SMALL_BYTES_PER_CORE else rows
 
 
+def cluster_by(rows: DataFrame, column: str) -> DataFrame:
+    """Shuffle by a column ahead of heavy work, over all cores even if the input is small."""
+    return spread(rows.repartition(column), column)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache rows for one block. Their lineage stays, so a lost executor only costs time."""

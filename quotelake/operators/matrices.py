@@ -1,5 +1,7 @@
 """Turning the Arrow list columns of one bounded block of rows into dense matrices, inside a task."""
 
+from collections.abc import Iterable, Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -7,6 +9,13 @@ import pyarrow.compute as pc
 Lists = pa.Array | pa.ChunkedArray
 
 
+def in_blocks(batches: Iterable[pa.RecordBatch], rows: int = 512) -> Iterator[pa.RecordBatch]:
+    """Cut batches into blocks whose dense form stays small even with decades of days as columns."""
+    for batch in batches:
+        for start in range(0, len(batch), rows):
+            yield batch.slice(start, rows)
+
+
 def flat(lists: Lists) -> np.ndarray:
     """The elements of all lists, one after another."""
     return np.asarray(pc.list_flatten(lists))

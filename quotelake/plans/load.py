@@ -17,6 +17,7 @@ from quotelake.schemas import FEEDS
 from quotelake.sources.scratch import Scratch
 from quotelake.sources.store import Store
 from quotelake.watchlist import edits
+from quotelake.watchlist.schedule import tracked
 
 
 @dataclass(frozen=True)
@@ -73,10 +74,17 @@ def received(
 def admit_stocks(
     store: Store, batches: Sequence[Batch], run_at: datetime | None, retrack: bool
 ) -> None:
-    """Make sure that every ticker with a valid record is on the watchlist."""
+    """Make sure that every ticker with a valid record is on the watchlist.
+
+    Usually all are, and then the watchlist isn't rewritten.
+    """
+    stocks = store.stocks.read()
     tickers = reduce(DataFrame.union, (valid(batch.records).select("ticker") for batch in batches))
-    run_at = run_at or datetime.now(UTC)
-    store.stocks.replace(edits.resolve(store.stocks.read(), tickers, run_at, retrack))
+    settled = tracked(stocks) if retrack else stocks
+    with Scratch(store.spark, "tickers") as scratch:
+        pending = scratch.keep(tickers.distinct().join(settled, "ticker", "left_anti"))
+        if not pending.isEmpty():
+            store.stocks.replace(edits.resolve(stocks, pending, run_at or datetime.now(UTC)))
 
 
 def store_records(store: Store, batches: Sequence[Batch], newer_only: bool = False) -> None:

@@ -1,5 +1,6 @@
 """Calling the data vendor from Spark tasks, within its rate limit."""
 
+import http.client
 import math
 import time
 import urllib.error
@@ -40,6 +41,9 @@ class HttpConnection:
                 return reply.status, reply.read().decode(errors="replace")
         except urllib.error.HTTPError as refusal:
             return refusal.code, None
+        except (ValueError, http.client.InvalidURL):
+            # These quote the whole URL, and error texts are stored.
+            raise ValueError(f"{self.url!r} is not a usable address.") from None
 
 
 def call_vendor(

@@ -70,22 +70,18 @@ def apply_requests(stocks: DataFrame, requests: DataFrame) -> DataFrame:
     return known.select(*stocks.columns).unionByName(_as_new_stocks(created, stocks))
 
 
-def resolve(
-    stocks: DataFrame, tickers: DataFrame, run_at: datetime, retrack: bool = True
-) -> DataFrame:
-    """The watchlist with a stock for each of the upper-case tickers that a load has data for.
+def resolve(stocks: DataFrame, tickers: DataFrame, run_at: datetime) -> DataFrame:
+    """The watchlist with a tracked stock for each upper-case ticker that a load has data for.
 
-    An unknown ticker is created, tracked, with a placeholder name and `is_new` true. A known one
-    keeps its id and name and, with `retrack`, is tracked again.
+    An unknown ticker is created with a placeholder name and `is_new` true. A known one keeps its
+    id and name.
     """
     loadable = tickers.selectExpr("ticker", "true AS loadable").distinct()
-    known = stocks
-    if retrack:
-        known = (
-            stocks.join(loadable, "ticker", "left")
-            .withColumn("should_fetch", F.coalesce("loadable", "should_fetch"))
-            .select(*stocks.columns)
-        )
+    known = (
+        stocks.join(loadable, "ticker", "left")
+        .withColumn("should_fetch", F.coalesce("loadable", "should_fetch"))
+        .select(*stocks.columns)
+    )
     created = loadable.join(stocks, "ticker", "left_anti").selectExpr(
         "ticker",
         "concat(ticker, ' Inc') AS company_name",

@@ -1,4 +1,7 @@
 import os
+import tempfile
+from concurrent.futures import Future, ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 
@@ -6,6 +9,17 @@ from quotelake.session import get_session
 from quotelake.sources.exports import read_table
 from quotelake.sources.store import Store
 from tests import builders, markets
+from tests.awkward_export import write_export
+
+SETTINGS = {
+    "spark.sql.shuffle.partitions": "8",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.sql.ui.retainedExecutions": "20",
+    "spark.driver.memory": "4g",
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+}
+
+_OUTCOME = pytest.StashKey[Future]()
 
 
 def pytest_addoption(parser):
@@ -17,9 +31,28 @@ def pytest_addoption(parser):
     parser.addoption("--seed", type=int, default=0, help="The seed of the made-up awkward tables.")
 
 
+@pytest.hookimpl(tryfirst=True)
+def pytest_pyfunc_call(pyfuncitem):
+    """Run a module's tests that take `new_store` side by side, as each mostly waits for small jobs.
+
+    They share nothing, and take no other fixture.
+    """
+    if "new_store" not in pyfuncitem.fixturenames:
+        return None
+    if _OUTCOME not in pyfuncitem.stash:
+        with ThreadPoolExecutor(5) as pool:
+            for item in pyfuncitem.session.items:
+                if item.path == pyfuncitem.path and "new_store" in item.fixturenames:
+                    parameters = item.callspec.params if hasattr(item, "callspec") else {}
+                    new_store = pyfuncitem.funcargs["new_store"]
+                    item.stash[_OUTCOME] = pool.submit(item.obj, new_store, **parameters)
+    pyfuncitem.stash[_OUTCOME].result()
+    return True
+
+
 @pytest.fixture(scope="session")
 def spark():
-    session = get_session("local[*]", {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "4g"})
+    session = get_session("local[*]", SETTINGS)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
@@ -34,6 +67,18 @@ def store(spark, tmp_path) -> Store:
     return Store(spark, str(tmp_path / "store"))
 
 
+@pytest.fixture(scope="session")
+def new_store(spark, tmp_path_factory):
+    """Makes a store of its own for a test, which starts from the given tables' rows."""
+    root = tmp_path_factory.mktemp("stores")
+
+    def new_store(**tables: list[dict]) -> Store:
+        folder = Path(tempfile.mkdtemp(dir=root))
+        return Store.from_export(spark, write_export(folder, tables), str(folder / "store"))
+
+    return new_store
+
+
 @pytest.fixture(scope="session", params=["given", "made_up"])
 def market(request, spark, export):
     """A price table: the export's, or a made-up one that includes odd histories."""

@@ -7,6 +7,7 @@ from datetime import date
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrame
 
 from quotelake import schemas
 from quotelake.operators.execution import run_together
@@ -17,7 +18,6 @@ from quotelake.serving.views import with_stock
 from quotelake.sources.store import Store
 from quotelake.sources.tables import Table
 from tests import builders as build
-from tests.awkward_export import write_export
 from tests.builders import RUN_AT, entry, price_body, report, response, statement_body
 from tests.support import assert_matches_sql, rows
 
@@ -51,18 +51,7 @@ TABLES = {
 }
 
 
-@pytest.fixture(scope="module")
-def small_export(spark, tmp_path_factory):
-    return write_export(tmp_path_factory.mktemp("export"), TABLES)
-
-
-@pytest.fixture
-def store(spark, small_export, tmp_path):
-    return Store.from_export(spark, small_export, str(tmp_path / "store"))
-
-
-@pytest.fixture
-def responses(spark):
+def responses() -> DataFrame:
     return build.responses(*RESPONSES)
 
 
@@ -72,8 +61,9 @@ def closes(store: Store) -> list[tuple]:
     )
 
 
-def test_ingest_logs_quarantines_creates_and_merges(store, responses):
-    load.ingest(store, responses, [PRICE_FEED], run_at=RUN_AT)
+def test_ingest_logs_quarantines_creates_and_merges(new_store):
+    store = new_store(**TABLES)
+    load.ingest(store, responses(), [PRICE_FEED], run_at=RUN_AT)
     assert rows(store.raw_log.read().where("id > 4"), "id", "status") == [
         *((logged, "SUCCESS") for logged in (10, 11, 12)),
         (13, "ERROR"),
@@ -96,13 +86,15 @@ def test_ingest_logs_quarantines_creates_and_merges(store, responses):
     assert [path.name for path in Path(store.prices.folder.path).glob("*/part=*")] == ["part=2024"]
 
 
-def test_ingest_of_one_ticker_lets_nulls_overwrite(store, responses):
-    load.ingest(store, responses, ticker="On")
+def test_ingest_of_one_ticker_lets_nulls_overwrite(new_store):
+    store = new_store(**TABLES)
+    load.ingest(store, responses(), ticker="On")
     assert rows(store.raw_log.read().where("id > 4"), "id") == [(10,), (16,)]
     assert rows(store.statements.read(), "total_assets", "goodwill") == [(100, None)]
 
 
-def test_replay_starts_from_nothing_and_keeps_flags(store):
+def test_replay_starts_from_nothing_and_keeps_flags(new_store):
+    store = new_store(**TABLES)
     load.replay(store, [PRICE_FEED])
     assert closes(store) == [("GONE", 2024, 7), ("OFF", 2024, 7), ("ON", 2024, 7)]
     assert rows(store.stocks.read().where("id IN (2, 7)"), "ticker", "should_fetch") == [
@@ -113,10 +105,11 @@ def test_replay_starts_from_nothing_and_keeps_flags(store):
 
 
 @pytest.mark.parametrize(("retry", "stamped"), [(False, ["LIMITED", "ON"]), (True, ["ON"])])
-def test_the_nightly_sync_stamps_finished_stocks_last(store, responses, retry, stamped):
+def test_the_nightly_sync_stamps_finished_stocks_last(new_store, retry, stamped):
+    store = new_store(**TABLES)
     steps = []
     outcomes = sync.sync_due(
-        store, responses, PRICE_FEED, RUN_AT, retry_api_errors=retry, on_step=steps.append
+        store, responses(), PRICE_FEED, RUN_AT, retry_api_errors=retry, on_step=steps.append
     )
     assert dict(rows(outcomes)) == {
         "ON": "LOADED",
@@ -132,30 +125,34 @@ def test_the_nightly_sync_stamps_finished_stocks_last(store, responses, retry, s
     assert rows(gold.published_prices(store), "ticker", "close_price") == [("OFF", 10), ("ON", 7)]
 
 
-def test_gold_stays_when_nothing_is_stamped_and_after_the_weekly_sync(store, responses):
-    sync.sync_due(store, responses.where("ticker = 'down'"), PRICE_FEED, RUN_AT)
-    sync.sync_due(store, responses, STATEMENT_FEED, RUN_AT)
+def test_gold_stays_when_nothing_is_stamped_and_after_the_weekly_sync(new_store):
+    store = new_store(**TABLES)
+    sync.sync_due(store, responses().where("ticker = 'down'"), PRICE_FEED, RUN_AT)
+    sync.sync_due(store, responses(), STATEMENT_FEED, RUN_AT)
     assert rows(store.stocks.read().where("last_balance_sheet_sync_at IS NOT NULL"), "ticker") == [("ON",)]
     assert not store.gold_prices.exists() and not store.gold_statements.exists()
 
 
-def test_a_sync_with_nothing_due_writes_nothing(store, responses):
+def test_a_sync_with_nothing_due_writes_nothing(new_store):
+    store = new_store(**TABLES)
     store.stocks.replace(build.stocks(build.stock(1, "ON", last_price_sync_at=build.minute(1440))))
     before = sorted(Path(store.location).rglob("*"))
-    assert rows(sync.sync_due(store, responses, PRICE_FEED, RUN_AT)) == [("ON", "NOT_DUE")]
+    assert rows(sync.sync_due(store, responses(), PRICE_FEED, RUN_AT)) == [("ON", "NOT_DUE")]
     assert sorted(Path(store.location).rglob("*")) == before
 
 
-def test_a_snapshot_stays_until_the_next_refresh(store, responses):
+def test_a_snapshot_stays_until_the_next_refresh(new_store):
+    store = new_store(**TABLES)
     gold.refresh(store)
-    load.ingest(store, responses, [STATEMENT_FEED])
+    load.ingest(store, responses(), [STATEMENT_FEED])
     assert rows(gold.published_statements(store, "aNNUAL"), "total_assets") == [(None,)]
     gold.refresh(store)
     assert rows(gold.published_statements(store), "total_assets") == [(100,)]
     assert gold.published_statements(store, " annual").isEmpty()
 
 
-def test_advancing_the_snapshot_stores_only_what_changed(store):
+def test_advancing_the_snapshot_stores_only_what_changed(new_store):
+    store = new_store(**TABLES)
     gold.refresh_prices(store)
     store.prices.replace(store.prices.read().limit(0))
     sent = [
@@ -173,7 +170,8 @@ def test_advancing_the_snapshot_stores_only_what_changed(store):
     ]
 
 
-def test_writes_for_unknown_stocks_are_set_aside_once(store):
+def test_writes_for_unknown_stocks_are_set_aside_once(new_store):
+    store = new_store(**TABLES)
     writes = build.writes(build.write(1, 0, 1, 0, 11), *[build.write(2, 0, 99, 0)] * 2)
     results = [rows(merge_writes(store, PRICE_FEED, writes), "merge_result") for _ in range(2)]
     assert results == [[("untouched",)] * 2 + [("updated",)], [("same",)] + [("untouched",)] * 2]
@@ -181,7 +179,8 @@ def test_writes_for_unknown_stocks_are_set_aside_once(store):
     assert rows(set_aside.read(), "write_id") == [(2,)]
 
 
-def test_tracking_again_keeps_the_id_and_the_facts(store):
+def test_tracking_again_keeps_the_id_and_the_facts(new_store):
+    store = new_store(**TABLES)
     watchlist.untrack(store, "on")
     watchlist.untrack(store, "unheard")
     watchlist.track(store, "on", "Renamed")
@@ -193,14 +192,16 @@ def test_tracking_again_keeps_the_id_and_the_facts(store):
     assert rows(watchlist.refused_requests(store).read(), "ticker") == [("nameless",)]
 
 
-def test_new_ids_are_found_even_when_the_greatest_is_taken(store):
+def test_new_ids_are_found_even_when_the_greatest_is_taken(new_store):
+    store = new_store(**TABLES)
     store.stocks.replace(build.stocks(build.stock(2**63 - 1, "LAST"), build.stock(0, "FIRST")))
     watchlist.track(store, "a", "A")
     watchlist.track(store, "b", "B")
     assert len(set(rows(store.stocks.read(), "id"))) == 4
 
 
-def test_the_archive_keeps_every_row_and_is_checked_first(store):
+def test_the_archive_keeps_every_row_and_is_checked_first(new_store):
+    store = new_store(**TABLES)
     everything = rows(store.raw_log.read())
     raw_log.archive(store, build.minute(-1))
     archive = raw_log.archive_of(store)
@@ -213,10 +214,11 @@ def test_the_archive_keeps_every_row_and_is_checked_first(store):
     assert rows(store.raw_log.read()) == everything[1:]
 
 
-def test_an_added_measure_is_filled_from_the_log_and_by_later_loads(store, responses):
+def test_an_added_measure_is_filled_from_the_log_and_by_later_loads(new_store):
+    store = new_store(**TABLES)
     raw_log.add_measure(store, "treasury_stock", "treasuryStock")
     assert rows(store.statements.read(), "goodwill", "treasury_stock") == [(5, 3)]
-    load.ingest(store, responses, [STATEMENT_FEED])
+    load.ingest(store, responses(), [STATEMENT_FEED])
     assert rows(store.statements.read(), "goodwill", "treasury_stock") == [(None, 8)]
     typed = build.statement(1, YEAR_END, "Annual", write_id=1, goodwill=6)
     merge_writes(store, STATEMENT_FEED, build.frame(schemas.STATEMENT_WRITES, [typed]))
@@ -264,21 +266,22 @@ def content(store: Store) -> list[list[tuple]]:
 
 
 JOBS = {
-    "ingest": lambda store: load.ingest(store, build.responses(*RESPONSES), [PRICE_FEED], run_at=RUN_AT),
+    "ingest": lambda store: load.ingest(store, responses(), [PRICE_FEED], run_at=RUN_AT),
     "replay": lambda store: load.replay(store, [PRICE_FEED], RUN_AT),
-    "nightly": lambda store: sync.sync_due(store, build.responses(*RESPONSES), PRICE_FEED, RUN_AT),
+    "nightly": lambda store: sync.sync_due(store, responses(), PRICE_FEED, RUN_AT),
     "purge": lambda store: watchlist.purge(store, build.requests(build.request(1, "purge", "on"))),
     "archive": lambda store: raw_log.archive(store, build.minute(-1)),
 }
 
 
 @pytest.mark.parametrize("job", JOBS.values(), ids=JOBS)
-def test_a_job_stopped_at_any_write_ends_the_same_when_run_again(spark, small_export, store, job):
+def test_a_job_stopped_at_any_write_ends_the_same_when_run_again(new_store, job):
+    store = new_store(**TABLES)
     job(store)
     expected = content(store)
 
     def stop_and_rerun(writes: int) -> bool:
-        attempt, stopped = Store.from_export(spark, small_export), False
+        attempt, stopped = new_store(**TABLES), False
         try:
             job(FailingStore(attempt, writes))
         except PowerCut:
@@ -286,13 +289,13 @@ def test_a_job_stopped_at_any_write_ends_the_same_when_run_again(spark, small_ex
         for feed in FEEDS:
             owners = set(rows(attempt.facts(feed).read(), "stock_id"))
             assert owners <= set(rows(attempt.stocks.read(), "id"))
-        job(Store(spark, attempt.location))
+        job(Store(store.spark, attempt.location))
         assert content(attempt) == expected
         return stopped
 
     for first in itertools.count(0, 4):
         steps = (lambda writes=writes: stop_and_rerun(writes) for writes in range(first, first + 4))
-        stopped = run_together(spark, *steps)
+        stopped = run_together(store.spark, *steps)
         assert first or stopped[0]
         if not all(stopped):
             break

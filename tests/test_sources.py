@@ -170,6 +170,14 @@ def test_lanes_take_turns():
     assert seconds_until_turn(100, 1, 3, 0) == 0
 
 
+@pytest.mark.parametrize("url", ["no-scheme", "https://vendor.invalid/a b"])
+def test_a_bad_address_does_not_reveal_the_key(url):
+    # The key is made up for the test.
+    with pytest.raises(ValueError) as failure:
+        HttpConnection(url, "made-up-key")(PRICE_FEED, "ACME")
+    assert "made-up-key" not in str(failure.value)
+
+
 def test_the_http_connection_asks_for_feed_and_symbol(monkeypatch):
     class Reply(io.BytesIO):
         status = 200

@@ -50,9 +50,8 @@ def test_a_backfill_delivers_every_row_once_in_id_order(spark, store):
     assert sum(seen, []) == [(value,) for value in range(2**60, 2**60 + 90_000, 1000)]
 
 
-def test_a_late_older_response_fills_holes_but_displaces_nothing(store):
-    store.stocks.replace(build.stocks(build.stock(1, "ACME", False)))
-    store.prices.replace(build.frame(store.prices.schema.toDDL(), [build.price(1, 368, 99)]))
+def test_a_late_older_response_fills_holes_but_displaces_nothing(new_store):
+    store = new_store(dim_stocks=[build.stock(1, "ACME", False)], fact_daily_prices=[build.price(1, 368, 99)])
     feeder = Feeder(store, ingest.ingest_stream, schemas.RAW_LOG)
     feeder.send([log_row(1, "acme", price_body({"2024-01-02": entry("5"), "2024-01-03": None}), at=9)])
     assert rows(gold.published_prices(store), "close_price") == [(99,)]
@@ -64,7 +63,9 @@ def test_a_late_older_response_fills_holes_but_displaces_nothing(store):
     assert rows(store.stocks.read(), "id", "should_fetch") == [(1, True)]
 
 
-def test_a_correction_moves_the_peak_and_an_edit_needs_no_write(store):
+def test_a_correction_moves_the_peak_and_an_edit_needs_no_write(new_store):
+    store = new_store()
+
     def peaks():
         board = boards.dashboard_table(store).read().where("section = 'max_days'")
         return [json.loads(text)["price_date"] for (text,) in rows(board, "row_json")]
@@ -80,7 +81,9 @@ def test_a_correction_moves_the_peak_and_an_edit_needs_no_write(store):
     assert boards.dashboard_table(store).read().isEmpty()
 
 
-def test_a_new_day_makes_stocks_pending_again(store):
+def test_a_new_day_makes_stocks_pending_again(new_store):
+    store = new_store()
+
     def sections():
         return [section for (section,) in rows(boards.layer_status_table(store).read(), "section")]
 
@@ -93,7 +96,8 @@ def test_a_new_day_makes_stocks_pending_again(store):
     assert sections() == ["gold_data", "pending_syncs", "silver_data"]
 
 
-def test_only_changed_latest_prices_are_sent_out(store):
+def test_only_changed_latest_prices_are_sent_out(new_store):
+    store = new_store()
     feeder = Feeder(store, prices.latest_price_stream, schemas.PRICE_WRITES)
     feeder.send([write(n, 5, n, 10) for n in (1, 2, 3, 4)])
     feeder.send([write(1, 5, 1, 10), write(6, 9, 2, 9), write(7, None, 3, 10), write(8, 5, 4, 10)])
@@ -102,8 +106,8 @@ def test_only_changed_latest_prices_are_sent_out(store):
     assert rows(prices.current_latest_prices(store), "write_id") == [(1,), (2,), (3,), (8,)]
 
 
-def test_alerts_are_raised_changed_and_withdrawn(store):
-    store.stocks.replace(build.stocks(build.stock(1, "ACME"), build.stock(2, "OFF", None)))
+def test_alerts_are_raised_changed_and_withdrawn(new_store):
+    store = new_store(dim_stocks=[build.stock(1, "ACME"), build.stock(2, "OFF", None)])
     feeder = Feeder(store, prices.alert_stream, schemas.PRICE_WRITES)
     feeder.send([write(1, 0, 1, 0, 100), write(2, 0, 1, 2, 105), write(3, 0, 2, 0, 1), write(4, 0, 2, 1, 9)])
     feeder.send([write(5, 0, 1, 1, 90)])
@@ -117,7 +121,8 @@ def test_alerts_are_raised_changed_and_withdrawn(store):
     ]
 
 
-def test_a_late_error_still_counts_in_its_windows(store):
+def test_a_late_error_still_counts_in_its_windows(new_store):
+    store = new_store()
     feeder = Feeder(store, calls.error_rate_stream, schemas.RAW_LOG)
     feeder.send(
         [log_row(1, "A", status="ERROR"), log_row(2, "A", status="ERROR"), log_row(3, "A", at=99_000)]
@@ -128,7 +133,8 @@ def test_a_late_error_still_counts_in_its_windows(store):
     assert rows(windows, "sum(calls)") == [(16,)]
 
 
-def test_a_late_call_joins_two_sessions_across_a_month_end(store):
+def test_a_late_call_joins_two_sessions_across_a_month_end(new_store):
+    store = new_store()
     february = 2 * 1440
     feeder = Feeder(store, calls.session_stream, schemas.RAW_LOG)
     feeder.send([log_row(1, "A", at=february - 31), log_row(2, "A", at=february + 29, status="ERROR")])
@@ -140,7 +146,9 @@ def test_a_late_call_joins_two_sessions_across_a_month_end(store):
     ]
 
 
-def test_a_request_gets_its_first_answer_whichever_stream_runs_ahead(store):
+def test_a_request_gets_its_first_answer_whichever_stream_runs_ahead(new_store):
+    store = new_store()
+
     def answers():
         return rows(waits.wait_table(store).read(), "request_id", "response_id", "wait_seconds")
 
