@@ -17,18 +17,23 @@ from quotelake.serving import reports, views
 from quotelake.session import get_session
 from quotelake.sources.store import Store
 from quotelake.sources.vendor import DEFAULT_PAUSE_SECONDS, HttpConnection
-from quotelake.streaming import boards, calls, ingest
+from quotelake.streaming import boards, calls, ingest, prices, waits
 from quotelake.watchlist import schedule
 
 API_KEY_VARIABLE = "QUOTELAKE_API_KEY"
 
 _FEED_NAMES = {"prices": schemas.PRICE_FEED, "statements": schemas.STATEMENT_FEED}
 _QUERY_PACKAGES = "feeds watchlist serving plans audits analytics models streaming".split()
-_LOG_STREAMS = {
-    "ingest": ingest.ingest_stream,
-    "layer-status": boards.layer_status_stream,
-    "error-rates": calls.error_rate_stream,
-    "call-sessions": calls.session_stream,
+# Each streaming job, with the schemas of its inputs.
+_STREAMS = {
+    "ingest": (ingest.ingest_stream, [schemas.RAW_LOG]),
+    "layer-status": (boards.layer_status_stream, [schemas.RAW_LOG]),
+    "error-rates": (calls.error_rate_stream, [schemas.RAW_LOG]),
+    "call-sessions": (calls.session_stream, [schemas.RAW_LOG]),
+    "dashboard": (boards.dashboard_stream, [schemas.PRICE_WRITES]),
+    "latest-prices": (prices.latest_price_stream, [schemas.PRICE_WRITES]),
+    "alerts": (prices.alert_stream, [schemas.PRICE_WRITES]),
+    "first-load-waits": (waits.wait_stream, [schemas.REQUESTS, schemas.RESPONSES]),
 }
 
 Arguments = argparse.Namespace
@@ -151,8 +156,15 @@ def _compact(store: Store, arguments: Arguments) -> None:
 
 
 def _stream(store: Store, arguments: Arguments) -> None:
-    """Run a streaming job on the rows appended to the raw log."""
-    job = _LOG_STREAMS[arguments.job](store, store.raw_log.read_appends())
+    """Run a streaming job on folders of Parquet files, or on what is appended to the raw log."""
+    make_job, inputs = _STREAMS[arguments.job]
+    if len(arguments.folders) == len(inputs):
+        streams = [store.spark.readStream.schema(s).parquet(f) for s, f in zip(inputs, arguments.folders)]
+    elif inputs == [schemas.RAW_LOG] and not arguments.folders:
+        streams = [store.raw_log.read_appends()]
+    else:
+        raise SystemExit(f"{arguments.job} reads {len(inputs)} folder(s).")
+    job = make_job(store, *streams)
     job.start(arguments.every).awaitTermination()
 
 
@@ -245,7 +257,8 @@ def _parser() -> argparse.ArgumentParser:
     command(_refresh, on_store, timed)
     command(_compact, on_store)
     sub = command(_stream, on_store)
-    sub.add_argument("job", choices=_LOG_STREAMS)
+    sub.add_argument("job", choices=_STREAMS)
+    sub.add_argument("folders", nargs="*", help="log rows, price writes, or requests and responses")
     sub.add_argument("--every", help='keep running, with a batch this often, as in "5 seconds"')
     command(_latest_gold, on_store, shows).add_argument("--period", help="annual or quarterly")
     command(_tail, on_store, shows).add_argument("table", choices=["log", *_FEED_NAMES])

@@ -1,5 +1,7 @@
 """Publishing and reading the gold snapshots, which stay as they are between refreshes."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,15 +12,27 @@ from quotelake.schemas import BAR, PRICE_KEY
 from quotelake.serving import views
 from quotelake.sources.scratch import Scratch
 from quotelake.sources.store import Store
+from quotelake.sources.tables import Table
+
+
+def refresh_prices(store: Store, merged_years: Collection[str] | None = None) -> None:
+    """Publish the price snapshot, from all facts or from only the years merged since the last one."""
+    candidates = _candidates(store.prices, store.gold_prices, merged_years)
+    store.gold_prices.replace(views.latest_prices(candidates, store.stocks.read()))
 
 
-def refresh_prices(store: Store) -> None:
-    store.gold_prices.replace(views.latest_prices(store.prices.read(), store.stocks.read()))
+def refresh_statements(store: Store, merged_years: Collection[str] | None = None) -> None:
+    """Publish the statement snapshot, as `refresh_prices` does for prices."""
+    candidates = _candidates(store.statements, store.gold_statements, merged_years)
+    store.gold_statements.replace(views.latest_statements(candidates, store.stocks.read()))
 
 
-def refresh_statements(store: Store) -> None:
-    latest = views.latest_statements(store.statements.read(), store.stocks.read())
-    store.gold_statements.replace(latest)
+def _candidates(facts: Table, snapshot: Table, merged_years: Collection[str] | None) -> DataFrame:
+    """Merges never remove a row, so the snapshot can stand in for all the years they left alone."""
+    if merged_years is None:
+        return facts.read()
+    standing = snapshot.read().where(~F.expr(facts.partition).isin(list(merged_years)))
+    return facts.read(merged_years).unionByName(standing, allowMissingColumns=True)
 
 
 def refresh(store: Store) -> None:

@@ -73,7 +73,7 @@ class Store:
             "fact_daily_prices",
             f"{schemas.DAILY_PRICES}, {schemas.LINEAGE_DDL}",
             schemas.PRICE_KEY,
-            partition="year(price_date)",
+            by_year_of="price_date",
         )
 
     @property
@@ -83,7 +83,7 @@ class Store:
             "fact_balance_sheets",
             f"{schemas.STATEMENTS}, {added}{schemas.LINEAGE_DDL}",
             schemas.STATEMENT_KEY,
-            partition="year(fiscal_date_ending)",
+            by_year_of="fiscal_date_ending",
         )
 
     @cached_property

@@ -15,7 +15,7 @@ import re
 from collections.abc import Collection, Iterator, Sequence
 from itertools import dropwhile
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -27,8 +27,9 @@ _VERSION = re.compile(r"(\d+)-(full|patch|append)")
 class Table:
     """A table at `path` whose rows are unique by `key`.
 
-    `partition` is a SQL expression with a few plain values, such as the year of a date. `origin`
-    is an existing Parquet table, never written to, that supplies the rows not yet replaced.
+    `partition` is a SQL expression with a few plain values; `by_year_of` instead names a date
+    column. `origin` is an existing Parquet table, never written to, that supplies the rows not yet
+    replaced.
     """
 
     def __init__(
@@ -39,6 +40,7 @@ class Table:
         key: Sequence[str] = (),
         *,
         partition: str | None = None,
+        by_year_of: str | None = None,
         origin: str | None = None,
         compression: str = "snappy",
     ):
@@ -46,7 +48,8 @@ class Table:
         self.folder = Folder(spark, path)
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.key = list(key)
-        self.partition = partition
+        self.partition = f"year({by_year_of})" if by_year_of else partition
+        self.by_year_of = by_year_of
         self.origin = origin
         self.compression = compression
 
@@ -82,9 +85,9 @@ class Table:
             return self._scan(paths)
         inherited = self._scan([origin])
         if only is not None:
-            inherited = inherited.where(self._part().isin(*set(only) - replaced))
+            inherited = inherited.where(self._lies_in(set(only) - replaced))
         elif replaced:
-            inherited = inherited.where(~self._part().isin(*replaced))
+            inherited = inherited.where(f"NOT ({self._lies_in(replaced)})")
         return inherited.unionByName(self._scan(paths)) if paths else inherited
 
     def read_appends(self) -> DataFrame:
@@ -99,7 +102,7 @@ class Table:
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions in which these rows belong."""
-        return rows.agg(F.collect_set(self._part()).cast("array<string>")).first()[0]
+        return rows.agg(F.collect_set(F.expr(self.partition)).cast("array<string>")).first()[0]
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make these rows the whole table, and return them as stored."""
@@ -147,8 +150,12 @@ class Table:
                 replaced.update(held)
         return sorted(unused)
 
-    def _part(self) -> Column:
-        return F.expr(self.partition)
+    def _lies_in(self, partitions: Collection[str]) -> str:
+        """Years are tested as date ranges, which reach the Parquet reader as `year()` doesn't."""
+        test = f"{self.partition} = '{{0}}'"
+        if self.by_year_of:
+            test = f"{self.by_year_of} BETWEEN make_date({{0}}, 1, 1) AND make_date({{0}}, 12, 31)"
+        return " OR ".join(map(test.format, sorted(partitions)))
 
     def _versions(self) -> list[re.Match]:
         """Every version folder, finished or not, newest first."""
@@ -186,7 +193,7 @@ class Table:
         if self.partition is None:
             writer = rows.write
         else:
-            clustered = rows.withColumn("part", self._part())
+            clustered = rows.withColumn("part", F.expr(self.partition))
             writer = clustered.sortWithinPartitions("part", *self.key).write.partitionBy("part")
         path = f"{self.folder.path}/{version}"
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)

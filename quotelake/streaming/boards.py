@@ -6,13 +6,12 @@ from pyspark.sql import DataFrame
 
 from quotelake import schemas
 from quotelake.operators.execution import run_together
-from quotelake.plans import gold
 from quotelake.plans.upsert import merge_writes
 from quotelake.serving import boards
 from quotelake.serving.views import newest_calls
 from quotelake.sources.store import Store
 from quotelake.sources.tables import Table
-from quotelake.streaming.ingest import load_batch
+from quotelake.streaming.ingest import BatchLoader
 from quotelake.streaming.runner import StreamJob
 
 
@@ -44,34 +43,39 @@ def layer_status_table(store: Store) -> Table:
 
 
 def _seen_calls(store: Store) -> Table:
-    """The few newest log rows seen so far, so that a refresh need not scan the whole log."""
-    return store.table("newest_calls", schemas.RAW_LOG)
+    """The few newest log rows seen so far, so that a batch need not scan the whole log."""
+    schema = "id bigint, api_called string, ticker string, status string, extracted_at timestamp"
+    return store.table("newest_calls", schema)
 
 
-def refresh_layer_status(store: Store, run_at: datetime | None = None) -> None:
-    """Publish the view of all layers from the stored tables, as is also needed on a new day."""
-    calls = _seen_calls(store) if _seen_calls(store).exists() else store.raw_log
-    tables = (calls, store.prices, store.stocks, store.gold_prices)
-    board = boards.layer_status(*(table.read() for table in tables), run_at or datetime.now(UTC))
+def _with_newest_of(store: Store, log_rows: DataFrame) -> DataFrame:
+    """The newest calls among those seen and these rows, without their bodies."""
+    limit = boards.NEWEST_RESPONSES
+    fresh = newest_calls(log_rows.drop("response_json"), limit)
+    return newest_calls(_seen_calls(store).read().unionByName(fresh).distinct(), limit)
+
+
+def _publish_layer_status(store: Store, calls: DataFrame, run_at: datetime | None) -> None:
+    tables = (table.read() for table in (store.prices, store.stocks, store.gold_prices))
+    board = boards.layer_status(calls, *tables, run_at or datetime.now(UTC))
     layer_status_table(store).replace(boards.with_json(board))
 
 
-def layer_status_stream(
-    store: Store, log_rows: DataFrame, run_at: datetime | None = None
-) -> StreamJob:
-    """The job that loads price responses and republishes the view of all layers."""
+def refresh_layer_status(store: Store, run_at: datetime | None = None) -> None:
+    """Publish the view of all layers from the stored tables, as is also needed on a new day."""
+    _publish_layer_status(store, _with_newest_of(store, store.raw_log.read()), run_at)
 
-    def load_prices(batch: DataFrame) -> None:
-        load_batch(store, batch, [schemas.PRICE_FEED])
-        gold.refresh_prices(store)
 
-    def note_newest(batch: DataFrame) -> None:
-        seen, limit = _seen_calls(store), boards.NEWEST_RESPONSES
-        candidates = seen.read().unionByName(newest_calls(batch, limit)).distinct()
-        seen.replace(newest_calls(candidates, limit))
+def layer_status_stream(store: Store, log_rows: DataFrame, run_at: datetime | None = None) -> StreamJob:
+    """The job that loads price responses and republishes the view of all layers."""
+    load_prices, seen = BatchLoader(store, [schemas.PRICE_FEED]), _seen_calls(store)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        run_together(store.spark, lambda: load_prices(batch), lambda: note_newest(batch))
-        refresh_layer_status(store, run_at)
+        run_together(
+            store.spark,
+            lambda: load_prices(batch, batch_id),
+            lambda: seen.replace(_with_newest_of(store, batch)),
+        )
+        _publish_layer_status(store, seen.read(), run_at)
 
     return StreamJob(store, "layer_status", log_rows, handle)

@@ -1,29 +1,48 @@
 """Keeping the watchlist, facts and gold current as rows of the raw log arrive."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from quotelake.feeds.responses import logged_payloads
+from quotelake.operators.execution import run_together
 from quotelake.plans import gold
-from quotelake.plans.load import admit_stocks, parsed, store_records
-from quotelake.schemas import FEEDS
+from quotelake.plans.load import Batch, admit_stocks, parsed, store_records
+from quotelake.schemas import FEEDS, PRICE_FEED, STATEMENT_FEED
 from quotelake.sources.store import Store
 from quotelake.streaming.runner import StreamJob
 
+_REFRESHES = {PRICE_FEED: gold.refresh_prices, STATEMENT_FEED: gold.refresh_statements}
 
-def load_batch(store: Store, log_rows: DataFrame, feeds: Sequence[str] = FEEDS) -> None:
-    """Load some rows of the raw log. A fact from a later call stays, whenever that call arrived."""
-    with parsed(store, logged_payloads(log_rows, *feeds), feeds) as batches:
-        admit_stocks(store, batches, run_at=None, retrack=True)
-        store_records(store, batches, newer_only=True)
 
+class BatchLoader:
+    """Loads batches of raw log rows, and republishes those feeds' snapshots after each.
 
-def ingest_stream(store: Store, log_rows: DataFrame) -> StreamJob:
-    """The job that loads both feeds and refreshes both snapshots after each batch."""
+    A fact from a later call stays, whenever that call arrived. Other jobs may have changed the facts
+    while the stream was down, so the first refresh is a full one. Later ones read only the years that
+    their batch touched.
+    """
+
+    def __init__(self, store: Store, feeds: Sequence[str] = FEEDS):
+        self.store = store
+        self.feeds = feeds
+        self._gold_is_current = False
+
+    def __call__(self, log_rows: DataFrame, batch_id: int) -> None:
+        store, incremental = self.store, self._gold_is_current
+        self._gold_is_current = False
+        with parsed(store, logged_payloads(log_rows, *self.feeds), self.feeds) as batches:
+            admit_stocks(store, batches, run_at=None, retrack=True)
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        load_batch(store, batch)
-        gold.refresh(store)
+            def load(batch: Batch) -> None:
+                store_records(store, [batch], newer_only=True)
+                _REFRESHES[batch.feed](store, batch.partitions if incremental else None)
 
-    return StreamJob(store, "ingest", log_rows, handle)
+            run_together(store.spark, *(partial(load, batch) for batch in batches))
+        self._gold_is_current = True
+
+
+def ingest_stream(store: Store, log_rows: DataFrame) -> StreamJob:
+    """The job that loads both feeds and refreshes both snapshots after each batch."""
+    return StreamJob(store, "ingest", log_rows, BatchLoader(store))

@@ -82,7 +82,7 @@ def alert_stream(store: Store, writes: DataFrame, percent: int = 5) -> StreamJob
     Only the stocks in a batch are looked at again.
     """
     schema = f"stock_id bigint, price_date date, close_price {PRICE_TYPE}, {schemas.LINEAGE_DDL}"
-    closes = store.table("alert_closes", schema, PRICE_KEY, partition="year(price_date)")
+    closes = store.table("alert_closes", schema, PRICE_KEY, by_year_of="price_date")
     changes = alert_changes(store)
 
     def handle(batch: DataFrame, batch_id: int) -> None:

@@ -75,11 +75,12 @@ def backfill(job: Callable[..., StreamJob], *tables: DataFrame, deliveries: int
             inbox.make("arrived")
             reader = spark.readStream.schema(table.schema).option("recursiveFileLookup", True)
             streams.append(reader.parquet(f"{inbox.path}/arrived"))
+        running = job(*streams)
         for delivery in range(deliveries):
             for inbox in inboxes:
                 if inbox.has(f"waiting/delivery={delivery}"):
                     inbox.rename(f"waiting/delivery={delivery}", f"arrived/{delivery}")
-            job(*streams).catch_up()
+            running.catch_up()
 
 
 def _in_deliveries(table: DataFrame, deliveries: int) -> DataFrame:

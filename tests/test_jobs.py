@@ -151,6 +151,19 @@ def test_a_snapshot_stays_until_the_next_refresh(new_store):
     assert gold.published_statements(store, " annual").isEmpty()
 
 
+def test_a_refresh_from_the_merged_years_equals_a_full_one(new_store):
+    store = new_store(**TABLES)
+    gold.refresh_prices(store)
+    writes = build.writes(
+        build.write(1, 0, 1, -400, 3), build.write(2, 0, 2, -400, 4), build.write(3, 0, 3, 0)
+    )
+    merge_writes(store, PRICE_FEED, writes)
+    for merged_years in (store.prices.partitions_of(writes), []):
+        gold.refresh_prices(store, merged_years)
+        published = rows(gold.published_prices(store), "ticker", "close_price")
+        assert published == [("LIMITED", 10), ("OFF", 4), ("ON", 10)]
+
+
 def test_advancing_the_snapshot_stores_only_what_changed(new_store):
     store = new_store(**TABLES)
     gold.refresh_prices(store)

@@ -195,6 +195,19 @@ def test_writes_are_scored_even_with_nothing_stored(store):
     ]
 
 
+def can_add_up(statement: dict) -> bool:
+    """Whether any values for the missing measures satisfy all identities."""
+    signs = np.array(
+        [
+            [(name == total) - (name in parts) for name in schemas.MEASURES]
+            for total, *parts in imputation.IDENTITIES
+        ]
+    )
+    excess = signs @ [statement[name] or 0 for name in schemas.MEASURES]
+    free = signs * [statement[name] is None for name in schemas.MEASURES]
+    return np.abs(excess - free @ np.linalg.lstsq(free, excess)[0]).max() < 0.25
+
+
 def test_hidden_measures_are_estimated_closely_and_identities_hold(spark, export):
     dice = random.Random(4)
     truth = {row[:3]: row.asDict() for row in read_table(spark, export, "fact_balance_sheets").collect()}
@@ -210,12 +223,8 @@ def test_hidden_measures_are_estimated_closely_and_identities_hold(spark, export
         sources = dict(note.split("=") for note in row.imputed.split(",") if note)
         assert sources.keys() == {name for name in schemas.MEASURES if given[key][name] is None}
         assert all(row[name] == value for name, value in given[key].items() if name not in sources)
-        for total, a, b in imputation.IDENTITIES:
-            if sources.keys() & {total, a, b} and all(
-                None in (v := [truth[key][name] for name in identity]) or v[0] == v[1] + v[2]
-                for identity in imputation.IDENTITIES
-            ):
-                assert row[total] == row[a] + row[b]
+        holds = all(row[total] == row[a] + row[b] for total, a, b in imputation.IDENTITIES)
+        assert holds == row.identities_hold == can_add_up(given[key])
         for name, source in sources.items():
             if truth[key][name]:
                 errors[source].append(abs(row[name] / truth[key][name] - 1))

@@ -3,6 +3,7 @@
 import pytest
 
 from quotelake.cli import named_queries
+from quotelake.sources.store import Store
 from tests.support import settings
 
 QUERIES = named_queries()
@@ -52,7 +53,7 @@ def test_one_shuffle_is_enough(plan, name):
     assert plan(name).count("Exchange") == 1
 
 
-@pytest.mark.parametrize("name", ["recent_prices", "recent_balance_sheets", "top_movers"])
+@pytest.mark.parametrize("name", ["latest_prices", "peak_price_days", "recent_prices", "top_movers"])
 def test_top_rows_are_chosen_before_the_shuffle(plan, name):
     assert any("WindowGroupLimit" in line and "Partial" in line for line in plan(name).splitlines())
 
@@ -72,3 +73,8 @@ def test_scans_read_only_what_they_need(plan):
     assert "response_json" not in plan("vendor_error_streaks")
     assert "EqualTo(period_type,Quarterly)" in plan("recent_balance_sheets")
     assert "open_price" not in plan("daily_returns")
+
+
+def test_years_of_an_export_are_chosen_by_the_parquet_reader(spark, export, plan, capsys):
+    Store.from_export(spark, export).prices.read(only=["2024"]).explain()
+    assert "GreaterThanOrEqual(price_date,2024-01-01)" in capsys.readouterr().out
