@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from quotelake.operators.components import connected_components
 from quotelake.operators.matrices import dense, flat
 from quotelake.operators.sequences import numbered
+from quotelake.operators.skew import join_lookup
 from quotelake.schemas import BAR
 from quotelake.sources.scratch import Scratch
 
@@ -42,13 +43,14 @@ def copy_groups(prices: DataFrame, min_days: int = 20, block_size: int = 1024) -
 
     linked = links.groupBy("profile").agg(F.expr("sum(linked_stocks) - 1 AS direct_links"))
     components = connected_components(links.select("profile", "root")).toDF("profile", "component")
-    grouped = (
+    grouped = scratch.keep(
         profiles.join(linked.where("direct_links > 0"), "profile")
         .join(components, "profile", "left")
         .withColumn("group_id", F.coalesce("component", "profile"))
     )
-    sizes = scratch.keep(grouped.groupBy("group_id").agg(F.expr("sum(stocks) AS group_size")))
-    return stocks.join(grouped.join(sizes, "group_id"), "digest").select(
+    sizes = grouped.groupBy("group_id").agg(F.expr("sum(stocks) AS group_size"))
+    sized = join_lookup(grouped, sizes, ["group_id"])
+    return join_lookup(stocks.select("stock_id", "digest"), sized, ["digest"]).select(
         "stock_id", "group_id", "group_size", "direct_links"
     )
 
@@ -62,7 +64,7 @@ def _shared_bars_per_stock(prices: DataFrame, min_days: int, scratch: Scratch) -
         .where("holders > 1")
     )
     return (
-        traded.join(shared, _DATED_BAR)
+        join_lookup(traded, shared, _DATED_BAR)
         .groupBy("stock_id")
         .agg(
             F.expr(f"sort_array(collect_list(struct({', '.join(_DATED_BAR)}))) AS bars"),

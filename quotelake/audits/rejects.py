@@ -9,6 +9,7 @@ from quotelake.feeds.records import records_of, valid
 from quotelake.feeds.responses import logged_payloads
 from quotelake.functions.times import utc_date
 from quotelake.operators.ranking import top_per_key
+from quotelake.operators.skew import join_lookup
 from quotelake.schemas import FEEDS, PRICE_FEED
 from quotelake.sources.scratch import materialize
 
@@ -44,7 +45,7 @@ def follow_up(raw_log: DataFrame) -> DataFrame:
     key = ["ticker", "raw_date"]
     entries = records_of(logged_payloads(raw_log, PRICE_FEED), PRICE_FEED)
     verdicts = materialize(entries.selectExpr(*key, "struct(extracted_at, id) AS call", "reject_reason"))
-    # Written out so that the join sees its true size, and can be split if one key is hot.
+    # Written out so that the join sees its true size, which is usually small.
     rejections = materialize(
         verdicts.where("reject_reason IS NOT NULL")
         .groupBy(*key)
@@ -55,8 +56,7 @@ def follow_up(raw_log: DataFrame) -> DataFrame:
         )
     )
     return (
-        valid(verdicts)
-        .join(rejections, key)
+        join_lookup(valid(verdicts), rejections, key)
         .unionByName(rejections, allowMissingColumns=True)
         .groupBy(*rejections.columns)
         .agg(F.expr("count(call) AS loads"), F.expr("min(if(call > last_call, call, NULL)) AS fix"))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from quotelake.functions.documents import object_keys
 from quotelake.operators.execution import computed_once, spread
+from quotelake.operators.skew import join_lookup
 from quotelake.schemas import VENDOR_ERROR_KEYS
 
 CALL_ORDER = ("extracted_at", "id")
@@ -45,7 +46,8 @@ def classify(responses: DataFrame, stocks: DataFrame | None = None) -> DataFrame
     unique = spread(responses, "response_id").dropDuplicates(["response_id"])
     if stocks is not None:
         tickers = responses.selectExpr("response_id", "upper(ticker) AS ticker")
-        unique = unique.join(tickers.join(stocks, "ticker", "left_semi"), "response_id", "left_semi")
+        wanted = join_lookup(tickers, stocks.select("ticker"), ["ticker"]).select("response_id")
+        unique = unique.join(wanted.distinct(), "response_id", "left_semi")
     return as_calls(unique)
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from quotelake.analytics.returns import positive_closes
 from quotelake.functions.series import BY_DATE
 from quotelake.operators.asof import with_nearest
+from quotelake.operators.skew import join_lookup
 from quotelake.schemas import PRICE_KEY, PRICES
 from quotelake.sources.scratch import materialize
 from quotelake.sources.store import Store
@@ -90,18 +91,18 @@ def score(store: Store, writes: DataFrame, prices: DataFrame) -> DataFrame:
         return f"struct(least(greatest({excess}, 0), {MAX_SCORE}D) AS score, '{feature}' AS reason)"
 
     closes = positive_closes(prices).selectExpr(*PRICE_KEY, "CAST(close_price AS DOUBLE) AS close")
-    # One row per stock and date, however often it was written. Written out so that the join with
-    # the writes can be split if a key is hot.
+    # One row per stock and date, however often it was written.
     context = materialize(
         with_nearest(writes.select(*PRICE_KEY).distinct(), closes, *PRICE_KEY, same_day="after")
         .join(range_table(store).read(), "stock_id", "left")
     )
-    placed = _as_doubles(writes.distinct()).join(context, list(PRICE_KEY))
+    placed = _as_doubles(join_lookup(writes, context, PRICE_KEY))
     impossible = f"struct({MAX_SCORE}D AS score, 'non_positive' AS reason)"
     worst = f"if({_ALL_POSITIVE}, greatest({', '.join(map(unusual, _FEATURES))}), {impossible})"
     return (
         _with_features(placed, market_range)
         .selectExpr("write_id", *PRICE_KEY, f"inline(array({worst}))")
+        .distinct()
         .selectExpr("*", f"score >= {SUSPECT_SCORE} AS is_suspect")
     )
 

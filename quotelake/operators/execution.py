@@ -8,7 +8,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-_SMALL_BYTES_PER_CORE = 2 << 20
+_SMALL_BYTES = 16 << 20
 
 
 def computed_once(rows: DataFrame, *columns: Column | str) -> DataFrame:
@@ -20,15 +20,20 @@ def computed_once(rows: DataFrame, *columns: Column | str) -> DataFrame:
     return rows.select("*", F.inline(F.array(F.struct(*expressions))))
 
 
+def is_small(rows: DataFrame) -> bool:
+    """Whether Spark's size estimate, which costs no job, is at most a few megabytes."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= _SMALL_BYTES
+
+
 def spread(rows: DataFrame, by: str) -> DataFrame:
     """Give every core a share of an input that is too small to be split by its size in bytes.
 
     A few compressed megabytes can hold many seconds of parsing or window arithmetic. An input
     that is large, or of unknown size, is left as it is.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    size = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    return rows.repartition(cores, by) if size < cores * _SMALL_BYTES_PER_CORE else rows
+    if not is_small(rows):
+        return rows
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, by)
 
 
 def cluster_by(rows: DataFrame, column: str) -> DataFrame:

@@ -5,22 +5,15 @@ oversized ones are cut into consecutive slices. Each slice is windowed on its ow
 corrected with a one-row summary of the slices around it, so both paths give the same result.
 """
 
-import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quotelake.operators.skew import find_hot_keys
 from quotelake.sources.scratch import materialize
 
-MAX_GROUP_ROWS_SETTING = "spark.quotelake.maxGroupRows"
-DEFAULT_MAX_GROUP_ROWS = 500_000
-
-# The size limit of a group grows with the table so that there are never more hot keys, nor more
-# slices, than this. That bounds both broadcasts below.
-MAX_SLICES = 100_000
-
 
 @dataclass(frozen=True)
 class OrderedGroups:
@@ -46,22 +39,14 @@ class OrderedGroups:
         `distinct` drops repeated rows first. `total` is the number of rows, if already known.
         """
         key, order = tuple(key), tuple(order)
-        setting = rows.sparkSession.conf.get(MAX_GROUP_ROWS_SETTING, str(DEFAULT_MAX_GROUP_ROWS))
-        total = rows.count() if total is None else total
-        limit = max(int(setting), math.ceil(total / MAX_SLICES))
         ordinary, sliced = rows, None
-        if total > limit:
-            sizes = materialize(rows.groupBy(*key).count().where(f"count > {limit}"))
-            hot_rows = sizes.agg(F.sum("count")).first()[0]
-            if hot_rows:
-                hot_keys = F.broadcast(sizes.select(*key))
-                ordinary = rows.join(hot_keys, list(key), "left_anti")
-                hot = rows.join(hot_keys, list(key), "left_semi")
-                ranges = (hot.distinct() if distinct else hot).repartitionByRange(
-                    math.ceil(hot_rows / limit), *key, *order
-                )
-                # Range bounds differ from one evaluation to the next, so the slices are written.
-                sliced = materialize(ranges.withColumn("_slice", F.spark_partition_id()))
+        if hot := find_hot_keys(rows, key, total):
+            ordinary, oversized = hot.without(rows), hot.only(rows)
+            if distinct:
+                oversized = oversized.distinct()
+            ranges = oversized.repartitionByRange(hot.tasks, *key, *order)
+            # Range bounds differ from one evaluation to the next, so the slices are written.
+            sliced = materialize(ranges.withColumn("_slice", F.spark_partition_id()))
         if distinct:
             ordinary = ordinary.repartition(*key).distinct()
         return cls(key, order, ordinary, sliced)
@@ -96,6 +81,7 @@ class OrderedGroups:
     def _annotate_slices(self, asked: "_WindowColumns") -> DataFrame:
         slice_key = [*self.key, "_slice"]
         summaries = self.sliced.groupBy(*slice_key).agg(*map(F.expr, asked.summary(self.order)))
+        # About one row per hot key and per task, both of which `find_hot_keys` bounds.
         carried = summaries.selectExpr(*slice_key, *asked.carried(self.key))
         return (
             self.sliced.selectExpr("*", *asked.over(slice_key, self.order))

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from quotelake.operators.execution import run_together
 from quotelake.operators.merge import merge
 from quotelake.operators.ranking import last_per_key
+from quotelake.operators.skew import join_lookup
 from quotelake.schemas import LINEAGE
 from quotelake.sources.scratch import Scratch
 from quotelake.sources.store import Store
@@ -55,7 +56,7 @@ def merge_writes(store: Store, feed: str, writes: DataFrame, newer_only: bool =
         unknown_ids = writes.select("stock_id").distinct().join(known, "stock_id", "left_anti")
         # Once written, the ids have a known size: if they are few, the writes aren't shuffled.
         with Scratch(store.spark, "unknown") as scratch:
-            unknown = writes.join(scratch.keep(unknown_ids), "stock_id", "left_semi")
+            unknown = join_lookup(writes, scratch.keep(unknown_ids), ["stock_id"])
             set_aside.append_new(unknown.distinct())
 
     return run_together(store.spark, merge_known, set_aside_unknown)[0]

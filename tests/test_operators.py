@@ -10,7 +10,8 @@ from quotelake.operators.execution import run_together
 from quotelake.operators.histories import map_histories
 from quotelake.operators.merge import merge
 from quotelake.operators.ranking import last_per_key
-from quotelake.operators.sequences import MAX_GROUP_ROWS_SETTING, OrderedGroups, numbered, runs
+from quotelake.operators.sequences import OrderedGroups, numbered, runs
+from quotelake.operators.skew import MAX_GROUP_ROWS_SETTING, join_lookup
 from tests.builders import frame
 from tests.support import assert_same_rows, rows, settings
 
@@ -80,6 +81,15 @@ def test_a_hot_key_is_cut_into_even_slices(spark):
     assert groups.ordinary.where("key = -1").isEmpty()
 
 
+def test_a_lookup_join_leaves_a_hot_key_spread_out(spark):
+    source = spark.range(0, 9000, 1, 6).selectExpr("if(id % 3 = 0, id % 2, id) AS key", "id")
+    lookup = spark.range(0, 9000, 2).selectExpr("id AS key", "-id AS value")
+    with settings(spark, {MAX_GROUP_ROWS_SETTING: "100", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        joined = rows(join_lookup(source, lookup, ["key"]), "*", "spark_partition_id()")
+    assert [row[:3] for row in joined] == rows(source.join(lookup, "key"))
+    assert len({task for key, _, _, task in joined if key == 0}) == 6
+
+
 def test_numbering_a_whole_table_needs_no_single_task(spark):
     with settings(spark, {MAX_GROUP_ROWS_SETTING: "50"}):
         result = numbered(spark.range(500).selectExpr("499 - id AS value"), ["value"])

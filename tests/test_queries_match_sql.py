@@ -12,7 +12,7 @@ from quotelake.audits import sql as audits_sql
 from quotelake.cli import named_queries
 from quotelake.feeds import queries as feeds
 from quotelake.feeds import sql as feeds_sql
-from quotelake.operators.sequences import MAX_GROUP_ROWS_SETTING
+from quotelake.operators.skew import MAX_GROUP_ROWS_SETTING
 from quotelake.plans import queries as plans
 from quotelake.plans import sql as plans_sql
 from quotelake.serving import queries as serving
