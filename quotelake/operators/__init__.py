@@ -1 +1 @@
-"""General table operators that know nothing about markets and stay balanced under hot keys."""
+"""Table operators shared by the jobs, built to stay balanced under hot keys."""

@@ -8,7 +8,8 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-_SMALL_BYTES = 16 << 20
+SMALL_BYTES_SETTING = "spark.quotelake.smallInputBytes"
+DEFAULT_SMALL_BYTES = 16 << 20
 
 
 def computed_once(rows: DataFrame, *columns: Column | str) -> DataFrame:
@@ -21,8 +22,12 @@ def computed_once(rows: DataFrame, *columns: Column | str) -> DataFrame:
 
 
 def is_small(rows: DataFrame) -> bool:
-    """Whether Spark's size estimate, which costs no job, is at most a few megabytes."""
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= _SMALL_BYTES
+    """Whether Spark's size estimate, which costs no job, is at most a few megabytes.
+
+    For such an input, an extra pass to plan the work takes longer than the work itself.
+    """
+    limit = int(rows.sparkSession.conf.get(SMALL_BYTES_SETTING, str(DEFAULT_SMALL_BYTES)))
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
 
 
 def spread(rows: DataFrame, by: str) -> DataFrame:

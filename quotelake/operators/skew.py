@@ -34,12 +34,12 @@ class HotKeys:
 
 def find_hot_keys(rows: DataFrame, key: Sequence[str], total: int | None = None) -> HotKeys | None:
     """Count the rows of each key; None if none is hot. `total` is the number of rows, if known."""
-    setting = rows.sparkSession.conf.get(MAX_GROUP_ROWS_SETTING, None)
     if total is None:
-        if setting is None and is_small(rows):
+        if is_small(rows):
             return None
         total = rows.count()
-    limit = max(int(setting or DEFAULT_MAX_GROUP_ROWS), math.ceil(total / MAX_HOT_KEYS))
+    setting = rows.sparkSession.conf.get(MAX_GROUP_ROWS_SETTING, str(DEFAULT_MAX_GROUP_ROWS))
+    limit = max(int(setting), math.ceil(total / MAX_HOT_KEYS))
     if total <= limit:
         return None
     sizes = materialize(rows.groupBy(*key).count().where(f"count > {limit}"))

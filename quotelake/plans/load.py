@@ -33,9 +33,13 @@ class Batch:
     id_range: list[int | None]
 
 
-def log_calls(store: Store, calls: DataFrame) -> None:
-    """Append the delivered calls, vendor errors included, that the raw log doesn't have yet."""
-    id_range = calls.selectExpr("min(id)", "max(id)").first()
+def log_responses(store: Store, responses: DataFrame) -> None:
+    """Append the delivered responses, vendor errors included, that the raw log doesn't have yet."""
+    _log(store, responses, classify(responses))
+
+
+def _log(store: Store, responses: DataFrame, calls: DataFrame) -> None:
+    id_range = responses.selectExpr("min(response_id)", "max(response_id)").first()
     store.raw_log.append_new(calls.where("status != 'FAILED'"), id_range)
 
 
@@ -66,7 +70,7 @@ def received(
     """Put the responses of these feeds, and stocks if given, in the raw log; then parse them."""
     with ExitStack() as stack:
         with cached(classify(of_feeds(responses, *feeds), stocks)) as calls:
-            log_calls(store, calls)
+            _log(store, responses, calls)
             batches = stack.enter_context(parsed(store, calls, feeds))
         yield batches
 

@@ -56,7 +56,7 @@ def land_payload_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def bronze_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw log after the delivered responses are appended to it."""
     store = Store.from_export(spark, data_dir)
-    load.log_calls(store, classify(_responses(spark, data_dir)))
+    load.log_responses(store, _responses(spark, data_dir))
     return store.raw_log.read().selectExpr(
         "* EXCEPT (response_json)", "CAST(length(response_json) AS BIGINT) AS json_length"
     )

@@ -57,11 +57,14 @@ QUALIFY row_number() OVER (PARTITION BY ticker ORDER BY high_price DESC, price_d
 ORDER BY high_price DESC, ticker
 """
 
-LOG_TAIL = "FROM bronze_api_responses ORDER BY extracted_at DESC NULLS LAST, id DESC LIMIT 20"
+LOG_TAIL = """
+SELECT id, api_called, ticker, status, extracted_at, response_json FROM bronze_api_responses
+ORDER BY extracted_at DESC NULLS LAST, id DESC LIMIT 20
+"""
 
-NEWEST_PRICE_CALLS = """
+NEWEST_PRICE_CALLS = f"""
 SELECT *, (row_number() OVER (ORDER BY extracted_at DESC NULLS LAST, id DESC))::INT AS row_rank
-FROM bronze_api_responses QUALIFY row_rank <= 3 AND api_called = 'TIME_SERIES_DAILY'
+FROM ({LOG_TAIL}) QUALIFY row_rank <= 3 AND api_called = 'TIME_SERIES_DAILY'
 """
 
 PRICES_TAIL = f"""

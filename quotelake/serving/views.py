@@ -7,6 +7,7 @@ Spark finds the watchlist small enough to broadcast.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quotelake.operators.execution import is_small
 from quotelake.operators.ranking import last_per_key, top_per_key
 from quotelake.schemas import BAR, HEADLINE_MEASURES, PRICE_KEY, STATEMENT_KEY, TOTALS
 from quotelake.watchlist.schedule import tracked
@@ -81,9 +82,12 @@ def newest_calls(calls: DataFrame, limit: int) -> DataFrame:
 
 
 def log_tail(raw_log: DataFrame, limit: int) -> DataFrame:
-    """The newest raw responses. Their ids are found first, so that few other bodies are read."""
-    ids = newest_calls(raw_log, limit).agg(F.collect_list("id")).first()[0]
-    return newest_calls(raw_log.where(F.col("id").isin(ids)), limit)
+    """The newest raw responses. In a large log their ids are found first, to skip most bodies."""
+    if not is_small(raw_log):
+        ids = newest_calls(raw_log, limit).agg(F.collect_list("id")).first()[0]
+        raw_log = raw_log.where(F.col("id").isin(ids))
+    shown = raw_log.select("id", "api_called", "ticker", "status", "extracted_at", "response_json")
+    return newest_calls(shown, limit)
 
 
 def prices_tail(prices: DataFrame, stocks: DataFrame, limit: int) -> DataFrame:
@@ -99,9 +103,11 @@ def statements_tail(statements: DataFrame, stocks: DataFrame, limit: int) -> Dat
 
 
 def _tail(facts: DataFrame, stocks: DataFrame, limit: int, date: str, *ties: str) -> DataFrame:
-    """Only the last few dates meet the watchlist, unless facts without a stock leave them short."""
-    since = facts.orderBy(F.desc(date)).limit(limit).agg(F.min(date)).first()[0]
-    named = with_stock(facts.where(F.col(date) >= since), stocks)
-    if named.count() < limit:
-        named = with_stock(facts, stocks)
+    """Of a large table only the last dates are joined, unless facts without a stock leave too few."""
+    named = with_stock(facts, stocks)
+    if not is_small(facts):
+        since = facts.orderBy(F.desc(date)).limit(limit).agg(F.min(date)).first()[0]
+        newest = named.where(F.col(date) >= since)
+        if newest.count() >= limit:
+            named = newest
     return named.orderBy(F.desc(date), "ticker", *ties).limit(limit)

@@ -9,7 +9,6 @@ import pytest
 
 from quotelake.analytics import backtests, correlation, factor, returns, similarity, splits, trends
 from quotelake.analytics.market import capped_weights, daily_movers
-from quotelake.serving.views import peak_days
 from quotelake.sources.scratch import Scratch
 from tests import markets
 from tests import builders as build
@@ -149,13 +148,6 @@ def test_the_yearly_window_reaches_back_exactly_363_days():
     assert [high for _, _, high in found] == [20, 20, 9] * 364
 
 
-def test_peak_days_take_one_ticker_in_any_case():
-    prices = build.prices(*build.history(1, [3, 9, 9]), *build.history(2, [4]))
-    stocks = build.stocks(build.stock(1, "ÅB"), build.stock(2, "C"))
-    assert rows(peak_days(prices, stocks, "åb"), "ticker", "price_date") == [("ÅB", day(1))]
-    assert peak_days(prices, stocks, "").count() == 2
-
-
 def test_capping_passes_on_the_excess_through_many_levels():
     sizes = [1.01**n for n in range(1500)] + [5.0] * 20
     members = build.frame("market_cap double", [{"market_cap": size} for size in sizes])

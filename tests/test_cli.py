@@ -2,6 +2,7 @@ import pytest
 
 from quotelake import cli
 from quotelake.sources.landing import write_landing
+from quotelake.streaming import boards, prices
 from tests import builders as build
 from tests.awkward_export import write_export
 from tests.builders import entry, price_body, report, response, statement_body
@@ -39,6 +40,36 @@ def test_each_command_works_from_what_the_one_before_stored(run, tmp_path):
     )
 
 
+def test_the_maintenance_commands_work_on_an_adopted_export(run, store, tmp_path):
+    tables = {
+        "dim_stocks": [build.stock(1, "ACME"), build.stock(2, "GONE")],
+        "bronze_api_responses": [build.log_row(1, "ACME", statement_body([report(treasuryStock="8")]))],
+        "staged_prices": [build.write(1, 0, 1, 0), build.write(2, 0, 2, 0)],
+        "watchlist_requests": [build.request(1, "purge", "gone"), build.request(2, "track", "acme", "Acme")],
+    }
+    export = write_export(tmp_path, tables)
+    run("init", export)
+    assert "|inserted|2|" in run("merge", "prices", f"{export}/staged_prices.parquet")
+    run("apply-requests", f"{export}/watchlist_requests.parquet")
+    run("purge", f"{export}/watchlist_requests.parquet")
+    run("replay", "--feed", "statements")
+    run("add-measure", "treasury_stock", "treasuryStock")
+    assert "|archive|BALANCE_SHEET|2024-01|1|" in run("archive", "2024-02-01")
+    assert "fact_daily_prices/000001-patch" in run("compact")
+    run("refresh")
+    assert rows(store.gold_prices.read(), "company_name") == [("Acme",)]
+    assert rows(store.statements.read(), "treasury_stock") == [(8,)]
+    assert boards.dashboard_table(store).read().count() == 3
+
+
+def test_a_stream_reads_a_folder_of_writes(run, store, tmp_path):
+    with pytest.raises(SystemExit, match="1 folder"):
+        run("stream", "latest-prices")
+    build.writes(build.write(1, 0, 7, 0)).write.parquet(str(tmp_path / "writes"))
+    run("stream", "latest-prices", str(tmp_path / "writes"))
+    assert rows(prices.current_latest_prices(store), "stock_id") == [(7,)]
+
+
 def test_landed_files_stream_into_the_facts(run, tmp_path):
     write_landing(build.responses(response(1, "acme", BODY)), str(tmp_path / "landing"))
     run("stream", "ingest")

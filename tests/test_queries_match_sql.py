@@ -12,7 +12,6 @@ from quotelake.audits import sql as audits_sql
 from quotelake.cli import named_queries
 from quotelake.feeds import queries as feeds
 from quotelake.feeds import sql as feeds_sql
-from quotelake.operators.skew import MAX_GROUP_ROWS_SETTING
 from quotelake.plans import queries as plans
 from quotelake.plans import sql as plans_sql
 from quotelake.serving import queries as serving
@@ -22,7 +21,7 @@ from quotelake.streaming import sql as streaming_sql
 from quotelake.watchlist import queries as watchlist
 from quotelake.watchlist import sql as watchlist_sql
 from tests.awkward_export import awkward_tables, write_export
-from tests.support import assert_matches_sql, settings
+from tests.support import as_if_large, assert_matches_sql, settings
 
 EXPECTED = {
     feeds.classify_responses: feeds_sql.RESPONSE_STATUSES,
@@ -133,8 +132,8 @@ SORTED = {
     serving.silver_balances_tail,
 }
 
-# Results must not depend on any of these. The small group limit sends hot keys down the sliced path.
-AWKWARD_SETTINGS = {"spark.sql.session.timeZone": "Asia/Kathmandu", MAX_GROUP_ROWS_SETTING: "9"}
+# Results must not depend on any of these.
+AWKWARD_SETTINGS = {"spark.sql.session.timeZone": "Asia/Kathmandu"} | as_if_large(max_group_rows=9)
 
 
 @pytest.fixture(scope="module", params=["given", "awkward", "empty"])
