@@ -35,7 +35,7 @@ _WIDE_SPACE_ENDS = [int.from_bytes(chr(c).encode()[-2:]) for c in range(0x80, 0x
 
 _BYTES_AT_ONCE = 4 << 20
 _BYTES_PER_CALL = 1 << 13
-_REPLACEMENT = "�".encode()
+_REPLACEMENT = "\N{REPLACEMENT CHARACTER}".encode()
 
 
 @cache

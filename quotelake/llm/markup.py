@@ -106,7 +106,7 @@ def _read_nodes(html: str) -> list[Node]:
 
     # An inline element that is furniture is skipped, and doesn't end the block around it.
     skipped: list[str] = []
-    tokens = iter([*_MARKUP.split(html.removeprefix("﻿")), None, None, None, None])
+    tokens = iter([*_MARKUP.split(html.removeprefix("\N{BYTE ORDER MARK}")), None, None, None, None])
     for text, _, slash, tag, attributes in zip(*[tokens] * 5):
         if text and not skipped:
             pieces.append(unescape(text))

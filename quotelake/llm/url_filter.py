@@ -80,7 +80,7 @@ def judge_urls(
     ruled = ruled.withColumn("text", _spelled(url)).withColumn("url_key", _key("text"))
     with Workspace(pages.sparkSession, "url-grams") as work:
         scores = Workspace(pages.sparkSession, "url-scores").keep(_scores(ruled, model, work))
-    scored = salted_join(ruled, scores, ["url_key"], F.col("row.page_id"))
+    scored = salted_join(ruled, scores, ["url_key"], F.col("row").cast("string"))
     scored = scored.withColumn("block_probability", model.probability(F.col("score")))
     learned = F.when(F.col("block_probability") > block_above, BLOCK).otherwise(ALLOW)
     judged = scored.withColumns({"rule": F.col("fitting.rule"), "verdict": F.coalesce("fitting.verdict", learned)})
