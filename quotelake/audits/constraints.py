@@ -6,6 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quotelake.functions.text import upper_case
 from quotelake.schemas import BAR, MAX_LENGTHS, PRICE_KEY, STATEMENT_KEY
 
 
@@ -37,7 +38,7 @@ def audit_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
     stocks = tables["dim_stocks"]
     prices = (PRICE_KEY, (*PRICE_KEY, *BAR), stocks)
     statements = (STATEMENT_KEY, STATEMENT_KEY, stocks)
-    listings = (["upper(ticker)"], ["ticker", "company_name"])
+    listings = ([upper_case("ticker")], ["ticker", "company_name"])
     tables = {**tables, "watchlist_requests": tables["watchlist_requests"].where("request_type = 'track'")}
     rules = {
         "dim_stocks": listings,

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from quotelake.feeds.prices import price_series
 from quotelake.feeds.responses import CALL_ORDER, logged_payloads
 from quotelake.feeds.statements import report_arrays
-from quotelake.functions.documents import read_document, record_keys
+from quotelake.functions.documents import as_sent, read_document, record_keys
+from quotelake.functions.text import upper_case
 from quotelake.operators.execution import computed_once, spread
 from quotelake.operators.sequences import OrderedGroups, runs
 from quotelake.schemas import PRICE_FEED, REPORT_ARRAY_KEYS, STATEMENT_FEED
@@ -86,7 +87,7 @@ def fields_sent(raw_log: DataFrame) -> DataFrame:
     )
     return (
         keyed.selectExpr("api_called", "extracted_at", f"inline(concat({', '.join(tallies)}))")
-        .groupBy("api_called", "field_level", "field_name")
+        .groupBy("api_called", "field_level", F.expr(f"{as_sent('field_name')} AS field_name"))
         .agg(
             F.expr("sum(occurrences) AS occurrences"),
             F.expr("sum(responses) AS responses"),
@@ -102,8 +103,9 @@ def symbol_mismatches(raw_log: DataFrame) -> DataFrame:
     in_statements = read_document(_body_of(STATEMENT_FEED), "symbol string")
     symbol = F.coalesce(in_prices["Meta Data"]["2. Symbol"], in_statements["symbol"])
     return (
-        computed_once(spread(raw_log.where("status = 'SUCCESS'"), "id"), symbol.alias("body_symbol"))
-        .where("upper(body_symbol) != upper(ticker)")
+        computed_once(spread(raw_log.where("status = 'SUCCESS'"), "id"), symbol.alias("symbol"))
+        .withColumn("body_symbol", F.expr(as_sent("symbol")))
+        .where(f"{upper_case('body_symbol')} != {upper_case('ticker')}")
         .select("id", "api_called", "ticker", "body_symbol", "extracted_at")
     )
 

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotelake.functions import casts
-from quotelake.functions.documents import read_document, record_fields
+from quotelake.functions.documents import as_sent, read_document, with_fields
 from quotelake.operators.execution import computed_once
 from quotelake.schemas import BAR, BAR_KEYS, PRICE_FEED, PRICE_SERIES_KEY, PRICE_TYPE, PRICES
 
@@ -15,7 +15,7 @@ def price_series(body: Column) -> Column:
 
 
 def flatten_entries(calls: DataFrame, keep_empty: bool = False) -> DataFrame:
-    """One row per date key of each successful price call: `raw_date` and its `raw_record`.
+    """One row per date key of each successful price call: `raw_date` and its marked `raw_record`.
 
     A repeated key keeps its last value. With `keep_empty`, a call without entries gives one row
     whose `raw_date` is null.
@@ -26,15 +26,16 @@ def flatten_entries(calls: DataFrame, keep_empty: bool = False) -> DataFrame:
     entries = f"""if(size(array_distinct(dates)) = size(dates), map_entries(series),
                      filter(map_entries(series), (entry, position) -> {is_last}))"""
     parsed = computed_once(calls.where(f"api_called = '{PRICE_FEED}'"), series.alias("series"))
-    return parsed.selectExpr("*", "map_keys(series) AS dates").selectExpr(
+    flat = parsed.selectExpr("*", "map_keys(series) AS dates").selectExpr(
         *carried, f"{'inline_outer' if keep_empty else 'inline'}({entries}) AS (raw_date, raw_record)"
     )
+    return flat.withColumn("raw_date", F.expr(as_sent("raw_date")))
 
 
 def with_raw_fields(entries: DataFrame) -> DataFrame:
     """Add the text of the four prices and the volume, as `raw_open_price` and so on."""
     keys = {f"raw_{name}": key for name, key in BAR_KEYS.items()}
-    return entries.select("*", record_fields("raw_record", keys))
+    return with_fields(entries, "raw_record", keys)
 
 
 def cast_entries(entries: DataFrame) -> DataFrame:
@@ -86,5 +87,5 @@ def price_records(calls: DataFrame, keep_empty: bool = False) -> DataFrame:
         "CAST(NULL AS STRING) AS period_type",
         *(f"if(reject_reason IS NULL, bar.{name}, NULL) AS {name}" for name in values),
         "reject_reason",
-        "if(reject_reason IS NULL, NULL, coalesce(raw_record, 'null')) AS raw_record",
+        f"if(reject_reason IS NULL, NULL, coalesce({as_sent('raw_record')}, 'null')) AS raw_record",
     )

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quotelake.feeds import prices, records, statements
 from quotelake.feeds.responses import classify, of_feeds
+from quotelake.functions.documents import as_sent
 from quotelake.schemas import BAR, PRICE_FEED, STATEMENT_FEED, STATEMENT_VALUES
 from quotelake.sources.exports import read_table
 
@@ -46,7 +47,7 @@ def validate_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 def flatten_balance_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every annual and quarterly report as text, with its place in the response."""
     reports = statements.flatten_reports(_calls(spark, data_dir, STATEMENT_FEED))
-    return reports.selectExpr(*_REPORT, "raw_record")
+    return reports.selectExpr(*_REPORT, f"{as_sent('raw_record')} AS raw_record")
 
 
 def normalize_balance_sheets(spark: SparkSession, data_dir: str) -> DataFrame:

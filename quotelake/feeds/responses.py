@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotelake.functions.documents import object_keys
+from quotelake.functions.text import upper_case
 from quotelake.operators.execution import computed_once, spread
 from quotelake.operators.skew import join_lookup
 from quotelake.schemas import VENDOR_ERROR_KEYS
@@ -30,7 +31,7 @@ def as_calls(responses: DataFrame) -> DataFrame:
         responses.selectExpr(
             "response_id AS id",
             "api_called",
-            "upper(ticker) AS ticker",
+            f"{upper_case('ticker')} AS ticker",
             "CASE WHEN http_status BETWEEN 200 AND 299 THEN response_body END AS response_json",
             "received_at AS extracted_at",
         )
@@ -45,7 +46,7 @@ def classify(responses: DataFrame, stocks: DataFrame | None = None) -> DataFrame
     """
     unique = spread(responses, "response_id").dropDuplicates(["response_id"])
     if stocks is not None:
-        tickers = responses.selectExpr("response_id", "upper(ticker) AS ticker")
+        tickers = responses.selectExpr("response_id", f"{upper_case('ticker')} AS ticker")
         wanted = join_lookup(tickers, stocks.select("ticker"), ["ticker"]).select("response_id")
         unique = unique.join(wanted.distinct(), "response_id", "left_semi")
     return as_calls(unique)
@@ -60,4 +61,4 @@ def logged_payloads(raw_log: DataFrame, *feeds: str) -> DataFrame:
     """The log's successful calls, of some feeds or of all, spread out for parsing."""
     rows = raw_log.where("status = 'SUCCESS'")
     rows = spread(of_feeds(rows, *feeds) if feeds else rows, "id")
-    return rows.withColumn("ticker", F.upper("ticker"))
+    return rows.withColumn("ticker", F.expr(upper_case("ticker")))

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotelake.functions import casts
-from quotelake.functions.documents import read_document, record_fields
+from quotelake.functions.documents import as_sent, read_document, with_fields
 from quotelake.operators.execution import computed_once
 from quotelake.schemas import (
     MAX_LENGTHS,
@@ -28,8 +28,8 @@ def report_arrays(body: Column) -> Column:
 def flatten_reports(calls: DataFrame, keep_empty: bool = False) -> DataFrame:
     """One row per report of each successful statement call.
 
-    Adds `period_type`, `report_index` (from 0) and `raw_record`. With `keep_empty`, a call
-    without reports gives one row whose `period_type` is null.
+    Adds `period_type`, `report_index` (from 0) and the marked `raw_record`. With `keep_empty`, a
+    call without reports gives one row whose `period_type` is null.
     """
     carried = [name for name in calls.columns if name != "response_json"]
     arrays = report_arrays(F.expr("CASE WHEN status = 'SUCCESS' THEN response_json END"))
@@ -53,10 +53,10 @@ def normalize_reports(reports: DataFrame, added: Mapping[str, str] | None = None
     `added` maps further columns to the vendor's keys.
     """
     keys = REPORT_HEADER_KEYS | MEASURE_KEYS | dict(added or {})
-    fields = record_fields("raw_record", {f"raw_{name}": key for name, key in keys.items()})
+    fields = with_fields(reports, "raw_record", {f"raw_{name}": key for name, key in keys.items()})
     texts = f"array({', '.join(f'raw_{name}' for name in MEASURES)})"
     converted = computed_once(
-        reports.select("*", fields),
+        fields,
         f"{casts.iso_date('raw_fiscal_date_ending')} AS fiscal_date_ending",
         f"nullif(raw_reported_currency, '{NO_VALUE}') AS reported_currency",
         f"transform({texts}, text -> {casts.whole_number('text')}) AS amounts",
@@ -74,15 +74,26 @@ def measure_columns(amounts: str = "amounts") -> list[str]:
     return [f"{amounts}[{index}] AS {name}" for index, name in enumerate(MEASURES)]
 
 
+def _digits_disagree() -> str:
+    """Whether assets differ from liabilities plus equity, for whole numbers of any length.
+
+    Digits are subtracted from the left. Once the difference is beyond 2, later digits can't undo it.
+    """
+    spelled = [f"regexp_extract(raw_{name}, '[0-9]+', 0)" for name in TOTALS]
+    width = f"greatest({', '.join(f'length(raw_{name})' for name in TOTALS)})"
+    digits = ", ".join(f"CAST(split(lpad({text}, {width}, '0'), '') AS ARRAY<INT>)" for text in spelled)
+    step = f"10 * gap + d.`0` - d.`1` - if(contains(raw_{TOTALS[2]}, '-'), -d.`2`, d.`2`)"
+    return f"aggregate(arrays_zip({digits}), 0, (gap, d) -> greatest(least({step}, 9), -9)) != 0"
+
+
 def _reject_reason() -> str:
-    """Totals beyond 64 bits are still added exactly; past 37 digits, as their nearest doubles."""
     assets, liabilities, equity = (f"try_cast(raw_{name} AS DOUBLE)" for name in TOTALS)
     exact = "{} != {} + {}".format(*(f"try_cast(raw_{name} AS DECIMAL(37,0))" for name in TOTALS))
     return f"""
         CASE WHEN NOT well_typed THEN 'invalid_type'
              WHEN {assets} < 0 OR {liabilities} < 0 THEN 'negative_ledger'
              WHEN {assets} != 0 AND {liabilities} != 0 AND {equity} != 0
-                 AND coalesce({exact}, {assets} != {liabilities} + {equity}) THEN 'unbalanced'
+                 AND coalesce({exact}, {_digits_disagree()}) THEN 'unbalanced'
              WHEN size(unconverted) > 0
                  OR length(reported_currency) > {MAX_LENGTHS["reported_currency"]}
                  THEN 'out_of_range'
@@ -111,5 +122,5 @@ def statement_records(
         *measure_columns("valid.amounts"),
         *(f"valid.{name}" for name in added or ()),
         "reject_reason",
-        "if(reject_reason IS NULL, NULL, coalesce(raw_record, 'null')) AS raw_record",
+        f"if(reject_reason IS NULL, NULL, coalesce({as_sent('raw_record')}, 'null')) AS raw_record",
     )

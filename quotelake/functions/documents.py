@@ -3,19 +3,29 @@
 Spark's JSON reader is forgiving in ways that would let bad data through: it ignores text after
 the first value, passes unquoted fractions through a double, and hands back a nested object and a
 string that spells that object as the same text. The expressions here close those gaps.
+
+While a document is read, fractions and such strings carry a mark. `as_sent` takes it off again, so
+keys, strings and digits come out as they were sent.
 """
 
+import secrets
 from collections.abc import Mapping
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _END_KEY = "quotelake: end of document"
 
-# A quote that follows a letter or digit always closes a key, so this never matches inside a string.
-_UNQUOTED_FRACTION = r':(?=\s*+[-\d])(?<=\w"\s{0,99}:)\s*+(-?\d++[.eE][-+.\deE]*+)'
-_STRING_THAT_SPELLS_AN_OBJECT = r"""(?<!\\)"(?=\{(?: |\\[nrt])*+(?:\\"|'))"""
+# Random, so that no document can hold it.
+_MARK = f"~{secrets.token_hex(12)}~"
+
+# Both patterns step over whole strings from the start of the text, so they never match inside one.
+_REST_OF_STRING = r'(?:[^"\\]++|\\.)*+"'
+_BRACE = r"(?:\{|\\u007[bB])"
+_UP_TO_FRACTION = rf'\G((?:[^"\d-]++|"{_REST_OF_STRING}|-?\d++(?![.eE]))*+)(-?\d++[.eE][-+\deE]++)'
+_UP_TO_BRACED_STRING = rf'\G((?:[^"]++|"(?!{_BRACE}){_REST_OF_STRING})*+)"({_REST_OF_STRING})'
+_MAY_HAVE_FRACTION = r"[:,\[]\s*+-?\d++[.eE]"
 
 
 def object_keys(text: str) -> Column:
@@ -35,24 +45,35 @@ def object_keys(text: str) -> Column:
 
 
 def read_document(text: Column, schema: str) -> Column:
-    """Parse a well-formed document, leaving whatever `schema` declares as a string as its text.
+    """Parse a well-formed document, leaving whatever `schema` declares as a string as marked text.
 
-    Numbers keep the digits that were sent. The text of a value starts with `{"` only if the value
-    is an object. A field of the wrong shape is null and doesn't affect its siblings.
+    That text starts with `{` only if the value is an object. A field of the wrong shape is null and
+    doesn't affect its siblings.
     """
-    exact = F.regexp_replace(text, _UNQUOTED_FRACTION, ':"$1"')
+    exact = F.when(
+        text.rlike(_MAY_HAVE_FRACTION), F.regexp_replace(text, _UP_TO_FRACTION, f'$1"{_MARK}$2"')
+    ).otherwise(text)
     unambiguous = F.when(
-        text.contains('"{'), F.regexp_replace(exact, _STRING_THAT_SPELLS_AN_OBJECT, '" ')
+        text.contains('"{') | text.contains('"\\u007'),
+        F.regexp_replace(exact, _UP_TO_BRACED_STRING, f'$1"{_MARK}$2'),
     ).otherwise(exact)
     return F.from_json(unambiguous, schema, _STRICT)
 
 
-def record_fields(record: str, keys: Mapping[str, str]) -> Column:
-    """Generate a column with the text of each field of a record, null if it isn't an object.
+def as_sent(marked: str) -> str:
+    """SQL for a key or value from `read_document` without its marks."""
+    unmarked = rf"""regexp_replace({marked}, r'"{_MARK}(-?\d[^"]*)"|{_MARK}', '$1')"""
+    return f"if(contains({marked}, '{_MARK}'), {unmarked}, {marked})"
+
+
+def with_fields(records: DataFrame, record: str, keys: Mapping[str, str]) -> DataFrame:
+    """Add the text of each field of a record as it was sent, null if the record isn't an object.
 
     `record` is a value taken from `read_document`; `keys` maps each new column to its JSON key.
     """
-    return F.json_tuple(_if_object(record), *keys.values()).alias(*keys)
+    marked = records.select("*", F.json_tuple(_if_object(record), *keys.values()).alias(*keys))
+    fields = ", ".join(f"{as_sent(name)} AS {name}" for name in keys)
+    return marked.selectExpr(*records.columns, f"inline(array(struct({fields})))")
 
 
 def record_keys(record: Column) -> Column:

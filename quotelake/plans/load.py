@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from quotelake.feeds.records import last_valid, records_of, rejected, valid
 from quotelake.feeds.responses import classify, logged_payloads, of_feeds
+from quotelake.functions.text import equals_in_any_case
 from quotelake.operators.execution import cached, run_together
 from quotelake.plans.upsert import upsert
 from quotelake.schemas import FEEDS
@@ -117,7 +118,7 @@ def ingest(
     Gold and the sync times stay as they are. `run_at` is the creation time of new stocks.
     """
     if ticker:
-        responses = responses.where(F.upper("ticker") == F.upper(F.lit(ticker)))
+        responses = responses.where(equals_in_any_case("ticker", ticker))
     with received(store, responses, feeds) as batches:
         admit_stocks(store, batches, run_at, retrack=True)
         store_records(store, batches)

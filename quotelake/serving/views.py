@@ -7,6 +7,7 @@ Spark finds the watchlist small enough to broadcast.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quotelake.functions.text import equals_in_any_case
 from quotelake.operators.execution import is_small
 from quotelake.operators.ranking import last_per_key, top_per_key
 from quotelake.schemas import BAR, HEADLINE_MEASURES, PRICE_KEY, STATEMENT_KEY, TOTALS
@@ -69,7 +70,7 @@ def peak_days(prices: DataFrame, stocks: DataFrame, ticker: str | None = None) -
     """The earliest day with each tracked stock's greatest high, optionally for one ticker."""
     chosen = tracked(stocks)
     if ticker:
-        chosen = chosen.where(F.col("ticker") == F.upper(F.lit(ticker)))
+        chosen = chosen.where(equals_in_any_case("ticker", ticker))
         prices = prices.join(chosen.selectExpr("id AS stock_id"), "stock_id", "left_semi")
     shown = ("price_date", "high_price", "close_price", "volume")
     peaks = top_per_key(prices, ["stock_id"], [F.desc("high_price"), "price_date"], 1)

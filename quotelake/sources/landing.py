@@ -15,6 +15,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quotelake.functions.text import upper_case
 from quotelake.sources.files import Folder
 
 FILES_PER_SHARD = 10_000
@@ -101,7 +102,7 @@ def read_landing(spark: SparkSession, folder: str) -> DataFrame:
     return files.coalesce(tasks).selectExpr(
         f"try_cast({response_id} AS BIGINT) AS id",
         f"try_url_decode({feed}) AS api_called",
-        f"upper(try_url_decode({ticker})) AS ticker",
+        f"{upper_case(f'try_url_decode({ticker})')} AS ticker",
         "response_json",
         "extracted_at",
         "path",

@@ -14,6 +14,8 @@ import pandas as pd
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
+from quotelake.functions.text import upper_case
+
 DEFAULT_PAUSE_SECONDS = 15.0
 
 # Takes the feed and the symbol. Gives the HTTP status and the body, or None for no answer.
@@ -70,7 +72,7 @@ def call_vendor(
                     answers.append((ticker, feed, *answer, datetime.now(UTC)))
                 yield pd.DataFrame(answers)
 
-    calls = requests.selectExpr("ticker", "api_called", "upper(ticker) AS symbol")
+    calls = requests.selectExpr("ticker", "api_called", f"{upper_case('ticker')} AS symbol")
     return calls.repartition(lanes, "ticker", "api_called").mapInPandas(call_all, ANSWERS)
 
 

@@ -8,6 +8,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quotelake.functions.text import upper_case
 from quotelake.functions.times import instant
 from quotelake.operators.sequences import numbered
 
@@ -23,7 +24,7 @@ def effective(requests: DataFrame) -> DataFrame:
     return requests.where(
         "request_type = 'untrack' OR (request_type = 'track' AND company_name IS NOT NULL)"
     ).selectExpr(
-        "upper(ticker) AS ticker",
+        f"{upper_case('ticker')} AS ticker",
         "request_type = 'track' AS tracks",
         "company_name",
         *REQUEST_ORDER,
@@ -95,7 +96,7 @@ def resolve(stocks: DataFrame, tickers: DataFrame, run_at: datetime) -> DataFram
 
 def to_purge(stocks: DataFrame, requests: DataFrame) -> DataFrame:
     """The `stock_id` of every stock that some request asks to purge."""
-    asked = requests.where("request_type = 'purge'").selectExpr("upper(ticker) AS ticker")
+    asked = requests.where("request_type = 'purge'").selectExpr(f"{upper_case('ticker')} AS ticker")
     return stocks.join(asked.distinct(), "ticker", "left_semi").selectExpr("id AS stock_id")
 
 

@@ -5,6 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quotelake.functions.text import upper_case
 from quotelake.functions.times import instant, start_of_day
 from quotelake.schemas import PRICE_FEED, STATEMENT_FEED
 
@@ -40,7 +41,7 @@ def work_list(stocks: DataFrame, run_at: datetime) -> DataFrame:
 def mark_synced(stocks: DataFrame, tickers: DataFrame, feed: str, run_at: datetime) -> DataFrame:
     """Stamp one feed's sync time on the given tickers, in any case. Unknown ones do nothing."""
     stamp = SYNC_COLUMNS[feed]
-    synced = tickers.selectExpr("upper(ticker) AS ticker", "true AS synced").distinct()
+    synced = tickers.selectExpr(f"{upper_case('ticker')} AS ticker", "true AS synced").distinct()
     return (
         stocks.join(synced, "ticker", "left")
         .withColumn(stamp, F.expr(f"if(synced, {instant(run_at)}, {stamp})"))

@@ -8,13 +8,14 @@ import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
+from quotelake.audits.vendor import symbol_mismatches
 from quotelake.feeds import queries, records
 from quotelake.feeds.prices import price_records
 from quotelake.feeds.responses import classify
 from quotelake.feeds.statements import statement_records
 from quotelake.schemas import BAR, MEASURES, PRICE_FEED, REPORT_ARRAY_KEYS, STATEMENT_FEED, TOTALS
 from quotelake.sources.exports import read_table
-from tests.builders import entry, price_body, report, response, responses, statement_body
+from tests.builders import entry, log_row, price_body, raw_log, report, response, responses, statement_body
 from tests.support import rows
 
 pytestmark = pytest.mark.usefixtures("spark")
@@ -243,7 +244,7 @@ def test_flattened_reports_are_those_of_the_bodies(spark, export):
         for call in classify(read_table(spark, export, "vendor_responses")).collect()
         if call.status == "SUCCESS" and call.api_called == STATEMENT_FEED
         for period, key in REPORT_ARRAY_KEYS.items()
-        if isinstance(reports := json.loads(call.response_json, parse_float=str).get(key), list)
+        if isinstance(reports := json.loads(call.response_json, parse_float=Decimal).get(key), list)
         for index, sent in enumerate(reports)
     }
     flattened = queries.flatten_balance_sheets(spark, export).collect()
@@ -251,4 +252,48 @@ def test_flattened_reports_are_those_of_the_bodies(spark, export):
 
 
 def _as_value(text: str):
-    return json.loads(text) if text.startswith("{") else text
+    return json.loads(text, parse_float=Decimal) if text.startswith("{") else text
+
+
+def test_rejected_entries_keep_their_keys_strings_and_digits():
+    sent = {
+        "{'x": '{"1. open":-1.50,"a:":"-1.5","b":[1e400,9007199254740993.0,"{}"],"{":"\\":1.5"}',
+        " {'x": "-1.5",
+    }
+    series = ", ".join(f'"{key}":{" " * 200}{value}' for key, value in sent.items())
+    body = f"""{{"Time Series (Daily)": {{{series}, "s": {json.dumps(json.dumps(entry()))}}}}}"""
+    rejects = records.rejected(price_records(calls_with([body])))
+    assert dict(rows(rejects, "raw_date", "raw_record")) == sent | {"s": json.dumps(entry())}
+
+
+def test_a_string_that_spells_an_entry_is_none_however_it_is_escaped():
+    spelled = json.dumps(json.dumps(entry())).replace("{", "\\u007B")
+    body = unquoted({"Time Series (Daily)": {"2024-01-02": "?"}}, spelled)
+    assert rows(price_records(calls_with([body])), "reject_reason") == [("invalid_type",)]
+
+
+def test_a_currency_and_a_symbol_are_taken_as_sent():
+    reports = statement_records(calls_with([statement_body([report(currency="{'USD")])]))
+    assert rows(reports, "reported_currency") == [("{'USD",)]
+    symbols = {"{'X": "{'X", "A": {"v": 1.5}}
+    log = raw_log(*(log_row(n, t, statement_body(symbol=s)) for n, (t, s) in enumerate(symbols.items())))
+    assert rows(symbol_mismatches(log), "body_symbol") == [('{"v":1.5}',)]
+
+
+def test_totals_of_any_length_are_added_exactly():
+    huge = 10**45
+    totals = [(huge, huge - 1, 1), (huge, huge, 1), (huge - 1, 2 * huge, -huge - 1), (huge, 2 * huge, 1 - huge)]
+    body = statement_body([report(**dict(zip(TOTALS, map(str, sent)))) for sent in totals])
+    reasons = rows(statement_records(calls_with([body])), "report_index", "reject_reason")
+    assert reasons == list(enumerate(["out_of_range", "unbalanced"] * 2))
+
+
+def test_tickers_are_upper_cased_alike_in_every_locale(spark):
+    locale = spark._jvm.java.util.Locale
+    usual = locale.getDefault()
+    locale.setDefault(locale.forLanguageTag("tr-TR"))
+    try:
+        calls = classify(responses(response(1, "åiß", "{}")))
+        assert rows(calls, "ticker") == [("ÅISS",)]
+    finally:
+        locale.setDefault(usual)
