@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame
 
 from quotelake.analytics.returns import return_series
 from quotelake.analytics.tiles import exhaustive_candidates, rank_peers
-from quotelake.sources.scratch import materialize
 from quotelake.watchlist.schedule import tracked
 
 # A pair whose variance is a smaller share of its sum of squares loses digits in the matrix formula.
@@ -24,9 +23,9 @@ def correlated_peers(
 ) -> DataFrame:
     """For each tracked stock, the tracked stocks whose returns correlate most on shared days."""
     watched = prices.join(tracked(stocks).selectExpr("id AS stock_id"), "stock_id", "left_semi")
-    series = materialize(return_series(watched).where(f"size(days) >= {int(min_days)}"))
+    series = return_series(watched).where(f"size(days) >= {int(min_days)}")
     scorer = partial(pairwise_correlation, min_days=min_days)
-    candidates = exhaustive_candidates(series, series.count(), scorer, peers, block_size)
+    candidates = exhaustive_candidates(series, scorer, peers, block_size)
     return rank_peers(candidates, peers).selectExpr(
         "stock_id", "peer_rank", "peer_id", "shared_days", "score AS correlation"
     )

@@ -21,11 +21,10 @@ _RESIDUAL = 1e-9
 _ROWS_PER_SLAB = 16
 
 
-def leading_factor(prices: DataFrame, block_cells: int = 1 << 21) -> DataFrame:
+def leading_factor(prices: DataFrame, width: int = 32) -> DataFrame:
     """The factor's value on each date with a return, and the share of all movement it explains.
 
-    A block of trial vectors has at most `block_cells` numbers. Up to about six years of trading
-    days, the first block spans everything and one pass over the stocks is enough.
+    Each pass over the stocks tries `width` more vectors.
     """
     spark = prices.sparkSession
     with Scratch(spark, "factor") as scratch:
@@ -40,7 +39,7 @@ def leading_factor(prices: DataFrame, block_cells: int = 1 << 21) -> DataFrame:
         days, energy = calendar["day"].to_numpy(), calendar["energy"].to_numpy().sum()
         if energy == 0:
             return spark.createDataFrame([], _RESULT)
-        strength, factor = _leading_eigenpair(series, days, max(block_cells // len(days), 1))
+        strength, factor = _leading_eigenpair(series, days, width)
     result = {
         "price_date": pa.array(days, pa.date32()),
         "stocks": calendar["stocks"],
@@ -52,9 +51,6 @@ def leading_factor(prices: DataFrame, block_cells: int = 1 << 21) -> DataFrame:
 
 def _leading_eigenpair(series: DataFrame, days: np.ndarray, width: int) -> tuple[float, np.ndarray]:
     """Block Krylov iteration with a Rayleigh-Ritz step after each pass."""
-    if width >= len(days):
-        values, vectors = np.linalg.eigh(_gram_times(series, days, None))
-        return values[-1], vectors[:, -1]
     basis = images = np.empty((len(days), 0))
     trial = np.random.default_rng(0).normal(size=(len(days), width))
     while True:
@@ -68,14 +64,14 @@ def _leading_eigenpair(series: DataFrame, days: np.ndarray, width: int) -> tuple
             return value, vector
 
 
-def _gram_times(series: DataFrame, days: np.ndarray, block: np.ndarray | None) -> np.ndarray:
-    """A'A times the block, or A'A itself. Partial products are summed in slabs of rows."""
+def _gram_times(series: DataFrame, days: np.ndarray, block: np.ndarray) -> np.ndarray:
+    """A'A times the block. Partial products are summed in slabs of rows."""
 
     def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        product = np.zeros((len(days), len(days)) if block is None else block.shape)
+        product = np.zeros(block.shape)
         for batch in in_blocks(batches):
             rows = dense(batch["days"], days, batch["returns"])
-            product += rows.T @ (rows if block is None else rows @ block)
+            product += rows.T @ (rows @ block)
         for start in range(0, len(days), _ROWS_PER_SLAB):
             yield _slab(start, product[start : start + _ROWS_PER_SLAB])
 

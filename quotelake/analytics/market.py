@@ -51,7 +51,7 @@ def breadth_and_index(prices: DataFrame) -> DataFrame:
 
 def betas(prices: DataFrame, min_returns: int = 60) -> DataFrame:
     """The least-squares line of each stock's returns on the mean return of all stocks."""
-    daily = returns(prices)
+    daily = materialize(returns(prices).select("stock_id", "price_date", "daily_return"))
     # One row per calendar day at most, so it can always be broadcast.
     market = daily.groupBy("price_date").agg(F.expr("avg(daily_return) AS market"))
     return (

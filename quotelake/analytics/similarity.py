@@ -2,8 +2,8 @@
 
 Stocks are sorted by the randomly chosen *pivot* stocks that they resemble most, cut into cells of
 equal size, and compared only within their cell. A fixed number of *probe* stocks is also searched
-exactly, which measures how far the result falls short. Further orderings are added until that
-shortfall is within the tolerance, or until comparing all blocks would be no more work.
+exactly, which measures how far the result falls short. Further orderings, with larger cells, are
+added until that shortfall is within the tolerance.
 """
 
 import math
@@ -15,10 +15,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotelake.analytics.returns import return_series
-from quotelake.analytics.tiles import CANDIDATES, best_in_tile, exhaustive_candidates, rank_peers
+from quotelake.analytics.tiles import CANDIDATES, best_in_tile, rank_peers
 from quotelake.operators.matrices import dense, flat, in_blocks
 from quotelake.operators.sequences import numbered
-from quotelake.sources.scratch import Scratch
+from quotelake.sources.scratch import Scratch, materialize
 
 # Both samples have a fixed size, and a series has at most one return per day, so they can be sent
 # to every task.
@@ -27,6 +27,7 @@ PROBES = 256
 
 _PIVOTS_PER_ORDERING = 64
 _FIRST_ORDERINGS = 2
+_LARGEST_CELL = 2048
 
 
 def similar_stocks(
@@ -37,38 +38,21 @@ def similar_stocks(
     Every similarity shown is exact. Their mean is within `tolerance` of that of the true best
     peers, with a margin of four standard errors.
     """
-    scratch = Scratch(prices.sparkSession, "similarity")
-    series = scratch.keep(return_series(prices, clipped=True).where("exists(returns, r -> r != 0)"))
-    stocks = series.count()
-    found = search_cells(series, stocks, peers, tolerance, cell_size, seed, scratch)
-    if found is None:
-        found = rank_peers(exhaustive_candidates(series, stocks, cosine, peers, cell_size), peers)
-    return found.selectExpr("stock_id", "peer_rank", "peer_id", "sort_score AS similarity")
-
-
-def search_cells(
-    series: DataFrame,
-    stocks: int,
-    peers: int,
-    tolerance: float,
-    cell_size: int,
-    seed: int,
-    scratch: Scratch,
-) -> DataFrame | None:
-    """The ranked peers found within cells, or None if the exact search is the cheaper way."""
-    cells = math.ceil(stocks / max(cell_size, 2 * (peers + 1)))
-    orderings, found, best_possible = range(_FIRST_ORDERINGS), None, None
-    while 2 * orderings.stop < cells:
-        candidates = _cell_candidates(series, stocks, cells, orderings, peers, seed, scratch)
-        if found is None:
-            best_possible = scratch.keep(_probe(series, peers, seed))
-        else:
-            candidates = candidates.unionByName(found.drop("peer_rank"))
-        found = scratch.keep(rank_peers(candidates.dropDuplicates(["stock_id", "peer_id"]), peers))
-        if _shortfall(found, best_possible) <= tolerance:
-            return found
-        orderings = range(orderings.stop, 2 * orderings.stop)
-    return None
+    if tolerance <= 0:
+        raise ValueError("tolerance must be positive.")
+    with Scratch(prices.sparkSession, "similarity") as scratch:
+        series = scratch.keep(return_series(prices, clipped=True).where("exists(returns, r -> r != 0)"))
+        stocks, best_possible = series.count(), scratch.keep(_probe(series, peers, seed))
+        orderings, size, found = range(_FIRST_ORDERINGS), max(cell_size, 2 * (peers + 1)), None
+        while found is None or _shortfall(found, best_possible) > tolerance:
+            cells = math.ceil(stocks / size)
+            candidates = _cell_candidates(series, stocks, cells, orderings, peers, seed, scratch)
+            if found is not None:
+                candidates = candidates.unionByName(found.drop("peer_rank"))
+            found = scratch.keep(rank_peers(candidates.dropDuplicates(["stock_id", "peer_id"]), peers))
+            orderings = range(orderings.stop, 2 * orderings.stop)
+            size = max(size, min(2 * size, _LARGEST_CELL))
+        return materialize(found.selectExpr("stock_id", "peer_rank", "peer_id", "sort_score AS similarity"))
 
 
 def cosine(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -115,7 +99,7 @@ def _cell_candidates(
 
     addresses = scratch.keep(series.mapInArrow(locate, "ordering bigint, address bigint, stock_id bigint"))
     return (
-        numbered(addresses, ["address", "stock_id"], ["ordering"])
+        numbered(addresses, ["address", "stock_id"], ["ordering"], stocks * len(orderings))
         .selectExpr("stock_id", "ordering", f"(position - 1) * {cells} DIV {stocks} AS cell")
         .join(series, "stock_id")
         .groupBy("ordering", "cell")
@@ -142,4 +126,4 @@ def _shortfall(found: DataFrame, best_possible: DataFrame) -> float:
         .groupBy("stock_id")
         .agg(F.expr("avg(best_possible - score) AS gap"))
     )
-    return per_probe.selectExpr("avg(gap) + 4 * stddev_pop(gap) / sqrt(count(*))").first()[0]
+    return per_probe.selectExpr("avg(gap) + 4 * stddev_pop(gap) / sqrt(count(*))").first()[0] or 0.0

@@ -5,16 +5,19 @@ back only each stock's few best peers, so pairs of stocks never become rows.
 """
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
+import pyarrow.parquet as pq
+from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotelake.operators.matrices import dense, flat
 from quotelake.operators.ranking import top_per_key
+from quotelake.sources.files import task_file_system
+from quotelake.sources.scratch import Scratch, materialize
 
 # Takes two matrices with a row per stock, a column per day and NaN for no return. Gives the score
 # of each pair, NaN if it has none, and the number of days behind that score.
@@ -24,21 +27,14 @@ CANDIDATES = "stock_id bigint, peer_id bigint, shared_days bigint, score double,
 
 # Scores that agree to this many places tie, and the lesser peer id wins.
 _TIE_PLACES = 9
-_LEAST_BLOCKS = 3
 
 
-def best_in_tile(
-    left: pa.Table, right: pa.Table, scorer: Scorer, peers: int, both_ways: bool = False
-) -> pa.Table:
-    """The best right-hand peers of each left-hand stock and, with `both_ways`, the reverse too."""
-    left, right = left.sort_by("stock_id"), right.sort_by("stock_id")
+def best_in_tile(left: pa.Table, right: pa.Table, scorer: Scorer, peers: int) -> pa.Table:
+    """The best right-hand peers of each left-hand stock."""
+    right = right.sort_by("stock_id")
     days = np.union1d(flat(left["days"]), flat(right["days"]))
     scores, shared = scorer(*(dense(s["days"], days, s["returns"], np.nan) for s in (left, right)))
-    left_ids, right_ids = left["stock_id"].to_numpy(), right["stock_id"].to_numpy()
-    found = [_best_per_row(scores, shared, left_ids, right_ids, peers)]
-    if both_ways:
-        found.append(_best_per_row(scores.T, shared.T, right_ids, left_ids, peers))
-    return pa.concat_tables(found)
+    return _best_per_row(scores, shared, left["stock_id"].to_numpy(), right["stock_id"].to_numpy(), peers)
 
 
 def _best_per_row(
@@ -61,29 +57,39 @@ def _best_per_row(
     return pa.concat_tables(picks)
 
 
-def exhaustive_candidates(
-    series: DataFrame, stocks: int, scorer: Scorer, peers: int, block_size: int
-) -> DataFrame:
-    """Candidates that include every true best peer among `stocks` series, from all tiles."""
-    blocks = max(math.ceil(stocks / block_size), _LEAST_BLOCKS)
-
-    def score(tile: pa.Table) -> pa.Table:
-        left = tile.filter(pc.field("block") == pc.field("low"))
-        right = tile.filter(pc.field("block") == pc.field("high"))
-        if not (len(left) and len(right)):
-            return best_in_tile(tile[:1], tile[:1], scorer, peers)
-        return best_in_tile(left, right, scorer, peers, tile["low"][0] != tile["high"][0])
-
-    return (
-        series.selectExpr(
-            "*",
-            f"CAST(pmod(xxhash64(stock_id), {blocks}) AS INT) AS block",
-            f"explode(sequence(0, {blocks - 1})) AS partner",
-        )
-        .selectExpr("*", "least(block, partner) AS low", "greatest(block, partner) AS high")
-        .groupBy("low", "high")
-        .applyInArrow(score, CANDIDATES)
-    )
+def exhaustive_candidates(series: DataFrame, scorer: Scorer, peers: int, block_size: int) -> DataFrame:
+    """Every stock's true best peers among all the series.
+
+    The series are written once to the shared folder. Each block of stocks then reads through all of
+    them and keeps its best so far, so that shuffles and results grow only with the number of stocks.
+    """
+    with Scratch(series.sparkSession, "series") as scratch:
+        stored, uri = scratch.keep(series), scratch.uri
+        blocks = max(math.ceil(stored.count() / block_size), series.sparkSession.sparkContext.defaultParallelism)
+
+        def score(block: pa.Table) -> pa.Table:
+            best = []
+            for partners in _read_blocks(uri, block_size):
+                best = [_leading(pa.concat_tables([*best, best_in_tile(block, partners, scorer, peers)]), peers)]
+            return best[0]
+
+        dealt = stored.selectExpr("*", f"pmod(xxhash64(stock_id), {blocks}) AS block").repartition(blocks, "block")
+        return materialize(dealt.groupBy("block").applyInArrow(score, CANDIDATES))
+
+
+def _read_blocks(uri: str, block_size: int) -> Iterator[pa.Table]:
+    file_system, root = task_file_system(uri)
+    for file in file_system.get_file_info(fs.FileSelector(root, recursive=True)):
+        if file.extension == "parquet":
+            with pq.ParquetFile(file.path, filesystem=file_system) as rows:
+                yield from map(pa.table, rows.iter_batches(block_size))
+
+
+def _leading(candidates: pa.Table, peers: int) -> pa.Table:
+    order = [("stock_id", "ascending"), ("sort_score", "descending"), ("peer_id", "ascending")]
+    ranked = candidates.sort_by(order)
+    ids = ranked["stock_id"].to_numpy()
+    return ranked.filter(np.arange(len(ids)) - np.searchsorted(ids, ids) < peers)
 
 
 def rank_peers(candidates: DataFrame, peers: int) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from quotelake.analytics.returns import positive_closes
 from quotelake.functions.numbers import TICKS_PER_UNIT, change, exact_ratio, ticks
 from quotelake.functions.series import ALL_BEFORE, BY_DATE, SO_FAR
-from quotelake.operators.execution import cluster_by
+from quotelake.operators.execution import spread
 from quotelake.operators.histories import History, discounted_sums, map_histories
 
 _YEAR_DAYS = 364
@@ -66,7 +66,7 @@ def yearly_extremes(prices: DataFrame) -> DataFrame:
         )
 
     return (
-        cluster_by(prices, "stock_id")
+        spread(prices, "stock_id")
         .selectExpr(
             "stock_id",
             "price_date",

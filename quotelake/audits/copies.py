@@ -39,7 +39,7 @@ def copy_groups(prices: DataFrame, min_days: int = 20, block_size: int = 1024) -
             "digest", "profile", "stocks", f"(position - 1) DIV {int(block_size)} AS block"
         )
     )
-    links = scratch.keep(_links_per_tile(stocks, profiles, min_days))
+    links = scratch.keep(_links_per_tile(_holder_sets(stocks, profiles, scratch), min_days))
 
     linked = links.groupBy("profile").agg(F.expr("sum(linked_stocks) - 1 AS direct_links"))
     components = connected_components(links.select("profile", "root")).toDF("profile", "component")
@@ -75,28 +75,43 @@ def _shared_bars_per_stock(prices: DataFrame, min_days: int, scratch: Scratch) -
     )
 
 
-def _links_per_tile(stocks: DataFrame, profiles: DataFrame, min_days: int) -> DataFrame:
-    """Per pair of blocks and profile, the stocks that it links to there, its own included."""
-    holders = (
+def _holder_sets(stocks: DataFrame, profiles: DataFrame, scratch: Scratch) -> DataFrame:
+    """Each distinct `holder_set` of a bar, block by block, with the number of `days` that have it.
+
+    Copies share hundreds of bars, which are all alike for linking, so each set is kept once.
+    """
+    per_block = scratch.keep(
         profiles.join(stocks.selectExpr("stock_id AS profile", "bars"), "profile")
         .selectExpr("explode(bars) AS bar", "block", "struct(profile, stocks) AS holder")
         .groupBy("bar", "block")
         .agg(F.expr("sort_array(collect_list(holder)) AS holders"))
     )
+    digest = "struct(bit_xor(xxhash64(1, holders)) AS a, bit_xor(xxhash64(2, holders)) AS b) AS holder_set"
+    sets = per_block.groupBy("bar").agg(F.expr(digest)).groupBy("holder_set")
+    examples = sets.agg(F.expr("min(bar) AS bar"), F.expr("count(*) AS days"))
+    return scratch.keep(per_block.join(examples, "bar").drop("bar"))
+
+
+def _links_per_tile(holder_sets: DataFrame, min_days: int) -> DataFrame:
+    """Per pair of blocks and profile, the stocks that it links to there, its own included."""
     left, right = (
-        holders.selectExpr(
-            "bar", f"block AS {s}_block", f"holders.profile AS {s}_profiles", f"holders.stocks AS {s}_stocks"
+        holder_sets.selectExpr(
+            "holder_set",
+            "days",
+            f"block AS {side}_block",
+            f"holders.profile AS {side}_profiles",
+            f"holders.stocks AS {side}_stocks",
         )
-        for s in ("left", "right")
+        for side in ("left", "right")
     )
-    tiles = left.join(right, "bar").where("left_block <= right_block").drop("bar")
+    tiles = left.join(right, ["holder_set", "days"]).where("left_block <= right_block")
 
     def link(tile: pa.Table) -> pa.Table:
         return _link_tile(tile, min_days)
 
     return (
-        tiles.groupBy(*tiles.columns)
-        .agg(F.expr("count(*) AS days"))
+        tiles.groupBy(*tiles.drop("holder_set", "days").columns)
+        .agg(F.expr("sum(days) AS days"))
         .groupBy("left_block", "right_block")
         .applyInArrow(link, "profile bigint, linked_stocks bigint, root bigint")
     )

@@ -88,7 +88,7 @@ def score(store: Store, writes: DataFrame, prices: DataFrame) -> DataFrame:
     def unusual(feature: str) -> str:
         typical, upper = shapes[feature][1:3] if feature in shapes else (0.0, 1.0)
         excess = f"({feature} - {typical!r}D) / {max(upper - typical, _LEAST_WIDTH)!r}D"
-        return f"struct(least(greatest({excess}, 0), {MAX_SCORE}D) AS score, '{feature}' AS reason)"
+        return f"struct(greatest({excess}, 0) AS score, '{feature}' AS reason)"
 
     closes = positive_closes(prices).selectExpr(*PRICE_KEY, "CAST(close_price AS DOUBLE) AS close")
     # One row per stock and date, however often it was written.
@@ -102,6 +102,7 @@ def score(store: Store, writes: DataFrame, prices: DataFrame) -> DataFrame:
     return (
         _with_features(placed, market_range)
         .selectExpr("write_id", *PRICE_KEY, f"inline(array({worst}))")
+        .withColumn("score", F.least("score", F.lit(MAX_SCORE)))
         .distinct()
         .selectExpr("*", f"score >= {SUSPECT_SCORE} AS is_suspect")
     )

@@ -1,6 +1,5 @@
 """Risk and liquidity profiles: k-means over each stock's return, volatility and turnover."""
 
-import math
 from functools import partial
 
 from pyspark.ml.clustering import KMeans, KMeansModel
@@ -15,7 +14,6 @@ from quotelake.sources.store import Store
 
 FEATURES = ("mean_return", "volatility", "log_turnover")
 
-_STOCKS_PER_TASK = 1_000_000
 # A feature whose spread is below this is constant but for floating-point noise.
 _LEAST_SPREAD = 1e-12
 
@@ -38,10 +36,11 @@ def profiles(prices: DataFrame, min_returns: int = 20) -> DataFrame:
 
 
 def cluster(
-    store: Store, stocks: DataFrame, clusters: int = 5, restarts: int = 8, seed: int = 0
+    store: Store, stocks: DataFrame, clusters: int = 5, restarts: int = 8, seed: int = 0, tasks: int = 16
 ) -> DataFrame:
     """Add `cluster_id`, the least stock of each cluster, from the best of several k-means runs.
 
+    Each run is spread over `tasks` hash partitions, and all runs go side by side.
     The scaling goes to `models/cluster_scaling` and the scaled centres to `models/cluster_centres`.
     """
     stocks = materialize(stocks)
@@ -66,7 +65,6 @@ def cluster(
     }
     point = array_to_vector(F.array(*scaled.values()))
     # The seeding samples each partition, so the layout must not depend on that of the input.
-    tasks = math.ceil(scales[FEATURES[0]].stocks / _STOCKS_PER_TASK)
     points = stocks.repartition(tasks, "stock_id").sortWithinPartitions("stock_id")
     seeds = range(seed * restarts, (seed + 1) * restarts)
     with cached(points.select(point.alias("features"))) as training:

@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 from quotelake.analytics.returns import CLIPPED_RETURN, returns
 from quotelake.functions.numbers import ticks
 from quotelake.functions.series import ALL_BEFORE, previous_rows
+from quotelake.operators.sequences import OrderedGroups
 from quotelake.schemas import ddl
-from quotelake.sources.scratch import Scratch
+from quotelake.sources.scratch import Scratch, materialize
 from quotelake.sources.store import Store
 from quotelake.sources.tables import Table
 
@@ -94,23 +95,23 @@ def score(store: Store, rows: DataFrame) -> DataFrame:
 
 
 def quality(scored: DataFrame, training_rate: float) -> DataFrame:
-    """`roc_area` and `squared_error` for the `model` and for the `baseline`.
-
-    Scores are ranked in classes a thousandth apart on a log scale, so the ranking sees a bounded
-    number of rows however many were scored.
-    """
+    """`roc_area` and `squared_error` for the `model` and for the `baseline`."""
     predictors = f"""stack(2, 'model', probability, probability, 'baseline', baseline, {training_rate!r}D)
         AS (predictor, score, chance)"""
-    calm_below = "sum(calm) OVER (PARTITION BY predictor ORDER BY class) - calm / 2"
-    return (
+    per_score = materialize(
         scored.selectExpr("CAST(large_move AS INT) AS outcome", predictors)
-        .groupBy("predictor", F.expr("floor(1000 * ln(score + 1e-12)) AS class"))
+        .groupBy("predictor", "score")
         .agg(
             F.expr("sum(outcome) AS large"),
             F.expr("sum(1 - outcome) AS calm"),
             F.expr("sum(pow(chance - outcome, 2)) AS errors"),
         )
-        .selectExpr("*", f"{calm_below} AS calm_below")
+    )
+    return (
+        OrderedGroups.of(per_score, ["predictor"], ["score"])
+        .annotate(running={"calm_so_far": "calm"})
+        .rows()
+        .selectExpr("*", "calm_so_far - calm / 2 AS calm_below")
         .groupBy("predictor")
         .agg(
             F.expr("try_divide(sum(large * calm_below), 1D * sum(large) * sum(calm)) AS roc_area"),

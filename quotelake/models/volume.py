@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 
 from quotelake.functions.series import BY_DATE, previous_rows
 from quotelake.schemas import ddl
+from quotelake.sources.scratch import materialize
 from quotelake.sources.store import Store
 from quotelake.sources.tables import Table
 
@@ -89,6 +90,6 @@ def forecast(store: Store, rows: DataFrame) -> DataFrame:
 
 def backtest(store: Store, prices: DataFrame, cutoff: date) -> DataFrame:
     """Learn from the days before `cutoff` and forecast all later ones."""
-    rows = examples(prices)
+    rows = materialize(examples(prices))
     train(store, rows.where(f"price_date < DATE '{cutoff}'"))
     return forecast(store, rows.where(f"price_date >= DATE '{cutoff}'"))

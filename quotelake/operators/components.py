@@ -7,7 +7,8 @@ never grows, and long chains collapse in a logarithmic number of steps.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotelake.sources.scratch import Scratch
+from quotelake.operators.skew import join_lookup
+from quotelake.sources.scratch import Scratch, materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -15,13 +16,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Edges are undirected, and those from a node to itself are ignored.
     """
-    scratch = Scratch(edges.sparkSession, "components")
     pairs = edges.toDF("a", "b").selectExpr("greatest(a, b) AS node", "least(a, b) AS other")
-    downward = scratch.keep(pairs.where("node != other").distinct())
-    while not _only_stars(downward):
-        downward = _small_star(_large_star(downward, scratch), scratch)
-    centres = downward.select("other", "other").toDF("node", "other").distinct()
-    return downward.union(centres).toDF("node", "component")
+    with Scratch(edges.sparkSession, "components") as scratch:
+        downward = scratch.keep(pairs.where("node != other").distinct())
+        while not _only_stars(downward):
+            downward = _small_star(_large_star(downward, scratch), scratch)
+        centres = downward.select("other", "other").toDF("node", "other").distinct()
+        return materialize(downward.union(centres).toDF("node", "component"))
 
 
 def _only_stars(downward: DataFrame) -> bool:
@@ -32,19 +33,18 @@ def _only_stars(downward: DataFrame) -> bool:
 
 
 def _least_neighbours(downward: DataFrame, scratch: Scratch) -> DataFrame:
-    """Written out because adaptive execution splits a skewed join only between plain shuffles."""
     return scratch.keep(downward.groupBy("node").agg(F.min("other").alias("least")))
 
 
 def _large_star(downward: DataFrame, scratch: Scratch) -> DataFrame:
     """Point each node's greater neighbours at the least of it and its neighbours."""
     least = _least_neighbours(downward, scratch).toDF("other", "least")
-    moved = downward.join(least, "other", "left").selectExpr("node", "coalesce(least, other) AS other")
-    return scratch.keep(moved.distinct())
+    moved = join_lookup(downward, least, ["other"], "left")
+    return scratch.keep(moved.selectExpr("node", "coalesce(least, other) AS other").distinct())
 
 
 def _small_star(downward: DataFrame, scratch: Scratch) -> DataFrame:
     """Point each node and its lesser neighbours at the least of them."""
     least = _least_neighbours(downward, scratch)
-    siblings = downward.join(least, "node").where("other != least").select("other", "least")
+    siblings = join_lookup(downward, least, ["node"]).where("other != least").select("other", "least")
     return scratch.keep(siblings.union(least).toDF("node", "other").distinct())

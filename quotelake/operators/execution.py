@@ -3,14 +3,12 @@
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-SMALL_BYTES_SETTING = "spark.quotelake.smallInputBytes"
-DEFAULT_SMALL_BYTES = 16 << 20
-
 
 def computed_once(rows: DataFrame, *columns: Column | str) -> DataFrame:
     """Add costly aliased columns so that later filters reuse them instead of repeating them.
@@ -21,29 +19,15 @@ def computed_once(rows: DataFrame, *columns: Column | str) -> DataFrame:
     return rows.select("*", F.inline(F.array(F.struct(*expressions))))
 
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether Spark's size estimate, which costs no job, is at most a few megabytes.
-
-    For such an input, an extra pass to plan the work takes longer than the work itself.
-    """
-    limit = int(rows.sparkSession.conf.get(SMALL_BYTES_SETTING, str(DEFAULT_SMALL_BYTES)))
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
-
-
 def spread(rows: DataFrame, by: str) -> DataFrame:
-    """Give every core a share of an input that is too small to be split by its size in bytes.
+    """Shuffle by a column ahead of heavy work, into at least one partition per core.
 
-    A few compressed megabytes can hold many seconds of parsing or window arithmetic. An input
-    that is large, or of unknown size, is left as it is.
+    A few compressed megabytes can hold many seconds of parsing or window arithmetic, so adaptive
+    execution, which goes by bytes, isn't allowed to merge these partitions.
     """
-    if not is_small(rows):
-        return rows
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, by)
-
-
-def cluster_by(rows: DataFrame, column: str) -> DataFrame:
-    """Shuffle by a column ahead of heavy work, over all cores even if the input is small."""
-    return spread(rows.repartition(column), column)
+    spark = rows.sparkSession
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(max(partitions, spark.sparkContext.defaultParallelism), by)
 
 
 @contextmanager
@@ -59,5 +43,5 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 def run_together[T](spark: SparkSession, *steps: Callable[[], T]) -> list[T]:
     """Submit independent Spark actions at once, wait for all, and raise the first failure."""
     with ThreadPoolExecutor(max(len(steps), 1)) as pool:
-        pending = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        pending = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
     return [step.result() for step in pending]

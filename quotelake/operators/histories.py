@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from quotelake.operators.execution import cluster_by
+from quotelake.operators.execution import spread
 
 # Columns of equal length, in date order.
 History = dict[str, np.ndarray]
@@ -36,7 +36,7 @@ def map_histories(rows: DataFrame, function: Callable[[History], History], schem
             }
             yield pa.record_batch({"stock_id": np.repeat(ids, lengths), **combined})
 
-    in_order = cluster_by(rows, "stock_id").sortWithinPartitions("stock_id", "price_date")
+    in_order = spread(rows, "stock_id").sortWithinPartitions("stock_id", "price_date")
     return in_order.mapInArrow(apply, f"stock_id bigint, {schema}")
 
 

@@ -7,7 +7,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotelake.operators.execution import is_small
 from quotelake.sources.scratch import materialize
 
 MAX_GROUP_ROWS_SETTING = "spark.quotelake.maxGroupRows"
@@ -35,8 +34,6 @@ class HotKeys:
 def find_hot_keys(rows: DataFrame, key: Sequence[str], total: int | None = None) -> HotKeys | None:
     """Count the rows of each key; None if none is hot. `total` is the number of rows, if known."""
     if total is None:
-        if is_small(rows):
-            return None
         total = rows.count()
     setting = rows.sparkSession.conf.get(MAX_GROUP_ROWS_SETTING, str(DEFAULT_MAX_GROUP_ROWS))
     limit = max(int(setting), math.ceil(total / MAX_HOT_KEYS))
@@ -47,13 +44,13 @@ def find_hot_keys(rows: DataFrame, key: Sequence[str], total: int | None = None)
     return HotKeys(sizes.select(*key), math.ceil(hot_rows / limit)) if hot_rows else None
 
 
-def join_lookup(rows: DataFrame, lookup: DataFrame, key: Sequence[str]) -> DataFrame:
-    """An inner join to a table of any size that has at most one small row per key.
+def join_lookup(rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
+    """An inner or left join to a table of any size that has at most one small row per key.
 
     The rows of hot keys stay where they are, and only their few lookup rows are broadcast.
     """
     hot = find_hot_keys(rows, key)
     if hot is None:
-        return rows.join(lookup, list(key))
-    ordinary = hot.without(rows).join(lookup, list(key))
-    return ordinary.unionByName(rows.join(F.broadcast(hot.only(lookup)), list(key)))
+        return rows.join(lookup, list(key), how)
+    ordinary = hot.without(rows).join(lookup, list(key), how)
+    return ordinary.unionByName(hot.only(rows).join(F.broadcast(hot.only(lookup)), list(key), how))

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotelake.functions.text import equals_in_any_case
-from quotelake.operators.execution import is_small
 from quotelake.operators.ranking import last_per_key, top_per_key
 from quotelake.schemas import BAR, HEADLINE_MEASURES, PRICE_KEY, STATEMENT_KEY, TOTALS
 from quotelake.watchlist.schedule import tracked
@@ -83,11 +82,10 @@ def newest_calls(calls: DataFrame, limit: int) -> DataFrame:
 
 
 def log_tail(raw_log: DataFrame, limit: int) -> DataFrame:
-    """The newest raw responses. In a large log their ids are found first, to skip most bodies."""
-    if not is_small(raw_log):
-        ids = newest_calls(raw_log, limit).agg(F.collect_list("id")).first()[0]
-        raw_log = raw_log.where(F.col("id").isin(ids))
-    shown = raw_log.select("id", "api_called", "ticker", "status", "extracted_at", "response_json")
+    """The newest raw responses. Their ids are found first, so that most bodies are never read."""
+    ids = newest_calls(raw_log, limit).agg(F.collect_list("id")).first()[0]
+    chosen = raw_log.where(F.col("id").isin(ids))
+    shown = chosen.select("id", "api_called", "ticker", "status", "extracted_at", "response_json")
     return newest_calls(shown, limit)
 
 
@@ -104,11 +102,16 @@ def statements_tail(statements: DataFrame, stocks: DataFrame, limit: int) -> Dat
 
 
 def _tail(facts: DataFrame, stocks: DataFrame, limit: int, date: str, *ties: str) -> DataFrame:
-    """Of a large table only the last dates are joined, unless facts without a stock leave too few."""
+    """Only the last dates are joined: as many as hold `limit` facts that have a stock."""
     named = with_stock(facts, stocks)
-    if not is_small(facts):
-        since = facts.orderBy(F.desc(date)).limit(limit).agg(F.min(date)).first()[0]
-        newest = named.where(F.col(date) >= since)
-        if newest.count() >= limit:
-            named = newest
+    # One row per calendar day.
+    days = sorted(facts.where(F.col(date).isNotNull()).groupBy(date).count().collect(), reverse=True)
+    reached, wanted = 0, limit
+    for since, count in days:
+        reached += count
+        if reached >= wanted:
+            newest, wanted = named.where(F.col(date) >= since), 2 * reached
+            if newest.count() >= limit:
+                named = newest
+                break
     return named.orderBy(F.desc(date), "ticker", *ties).limit(limit)

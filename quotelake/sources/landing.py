@@ -11,12 +11,11 @@ import uuid
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotelake.functions.text import upper_case
-from quotelake.sources.files import Folder
+from quotelake.sources.files import Folder, task_file_system
 
 FILES_PER_SHARD = 10_000
 
@@ -25,13 +24,6 @@ _LONG_NAME, _CONTINUED = "(.{200})(?=.{6})", "/="
 _FILE_NAME = r"/(-?\d+),([^,/]*),([^,/]*)\.json$"
 
 
-def task_file_system(uri: str) -> tuple[fs.FileSystem, str]:
-    """The file system and path with which a Python task reaches one of Spark's locations."""
-    if uri.startswith("file:"):
-        return fs.LocalFileSystem(), uri.removeprefix("file:")
-    return fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
-
-
 def write_files(files: DataFrame, folder: str) -> int:
     """Write each row's `content` to its relative `path`, exactly, and return the number of files.
 

@@ -8,7 +8,6 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from quotelake.operators.execution import SMALL_BYTES_SETTING
 from quotelake.operators.skew import MAX_GROUP_ROWS_SETTING
 from quotelake.sources.exports import TABLE_SCHEMAS
 
@@ -29,9 +28,9 @@ def settings(spark: SparkSession, values: dict[str, str]):
                 spark.conf.set(key, value)
 
 
-def as_if_large(max_group_rows: int) -> dict[str, str]:
-    """Settings that send small tables down the paths meant for large ones and hot keys."""
-    return {SMALL_BYTES_SETTING: "0", MAX_GROUP_ROWS_SETTING: str(max_group_rows)}
+def hot_above(max_group_rows: int) -> dict[str, str]:
+    """Settings under which a key of a small table already counts as hot."""
+    return {MAX_GROUP_ROWS_SETTING: str(max_group_rows)}
 
 
 def run_sql(sql: str, export: str) -> pa.Table:

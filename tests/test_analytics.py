@@ -9,7 +9,6 @@ import pytest
 
 from quotelake.analytics import backtests, correlation, factor, returns, similarity, splits, trends
 from quotelake.analytics.market import capped_weights, daily_movers
-from quotelake.sources.scratch import Scratch
 from tests import markets
 from tests import builders as build
 from tests.builders import day
@@ -72,11 +71,10 @@ def test_quantile_estimates_are_within_a_thousandth_in_rank(market):
             assert values[low - 1] - 1e-12 <= estimate <= values[high - 1] + 1e-12
 
 
-@pytest.mark.parametrize("block_cells", [1 << 21, 40_000], ids=["one_pass", "iterated"])
-def test_the_market_factor_is_the_leading_singular_vector(market, block_cells):
+def test_the_market_factor_is_the_leading_singular_vector(market):
     _, days, matrix = markets.return_matrix(market)
     _, strengths, vectors = np.linalg.svd(matrix, full_matrices=False)
-    dates, _, values, shares = zip(*rows(factor.leading_factor(market, block_cells)))
+    dates, _, values, shares = zip(*rows(factor.leading_factor(market)))
     assert list(dates) == days
     assert values == pytest.approx(vectors[0] * np.sign(vectors[0].sum()), abs=1e-6)
     assert shares == pytest.approx([strengths[0] ** 2 / (matrix**2).sum()] * len(days))
@@ -107,12 +105,9 @@ def test_a_small_universe_gets_its_true_most_similar_stocks(market):
     assert shortfall_of(rows(similarity.similar_stocks(market)), market) < 1e-6
 
 
-def test_searching_within_cells_comes_close_to_the_best_peers(spark):
+def test_searching_within_cells_comes_close_to_the_best_peers():
     prices = build.prices(*markets.random_market(1500, 60, sectors=50))
-    with Scratch(spark, "test") as scratch:
-        series = scratch.keep(returns.return_series(prices, clipped=True))
-        found = similarity.search_cells(series, 1500, 5, 0.05, 40, 0, scratch)
-        assert 0 < shortfall_of(rows(found, "stock_id", "peer_rank", "peer_id", "sort_score"), prices) <= 0.05
+    assert 0 < shortfall_of(rows(similarity.similar_stocks(prices, cell_size=40)), prices) <= 0.05
 
 
 def test_correlated_peers_do_not_depend_on_the_blocks():

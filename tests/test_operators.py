@@ -11,9 +11,9 @@ from quotelake.operators.histories import map_histories
 from quotelake.operators.merge import merge
 from quotelake.operators.ranking import last_per_key
 from quotelake.operators.sequences import OrderedGroups, numbered, runs
-from quotelake.operators.skew import join_lookup
+from quotelake.operators.skew import find_hot_keys, join_lookup
 from tests.builders import frame
-from tests.support import as_if_large, assert_same_rows, rows, settings
+from tests.support import assert_same_rows, hot_above, rows, settings
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -36,7 +36,7 @@ def events():
 @pytest.fixture(params=[10_000, 40, 3], ids=["plain", "one_hot_key", "all_sliced"])
 def groups(request, spark, events):
     source = table("key string, at int, id int, value int", events + events[::3])
-    with settings(spark, as_if_large(request.param)):
+    with settings(spark, hot_above(request.param)):
         groups = OrderedGroups.of(source, ["key"], ["at", "id"], distinct=True)
     assert (groups.sliced is None) == (request.param == 10_000)
     return groups
@@ -74,24 +74,30 @@ def test_runs_continue_across_slices(groups, events):
 
 def test_a_hot_key_is_cut_into_even_slices(spark):
     source = spark.range(30_000).selectExpr("if(id % 3 = 0, -1, id) AS key", "7 AS at", "id")
-    with settings(spark, as_if_large(1000)):
+    with settings(spark, hot_above(1000)):
         groups = OrderedGroups.of(source, ["key"], ["at", "id"])
     sizes = [size for (size,) in rows(groups.sliced.groupBy("_slice").count(), "count")]
     assert sum(sizes) == 10_000 and max(sizes) < 2000
     assert groups.ordinary.where("key = -1").isEmpty()
 
 
-def test_a_lookup_join_leaves_a_hot_key_spread_out(spark):
+def test_a_hot_key_is_found_in_a_table_of_a_few_kilobytes(spark, tmp_path):
+    spark.range(3_000_000).selectExpr("CAST(id = 0 AS INT) AS key").write.parquet(str(tmp_path / "rows"))
+    assert rows(find_hot_keys(spark.read.parquet(str(tmp_path / "rows")), ["key"]).keys) == [(0,)]
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_lookup_join_leaves_a_hot_key_spread_out(spark, how):
     source = spark.range(0, 9000, 1, 6).selectExpr("if(id % 3 = 0, id % 2, id) AS key", "id")
     lookup = spark.range(0, 9000, 2).selectExpr("id AS key", "-id AS value")
-    with settings(spark, as_if_large(100) | {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        joined = rows(join_lookup(source, lookup, ["key"]), "*", "spark_partition_id()")
-    assert [row[:3] for row in joined] == rows(source.join(lookup, "key"))
+    with settings(spark, hot_above(100) | {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        joined = rows(join_lookup(source, lookup, ["key"], how), "*", "spark_partition_id()")
+    assert [row[:3] for row in joined] == rows(source.join(lookup, "key", how))
     assert len({task for key, _, _, task in joined if key == 0}) == 6
 
 
 def test_numbering_a_whole_table_needs_no_single_task(spark):
-    with settings(spark, as_if_large(50)):
+    with settings(spark, hot_above(50)):
         result = numbered(spark.range(500).selectExpr("499 - id AS value"), ["value"])
     assert rows(result) == [(value, value + 1) for value in range(500)]
 

@@ -21,7 +21,7 @@ from quotelake.streaming import sql as streaming_sql
 from quotelake.watchlist import queries as watchlist
 from quotelake.watchlist import sql as watchlist_sql
 from tests.awkward_export import awkward_tables, write_export
-from tests.support import as_if_large, assert_matches_sql, settings
+from tests.support import assert_matches_sql, hot_above, settings
 
 EXPECTED = {
     feeds.classify_responses: feeds_sql.RESPONSE_STATUSES,
@@ -133,7 +133,7 @@ SORTED = {
 }
 
 # Results must not depend on any of these.
-AWKWARD_SETTINGS = {"spark.sql.session.timeZone": "Asia/Kathmandu"} | as_if_large(max_group_rows=9)
+AWKWARD_SETTINGS = {"spark.sql.session.timeZone": "Asia/Kathmandu"} | hot_above(max_group_rows=9)
 
 
 @pytest.fixture(scope="module", params=["given", "awkward", "empty"])
