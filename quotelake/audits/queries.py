@@ -66,7 +66,7 @@ def reject_review_sample(spark: SparkSession, data_dir: str, size: int = 10, see
 def price_revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored table of every version that each staged daily price went through."""
     versions = revisions.price_versions(read_table(spark, data_dir, "staged_prices"))
-    return Store.temporary(spark).publish("price_revision_history", versions)
+    return Store.create(spark).publish("price_revision_history", versions)
 
 
 def prices_as_known_at(

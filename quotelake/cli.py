@@ -5,17 +5,21 @@ import importlib
 import inspect
 import os
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quotelake import schemas
+from quotelake.operators.ranking import last_per_key
 from quotelake.plans import gold, load, raw_log, sync, watchlist
 from quotelake.plans.upsert import merge_writes
 from quotelake.schemas import FEEDS
 from quotelake.serving import reports, views
 from quotelake.session import get_session
-from quotelake.sources.store import Store
+from quotelake.sources.files import ANY_FILE_AGE
+from quotelake.sources.store import DEFAULT_BUCKETS, Store
 from quotelake.sources.vendor import DEFAULT_PAUSE_SECONDS, HttpConnection
 from quotelake.streaming import boards, calls, ingest, prices, waits
 from quotelake.watchlist import schedule
@@ -35,6 +39,8 @@ _STREAMS = {
     "alerts": (prices.alert_stream, [schemas.PRICE_WRITES]),
     "first-load-waits": (waits.wait_stream, [schemas.REQUESTS, schemas.RESPONSES]),
 }
+# These would count a response again when it is archived. To the others a repeat makes no difference.
+_COUNTING_STREAMS = ("error-rates", "call-sessions")
 
 Arguments = argparse.Namespace
 
@@ -43,8 +49,11 @@ def main(argv: Sequence[str] | None = None) -> None:
     arguments = _parser().parse_args(argv)
     spark = SparkSession.getActiveSession() or get_session()
     result = arguments.run(Store(spark, arguments.store) if "store" in arguments else spark, arguments)
-    if result is None:
-        return
+    if result is not None:
+        _present(result, arguments)
+
+
+def _present(result: DataFrame, arguments: Arguments) -> None:
     if arguments.output:
         result.write.parquet(arguments.output)
     else:
@@ -63,8 +72,11 @@ def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 
 
 def _init(store: Store, arguments: Arguments) -> None:
-    """Start a store from a folder of exported tables."""
-    Store.from_export(store.spark, arguments.export, store.location)
+    """Start a store, empty or from a folder of exported tables."""
+    if arguments.export:
+        Store.from_export(store.spark, arguments.export, store.location, arguments.buckets)
+    else:
+        Store.create(store.spark, store.location, arguments.buckets)
 
 
 def _add(store: Store, arguments: Arguments) -> None:
@@ -88,11 +100,17 @@ def _purge(store: Store, arguments: Arguments) -> None:
 
 
 def _ingest(store: Store, arguments: Arguments) -> None:
-    """Load responses for any ticker, or for one, leaving gold and sync times alone."""
+    """Load responses for any ticker, or for one, and show how each ended. Gold and sync times stay."""
     feeds, asked = _feeds(arguments), schedule.tracked(store.stocks.read())
     if arguments.ticker:
         asked = store.spark.sql("SELECT ? AS ticker", [arguments.ticker])
-    load.ingest(store, _responses(store, arguments, asked, feeds), feeds, arguments.ticker)
+    outcomes = load.ingest(store, _responses(store, arguments, asked, feeds), feeds, arguments.ticker)
+    _present(outcomes, arguments)
+    if arguments.ticker:
+        last = last_per_key(outcomes, ["api_called"], ["extracted_at", "response_id"])
+        endings = {row.outcome for row in last.collect()} or {"NO_RESPONSE"}
+        if failures := endings - {"LOADED"}:
+            raise SystemExit(f"{arguments.ticker}: {', '.join(sorted(failures))}")
 
 
 def _sync(store: Store, arguments: Arguments) -> None:
@@ -125,7 +143,7 @@ def _land(store: Store, arguments: Arguments) -> DataFrame:
 
 
 def _replay(store: Store, arguments: Arguments) -> None:
-    """Rebuild facts and quarantine from the raw log alone."""
+    """Rebuild facts and quarantine from the raw log and its archive alone."""
     load.replay(store, _feeds(arguments))
 
 
@@ -148,26 +166,53 @@ def _refresh(store: Store, arguments: Arguments) -> None:
 
 
 def _compact(store: Store, arguments: Arguments) -> None:
-    """Merge each table's versions, and list the folders that may then be deleted."""
-    for table in store.core_tables():
-        table.compact()
-        for path in table.superseded():
+    """Publish the fact tables whole again, and list the folders that may then be deleted."""
+    for facts in (store.prices, store.statements):
+        if facts.version().endswith("partitions"):
+            facts.replace(facts.read())
+    for table in (store.raw_log, *store.core_tables()):
+        for path in table.unused_folders():
             print(path)
 
 
 def _stream(store: Store, arguments: Arguments) -> None:
-    """Run a streaming job on folders of Parquet files, or on what is appended to the raw log."""
+    """Run a streaming job on folders of Parquet files, or on the store's whole raw log."""
     make_job, inputs = _STREAMS[arguments.job]
+    options = {"maxBytesPerTrigger": str(arguments.batch_megabytes << 20), **ANY_FILE_AGE}
     if len(arguments.folders) == len(inputs):
-        streams = [store.spark.readStream.schema(s).parquet(f) for s, f in zip(inputs, arguments.folders)]
+        reader = store.spark.readStream.options(**options)
+        streams = [reader.schema(schema).parquet(folder) for schema, folder in zip(inputs, arguments.folders)]
     elif inputs == [schemas.RAW_LOG] and not arguments.folders:
-        streams = [store.raw_log.read_appends()]
+        streams = [store.raw_log.read_stream(**options)]
+        if arguments.job in _COUNTING_STREAMS:
+            streams = [streams[0].drop("response_json").dropDuplicates(["id"])]
     else:
         raise SystemExit(f"{arguments.job} reads {len(inputs)} folder(s).")
     job = make_job(store, *streams)
+    job = replace(job, state_partitions=arguments.state_partitions or job.state_partitions)
     job.start(arguments.every).awaitTermination()
 
 
+def _tracked(store: Store, arguments: Arguments) -> DataFrame:
+    """Show the stocks that syncs fetch."""
+    return schedule.tracked(store.stocks.read()).select("ticker", "company_name").orderBy("ticker")
+
+
+def _recent(store: Store, arguments: Arguments) -> DataFrame:
+    """Show the newest prices of each tracked stock or, with a period, its newest statements."""
+    stocks, limit = store.stocks.read(), arguments.limit
+    if arguments.period:
+        newest = views.recent_statements(store.statements.read(), stocks, arguments.period.capitalize(), limit)
+        return newest.orderBy("ticker", F.desc("fiscal_date_ending"))
+    return views.recent_prices(store.prices.read(), stocks, limit).orderBy("ticker", "row_rank")
+
+
+def _peaks(store: Store, arguments: Arguments) -> DataFrame:
+    """Show the day of the highest price of each tracked stock, or of one."""
+    peaks = views.peak_days(store.prices.read(), store.stocks.read(), arguments.ticker)
+    return peaks.orderBy(F.desc("high_price"), "ticker")
+
+
 def _latest_gold(store: Store, arguments: Arguments) -> DataFrame:
     """Show the published latest prices or, with a period, the latest statements."""
     if arguments.period:
@@ -206,7 +251,8 @@ def _responses(
     if API_KEY_VARIABLE not in os.environ:
         raise SystemExit(f"Set {API_KEY_VARIABLE} to call the vendor.")
     connection = HttpConnection(arguments.vendor_url, os.environ[API_KEY_VARIABLE])
-    return sync.as_responses(sync.fetch(store, connection, stocks, feeds, arguments.pause))
+    job = "-".join(["one" if vars(arguments).get("ticker") else arguments.run.__name__.strip("_"), *feeds])
+    return sync.as_responses(sync.fetch(store, connection, stocks, feeds, arguments.pause, job=job))
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -235,12 +281,14 @@ def _parser() -> argparse.ArgumentParser:
             sub.add_argument(argument)
         return sub
 
-    command(_init, on_store, positional="export")
+    sub = command(_init, on_store)
+    sub.add_argument("export", nargs="?")
+    sub.add_argument("--buckets", type=int, default=DEFAULT_BUCKETS, help="hash buckets of the facts, for good")
     command(_add, on_store, positional="ticker name")
     command(_untrack, on_store, positional="ticker")
     command(_apply_requests, on_store, positional="requests")
     command(_purge, on_store, positional="requests")
-    sub = command(_ingest, on_store, loads)
+    sub = command(_ingest, on_store, loads, shows)
     sub.add_argument("--feed", choices=_FEED_NAMES)
     sub.add_argument("--ticker")
     command(_sync, on_store, loads)
@@ -260,6 +308,13 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("job", choices=_STREAMS)
     sub.add_argument("folders", nargs="*", help="log rows, price writes, or requests and responses")
     sub.add_argument("--every", help='keep running, with a batch this often, as in "5 seconds"')
+    sub.add_argument("--batch-megabytes", type=int, default=4096, help="split a backlog into such batches")
+    sub.add_argument("--state-partitions", type=int, help="partitions of a job's state, fixed at its first start")
+    command(_tracked, on_store, shows)
+    sub = command(_recent, on_store, shows)
+    sub.add_argument("--limit", type=int, default=10, help="rows per stock")
+    sub.add_argument("--period", help="annual or quarterly")
+    command(_peaks, on_store, shows).add_argument("--ticker")
     command(_latest_gold, on_store, shows).add_argument("--period", help="annual or quarterly")
     command(_tail, on_store, shows).add_argument("table", choices=["log", *_FEED_NAMES])
     sub = command(_query, shows)

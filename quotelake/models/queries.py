@@ -25,30 +25,30 @@ def _histories(spark: SparkSession, data_dir: str) -> DataFrame:
 def stock_clusters(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
     """The stocks grouped into five risk and liquidity profiles."""
     profiles = clusters.profiles(_histories(spark, data_dir))
-    return clusters.cluster(Store.temporary(spark), profiles, seed=seed)
+    return clusters.cluster(Store.create(spark), profiles, seed=seed)
 
 
 def volume_forecast(spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_CUTOFF) -> DataFrame:
     """Forecast and actual log volume for every day from the cutoff on."""
-    return volume.backtest(Store.temporary(spark), _histories(spark, data_dir), cutoff)
+    return volume.backtest(Store.create(spark), _histories(spark, data_dir), cutoff)
 
 
 def large_move_classifier(
     spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_CUTOFF
 ) -> DataFrame:
     """The forecast chance of a move of 3 percent or more, for every day from the cutoff on."""
-    return large_moves.backtest(Store.temporary(spark), _histories(spark, data_dir), cutoff)
+    return large_moves.backtest(Store.create(spark), _histories(spark, data_dir), cutoff)
 
 
 def volatility_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stock's stored GARCH(1,1) parameters and its next day's volatility."""
     fits = volatility.fit_garch(_histories(spark, data_dir))
-    return Store.temporary(spark).publish("models/volatility", fits)
+    return Store.create(spark).publish("models/volatility", fits)
 
 
 def bad_tick_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How unlike a normal bar each staged write is, to catch wrong prices that pass the rules."""
-    store, prices = Store.temporary(spark), _prices(spark, data_dir)
+    store, prices = Store.create(spark), _prices(spark, data_dir)
     bad_ticks.train(store, prices)
     return bad_ticks.score(store, read_table(spark, data_dir, "staged_prices"), prices)
 

@@ -18,44 +18,42 @@ def fields(struct: str, names: Sequence[str]) -> str:
     return f"struct({', '.join(f'{struct}.{name}' for name in names)})"
 
 
-def merge(
+def compare(
     stored: DataFrame,
     changes: DataFrame,
     key: Sequence[str],
     values: Sequence[str],
     version: Sequence[str] = (),
 ) -> DataFrame:
-    """Insert each change, or let all its columns replace the stored ones, nulls included.
+    """Each change as the row that it would store, with its `merge_result` and whether it `must_be_written`.
 
-    With `version` columns, a change that sorts before the stored row is ignored, which makes the
-    result independent of the order in which batches are merged. `merge_result` tells whether a
-    row was `inserted`, `updated` in one of its `values`, rewritten the `same`, or `untouched`.
+    All columns of a change replace the stored ones, nulls included, and columns that it lacks stay.
+    The row is then `inserted`, `updated` in one of its `values`, or the `same`, which needs no write.
 
-    Rows are shuffled by the first key column alone, which must not be a hot key. All the days of a
-    stock then end up in the same file, where later scans can reduce them without a shuffle.
+    With `version` columns, a change that sorts before the stored row leaves it `untouched`, and one
+    that sorts after it is always written. The order in which batches are merged then doesn't matter.
     """
-    winner_first = ", ".join(f"{name} DESC" for name in (*version, "_is_change"))
-    rivals = f"OVER (PARTITION BY {', '.join(key)} ORDER BY {winner_first})"
-    content = f"struct({', '.join(values)})"
-    given = [name for name in stored.columns if name in changes.columns]
+    given = [name for name in stored.columns if name in changes.columns and name not in key]
     kept = [name for name in stored.columns if name not in changes.columns]
-    return (
-        stored.selectExpr("*", "false AS _is_change")
-        .unionByName(changes.selectExpr(*given, "true AS _is_change"), allowMissingColumns=True)
-        .repartition(key[0])
-        .selectExpr(
-            *given,
-            *(f"if(_is_change, lead({name}) {rivals}, {name}) AS {name}" for name in kept),
-            "_is_change",
-            f"lag(true, 1, false) {rivals} AS _lost",
-            f"lead({content}) {rivals} AS _beaten",
-        )
-        .where("NOT _lost")
-        .selectExpr(
-            *stored.columns,
-            f"""CASE WHEN NOT _is_change THEN 'untouched'
-                     WHEN _beaten IS NULL THEN 'inserted'
-                     WHEN _beaten = {content} THEN 'same'
-                     ELSE 'updated' END AS merge_result""",
-        )
+    paired = changes.selectExpr(*key, f"struct({', '.join(given)}) AS new").join(
+        stored.selectExpr(*key, f"struct({', '.join(given + kept)}) AS old"), list(key), "left"
     )
+    is_older, is_newer = (
+        f"{fields('new', version)} {relation} {fields('old', version)}" if version else "false" for relation in "<>"
+    )
+    result = f"""CASE WHEN old IS NULL THEN 'inserted'
+                      WHEN {is_older} THEN 'untouched'
+                      WHEN {fields('new', values)} = {fields('old', values)} THEN 'same'
+                      ELSE 'updated' END"""
+    return paired.selectExpr(
+        *key,
+        "new.*",
+        *(f"old.{name}" for name in kept),
+        f"{result} AS merge_result",
+        f"merge_result IN ('inserted', 'updated') OR {is_newer} AS must_be_written",
+    )
+
+
+def overwrite(stored: DataFrame, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The stored rows, with these rows in the place of those that have the same key."""
+    return stored.join(rows, list(key), "left_anti").unionByName(rows.select(stored.columns))

@@ -1,6 +1,6 @@
 """Publishing and reading the gold snapshots, which stay as they are between refreshes."""
 
-from collections.abc import Collection
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,28 +15,31 @@ from quotelake.sources.store import Store
 from quotelake.sources.tables import Table
 
 
-def refresh_prices(store: Store, merged_years: Collection[str] | None = None) -> None:
-    """Publish the price snapshot, from all facts or from only the years merged since the last one."""
-    candidates = _candidates(store.prices, store.gold_prices, merged_years)
-    store.gold_prices.replace(views.latest_prices(candidates, store.stocks.read()))
+def refresh_prices(store: Store) -> None:
+    """Publish the price snapshot."""
+    _refresh(store, store.prices, store.gold_prices, views.latest_prices)
 
 
-def refresh_statements(store: Store, merged_years: Collection[str] | None = None) -> None:
-    """Publish the statement snapshot, as `refresh_prices` does for prices."""
-    candidates = _candidates(store.statements, store.gold_statements, merged_years)
-    store.gold_statements.replace(views.latest_statements(candidates, store.stocks.read()))
+def refresh_statements(store: Store) -> None:
+    """Publish the statement snapshot."""
+    _refresh(store, store.statements, store.gold_statements, views.latest_statements)
 
 
-def _candidates(facts: Table, snapshot: Table, merged_years: Collection[str] | None) -> DataFrame:
-    """Merges never remove a row, so the snapshot can stand in for all the years they left alone."""
-    if merged_years is None:
-        return facts.read()
-    standing = snapshot.read().where(~F.expr(facts.partition).isin(list(merged_years)))
-    return facts.read(merged_years).unionByName(standing, allowMissingColumns=True)
+def _refresh(store: Store, facts: Table, snapshot: Table, latest: Callable[..., DataFrame]) -> None:
+    """Read only the facts published since the last refresh, whichever job made that.
+
+    A fact goes only with its whole stock, so the snapshot can stand in for all other partitions.
+    """
+    version, changed = facts.version(), facts.changed_since(snapshot)
+    candidates = facts.read(changed)
+    if changed is not None:
+        standing = snapshot.read().where(f"NOT {facts.lies_in(changed)}")
+        candidates = candidates.unionByName(standing, allowMissingColumns=True)
+    snapshot.replace(latest(candidates, store.stocks.read()), built_from=version)
 
 
 def refresh(store: Store) -> None:
-    """Recompute both snapshots from the facts, without blocking their readers."""
+    """Bring both snapshots up to date with the facts, without blocking their readers."""
     run_together(store.spark, lambda: refresh_prices(store), lambda: refresh_statements(store))
 
 

@@ -9,13 +9,13 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from quotelake.feeds.records import last_valid, records_of, rejected, valid
+from quotelake.feeds.records import call_outcomes, last_valid, records_of, rejected, valid
 from quotelake.feeds.responses import classify, logged_payloads, of_feeds
 from quotelake.functions.text import equals_in_any_case
 from quotelake.operators.execution import cached, run_together
 from quotelake.plans.upsert import upsert
 from quotelake.schemas import FEEDS
-from quotelake.sources.scratch import Scratch
+from quotelake.sources.scratch import materialize, short_lived
 from quotelake.sources.store import Store
 from quotelake.watchlist import edits
 from quotelake.watchlist.schedule import tracked
@@ -23,14 +23,13 @@ from quotelake.watchlist.schedule import tracked
 
 @dataclass(frozen=True)
 class Batch:
-    """One feed's checked records, with the fact partitions and the call ids that they span.
+    """One feed's checked records, with the call ids that they span.
 
     A call without records keeps one row, so that it still has an outcome.
     """
 
     feed: str
     records: DataFrame
-    partitions: list[str]
     id_range: list[int | None]
 
 
@@ -49,19 +48,15 @@ def parsed(store: Store, calls: DataFrame, feeds: Sequence[str]) -> Iterator[lis
     """Parse the calls once, into one batch per feed, for all the writes of a block."""
     added = store.added_measures()
 
-    def parse(feed: str, scratch: Scratch) -> Batch:
+    def parse(feed: str) -> Batch:
         extent = Observation()
         records = records_of(calls, feed, keep_empty=True, added=added).observe(
-            extent,
-            F.expr(f"concat_ws(' ', collect_set({store.facts(feed).partition})) AS partitions"),
-            F.expr("min(id) AS least"),
-            F.expr("max(id) AS greatest"),
+            extent, F.expr("min(id) AS least"), F.expr("max(id) AS greatest")
         )
-        records, seen = scratch.keep(records), extent.get
-        return Batch(feed, records, seen["partitions"].split(), [seen["least"], seen["greatest"]])
+        return Batch(feed, materialize(records), [extent.get["least"], extent.get["greatest"]])
 
-    with Scratch(store.spark, "records") as scratch:
-        yield run_together(store.spark, *(partial(parse, feed, scratch) for feed in feeds))
+    with short_lived(store.spark):
+        yield run_together(store.spark, *(partial(parse, feed) for feed in feeds))
 
 
 @contextmanager
@@ -86,17 +81,18 @@ def admit_stocks(
     stocks = store.stocks.read()
     tickers = reduce(DataFrame.union, (valid(batch.records).select("ticker") for batch in batches))
     settled = tracked(stocks) if retrack else stocks
-    with Scratch(store.spark, "tickers") as scratch:
-        pending = scratch.keep(tickers.distinct().join(settled, "ticker", "left_anti"))
-        if not pending.isEmpty():
-            store.stocks.replace(edits.resolve(stocks, pending, run_at or datetime.now(UTC)))
+    pending = materialize(tickers.distinct().join(settled, "ticker", "left_anti"))
+    if not pending.isEmpty():
+        run_at = run_at or datetime.now(UTC)
+        store.stocks.replace(edits.resolve(stocks, pending, run_at, store.purged_ids.read()))
 
 
 def store_records(store: Store, batches: Sequence[Batch], newer_only: bool = False) -> None:
     """Merge the valid records of known stocks into the facts, and quarantine the rejected ones."""
 
     def merge_facts(batch: Batch) -> None:
-        upsert(store.facts(batch.feed), _as_facts(store, batch), batch.partitions, newer_only)
+        table = store.facts(batch.feed)
+        upsert(table, *table.locate(_as_facts(store, batch)), newer_only)
 
     def quarantine(batch: Batch) -> None:
         rejects = rejected(batch.records).hint("rebalance")
@@ -112,32 +108,37 @@ def ingest(
     feeds: Sequence[str] = FEEDS,
     ticker: str | None = None,
     run_at: datetime | None = None,
-) -> None:
+) -> DataFrame:
     """Load responses for any ticker, or for one, creating and re-tracking stocks as needed.
 
-    Gold and the sync times stay as they are. `run_at` is the creation time of new stocks.
+    Gold and the sync times stay as they are. `run_at` is the creation time of new stocks. Returns
+    each response's `outcome`, `loaded_rows` and `skipped_rows`, as stored in `ingest_outcomes`.
     """
     if ticker:
         responses = responses.where(equals_in_any_case("ticker", ticker))
     with received(store, responses, feeds) as batches:
         admit_stocks(store, batches, run_at, retrack=True)
-        store_records(store, batches)
+        outcomes = reduce(DataFrame.union, (call_outcomes(batch.records) for batch in batches)).selectExpr(
+            "id AS response_id", "api_called", "ticker", "extracted_at", "outcome", "loaded_rows", "skipped_rows"
+        )
+        steps = partial(store.publish, "ingest_outcomes", outcomes), partial(store_records, store, batches)
+        return run_together(store.spark, *steps)[0]
 
 
 def replay(store: Store, feeds: Sequence[str] = FEEDS, run_at: datetime | None = None) -> None:
-    """Rebuild facts and quarantine from the raw log alone, as after a change to the rules.
+    """Rebuild facts and quarantine from the whole raw log, archive included, as after a change of rules.
 
     Facts that the log doesn't hold are gone afterwards. Unknown stocks are created, but a stock
     that was untracked stays untracked. Readers see the earlier tables until the new are whole.
     """
 
     def rebuild_facts(batch: Batch) -> None:
-        store.facts(batch.feed).replace(_as_facts(store, batch).repartition("stock_id"))
+        store.facts(batch.feed).replace(_as_facts(store, batch))
 
     def rebuild_quarantine(batch: Batch) -> None:
-        store.quarantine(batch.feed).replace(rejected(batch.records).hint("rebalance"))
+        store.rebuilt_quarantine(batch.feed).replace(rejected(batch.records).hint("rebalance"))
 
-    with parsed(store, logged_payloads(store.raw_log.read(only=feeds)), feeds) as batches:
+    with parsed(store, logged_payloads(store.raw_log.read(feeds)), feeds) as batches:
         admit_stocks(store, batches, run_at, retrack=False)
         rebuilds = (rebuild_facts, rebuild_quarantine)
         run_together(store.spark, *(partial(step, batch) for step in rebuilds for batch in batches))

@@ -13,7 +13,7 @@ from quotelake.feeds.records import records_of, rejected
 from quotelake.feeds.responses import classify, of_feeds
 from quotelake.operators.execution import run_together
 from quotelake.plans import gold, load, raw_log, sync, watchlist
-from quotelake.plans.upsert import merge_writes
+from quotelake.plans.upsert import merge_writes, with_merge_results
 from quotelake.schemas import BAR, FEEDS, LINEAGE, PRICE_FEED, STATEMENT_FEED, STATEMENT_VALUES
 from quotelake.serving.views import with_stock
 from quotelake.sources.exports import DEFAULT_RUN_TIME, read_table
@@ -45,9 +45,15 @@ def _with_counts(stocks: DataFrame, key: str, **tables: DataFrame) -> DataFrame:
     return stocks.fillna(0, list(tables))
 
 
+def _after_merge(spark: SparkSession, data_dir: str, feed: str, staged: str) -> DataFrame:
+    store = Store.from_export(spark, data_dir)
+    results = merge_writes(store, feed, read_table(spark, data_dir, staged))
+    return with_merge_results(store.facts(feed), results).drop(*LINEAGE)
+
+
 def land_payload_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the responses as a landing folder, take it into a raw log, and list its files."""
-    store = Store.temporary(spark)
+    store = Store.create(spark)
     folder = f"{store.location}/landing"
     write_landing(_responses(spark, data_dir), folder)
     return raw_log.land_files(store, folder)
@@ -64,7 +70,7 @@ def bronze_append(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantine_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every rejected price entry and report, with its origin, reason and raw content."""
-    store, responses = Store.temporary(spark), _responses(spark, data_dir)
+    store, responses = Store.create(spark), _responses(spark, data_dir)
 
     def quarantine(feed: str) -> DataFrame:
         table = store.quarantine(feed)
@@ -112,14 +118,12 @@ def replay_bronze_balance_sheets(spark: SparkSession, data_dir: str) -> DataFram
 
 def upsert_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The price table after merging the staged writes, with what the merge did to each row."""
-    writes = read_table(spark, data_dir, "staged_prices")
-    return merge_writes(Store.from_export(spark, data_dir), PRICE_FEED, writes).drop(*LINEAGE)
+    return _after_merge(spark, data_dir, PRICE_FEED, "staged_prices")
 
 
 def upsert_balance_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The statement table after merging the staged writes, with what the merge did to each row."""
-    writes = read_table(spark, data_dir, "staged_balance_sheets")
-    return merge_writes(Store.from_export(spark, data_dir), STATEMENT_FEED, writes).drop(*LINEAGE)
+    return _after_merge(spark, data_dir, STATEMENT_FEED, "staged_balance_sheets")
 
 
 def sync_all(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """Jobs around the raw log: taking in landed files, archiving, and mining it for a new measure."""
 
+import hashlib
 import re
 from datetime import datetime
 
@@ -10,72 +11,74 @@ from quotelake import schemas
 from quotelake.feeds.records import last_valid
 from quotelake.feeds.responses import logged_payloads, with_status
 from quotelake.feeds.statements import statement_records
-from quotelake.functions.times import instant, utc_month
+from quotelake.functions.times import as_utc, utc_month
 from quotelake.operators.execution import cached, run_together
+from quotelake.sources.files import Folder
 from quotelake.sources.landing import read_landing
+from quotelake.sources.logs import is_before
 from quotelake.sources.store import Store
-from quotelake.sources.tables import Table
+from quotelake.streaming.runner import StreamJob, append_batch
 
+_LANDED_FILE = "batch_id bigint, path string"
+_RECEIPT = "id bigint, api_called string, ticker string, status string, json_length bigint"
 _LOG_MONTH = f"coalesce({utc_month('extracted_at')}, 'unknown')"
 
 
-def land_files(store: Store, folder: str) -> DataFrame:
-    """Append the documents of a landing folder to the raw log, unchanged.
+def land_files(store: Store, folder: str, files_per_batch: int = 100_000) -> DataFrame:
+    """Append the new documents of a landing folder to the raw log, unchanged.
 
-    A file that isn't one JSON object, or whose name doesn't follow the layout, is UNREADABLE and
-    is copied to `unreadable_files`. Returns one receipt per file, as stored in `landed_files`.
+    Progress is saved after each batch of files, and a file is opened by one run only. A file that
+    isn't one JSON object, or whose name doesn't follow the layout, is UNREADABLE and is copied to
+    `unreadable_files`. Returns a receipt for every file landed from this folder so far.
     """
+    name = hashlib.sha256(Folder(store.spark, folder).uri.encode()).hexdigest()[:16]
     unusable = "status = 'FAILED' OR id IS NULL OR api_called IS NULL OR ticker IS NULL"
-    documents = with_status(read_landing(store.spark, folder)).withColumn(
-        "status", F.expr(f"if({unusable}, 'UNREADABLE', status)")
+    documents = with_status(read_landing(store.spark, folder, files_per_batch)).withColumns(
+        {
+            "status": F.expr(f"if({unusable}, 'UNREADABLE', status)"),
+            "json_length": F.length("response_json").cast("long"),
+        }
     )
-    with cached(documents) as files:
-        readable = files.where("status != 'UNREADABLE'").dropDuplicates(["id"])
-        receipts = files.selectExpr(
-            "id AS response_id",
-            "api_called",
-            "ticker",
-            "status",
-            "CAST(length(response_json) AS BIGINT) AS json_length",
-        )
-        unreadable = files.where("status = 'UNREADABLE'")
-        store.raw_log.append_new(readable)
-        stored, _ = run_together(
-            store.spark,
-            lambda: store.publish("landed_files", receipts.hint("rebalance")),
-            lambda: store.publish("unreadable_files", unreadable.hint("rebalance")),
-        )
-    return stored
+    receipts = store.log(f"landed_files/{name}", f"{_LANDED_FILE}, {_RECEIPT}", ["batch_id", "path"])
+    unreadable = store.log(f"unreadable_files/{name}", f"{_LANDED_FILE}, response_json string", receipts.key)
 
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        # Spark reckons megabytes for opening a file, and would give a task only a few dozen of them.
+        with cached(batch.coalesce(store.spark.sparkContext.defaultParallelism)) as files:
+            store.raw_log.append_new(files.where("status != 'UNREADABLE'").dropDuplicates(["id"]))
+            run_together(
+                store.spark,
+                lambda: append_batch(receipts, files, batch_id),
+                lambda: append_batch(unreadable, files.where("status = 'UNREADABLE'"), batch_id),
+            )
 
-def archive_of(store: Store) -> Table:
-    """The responses that have left the live log, tightly compressed and filed by month."""
-    return store.table(
-        "bronze_archive", schemas.RAW_LOG, ["id"], partition=_LOG_MONTH, compression="zstd"
-    )
+    StreamJob(store, f"landing-{name}", documents, handle).catch_up()
+    return receipts.read().selectExpr("id AS response_id", "api_called", "ticker", "status", "json_length")
 
 
 def archive(store: Store, before: datetime) -> None:
-    """Move responses older than `before` to the archive. Those without a time stay live.
+    """Move the responses of the UTC days before that of `before` to the archive, tightly compressed.
 
-    Rows leave the live log only once each has been found in the archive with the same checksum.
+    Those without a time stay live, and no live body is rewritten. The days leave the live log only
+    once each of their rows has been found in the archive with the same checksum.
     """
-    log, archived = store.raw_log.read(), archive_of(store)
-    is_old = f"extracted_at < {instant(before)}"
-    archived.append_new(log.where(is_old))
+    log, day = store.raw_log, as_utc(before).date()
+    old = log.live().where(is_before(day))
+    pending = f"day >= '{log.archived_before()}' AND day < '{day}'"
+    uncopied = old.join(log.archive_files.read(pending), "id", "left_anti")
+    log.archive_files.append(uncopied.repartitionByRange("api_called", "extracted_at", "id"))
 
     checksum = ("id", "xxhash64(*) AS checksum")
-    copies = archived.read().where(is_old).selectExpr(*checksum)
-    lost = log.where(is_old).selectExpr(*checksum).join(copies, ["id", "checksum"], "left_anti")
-    if missing := lost.count():
+    copies = log.archive_files.read(pending).selectExpr(*checksum)
+    if missing := old.selectExpr(*checksum).join(copies, ["id", "checksum"], "left_anti").count():
         raise RuntimeError(f"{missing} responses aren't in the archive; the live log is unchanged.")
-    store.raw_log.replace(log.where(f"extracted_at IS NULL OR NOT {is_old}"))
+    log.hand_over(day)
 
 
 def manifest(store: Store) -> DataFrame:
     """What the archive and the live log hold, by feed and UTC month."""
-    archived = archive_of(store).read().selectExpr("'archive' AS tier", "*")
-    live = store.raw_log.read().selectExpr("'live' AS tier", "*")
+    archived = store.raw_log.archived().selectExpr("'archive' AS tier", "*")
+    live = store.raw_log.live().selectExpr("'live' AS tier", "*")
     return (
         archived.unionByName(live)
         .groupBy("tier", "api_called", F.expr(f"{_LOG_MONTH} AS log_month"))
@@ -99,7 +102,7 @@ def add_measure(store: Store, column: str, vendor_key: str) -> DataFrame:
     table, added = store.statements, {column: vendor_key}
     if not re.fullmatch(r"[a-z][a-z0-9_]*", column) or column in table.columns:
         raise ValueError(f"{column!r} is not a free, plain lower-case column name.")
-    payloads = logged_payloads(store.raw_log.read(only=[schemas.STATEMENT_FEED]))
+    payloads = logged_payloads(store.raw_log.read([schemas.STATEMENT_FEED]))
     logged = (
         last_valid(statement_records(payloads, added=added), schemas.STATEMENT_FEED, added)
         .join(store.stocks.read().selectExpr("ticker", "id AS stock_id"), "ticker")

@@ -1,5 +1,6 @@
 """The sync jobs, which load what the vendor sent for the stocks on the watchlist."""
 
+import math
 from collections.abc import Callable, Sequence
 from contextlib import suppress
 from datetime import datetime
@@ -9,13 +10,18 @@ from pyspark.sql import functions as F
 
 from quotelake.feeds.records import finished_tickers, last_outcomes
 from quotelake.operators.execution import run_together
+from quotelake.operators.sequences import numbered
 from quotelake.plans import gold
 from quotelake.plans.load import received, store_records
 from quotelake.schemas import FEEDS, PRICE_FEED
+from quotelake.sources.scratch import materialize, short_lived
 from quotelake.sources.store import Store
-from quotelake.sources.vendor import DEFAULT_PAUSE_SECONDS, Connection, call_vendor
+from quotelake.sources.vendor import ANSWERS, DEFAULT_PAUSE_SECONDS, Connection, call_vendor
 from quotelake.watchlist import schedule
 
+_CHUNK_SECONDS = 600
+_SHORTEST_CALL_SECONDS = 0.005
+
 
 def fetch(
     store: Store,
@@ -24,15 +30,31 @@ def fetch(
     feeds: Sequence[str] = FEEDS,
     pause_seconds: float = DEFAULT_PAUSE_SECONDS,
     lanes: int | None = None,
+    *,
+    job: str = "fetch",
+    calls_per_chunk: int | None = None,
 ) -> DataFrame:
     """Ask the vendor for each feed of the given stocks, by default all tracked ones.
 
+    Answers are stored a chunk at a time, by default every ten minutes of calling. If the last fetch
+    of the same `job` stopped, this one takes it up and makes only the calls that have no answer yet.
     Returns the answers and failures as stored in `vendor_answers`, so reading them makes no call.
     """
     if stocks is None:
         stocks = schedule.tracked(store.stocks.read())
     requests = stocks.select("ticker", F.explode(F.lit(list(feeds))).alias("api_called"))
-    return store.publish("vendor_answers", call_vendor(requests, connection, pause_seconds, lanes))
+    finished = f"vendor_answers/{job}/_finished"
+    run = f"{int(max(store.folder.names(finished), default=0)) + 1:06d}"
+    answers = store.log(f"vendor_answers/{job}/{run}", ANSWERS, requests.columns)
+    size = calls_per_chunk or math.ceil(_CHUNK_SECONDS / max(pause_seconds, _SHORTEST_CALL_SECONDS))
+
+    with short_lived(store.spark):
+        pending = materialize(numbered(requests.join(answers.read(), answers.key, "left_anti"), answers.key))
+        for done in range(0, pending.count(), size):
+            chunk = pending.where(F.col("position").between(done + 1, done + size))
+            answers.append(call_vendor(chunk, connection, pause_seconds, lanes))
+    store.folder.make(f"{finished}/{run}")
+    return answers.read().join(requests, answers.key, "left_semi")
 
 
 def as_responses(answers: DataFrame) -> DataFrame:

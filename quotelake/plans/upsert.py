@@ -1,34 +1,35 @@
-"""Merging rows into a fact table, rewriting only the years that they touch."""
+"""Merging rows into a fact table, rewriting only the partitions in which something changes."""
 
 from collections.abc import Collection
 
 from pyspark.sql import DataFrame
 
 from quotelake.operators.execution import run_together
-from quotelake.operators.merge import merge
+from quotelake.operators.merge import compare, overwrite
 from quotelake.operators.ranking import last_per_key
 from quotelake.operators.skew import join_lookup
 from quotelake.schemas import LINEAGE
-from quotelake.sources.scratch import Scratch
+from quotelake.sources.scratch import materialize, short_lived
 from quotelake.sources.store import Store
 from quotelake.sources.tables import Table
 
 
 def upsert(
     table: Table, changes: DataFrame, partitions: Collection[str], newer_only: bool = False
-) -> DataFrame | None:
-    """Merge changes, at most one per key, that all belong in `partitions`.
+) -> DataFrame:
+    """Merge changes, at most one per key, that all belong in `partitions`; return each one's `merge_result`.
 
     A change normally beats the stored row. With `newer_only`, a row that came from a later source
-    stays, so batches may arrive in any order. Returns the rewritten partitions as stored, with each
-    row's `merge_result`, or None if there were none.
+    stays, so batches may arrive in any order. The given partitions are read, but only those with a
+    row to write are published again.
     """
-    if not partitions:
-        return None
     values = [name for name in changes.columns if name not in (*table.key, *LINEAGE)]
-    version = LINEAGE if newer_only else ()
-    merged = merge(table.read(partitions), changes, table.key, values, version)
-    return table.replace_partitions(merged, partitions)
+    compared = compare(table.read(partitions), changes, table.key, values, LINEAGE if newer_only else ())
+    compared, changed = table.locate(compared, "must_be_written")
+    if changed:
+        merged = overwrite(table.read(changed), compared.where("must_be_written"), table.key)
+        table.replace_partitions(merged, changed)
+    return compared.select(*table.key, "merge_result")
 
 
 def last_writes(writes: DataFrame, key: Collection[str]) -> DataFrame:
@@ -37,7 +38,7 @@ def last_writes(writes: DataFrame, key: Collection[str]) -> DataFrame:
 
 
 def merge_writes(store: Store, feed: str, writes: DataFrame, newer_only: bool = False) -> DataFrame:
-    """Merge typed writes into a feed's facts, and return all facts with their `merge_result`.
+    """Merge typed writes into a feed's facts, and return each written key's `merge_result`.
 
     Writes for stocks that aren't on the watchlist go to `unknown_stock_writes/<feed>` instead.
     """
@@ -45,18 +46,19 @@ def merge_writes(store: Store, feed: str, writes: DataFrame, newer_only: bool =
     known = store.stocks.read().selectExpr("id AS stock_id")
 
     def merge_known() -> DataFrame:
-        years = table.partitions_of(writes)
         winners = last_writes(writes, table.key).join(known, "stock_id", "left_semi")
-        merged = upsert(table, winners, years, newer_only)
-        others = table.read(without=years).selectExpr("*", "'untouched' AS merge_result")
-        return others if merged is None else others.unionByName(merged)
+        return upsert(table, winners, table.partitions_of(writes), newer_only)
 
     def set_aside_unknown() -> None:
-        set_aside = store.table(f"unknown_stock_writes/{feed}", writes.schema, ["write_id"])
+        set_aside = store.log(f"unknown_stock_writes/{feed}", writes.schema, ["write_id"])
         unknown_ids = writes.select("stock_id").distinct().join(known, "stock_id", "left_anti")
         # Once written, the ids have a known size: if they are few, the writes aren't shuffled.
-        with Scratch(store.spark, "unknown") as scratch:
-            unknown = join_lookup(writes, scratch.keep(unknown_ids), ["stock_id"])
-            set_aside.append_new(unknown.distinct())
+        with short_lived(store.spark):
+            set_aside.append_new(join_lookup(writes, materialize(unknown_ids), ["stock_id"]).distinct())
 
     return run_together(store.spark, merge_known, set_aside_unknown)[0]
+
+
+def with_merge_results(table: Table, results: DataFrame) -> DataFrame:
+    """All rows of a table after a merge, with what that did to each."""
+    return table.read().join(results, table.key, "left").fillna("untouched", ["merge_result"])

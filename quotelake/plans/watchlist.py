@@ -7,14 +7,15 @@ from pyspark.sql import DataFrame
 from quotelake import schemas
 from quotelake.functions.times import as_utc
 from quotelake.operators.execution import run_together
+from quotelake.sources.logs import Log
 from quotelake.sources.store import Store
 from quotelake.sources.tables import Table
 from quotelake.watchlist import edits
 
 
-def refused_requests(store: Store) -> Table:
+def refused_requests(store: Store) -> Log:
     """The requests that were set aside for lack of a company name."""
-    return store.table("refused_requests", schemas.REQUESTS, ["request_id"])
+    return store.log("refused_requests", schemas.REQUESTS, ["request_id"])
 
 
 def apply_requests(store: Store, requests: DataFrame) -> None:
@@ -22,7 +23,7 @@ def apply_requests(store: Store, requests: DataFrame) -> None:
     run_together(
         store.spark,
         lambda: refused_requests(store).append_new(edits.refused(requests)),
-        lambda: store.stocks.replace(edits.apply_requests(store.stocks.read(), requests)),
+        lambda: _edit(store, requests),
     )
 
 
@@ -41,25 +42,32 @@ def untrack(store: Store, ticker: str) -> None:
 def purge(store: Store, requests: DataFrame) -> None:
     """Delete the stocks named in purge requests with all their facts. The raw log stays.
 
-    Facts go first, and only the years that hold any of them are rewritten. A published snapshot
-    keeps a purged stock until the next refresh.
+    Facts go first, and only the partitions that hold any of them are rewritten. A purged id is never
+    handed out again. A published snapshot keeps a purged stock until the next refresh.
     """
     stocks = store.stocks.read()
     doomed = edits.to_purge(stocks, requests)
 
     def delete_facts(table: Table) -> None:
-        years = table.partitions_of(table.read().join(doomed, "stock_id", "left_semi"))
-        if years:
-            table.replace_partitions(table.read(years).join(doomed, "stock_id", "left_anti"), years)
+        held = table.partitions_of(table.read().join(doomed, "stock_id", "left_semi"))
+        if held:
+            table.replace_partitions(table.read(held).join(doomed, "stock_id", "left_anti"), held)
 
     if not doomed.isEmpty():
         run_together(
-            store.spark, lambda: delete_facts(store.prices), lambda: delete_facts(store.statements)
+            store.spark,
+            lambda: delete_facts(store.prices),
+            lambda: delete_facts(store.statements),
+            lambda: store.purged_ids.append_new(doomed.toDF("id")),
         )
         store.stocks.replace(stocks.join(doomed.toDF("id"), "id", "left_anti"))
 
 
+def _edit(store: Store, requests: DataFrame) -> None:
+    store.stocks.replace(edits.apply_requests(store.stocks.read(), requests, store.purged_ids.read()))
+
+
 def _apply_one(store: Store, kind: str, ticker: str, name: str | None, at: datetime | None) -> None:
     request = (1, kind, ticker, name, as_utc(at or datetime.now(UTC)))
     requests = store.spark.createDataFrame([request], schemas.REQUESTS)
-    store.stocks.replace(edits.apply_requests(store.stocks.read(), requests))
+    _edit(store, requests)

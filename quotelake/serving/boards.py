@@ -7,7 +7,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotelake.schemas import BAR, BAR_DDL, PRICE_FEED
+from quotelake.operators.ranking import top_per_key
+from quotelake.schemas import BAR, BAR_DDL, DAILY_PRICES, PRICE_FEED
 from quotelake.serving import views
 from quotelake.watchlist.schedule import due, tracked
 
@@ -16,17 +17,26 @@ NEWEST_RESPONSES = 3
 NEWEST_PRICES = 6
 
 _HEAD = "section string, ticker string, row_rank int, company_name string"
+HIGHLIGHTS = f"section string, row_rank int, {DAILY_PRICES}"
 DASHBOARD = f"{_HEAD}, price_date date, {BAR_DDL}"
 LAYER_STATUS = f"{_HEAD}, log_id bigint, status string, price_date date, {BAR_DDL}"
 
 
-def dashboard(prices: DataFrame, stocks: DataFrame) -> DataFrame:
-    """The tracked `stocks`, their peak days (`max_days`) and their newest prices (`history`)."""
+def highlights(prices: DataFrame) -> DataFrame:
+    """The prices that a dashboard shows: each stock's peak day (`max_days`) and newest rows (`history`)."""
+    peaks = top_per_key(prices, ["stock_id"], [F.desc("high_price"), "price_date"], 1, "row_rank")
+    newest = top_per_key(prices, ["stock_id"], [F.desc("price_date")], HISTORY_ROWS, "row_rank")
+    return peaks.selectExpr("*", "'max_days' AS section").union(newest.selectExpr("*", "'history'"))
+
+
+def dashboard(shown: DataFrame, stocks: DataFrame) -> DataFrame:
+    """The tracked `stocks`, and the `highlights` of their prices."""
+    named = views.with_stock(shown, tracked(stocks)).drop("company_name")
     return _stack(
         ["company_name", "price_date", *BAR],
         stocks=tracked(stocks).select("ticker", "company_name"),
-        max_days=views.peak_days(prices, stocks),
-        history=views.recent_prices(prices, stocks, HISTORY_ROWS),
+        max_days=named.where("section = 'max_days'").drop("open_price", "low_price"),
+        history=named.where("section = 'history'"),
     )
 
 

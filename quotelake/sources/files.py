@@ -1,7 +1,18 @@
 """Folder listings and marker files, on whatever file system Spark is configured to reach."""
 
 from pyarrow import fs
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+# By default a file stream skips files that are a week older than the newest one it has seen.
+ANY_FILE_AGE = {"maxFileAge": "36500d"}
+
+
+def read_parquet(spark: SparkSession, schema: StructType, paths: list[str]) -> DataFrame:
+    """The rows at any number of paths, which are none without a path."""
+    if paths:
+        return spark.read.schema(schema).parquet(*paths)
+    return spark.range(1).selectExpr(*(f"CAST(NULL AS {f.dataType.simpleString()}) AS {f.name}" for f in schema)).limit(0)
 
 
 def task_file_system(uri: str) -> tuple[fs.FileSystem, str]:

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotelake.functions.text import upper_case
-from quotelake.sources.files import Folder, task_file_system
+from quotelake.sources.files import ANY_FILE_AGE, Folder, task_file_system
 
 FILES_PER_SHARD = 10_000
 
@@ -67,15 +67,16 @@ def write_landing(responses: DataFrame, folder: str) -> int:
     return write_files(files, folder)
 
 
-def read_landing(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per file, in the raw log's columns but without a status, plus the file's `path`.
+def read_landing(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
+    """A stream of one row per file, in the raw log's columns but without a status, plus its `path`.
 
     The file's modification time stands in for the time of the call. `id` is null for a file whose
     name doesn't follow the layout.
     """
     files = (
-        spark.read.schema("response_json string")
-        .options(wholetext=True, recursiveFileLookup=True)
+        spark.readStream.schema("response_json string")
+        .options(wholetext=True, recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch)
+        .options(**ANY_FILE_AGE)
         .format("text")
         .load(folder)
         .selectExpr(
@@ -85,13 +86,11 @@ def read_landing(spark: SparkSession, folder: str) -> DataFrame:
             "_metadata.file_modification_time AS extracted_at",
         )
     )
-    # Spark reckons megabytes for opening a file, and so gives a task only a few dozen of them.
-    tasks = max(files.rdd.getNumPartitions() // 100, spark.sparkContext.defaultParallelism)
     response_id, feed, ticker = (
         f"regexp_extract(replace(path, '{_CONTINUED}'), r'{_FILE_NAME}', {group})"
         for group in (1, 2, 3)
     )
-    return files.coalesce(tasks).selectExpr(
+    return files.selectExpr(
         f"try_cast({response_id} AS BIGINT) AS id",
         f"try_url_decode({feed}) AS api_called",
         f"{upper_case(f'try_url_decode({ticker})')} AS ticker",

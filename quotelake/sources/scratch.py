@@ -3,23 +3,27 @@
 Intermediate results are written there as Parquet, which cuts lineage and outlives any executor.
 """
 
+import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from quotelake.sources.files import Folder
 
+_current: ContextVar["Scratch | None"] = ContextVar("scratch", default=None)
 
-def _shared_root(spark: SparkSession) -> str:
+
+def shared_root(spark: SparkSession) -> str:
+    """The cluster's checkpoint folder. Only a local session may do without one."""
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if root:
-        return root
-    if not context.master.startswith("local"):
+    if not root and not re.fullmatch(r"local(\[.*\])?", context.master):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="quotelake-"))
-    return context.getCheckpointDir()
+    return root or f"file:{tempfile.gettempdir()}"
 
 
 class Scratch(Folder):
@@ -30,7 +34,7 @@ class Scratch(Folder):
 
     def __init__(self, spark: SparkSession, purpose: str):
         name = f"quotelake-{purpose}-{uuid.uuid4().hex}"
-        super().__init__(spark, f"{_shared_root(spark).rstrip('/')}/{name}")
+        super().__init__(spark, f"{shared_root(spark).rstrip('/')}/{name}")
         self.make()
         self._fs.deleteOnExit(self._root)
 
@@ -38,7 +42,7 @@ class Scratch(Folder):
         """Compute the rows once, and return them as a table in this folder."""
         path = f"{self.path}/{uuid.uuid4().hex}"
         rows.write.parquet(path)
-        return self.spark.read.schema(rows.schema).parquet(path)
+        return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
     def __enter__(self) -> "Scratch":
         return self
@@ -49,5 +53,16 @@ class Scratch(Folder):
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute the rows once, and keep them for as long as the application runs."""
-    return Scratch(rows.sparkSession, "rows").keep(rows)
+    """Compute the rows once. They last until the enclosing `short_lived` block ends, or the application."""
+    return (_current.get() or Scratch(rows.sparkSession, "rows")).keep(rows)
+
+
+@contextmanager
+def short_lived(spark: SparkSession) -> Iterator[None]:
+    """Remove whatever is materialized within this block when it ends."""
+    with Scratch(spark, "rows") as scratch:
+        token = _current.set(scratch)
+        try:
+            yield
+        finally:
+            _current.reset(token)

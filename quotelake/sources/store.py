@@ -1,17 +1,21 @@
 """The store: the raw log (bronze), the watchlist and facts (silver) and the snapshots (gold)."""
 
 from collections.abc import Sequence
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from quotelake import schemas
 from quotelake.sources.files import Folder
+from quotelake.sources.logs import Log, RawLog
 from quotelake.sources.scratch import Scratch
-from quotelake.sources.tables import Table
+from quotelake.sources.tables import FactTable, Table
 
-_ORIGIN = "_origin"
+DEFAULT_BUCKETS = 2
+
+_BUCKETS = "_buckets"
+_EXPORT = "_export"
 _ADDED_MEASURES = "_added_measures"
 
 
@@ -22,69 +26,82 @@ class Store:
         self.spark = spark
         self.folder = Folder(spark, location)
         self.location = self.folder.path
-        self._origin = None
-        if self.folder.has(_ORIGIN):
-            self._origin = Folder(spark, self.folder.read_text(_ORIGIN))
+        self.buckets = int(self._setting(_BUCKETS) or DEFAULT_BUCKETS)
+        self._export = self._setting(_EXPORT)
 
     @classmethod
-    def from_export(cls, spark: SparkSession, data_dir: str, location: str | None = None) -> "Store":
-        """Start a store from exported tables, which are read in place and never changed.
+    def create(cls, spark: SparkSession, location: str | None = None, buckets: int = DEFAULT_BUCKETS) -> "Store":
+        """Start an empty store. Without a location, it lives in scratch space until the application ends.
 
-        Without a location, the store lives in scratch space until the application ends.
+        Facts are split into `buckets` by stock, for good. A change rewrites one period of one bucket,
+        so choose as many as keep a month of a bucket's prices within a few hundred megabytes.
         """
+        if buckets < 1:
+            raise ValueError("There must be at least one bucket.")
         folder = Folder(spark, location) if location else Scratch(spark, "store")
         if folder.names():
             raise FileExistsError(f"{folder.path} isn't empty.")
-        folder.create_text(_ORIGIN, Folder(spark, data_dir).uri)
+        folder.create_text(_BUCKETS, str(buckets))
         return cls(spark, folder.path)
 
     @classmethod
-    def temporary(cls, spark: SparkSession) -> "Store":
-        """An empty store that lives in scratch space until the application ends."""
-        return cls(spark, Scratch(spark, "store").path)
-
-    def table(
-        self, name: str, schema: StructType | str, key: Sequence[str] = (), **layout
-    ) -> Table:
-        """Any table of the store. Jobs declare the tables that only they use with this."""
+    def from_export(
+        cls, spark: SparkSession, data_dir: str, location: str | None = None, buckets: int = DEFAULT_BUCKETS
+    ) -> "Store":
+        """Create a store that starts from exported tables, which are read in place and never changed."""
+        empty = cls.create(spark, location, buckets)
+        empty.folder.create_text(_EXPORT, Folder(spark, data_dir).uri)
+        return cls(spark, empty.location)
+
+    def table(self, name: str, schema: StructType | str, key: Sequence[str] = (), **layout) -> Table:
+        """Any published table of the store. Jobs declare the tables that only they use with this."""
         return Table(self.spark, f"{self.location}/{name}", schema, key, **layout)
 
+    def fact_table(self, name: str, schema: str, key: Sequence[str], period: str) -> FactTable:
+        """A table whose key starts with the stock and a date."""
+        layout = {"dated_by": key[1], "period": period, "buckets": self.buckets, "export": self._exported(name)}
+        return FactTable(self.spark, f"{self.location}/{name}", schema, key, **layout)
+
+    def log(self, name: str, schema: StructType | str, key: Sequence[str], **layout) -> Log:
+        """Any table of the store that only grows."""
+        return Log(self.spark, f"{self.location}/{name}", schema, key, **layout)
+
     def publish(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a result table, and return it as stored."""
         return self.table(name, rows.schema).replace(rows)
 
-    def _inherited(self, name: str, schema: str, key: Sequence[str], **layout) -> Table:
-        if self._origin and self._origin.has(f"{name}.parquet"):
-            layout["origin"] = f"{self._origin.path}/{name}.parquet"
-        return self.table(name, schema, key, **layout)
+    def _setting(self, name: str) -> str | None:
+        return self.folder.read_text(name) if self.folder.has(name) else None
+
+    def _exported(self, name: str) -> str | None:
+        is_exported = self._export and Folder(self.spark, self._export).has(f"{name}.parquet")
+        return f"{self._export}/{name}.parquet" if is_exported else None
 
     @cached_property
-    def raw_log(self) -> Table:
-        by_feed = f"if(api_called IN {schemas.FEEDS}, api_called, 'other')"
-        return self._inherited("bronze_api_responses", schemas.RAW_LOG, ["id"], partition=by_feed)
+    def raw_log(self) -> RawLog:
+        files = partial(self.log, schema=schemas.RAW_LOG, key=["id"], partitions=RawLog.PARTITIONS)
+        name = "bronze_api_responses"
+        return RawLog(files(name), files("bronze_archive", compression="zstd"), self._exported(name))
 
     @cached_property
     def stocks(self) -> Table:
-        return self._inherited("dim_stocks", schemas.STOCKS, ["id"])
+        return self.table("dim_stocks", schemas.STOCKS, ["id"], export=self._exported("dim_stocks"))
 
     @cached_property
-    def prices(self) -> Table:
-        return self._inherited(
-            "fact_daily_prices",
-            f"{schemas.DAILY_PRICES}, {schemas.LINEAGE_DDL}",
-            schemas.PRICE_KEY,
-            by_year_of="price_date",
-        )
+    def purged_ids(self) -> Log:
+        """The ids of deleted stocks, which are never handed out again."""
+        return self.log("purged_stock_ids", "id bigint", ["id"])
+
+    @cached_property
+    def prices(self) -> FactTable:
+        schema = f"{schemas.DAILY_PRICES}, {schemas.LINEAGE_DDL}"
+        return self.fact_table("fact_daily_prices", schema, schemas.PRICE_KEY, "month")
 
     @property
-    def statements(self) -> Table:
+    def statements(self) -> FactTable:
         added = "".join(f"{name} bigint, " for name in self.added_measures())
-        return self._inherited(
-            "fact_balance_sheets",
-            f"{schemas.STATEMENTS}, {added}{schemas.LINEAGE_DDL}",
-            schemas.STATEMENT_KEY,
-            by_year_of="fiscal_date_ending",
-        )
+        schema = f"{schemas.STATEMENTS}, {added}{schemas.LINEAGE_DDL}"
+        return self.fact_table("fact_balance_sheets", schema, schemas.STATEMENT_KEY, "year")
 
     @cached_property
     def gold_prices(self) -> Table:
@@ -96,18 +113,22 @@ class Store:
             "gold_latest_balance_sheets", schemas.GOLD_STATEMENTS, ["stock_id", "period_type"]
         )
 
-    def facts(self, feed: str) -> Table:
+    def facts(self, feed: str) -> FactTable:
         """The fact table that a feed loads."""
         return self.prices if feed == schemas.PRICE_FEED else self.statements
 
-    def quarantine(self, feed: str) -> Table:
-        """The rejected records of one feed."""
-        return self.table(f"quarantine/{feed}", schemas.QUARANTINE, ["response_id", "entry_key"])
+    def quarantine(self, feed: str) -> Log:
+        """The rejected records of one feed. Loads append to the folder that the last replay published."""
+        folder = self.rebuilt_quarantine(feed).version() or "initial"
+        return self.log(f"quarantine/{feed}/{folder}", schemas.QUARANTINE, ["response_id", "entry_key"])
+
+    def rebuilt_quarantine(self, feed: str) -> Table:
+        """Where a replay publishes a feed's quarantine anew."""
+        return self.table(f"quarantine/{feed}", schemas.QUARANTINE)
 
     def core_tables(self) -> list[Table]:
-        """The tables that the loads and syncs write."""
-        layers = [self.raw_log, self.stocks, self.prices, self.statements]
-        return [*layers, *map(self.quarantine, schemas.FEEDS), self.gold_prices, self.gold_statements]
+        """The watchlist, the facts and the snapshots."""
+        return [self.stocks, self.prices, self.statements, self.gold_prices, self.gold_statements]
 
     def added_measures(self) -> dict[str, str]:
         """Column and vendor key of each measure added to the statement table after the fact."""

@@ -1,35 +1,37 @@
-"""Parquet tables that readers always see whole.
+"""Parquet tables that are published whole, or a few whole partitions at a time.
 
-Spark can't overwrite files that it is reading, and an overwrite that stops midway loses rows. So
-every write goes to a new numbered folder and counts once Spark has put its `_SUCCESS` marker there:
+Spark can't overwrite files that it is reading, and an overwrite that stops midway loses rows. So each
+publication is a new numbered folder, which counts once Spark has put its `_SUCCESS` marker there:
 
-    000001-full/             the whole table
-    000002-patch/part=2024/  replaces the partitions that it holds
-    000003-append/           adds rows
+    000001-table/                           the whole table
+    000002-partitions/part=2024-01-01_3/    the partitions that it holds
 
-Nothing is changed in place or deleted. A table has one writer at a time.
+A partition is read from its newest publication alone. Nothing is changed in place or deleted, and a
+table has one writer at a time.
 """
 
 import copy
 import re
-from collections.abc import Collection, Iterator, Sequence
-from itertools import dropwhile
+from collections.abc import Callable, Collection, Sequence
+from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from quotelake.sources.files import Folder
+from quotelake.operators.execution import spread
+from quotelake.sources.files import Folder, read_parquet
+from quotelake.sources.scratch import materialize
 
-_VERSION = re.compile(r"(\d+)-(full|patch|append)")
+_PUBLICATION = re.compile(r"\d+-(table|partitions)")
+_BUILT_FROM = "_built_from"
 
 
 class Table:
     """A table at `path` whose rows are unique by `key`.
 
-    `partition` is a SQL expression with a few plain values; `by_year_of` instead names a date
-    column. `origin` is an existing Parquet table, never written to, that supplies the rows not yet
-    replaced.
+    `partition` is a SQL expression with plain text values. `export` is an existing Parquet table,
+    never written to, that stands in for the first publication.
     """
 
     def __init__(
@@ -40,18 +42,15 @@ class Table:
         key: Sequence[str] = (),
         *,
         partition: str | None = None,
-        by_year_of: str | None = None,
-        origin: str | None = None,
-        compression: str = "snappy",
+        export: str | None = None,
     ):
         self.spark = spark
         self.folder = Folder(spark, path)
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.key = list(key)
-        self.partition = f"year({by_year_of})" if by_year_of else partition
-        self.by_year_of = by_year_of
-        self.origin = origin
-        self.compression = compression
+        self.partition = partition
+        self.export = export
+        self._held: dict[str, list[str]] = {}
 
     @property
     def columns(self) -> list[str]:
@@ -63,139 +62,150 @@ class Table:
         other.schema = schema
         return other
 
-    def read(
-        self, only: Collection[str] | None = None, without: Collection[str] = ()
-    ) -> DataFrame:
-        """The current rows, optionally of some partitions. Later writes don't change the result."""
-        if only is not None and not only:
-            return self._scan([])
-        paths, replaced, origin = [], set(without), self.origin
-        for version, kind in self._live_versions():
-            held = self._partition_folders(version)
-            paths += [
-                path
-                for value, path in held.items()
-                if value not in replaced and (only is None or value in only)
-            ]
-            if kind == "patch":
-                replaced.update(held)
-            if kind == "full":
-                origin = None
-        if origin is None or (only is not None and replaced.issuperset(only)):
-            return self._scan(paths)
-        inherited = self._scan([origin])
-        if only is not None:
-            inherited = inherited.where(self._lies_in(set(only) - replaced))
-        elif replaced:
-            inherited = inherited.where(f"NOT ({self._lies_in(replaced)})")
-        return inherited.unionByName(self._scan(paths)) if paths else inherited
-
-    def read_appends(self) -> DataFrame:
-        """Appended rows as a stream. An append that stopped and was redone may repeat rows."""
-        self.folder.make()
-        reader = self.spark.readStream.schema(self.schema).option("recursiveFileLookup", True)
-        return reader.parquet(f"{self.folder.path}/*-append")
+    def publications(self) -> list[str]:
+        """The finished publications, from the last one of the whole table on."""
+        found = []
+        for name in reversed(self._folders()):
+            if name not in self._held and "_SUCCESS" in (inside := self.folder.names(name)):
+                self._held[name] = [part.removeprefix("part=") for part in inside if part.startswith("part=")]
+            if name in self._held:
+                found.insert(0, name)
+                if name.endswith("table"):
+                    break
+        return found
 
     def exists(self) -> bool:
-        """Whether the table has an origin or a finished write."""
-        return self.origin is not None or any(self._live_versions())
+        return self.export is not None or bool(self.publications())
+
+    def read(self, only: Collection[str] | None = None) -> DataFrame:
+        """The current rows, optionally of some partitions. Later publications don't change the result."""
+        if only is None:
+            return self._read(lambda partition: True, "true")
+        return self._read(set(only).__contains__, self.lies_in(set(only) - self._newest().keys()))
+
+    def lies_in(self, partitions: Collection[str]) -> str:
+        """SQL that is true for the rows of these partitions."""
+        return _is_among(self.partition, partitions)
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions in which these rows belong."""
         return rows.agg(F.collect_set(F.expr(self.partition)).cast("array<string>")).first()[0]
 
-    def replace(self, rows: DataFrame) -> DataFrame:
-        """Make these rows the whole table, and return them as stored."""
-        return self._write(rows.selectExpr(*self.columns), "full")
-
-    def replace_partitions(self, rows: DataFrame, partitions: Collection[str]) -> DataFrame:
-        """Make these rows the content of the given partitions, and return them as stored.
-
-        Columns beyond the table's own are kept in the returned rows, but `read` doesn't show them.
-        """
-        return self._write(rows, "patch", partitions)
+    def locate(self, rows: DataFrame, condition: str = "true") -> tuple[DataFrame, list[str]]:
+        """Compute rows once, and give them with the partitions of those that meet the condition."""
+        seen = Observation()
+        partitions = f"concat_ws(' ', collect_set(if({condition}, string({self.partition}), NULL))) AS names"
+        return materialize(rows.observe(seen, F.expr(partitions))), seen.get["names"].split()
 
-    def append_new(self, rows: DataFrame, id_range: Sequence[int | None] | None = None) -> None:
-        """Add the rows whose key isn't stored yet, so that repeating an append adds nothing.
+    def replace(self, rows: DataFrame, built_from: str | None = None) -> DataFrame:
+        """Make these rows the whole table, and return them as stored.
 
-        Keys start with an id that rises over time. Only stored keys in the batch's `id_range` are
-        compared, which lets Parquet statistics skip almost all of a long log. The range is looked
-        up unless it is given.
+        A derived table names the `version` of its source in `built_from`.
         """
-        if self.exists():
-            id_column = self.key[0]
-            least, greatest = id_range or rows.agg(F.min(id_column), F.max(id_column)).first()
-            if least is None:
-                return
-            stored = self.read().where(f"{id_column} BETWEEN {least}L AND {greatest}L")
-            rows = rows.join(stored, self.key, "left_anti")
-        self._write(rows.selectExpr(*self.columns), "append")
-
-    def compact(self) -> None:
-        """Rewrite patches and appends as one version, so that readers list and open fewer files."""
-        if len(list(self._live_versions())) > 1:
-            self.replace(self.read().repartitionByRange(*self.key))
-
-    def superseded(self) -> list[str]:
-        """Folders that no new reader uses, for a retention job to remove once old readers end."""
-        live, replaced, unused = dict(self._live_versions()), set(), []
-        # A folder newer than every finished one may still be being written.
-        for version in dropwhile(lambda name: name not in live, (match[0] for match in self._versions())):
-            if version not in live:
-                unused.append(f"{self.folder.path}/{version}")
-                continue
-            held = self._partition_folders(version)
-            unused += [path for value, path in held.items() if value in replaced]
-            if live[version] == "patch":
-                replaced.update(held)
-        return sorted(unused)
-
-    def _lies_in(self, partitions: Collection[str]) -> str:
-        """Years are tested as date ranges, which reach the Parquet reader as `year()` doesn't."""
-        test = f"{self.partition} = '{{0}}'"
-        if self.by_year_of:
-            test = f"{self.by_year_of} BETWEEN make_date({{0}}, 1, 1) AND make_date({{0}}, 12, 31)"
-        return " OR ".join(map(test.format, sorted(partitions)))
-
-    def _versions(self) -> list[re.Match]:
-        """Every version folder, finished or not, newest first."""
-        matches = filter(None, map(_VERSION.fullmatch, self.folder.names()))
-        return sorted(matches, key=lambda match: int(match[1]), reverse=True)
-
-    def _live_versions(self) -> Iterator[tuple[str, str]]:
-        """Name and kind of the finished versions, from the newest back to the last full one."""
-        for match in self._versions():
-            if self.folder.has(f"{match[0]}/_SUCCESS"):
-                yield match[0], match[2]
-                if match[2] == "full":
-                    return
-
-    def _partition_folders(self, version: str) -> dict[str, str]:
-        path = f"{self.folder.path}/{version}"
-        if self.partition is None:
-            return {"": path}
-        names = [name for name in self.folder.names(version) if name.startswith("part=")]
-        return {name.removeprefix("part="): f"{path}/{name}" for name in names}
-
-    def _scan(self, paths: list[str], schema: StructType | None = None) -> DataFrame:
-        reader = self.spark.read.schema(schema or self.schema).option("recursiveFileLookup", True)
-        if paths:
-            return reader.parquet(*paths)
-        nulls = [f"CAST(NULL AS {f.dataType.simpleString()}) AS {f.name}" for f in self.schema]
-        return self.spark.range(1).selectExpr(*nulls).limit(0)
-
-    def _write(self, rows: DataFrame, kind: str, partitions: Collection[str] = ()) -> DataFrame:
-        versions = self._versions()
-        version = f"{int(versions[0][1]) + 1 if versions else 1:06d}-{kind}"
-        # A replaced partition that ends up without rows still needs its folder.
-        for value in partitions:
-            self.folder.make(f"{version}/part={value}")
-        if self.partition is None:
-            writer = rows.write
-        else:
-            clustered = rows.withColumn("part", F.expr(self.partition))
+        self._write(rows, "table", (), built_from)
+        return self.read()
+
+    def replace_partitions(
+        self, rows: DataFrame, partitions: Collection[str], built_from: str | None = None
+    ) -> None:
+        """Make these rows the content of the given partitions, all at once."""
+        self._write(rows, "partitions", partitions, built_from)
+
+    def version(self) -> str:
+        """The name of the newest publication, which is empty before the first."""
+        return "".join(self.publications()[-1:])
+
+    def changed_since(self, derived: "Table") -> set[str] | None:
+        """The partitions published since a table was built from this one, or None for all of them."""
+        note = f"{derived.version()}/{_BUILT_FROM}"
+        if not derived.folder.has(note):
+            return None
+        version, names = derived.folder.read_text(note), self.publications()
+        later = names[names.index(version) + 1 :] if version in names else names
+        if any(name.endswith("table") for name in later):
+            return None
+        return {partition for name in later for partition in self._held[name]}
+
+    def unused_folders(self) -> list[str]:
+        """The folders from before the last publication of the whole table, which no new reader opens."""
+        folders, current = self._folders(), self.publications()
+        return [f"{self.folder.path}/{name}" for name in folders[: folders.index(current[0])]] if current else []
+
+    def _folders(self) -> list[str]:
+        return sorted(filter(_PUBLICATION.fullmatch, self.folder.names()), key=_number)
+
+    def _newest(self) -> dict[str, str]:
+        return {partition: name for name in self.publications() for partition in self._held[name]}
+
+    def _read(self, is_wanted: Callable[[str], bool], from_export: str) -> DataFrame:
+        names = self.publications()
+        newest = {partition: name for name in names for partition in self._held[name]}
+        chosen = [f"{name}/part={partition}" for partition, name in newest.items() if is_wanted(partition)]
+        paths = [f"{self.folder.path}/{name}" for name in (chosen if self.partition else names)]
+        if self.export is None or (names and names[0].endswith("table")):
+            return read_parquet(self.spark, self.schema, paths)
+        exported = read_parquet(self.spark, self.schema, [self.export])
+        exported = exported.where(f"{from_export} AND NOT {_is_among(self.partition, newest)}")
+        return exported.unionByName(read_parquet(self.spark, self.schema, paths)) if paths else exported
+
+    def _clustered(self, rows: DataFrame) -> DataFrame:
+        return rows.hint("rebalance", "part")
+
+    def _write(self, rows: DataFrame, kind: str, partitions: Collection[str], built_from: str | None) -> None:
+        name = f"{max(map(_number, self._folders()), default=0) + 1:06d}-{kind}"
+        if built_from is not None:
+            self.folder.create_text(f"{name}/{_BUILT_FROM}", built_from)
+        # A partition that ends up without rows still needs its folder.
+        for partition in partitions:
+            self.folder.make(f"{name}/part={partition}")
+        rows = rows.selectExpr(*self.columns)
+        writer = rows.write
+        if self.partition:
+            clustered = self._clustered(rows.withColumn("part", F.expr(self.partition)))
             writer = clustered.sortWithinPartitions("part", *self.key).write.partitionBy("part")
-        path = f"{self.folder.path}/{version}"
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.parquet(path, mode="append", compression=self.compression)
-        return self._scan([path], rows.schema)
+        writer.parquet(f"{self.folder.path}/{name}", mode="append")
+
+
+class FactTable(Table):
+    """Rows of stocks, partitioned by the `period` (month or year) of a date and a hash bucket of the stock.
+
+    A partition is named by the period's first day and the bucket. One task writes it, so `buckets`
+    should grow with the number of stocks.
+    """
+
+    def __init__(self, *table, dated_by: str, period: str, buckets: int, export: str | None = None):
+        self.dated_by = dated_by
+        self.bucket = f"pmod(xxhash64(stock_id), {buckets})"
+        super().__init__(*table, partition=f"concat(trunc({dated_by}, '{period}'), '_', {self.bucket})", export=export)
+
+    @staticmethod
+    def buckets_of(partitions: Collection[str]) -> set[str]:
+        return {partition.split("_")[1] for partition in partitions}
+
+    def read_buckets(self, buckets: Collection[str]) -> DataFrame:
+        """The whole histories of the stocks in some buckets."""
+        return self._read(lambda partition: partition.split("_")[1] in buckets, _is_among(self.bucket, buckets))
+
+    def read_since(self, day: date) -> DataFrame:
+        """The rows from a day on."""
+        since = f"{self.dated_by} >= DATE '{day}'"
+        first = max((partition[:10] for partition in self._newest() if partition[:10] <= str(day)), default="")
+        return self._read(lambda partition: partition >= first, "true").where(since)
+
+    def lies_in(self, partitions: Collection[str]) -> str:
+        """The plain bound on the date reaches the Parquet reader, as the partition's expression doesn't."""
+        if not partitions:
+            return "false"
+        return f"({self.dated_by} >= DATE '{min(partitions).split('_')[0]}' AND {super().lies_in(partitions)})"
+
+    def _clustered(self, rows: DataFrame) -> DataFrame:
+        return spread(rows, "part")
+
+
+def _number(publication: str) -> int:
+    return int(publication.split("-")[0])
+
+
+def _is_among(expression: str | None, values: Collection[str]) -> str:
+    return f"(string({expression}) IN ({', '.join(map(repr, sorted(values)))}))" if values else "false"

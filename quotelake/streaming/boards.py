@@ -1,17 +1,20 @@
 """Republishing the two live views after each batch, or on demand."""
 
+from collections.abc import Collection
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from quotelake import schemas
 from quotelake.operators.execution import run_together
 from quotelake.plans.upsert import merge_writes
 from quotelake.serving import boards
 from quotelake.serving.views import newest_calls
+from quotelake.sources.scratch import short_lived
 from quotelake.sources.store import Store
-from quotelake.sources.tables import Table
-from quotelake.streaming.ingest import BatchLoader
+from quotelake.sources.tables import FactTable, Table
+from quotelake.streaming.ingest import load_batch
 from quotelake.streaming.runner import StreamJob
 
 
@@ -20,16 +23,37 @@ def dashboard_table(store: Store) -> Table:
 
 
 def refresh_dashboard(store: Store) -> None:
-    """Publish the dashboard from the stored tables, as is also needed after a watchlist edit."""
-    board = boards.dashboard(store.prices.read(), store.stocks.read())
-    dashboard_table(store).replace(boards.with_json(board))
+    """Publish the dashboard from the stored tables, as is also needed after a watchlist edit.
 
+    The few prices that it shows are kept in a table of their own, which is advanced by the partitions
+    published since.
+    """
+    prices = store.prices
+    shown = store.table("dashboard_prices", boards.HIGHLIGHTS, ["stock_id"], partition=prices.bucket)
+    version, changed = prices.version(), prices.changed_since(shown)
+    if changed is None:
+        shown.replace(boards.highlights(prices.read()), version)
+    elif changed:
+        buckets = prices.buckets_of(changed)
+        with short_lived(store.spark):
+            candidates = _candidates(prices, changed, shown)
+            shown.replace_partitions(boards.highlights(candidates), buckets, version)
+    dashboard_table(store).replace(boards.with_json(boards.dashboard(shown.read(), store.stocks.read())))
+
+
+def _candidates(prices: FactTable, changed: Collection[str], shown: Table) -> DataFrame:
+    """The changed partitions and what was shown before. Only a lowered peak needs a stock's history."""
+    columns = [*prices.key, *schemas.BAR]
+    before, fresh = shown.read(prices.buckets_of(changed)), prices.read(changed).select(columns)
+    peaks = before.where("section = 'max_days'").selectExpr(*prices.key, "high_price AS peak")
+    lowered, buckets = shown.locate(peaks.join(fresh, prices.key).where("high_price < peak").select("stock_id"))
+    histories = prices.read_buckets(buckets).join(lowered, "stock_id", "left_semi")
+    older = before.select(columns).union(histories.select(columns)).where(f"NOT {prices.lies_in(changed)}")
+    return fresh.union(older.distinct())
 
-def dashboard_stream(store: Store, writes: DataFrame) -> StreamJob:
-    """The job that merges typed price writes and republishes the dashboard.
 
-    Peaks are recomputed rather than kept as a running maximum, since a correction can lower a high.
-    """
+def dashboard_stream(store: Store, writes: DataFrame) -> StreamJob:
+    """The job that merges typed price writes and republishes the dashboard."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         merge_writes(store, schemas.PRICE_FEED, batch, newer_only=True)
@@ -55,9 +79,18 @@ def _with_newest_of(store: Store, log_rows: DataFrame) -> DataFrame:
     return newest_calls(_seen_calls(store).read().unionByName(fresh).distinct(), limit)
 
 
+def _recent_prices(store: Store) -> DataFrame:
+    """Prices that include the newest few. Those of a current snapshot bound how far back these lie."""
+    if store.prices.changed_since(store.gold_prices) == set():
+        newest = store.gold_prices.read().orderBy(F.desc("price_date")).take(boards.NEWEST_PRICES)
+        if len(newest) == boards.NEWEST_PRICES:
+            return store.prices.read_since(newest[-1].price_date)
+    return store.prices.read()
+
+
 def _publish_layer_status(store: Store, calls: DataFrame, run_at: datetime | None) -> None:
-    tables = (table.read() for table in (store.prices, store.stocks, store.gold_prices))
-    board = boards.layer_status(calls, *tables, run_at or datetime.now(UTC))
+    snapshot, stocks = store.gold_prices.read(), store.stocks.read()
+    board = boards.layer_status(calls, _recent_prices(store), stocks, snapshot, run_at or datetime.now(UTC))
     layer_status_table(store).replace(boards.with_json(board))
 
 
@@ -68,12 +101,12 @@ def refresh_layer_status(store: Store, run_at: datetime | None = None) -> None:
 
 def layer_status_stream(store: Store, log_rows: DataFrame, run_at: datetime | None = None) -> StreamJob:
     """The job that loads price responses and republishes the view of all layers."""
-    load_prices, seen = BatchLoader(store, [schemas.PRICE_FEED]), _seen_calls(store)
+    seen = _seen_calls(store)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         run_together(
             store.spark,
-            lambda: load_prices(batch, batch_id),
+            lambda: load_batch(store, batch, [schemas.PRICE_FEED]),
             lambda: seen.replace(_with_newest_of(store, batch)),
         )
         _publish_layer_status(store, seen.read(), run_at)

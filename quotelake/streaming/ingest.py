@@ -16,33 +16,21 @@ from quotelake.streaming.runner import StreamJob
 _REFRESHES = {PRICE_FEED: gold.refresh_prices, STATEMENT_FEED: gold.refresh_statements}
 
 
-class BatchLoader:
-    """Loads batches of raw log rows, and republishes those feeds' snapshots after each.
+def load_batch(store: Store, log_rows: DataFrame, feeds: Sequence[str] = FEEDS) -> None:
+    """Load rows of the raw log, and advance those feeds' snapshots.
 
-    A fact from a later call stays, whenever that call arrived. Other jobs may have changed the facts
-    while the stream was down, so the first refresh is a full one. Later ones read only the years that
-    their batch touched.
+    A fact from a later call stays, whenever that call arrived, so rows may come late or twice.
     """
+    with parsed(store, logged_payloads(log_rows, *feeds), feeds) as batches:
+        admit_stocks(store, batches, run_at=None, retrack=True)
 
-    def __init__(self, store: Store, feeds: Sequence[str] = FEEDS):
-        self.store = store
-        self.feeds = feeds
-        self._gold_is_current = False
+        def load(batch: Batch) -> None:
+            store_records(store, [batch], newer_only=True)
+            _REFRESHES[batch.feed](store)
 
-    def __call__(self, log_rows: DataFrame, batch_id: int) -> None:
-        store, incremental = self.store, self._gold_is_current
-        self._gold_is_current = False
-        with parsed(store, logged_payloads(log_rows, *self.feeds), self.feeds) as batches:
-            admit_stocks(store, batches, run_at=None, retrack=True)
-
-            def load(batch: Batch) -> None:
-                store_records(store, [batch], newer_only=True)
-                _REFRESHES[batch.feed](store, batch.partitions if incremental else None)
-
-            run_together(store.spark, *(partial(load, batch) for batch in batches))
-        self._gold_is_current = True
+        run_together(store.spark, *(partial(load, batch) for batch in batches))
 
 
 def ingest_stream(store: Store, log_rows: DataFrame) -> StreamJob:
     """The job that loads both feeds and refreshes both snapshots after each batch."""
-    return StreamJob(store, "ingest", log_rows, BatchLoader(store))
+    return StreamJob(store, "ingest", log_rows, lambda batch, batch_id: load_batch(store, batch))

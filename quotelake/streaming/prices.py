@@ -10,31 +10,38 @@ from pyspark.sql import functions as F
 from quotelake import schemas
 from quotelake.analytics.returns import returns
 from quotelake.operators.merge import pair_up
-from quotelake.operators.ranking import last_per_key
+from quotelake.operators.ranking import last_per_key, top_per_key
 from quotelake.plans.upsert import last_writes, upsert
 from quotelake.schemas import BAR, PRICE_KEY, PRICE_TYPE
 from quotelake.serving.views import with_stock
+from quotelake.sources.logs import Log
 from quotelake.sources.store import Store
-from quotelake.sources.tables import Table
+from quotelake.sources.tables import FactTable
 from quotelake.streaming.runner import StreamJob, append_batch
 from quotelake.watchlist.schedule import tracked
 
+_ALERT = (
+    "stock_id bigint, price_date date, ticker string, previous_date date, "
+    f"previous_close {PRICE_TYPE}, close_price {PRICE_TYPE}, direction string"
+)
 
-def latest_price_changes(store: Store) -> Table:
+
+def latest_price_changes(store: Store) -> Log:
     """Per batch, the stocks whose latest price changed, with the write that changed it."""
     schema = f"batch_id bigint, {schemas.DAILY_PRICES}, write_id bigint, extracted_at timestamp"
-    return store.table("latest_price_changes", schema, ["batch_id", "stock_id"])
+    return store.log("latest_price_changes", schema, ["batch_id", "stock_id"])
 
 
 def current_latest_prices(store: Store) -> DataFrame:
     return last_per_key(latest_price_changes(store).read(), ["stock_id"], ["batch_id"]).drop("batch_id")
 
 
-def latest_price_stream(store: Store, writes: DataFrame) -> StreamJob:
+def latest_price_stream(store: Store, writes: DataFrame, state_partitions: int = 8) -> StreamJob:
     """The job that follows each stock's last write by date, then time, then id.
 
     Spark's state holds that write and the start time of the batch that first brought it. A stock is
-    sent out only when that is the current batch, so stale writes and repeats send nothing.
+    sent out only when that is the current batch, so stale writes and repeats send nothing. The
+    `state_partitions` of the first start hold for good, so allow one per million stocks to come.
     """
     this_batch = "-unix_micros(current_timestamp())"
     candidate = f"struct(price_date, extracted_at, write_id, {', '.join(BAR)}, seniority)"
@@ -49,23 +56,17 @@ def latest_price_stream(store: Store, writes: DataFrame) -> StreamJob:
     def handle(batch: DataFrame, batch_id: int) -> None:
         append_batch(latest_price_changes(store), batch, batch_id)
 
-    cores = store.spark.sparkContext.defaultParallelism
-    return StreamJob(store, "latest_prices", changed, handle, state_partitions=cores)
+    return StreamJob(store, "latest_prices", changed, handle, state_partitions)
 
 
-def alert_changes(store: Store) -> Table:
+def alert_changes(store: Store) -> Log:
     """Per batch, the alerts that were `raised`, `changed` or `withdrawn`."""
-    schema = (
-        "batch_id bigint, action string, stock_id bigint, price_date date, ticker string, "
-        f"previous_date date, previous_close {PRICE_TYPE}, close_price {PRICE_TYPE}, direction string"
-    )
-    return store.table("alert_changes", schema, ["batch_id", *PRICE_KEY])
+    return store.log("alert_changes", f"batch_id bigint, action string, {_ALERT}", ["batch_id", *PRICE_KEY])
 
 
-def standing_alerts(changes: DataFrame) -> DataFrame:
-    """The alerts that stand after these changes."""
-    last = last_per_key(changes, PRICE_KEY, ["batch_id"])
-    return last.where("action != 'withdrawn'").drop("batch_id", "action")
+def standing_alerts(store: Store) -> FactTable:
+    """The alerts that stand after the changes so far."""
+    return store.fact_table("standing_alerts", _ALERT, PRICE_KEY, "year")
 
 
 def large_moves(closes: DataFrame, stocks: DataFrame, percent: int) -> DataFrame:
@@ -79,28 +80,41 @@ def large_moves(closes: DataFrame, stocks: DataFrame, percent: int) -> DataFrame
 def alert_stream(store: Store, writes: DataFrame, percent: int = 5) -> StreamJob:
     """The job that raises alerts, and withdraws them when a correction or a late day undoes them.
 
-    Only the stocks in a batch are looked at again.
+    Only the dates that a batch spans for a stock are checked again, and the next one after them.
     """
     schema = f"stock_id bigint, price_date date, close_price {PRICE_TYPE}, {schemas.LINEAGE_DDL}"
-    closes = store.table("alert_closes", schema, PRICE_KEY, by_year_of="price_date")
-    changes = alert_changes(store)
+    closes = store.fact_table("alert_closes", schema, PRICE_KEY, "month")
+    changes, standing = alert_changes(store), standing_alerts(store)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         sent = batch.select(*PRICE_KEY, "close_price", "extracted_at", "write_id")
-        upsert(closes, last_writes(sent, PRICE_KEY), closes.partitions_of(sent), newer_only=True)
-
-        touched = batch.select("stock_id").distinct()
-        earlier = changes.read().where(f"batch_id < {batch_id}").join(touched, "stock_id", "left_semi")
-        histories = closes.read().join(touched, "stock_id", "left_semi")
-        due = large_moves(histories, store.stocks.read(), percent)
-        action = """CASE WHEN old IS NULL THEN 'raised'
-                         WHEN new IS NULL THEN 'withdrawn'
-                         ELSE 'changed' END AS action"""
-        differences = (
-            pair_up(standing_alerts(earlier), due, PRICE_KEY)
-            .where("NOT (old <=> new)")
-            .selectExpr(action, *PRICE_KEY, "inline(array(coalesce(new, old)))")
-        )
-        append_batch(changes, differences, batch_id)
+        winners, partitions = closes.locate(last_writes(sent, PRICE_KEY))
+        upsert(closes, winners, partitions, newer_only=True)
+
+        buckets = closes.buckets_of(partitions)
+        spans = winners.groupBy("stock_id").agg(F.min("price_date").alias("since"), F.max("price_date").alias("until"))
+        before = standing.read_buckets(buckets).join(spans, "stock_id")
+        before = before.where("price_date >= since AND previous_date <= until").select(standing.columns)
+        due = large_moves(_closes_around(closes.read_buckets(buckets), spans), store.stocks.read(), percent)
+        differences, changed = standing.locate(_differences(before, due))
+        if changed:
+            # The log comes first: until the standing alerts change, a rerun finds the same differences.
+            append_batch(changes, differences, batch_id)
+            others = standing.read(changed).join(differences, list(PRICE_KEY), "left_anti")
+            raised = differences.where("action != 'withdrawn'").drop("action")
+            standing.replace_partitions(others.unionByName(raised), changed)
 
     return StreamJob(store, "alerts", writes, handle)
+
+
+def _closes_around(closes: DataFrame, spans: DataFrame) -> DataFrame:
+    """The positive closes within each stock's span, and the nearest one on either side of it."""
+    slot = "greatest(least(price_date, until + 1), since - 1) AS slot"
+    placed = closes.where("close_price > 0").join(spans, "stock_id").selectExpr(*PRICE_KEY, "close_price", slot)
+    return top_per_key(placed, ["stock_id", "slot"], [F.abs(F.datediff("price_date", "slot"))], 1)
+
+
+def _differences(before: DataFrame, due: DataFrame) -> DataFrame:
+    action = "CASE WHEN old IS NULL THEN 'raised' WHEN new IS NULL THEN 'withdrawn' ELSE 'changed' END"
+    paired = pair_up(before, due, PRICE_KEY).where("NOT (old <=> new)")
+    return paired.selectExpr(f"{action} AS action", *PRICE_KEY, "inline(array(coalesce(new, old)))")

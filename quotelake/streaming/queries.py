@@ -28,7 +28,7 @@ def _writes(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both fact tables, as one, after the whole raw log has streamed over the stored facts."""
     store = Store.from_export(spark, data_dir)
-    backfill(partial(ingest.ingest_stream, store), _raw_log(spark, data_dir))
+    backfill(ingest.ingest_stream, store, _raw_log(spark, data_dir))
     daily = store.prices.read().selectExpr(
         "stock_id", "'Daily' AS series", "price_date AS row_date", *BAR
     )
@@ -44,7 +44,7 @@ def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def dashboard_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dashboard of tracked stocks after all staged price writes have streamed in."""
     store = Store.from_export(spark, data_dir)
-    backfill(partial(boards.dashboard_stream, store), _writes(spark, data_dir))
+    backfill(boards.dashboard_stream, store, _writes(spark, data_dir))
     if not boards.dashboard_table(store).exists():
         boards.refresh_dashboard(store)
     return boards.dashboard_table(store).read().drop("row_json")
@@ -55,7 +55,7 @@ def layer_status_feed(
 ) -> DataFrame:
     """The view of all layers after the raw log's price responses have streamed in."""
     store = Store.from_export(spark, data_dir)
-    backfill(partial(boards.layer_status_stream, store, run_at=run_at), _raw_log(spark, data_dir))
+    backfill(partial(boards.layer_status_stream, run_at=run_at), store, _raw_log(spark, data_dir))
     if not boards.layer_status_table(store).exists():
         gold.refresh_prices(store)
         boards.refresh_layer_status(store, run_at)
@@ -64,37 +64,37 @@ def layer_status_feed(
 
 def stream_latest_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stock's latest write, from the changes sent out while the writes streamed in."""
-    store = Store.temporary(spark)
-    backfill(partial(prices.latest_price_stream, store), _writes(spark, data_dir))
+    store = Store.create(spark)
+    backfill(prices.latest_price_stream, store, _writes(spark, data_dir))
     return prices.current_latest_prices(store)
 
 
 def stream_price_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts on moves of 5 percent or more that stand after all writes have streamed in."""
     store = Store.from_export(spark, data_dir)
-    backfill(partial(prices.alert_stream, store), _writes(spark, data_dir))
-    return prices.standing_alerts(prices.alert_changes(store).read()).select(
+    backfill(prices.alert_stream, store, _writes(spark, data_dir))
+    return prices.standing_alerts(store).read().select(
         "ticker", "price_date", "previous_date", "previous_close", "close_price", "direction"
     )
 
 
 def stream_error_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each feed's vendor error rate over sliding hours, which shows rate limits and outages."""
-    store = Store.temporary(spark)
-    backfill(partial(calls.error_rate_stream, store), _raw_log(spark, data_dir).drop("response_json"))
+    store = Store.create(spark)
+    backfill(calls.error_rate_stream, store, _raw_log(spark, data_dir).drop("response_json"))
     return calls.error_rate_table(store).read()
 
 
 def stream_call_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ticker's bursts of vendor calls, which show the retry storms that use up the allowance."""
-    store = Store.temporary(spark)
-    backfill(partial(calls.session_stream, store), _raw_log(spark, data_dir).drop("response_json"))
+    store = Store.create(spark)
+    backfill(calls.session_stream, store, _raw_log(spark, data_dir).drop("response_json"))
     return calls.session_table(store).read().drop("last_id", "batch_id")
 
 
 def stream_first_load_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each request to track a stock, with the first good price response after it and the wait."""
-    store = Store.temporary(spark)
+    store = Store.create(spark)
     tables = read_tables(spark, data_dir, "watchlist_requests", "vendor_responses")
-    backfill(partial(waits.wait_stream, store), *tables)
+    backfill(waits.wait_stream, store, *tables)
     return waits.wait_table(store).read()

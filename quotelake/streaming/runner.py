@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from quotelake.sources.files import Folder
-from quotelake.sources.scratch import Scratch
+from quotelake.sources.logs import Log
+from quotelake.sources.scratch import Scratch, short_lived
 from quotelake.sources.store import Store
-from quotelake.sources.tables import Table
 
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
@@ -34,7 +34,7 @@ class StreamJob:
         writer = (
             self.stream.writeStream.outputMode("update")
             .option("checkpointLocation", f"{self.store.location}/_progress/{self.name}")
-            .foreachBatch(self.handle)
+            .foreachBatch(self._run_batch)
             .trigger(**{"processingTime": every} if every else {"availableNow": True})
         )
         if self.state_partitions is None:
@@ -52,17 +52,21 @@ class StreamJob:
         """Process everything that has arrived, then stop."""
         self.start().awaitTermination()
 
+    def _run_batch(self, batch: DataFrame, batch_id: int) -> None:
+        with short_lived(self.store.spark):
+            self.handle(batch, batch_id)
 
-def append_batch(log: Table, rows: DataFrame, batch_id: int) -> None:
+
+def append_batch(log: Log, rows: DataFrame, batch_id: int) -> None:
     """Append a batch's rows, exactly once, to a table whose key starts with `batch_id`."""
     log.append_new(rows.selectExpr(f"{batch_id}L AS batch_id", "*"), (batch_id, batch_id))
 
 
-def backfill(job: Callable[..., StreamJob], *tables: DataFrame, deliveries: int = 3) -> None:
+def backfill(job: Callable[..., StreamJob], store: Store, *tables: DataFrame, deliveries: int = 3) -> None:
     """Feed stored tables to a streaming job, unchanged, in order of their first column, an id.
 
-    `job` gets one stream per table. Every delivery is one batch, after which the job stops and is
-    resumed from its saved progress.
+    `job` gets the store and one stream per table. Every delivery is one batch, after which the job
+    stops. It is then built anew on the reopened store, and knows only what was saved.
     """
     spark = tables[0].sparkSession
     with Scratch(spark, "backfill") as scratch:
@@ -75,12 +79,11 @@ def backfill(job: Callable[..., StreamJob], *tables: DataFrame, deliveries: int
             inbox.make("arrived")
             reader = spark.readStream.schema(table.schema).option("recursiveFileLookup", True)
             streams.append(reader.parquet(f"{inbox.path}/arrived"))
-        running = job(*streams)
         for delivery in range(deliveries):
             for inbox in inboxes:
                 if inbox.has(f"waiting/delivery={delivery}"):
                     inbox.rename(f"waiting/delivery={delivery}", f"arrived/{delivery}")
-            running.catch_up()
+            job(Store(spark, store.location), *streams).catch_up()
 
 
 def _in_deliveries(table: DataFrame, deliveries: int) -> DataFrame:

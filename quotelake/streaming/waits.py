@@ -67,7 +67,7 @@ def wait_stream(store: Store, requests: DataFrame, responses: DataFrame) -> Stre
     A batch can only affect requests from a day before its first event up to its last.
     """
     schema = "batch_id bigint, id bigint, is_answer boolean, ticker string, at timestamp"
-    seen = store.table("first_load_events", schema, ["batch_id", "id", "is_answer"])
+    seen = store.log("first_load_events", schema, ["batch_id", "id", "is_answer"])
     waits = wait_table(store)
 
     def between(column: str, first: int, last: int) -> str:

@@ -36,11 +36,11 @@ def refused(requests: DataFrame) -> DataFrame:
     return requests.where("request_type = 'track' AND company_name IS NULL").distinct()
 
 
-def apply_requests(stocks: DataFrame, requests: DataFrame) -> DataFrame:
+def apply_requests(stocks: DataFrame, requests: DataFrame, purged: DataFrame | None = None) -> DataFrame:
     """The watchlist after its track and untrack requests, as if applied one by one in time order.
 
     Tracking overwrites the name and creates an unknown ticker; untracking only clears the flag.
-    Existing ids, sync times and creation times never change.
+    Existing ids, sync times and creation times never change, and no `purged` id is used again.
     """
     order = f"struct({', '.join(REQUEST_ORDER)})"
     edits = (
@@ -68,14 +68,16 @@ def apply_requests(stocks: DataFrame, requests: DataFrame) -> DataFrame:
             "first_tracked_at AS created_at",
         )
     )
-    return known.select(*stocks.columns).unionByName(_as_new_stocks(created, stocks))
+    return known.select(*stocks.columns).unionByName(_as_new_stocks(created, stocks, purged))
 
 
-def resolve(stocks: DataFrame, tickers: DataFrame, run_at: datetime) -> DataFrame:
+def resolve(
+    stocks: DataFrame, tickers: DataFrame, run_at: datetime, purged: DataFrame | None = None
+) -> DataFrame:
     """The watchlist with a tracked stock for each upper-case ticker that a load has data for.
 
     An unknown ticker is created with a placeholder name and `is_new` true. A known one keeps its
-    id and name.
+    id and name. No `purged` id is used again.
     """
     loadable = tickers.selectExpr("ticker", "true AS loadable").distinct()
     known = (
@@ -90,7 +92,7 @@ def resolve(stocks: DataFrame, tickers: DataFrame, run_at: datetime) -> DataFram
         f"{instant(run_at)} AS created_at",
     )
     return known.selectExpr("*", "false AS is_new").unionByName(
-        _as_new_stocks(created, stocks).selectExpr("*", "true AS is_new")
+        _as_new_stocks(created, stocks, purged).selectExpr("*", "true AS is_new")
     )
 
 
@@ -100,9 +102,10 @@ def to_purge(stocks: DataFrame, requests: DataFrame) -> DataFrame:
     return stocks.join(asked.distinct(), "ticker", "left_semi").selectExpr("id AS stock_id")
 
 
-def _as_new_stocks(created: DataFrame, stocks: DataFrame) -> DataFrame:
+def _as_new_stocks(created: DataFrame, stocks: DataFrame, purged: DataFrame | None) -> DataFrame:
     """Give new stocks consecutive unused ids in ticker order, so every run gives the same ones."""
     ids = stocks.select("id").union(created.selectExpr("NULL"))
+    ids = ids if purged is None else ids.union(purged)
     newcomers, greatest, used_blocks = ids.selectExpr(
         "count_if(id IS NULL)", "max(id)", f"collect_set(shiftright(id, {_ID_BLOCK_BITS}))"
     ).first()

@@ -1,8 +1,13 @@
+import shutil
+from datetime import date
+from pathlib import Path
+
 import pytest
 
 from quotelake import cli
 from quotelake.sources.landing import write_landing
-from quotelake.streaming import boards, prices
+from quotelake.sources.store import Store
+from quotelake.streaming import boards, calls, prices
 from tests import builders as build
 from tests.awkward_export import write_export
 from tests.builders import entry, price_body, report, response, statement_body
@@ -34,6 +39,10 @@ def test_each_command_works_from_what_the_one_before_stored(run, tmp_path):
     shown = run("latest-gold")
     assert "|ACME|Acme|2024-01-02|$2.67|1,234,567|" in shown and "GONE" not in shown
     assert "|ACME|Acme|2023-12-31|Annual|USD|100|" in run("latest-gold", "--period", "annual")
+    assert "|ACME|Acme|" in (listed := run("tracked")) and "GONE" not in listed
+    assert "|ACME|1|2024-01-02|" in run("recent", "--limit", "1")
+    assert "|ACME|Annual|2023-12-31|" in run("recent", "--period", "annual")
+    assert "|ACME|2024-01-02|12.0000|" in run("peaks", "--ticker", "acme")
     assert "|LOADED|1|" in run("sync-due", "statements", "--responses", responses, "--at", "2024-01-31T01:00")
     assert "|NOT_DUE|2|" in run(
         "sync-due", "statements", "--responses", responses, "--at", "2024-01-31T23:59"
@@ -55,7 +64,7 @@ def test_the_maintenance_commands_work_on_an_adopted_export(run, store, tmp_path
     run("replay", "--feed", "statements")
     run("add-measure", "treasury_stock", "treasuryStock")
     assert "|archive|BALANCE_SHEET|2024-01|1|" in run("archive", "2024-02-01")
-    assert "fact_daily_prices/000001-patch" in run("compact")
+    assert "fact_daily_prices/000001-partitions" in run("compact")
     run("refresh")
     assert rows(store.gold_prices.read(), "company_name") == [("Acme",)]
     assert rows(store.statements.read(), "treasury_stock") == [(8,)]
@@ -78,6 +87,37 @@ def test_landed_files_stream_into_the_facts(run, tmp_path):
     assert "|ACME|2024-01-02|10.0000|" in run("tail", "prices")
 
 
+def test_streams_over_the_log_see_each_response_wherever_it_lies(spark, run, store, tmp_path):
+    bodies = [price_body({f"2024-01-0{n}": entry(), "2024-01-09": entry(str(n))}) for n in (1, 2, 3)]
+    logged = [build.log_row(n, "ACME", body, at=-n * 1440) for n, body in enumerate(bodies)]
+    export = write_export(tmp_path, {"bronze_api_responses": logged})
+    run("init", export, "--buckets", "3")
+    run("stream", "ingest")
+    run("stream", "call-sessions")
+    expected = rows(cli.named_queries()["stream_ingest"](spark, export), "row_date", "close_price")
+    assert rows(store.prices.read(), "price_date", "close_price") == expected and len(expected) == 4
+
+    reopened = Store(spark, store.location)
+    reopened.raw_log.append_new(build.raw_log(build.log_row(7, "ACME", price_body({"2024-01-04": entry()}), -9999)))
+    run("archive", "2024-01-30")
+    for folder in run("compact").split():
+        assert Path(folder).is_relative_to(tmp_path)
+        shutil.rmtree(folder)
+    run("stream", "ingest")
+    run("stream", "call-sessions")
+    assert rows(store.prices.read(), "price_date", "close_price") == sorted([*expected, (date(2024, 1, 4), 11)])
+    assert rows(calls.session_table(store).read(), "sum(calls)") == [(4,)]
+
+
+@pytest.mark.parametrize(
+    ("body", "outcome"), [("<html>", "CALL_FAILED"), ('{"Note": 1}', "API_ERROR"), ("{}", "NO_VALID_ROWS")]
+)
+def test_loading_one_ticker_fails_unless_its_last_response_loads(run, tmp_path, body, outcome):
+    build.responses(response(1, "acme", BODY), response(2, "acme", body)).write.parquet(str(tmp_path / "sent"))
+    with pytest.raises(SystemExit, match=outcome):
+        run("ingest", "--feed", "prices", "--ticker", "acme", "--responses", str(tmp_path / "sent"))
+
+
 def test_one_ticker_is_fetched_from_the_vendor_and_loaded(run, store, monkeypatch):
     body = BODY
     monkeypatch.setattr(cli, "HttpConnection", lambda url, key: lambda feed, symbol: (200, body))
@@ -87,7 +127,7 @@ def test_one_ticker_is_fetched_from_the_vendor_and_loaded(run, store, monkeypatc
         run(*arguments)
     # The key is made up for the test.
     monkeypatch.setenv(cli.API_KEY_VARIABLE, "made-up-key")
-    run(*arguments)
+    assert "|LOADED|1|0|" in run(*arguments)
     assert rows(store.stocks.read(), "company_name") == [("ACME Inc",)]
     assert store.prices.read().count() == 1
 

@@ -4,19 +4,20 @@ import itertools
 import json
 import threading
 from datetime import date
+from functools import cached_property
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from quotelake import schemas
 from quotelake.operators.execution import run_together
 from quotelake.plans import gold, load, queries, raw_log, sql, sync, watchlist
-from quotelake.plans.upsert import merge_writes
+from quotelake.plans.upsert import merge_writes, with_merge_results
 from quotelake.schemas import FEEDS, PRICE_FEED, STATEMENT_FEED
 from quotelake.serving.views import with_stock
 from quotelake.sources.store import Store
-from quotelake.sources.tables import Table
 from tests import builders as build
 from tests.builders import RUN_AT, entry, price_body, report, response, statement_body
 from tests.support import assert_matches_sql, rows
@@ -61,9 +62,19 @@ def closes(store: Store) -> list[tuple]:
     )
 
 
+def unknown_writes(store: Store) -> DataFrame:
+    return store.log(f"unknown_stock_writes/{PRICE_FEED}", schemas.PRICE_WRITES, ["write_id"]).read()
+
+
 def test_ingest_logs_quarantines_creates_and_merges(new_store):
     store = new_store(**TABLES)
-    load.ingest(store, responses(), [PRICE_FEED], run_at=RUN_AT)
+    outcomes = load.ingest(store, responses(), [PRICE_FEED], run_at=RUN_AT)
+    assert rows(outcomes, "response_id", "outcome", "loaded_rows", "skipped_rows") == [
+        *((loaded, "LOADED", 1, 1) for loaded in (1, 10, 11, 12)),
+        (13, "API_ERROR", 0, 0),
+        (14, "NO_VALID_ROWS", 0, 0),
+        (15, "CALL_FAILED", 0, 0),
+    ]
     assert rows(store.raw_log.read().where("id > 4"), "id", "status") == [
         *((logged, "SUCCESS") for logged in (10, 11, 12)),
         (13, "ERROR"),
@@ -83,7 +94,7 @@ def test_ingest_logs_quarantines_creates_and_merges(new_store):
     ]
     assert store.stocks.read().where("last_price_sync_at IS NOT NULL").isEmpty()
     assert not store.gold_prices.exists()
-    assert [path.name for path in Path(store.prices.folder.path).glob("*/part=*")] == ["part=2024"]
+    assert {path.name[:12] for path in Path(store.prices.folder.path).glob("*/part=*")} == {"part=2024-01"}
 
 
 def test_ingest_of_one_ticker_lets_nulls_overwrite(new_store):
@@ -151,17 +162,58 @@ def test_a_snapshot_stays_until_the_next_refresh(new_store):
     assert gold.published_statements(store, " annual").isEmpty()
 
 
-def test_a_refresh_from_the_merged_years_equals_a_full_one(new_store):
+def test_a_refresh_from_the_changed_partitions_equals_a_full_one(new_store):
     store = new_store(**TABLES)
     gold.refresh_prices(store)
     writes = build.writes(
         build.write(1, 0, 1, -400, 3), build.write(2, 0, 2, -400, 4), build.write(3, 0, 3, 0)
     )
     merge_writes(store, PRICE_FEED, writes)
-    for merged_years in (store.prices.partitions_of(writes), []):
-        gold.refresh_prices(store, merged_years)
+    for _ in range(2):
+        gold.refresh_prices(Store(store.spark, store.location))
         published = rows(gold.published_prices(store), "ticker", "close_price")
         assert published == [("LIMITED", 10), ("OFF", 4), ("ON", 10)]
+    watchlist.purge(store, build.requests(build.request(1, "purge", "off")))
+    gold.refresh_prices(store)
+    assert rows(gold.published_prices(store), "ticker") == [("LIMITED",), ("ON",)]
+    load.replay(store, [PRICE_FEED])
+    gold.refresh_prices(store)
+    assert rows(gold.published_prices(store), "ticker", "close_price") == [("GONE", 7), ("OFF", 7), ("ON", 7)]
+
+
+def test_a_merge_writes_only_the_month_and_bucket_in_which_a_value_changes(new_store):
+    stocks = range(1, 21)
+    store = new_store(
+        dim_stocks=[build.stock(n, f"S{n}") for n in stocks],
+        fact_daily_prices=[bar for n in stocks for bar in build.history(n, [10] * 90)],
+    )
+
+    def rows_written(write: dict, newer_only: bool = False) -> int:
+        before = set(Path(store.prices.folder.path).rglob("*.parquet"))
+        merge_writes(store, PRICE_FEED, build.writes(write), newer_only)
+        files = set(Path(store.prices.folder.path).rglob("*.parquet")) - before
+        return sum(pq.read_metadata(file).num_rows for file in files)
+
+    buckets = dict(rows(store.prices.read(), "stock_id", store.prices.bucket))
+    february = 28 * list(buckets.values()).count(buckets[1])
+    assert february < 28 * len(stocks)
+    assert rows_written(build.write(1, 0, 99, 40, 11)) == 0
+    assert rows_written(build.write(2, 0, 1, 40, 10)) == 0
+    assert rows_written(build.write(3, 5, 1, 40, 11)) == february
+    assert rows_written(build.write(4, 9, 1, 40, 11), newer_only=True) == february
+    assert rows_written(build.write(5, 7, 1, 40, 12), newer_only=True) == 0
+    assert rows(store.prices.read(), "count(*)", "sum(close_price)") == [(1800, 18_001)]
+
+
+def test_a_purged_id_never_goes_to_another_stock(new_store):
+    store = new_store(**TABLES)
+    watchlist.purge(store, build.requests(build.request(1, "purge", "silent")))
+    watchlist.track(store, "next", "Next")
+    watchlist.purge(store, build.requests(build.request(2, "purge", "next")))
+    load.ingest(store, responses(), [PRICE_FEED], "new")
+    assert rows(store.stocks.read().where("id > 5"), "id", "ticker") == [(8, "NEW")]
+    assert merge_writes(store, PRICE_FEED, build.writes(build.write(1, 0, 6, 0), build.write(2, 0, 7, 0))).isEmpty()
+    assert rows(unknown_writes(store), "stock_id") == [(6,), (7,)]
 
 
 def test_advancing_the_snapshot_stores_only_what_changed(new_store):
@@ -186,10 +238,10 @@ def test_advancing_the_snapshot_stores_only_what_changed(new_store):
 def test_writes_for_unknown_stocks_are_set_aside_once(new_store):
     store = new_store(**TABLES)
     writes = build.writes(build.write(1, 0, 1, 0, 11), *[build.write(2, 0, 99, 0)] * 2)
-    results = [rows(merge_writes(store, PRICE_FEED, writes), "merge_result") for _ in range(2)]
+    merges = (with_merge_results(store.prices, merge_writes(store, PRICE_FEED, writes)) for _ in range(2))
+    results = [rows(merged, "merge_result") for merged in merges]
     assert results == [[("untouched",)] * 2 + [("updated",)], [("same",)] + [("untouched",)] * 2]
-    set_aside = store.table(f"unknown_stock_writes/{PRICE_FEED}", schemas.PRICE_WRITES)
-    assert rows(set_aside.read(), "write_id") == [(2,)]
+    assert rows(unknown_writes(store), "write_id") == [(2,)]
 
 
 def test_tracking_again_keeps_the_id_and_the_facts(new_store):
@@ -217,14 +269,33 @@ def test_the_archive_keeps_every_row_and_is_checked_first(new_store):
     store = new_store(**TABLES)
     everything = rows(store.raw_log.read())
     raw_log.archive(store, build.minute(-1))
-    archive = raw_log.archive_of(store)
-    assert (rows(archive.read()), rows(store.raw_log.read())) == (everything[:1], everything[1:])
-    assert all(".zstd." in path for path in archive.read().inputFiles())
+    log = store.raw_log
+    assert (rows(log.archived()), rows(log.live())) == (everything[:1], everything[1:])
+    assert all(".zstd." in path for path in log.archived().inputFiles())
 
-    archive.append_new(build.raw_log(build.log_row(3, "GONE", '{"damaged": true}')))
+    log.archive_files.append(build.raw_log(build.log_row(3, "GONE", '{"damaged": true}')))
     with pytest.raises(RuntimeError, match="aren't in the archive"):
         raw_log.archive(store, RUN_AT)
-    assert rows(store.raw_log.read()) == everything[1:]
+    assert (rows(log.live()), rows(log.read())) == (everything[1:], everything)
+
+
+def test_archiving_changes_nothing_for_replays_new_measures_and_appends(new_store):
+    def outcome(archives: bool) -> list[list[tuple]]:
+        store = new_store(**TABLES)
+        load.log_responses(store, responses().where("response_id < 13"))
+        if archives:
+            live_files = set(Path(store.raw_log.live_files.folder.path).rglob("*.parquet"))
+            raw_log.archive(store, RUN_AT)
+            assert rows(store.raw_log.live(), "id") == [(2,)]
+            assert {str(file.parent) for file in live_files} == set(store.raw_log.unused_folders())
+        load.log_responses(store, responses())
+        raw_log.add_measure(store, "treasury_stock", "treasuryStock")
+        widened = rows(store.statements.read(), "treasury_stock")
+        load.replay(store, [PRICE_FEED], RUN_AT)
+        return [widened, rows(store.raw_log.read()), closes(store), rows(store.quarantine(PRICE_FEED).read())]
+
+    archived, plain = run_together(SparkSession.active(), lambda: outcome(True), lambda: outcome(False))
+    assert archived == plain and plain[0] == [(8,)] and len(plain[2]) == 4
 
 
 def test_an_added_measure_is_filled_from_the_log_and_by_later_loads(new_store):
@@ -259,23 +330,35 @@ class FailingStore(Store):
         super().__init__(store.spark, store.location)
         self.allowance = threading.Semaphore(writes)
 
-    def table(self, *arguments, **layout) -> Table:
-        allowance = self.allowance
+    def table(self, *arguments, **layout):
+        return self._failing(super().table(*arguments, **layout), "_write")
+
+    def fact_table(self, *arguments):
+        return self._failing(super().fact_table(*arguments), "_write")
+
+    def log(self, *arguments, **layout):
+        return self._failing(super().log(*arguments, **layout), "append")
+
+    @cached_property
+    def raw_log(self):
+        return self._failing(Store.raw_log.func(self), "hand_over")
+
+    def _failing(self, target, method: str):
+        write = getattr(target, method)
 
-        class FailingTable(Table):
-            def _write(self, *arguments):
-                if not allowance.acquire(blocking=False):
-                    raise PowerCut
-                return super()._write(*arguments)
+        def write_if_allowed(*arguments):
+            if not self.allowance.acquire(blocking=False):
+                raise PowerCut
+            return write(*arguments)
 
-        table = super().table(*arguments, **layout)
-        table.__class__ = FailingTable
-        return table
+        setattr(target, method, write_if_allowed)
+        return target
 
 
 def content(store: Store) -> list[list[tuple]]:
-    tables = [*store.core_tables(), raw_log.archive_of(store)]
-    return [rows(table.read()) for table in tables if table.exists()]
+    tables = [table for table in store.core_tables() if table.exists()]
+    logs = [store.raw_log.live(), store.raw_log.archived(), store.quarantine(PRICE_FEED).read()]
+    return [rows(stored) for stored in (*logs, store.purged_ids.read(), *(table.read() for table in tables))]
 
 
 JOBS = {

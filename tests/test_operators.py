@@ -8,7 +8,7 @@ from quotelake.operators.asof import with_nearest
 from quotelake.operators.components import connected_components
 from quotelake.operators.execution import run_together
 from quotelake.operators.histories import map_histories
-from quotelake.operators.merge import merge
+from quotelake.operators.merge import compare, overwrite
 from quotelake.operators.ranking import last_per_key
 from quotelake.operators.sequences import OrderedGroups, numbered, runs
 from quotelake.operators.skew import find_hot_keys, join_lookup
@@ -111,14 +111,17 @@ def test_merge_replaces_whole_rows_unless_the_change_is_older():
     schema = "key int, value int, at int"
     stored = table(schema, [(1, 5, 2), (2, 5, None), (3, None, 2), (4, 5, 2)])
     changes = table(schema, [(1, 6, 1), (2, None, 1), (3, None, 3), (5, 7, None)])
-    later_rows = [
-        (2, None, 1, "updated"),
-        (3, None, 3, "same"),
-        (4, 5, 2, "untouched"),
-        (5, 7, None, "inserted"),
+    plain, versioned = (compare(stored, changes, ["key"], ["value"], version) for version in ([], ["at"]))
+    verdict = ("key", "merge_result", "must_be_written")
+    assert rows(plain, *verdict) == [(1, "updated", True), (2, "updated", True), (3, "same", False), (5, "inserted", True)]
+    assert rows(versioned, *verdict) == [
+        (1, "untouched", False),
+        (2, "updated", True),
+        (3, "same", True),
+        (5, "inserted", True),
     ]
-    assert rows(merge(stored, changes, ["key"], ["value"])) == [(1, 6, 1, "updated"), *later_rows]
-    assert rows(merge(stored, changes, ["key"], ["value"], ["at"])) == [(1, 5, 2, "untouched"), *later_rows]
+    merged = overwrite(stored, versioned.where("must_be_written"), ["key"])
+    assert rows(merged) == [(1, 5, 2), (2, None, 1), (3, None, 3), (4, 5, 2), (5, 7, None)]
 
 
 @pytest.mark.parametrize(("same_day", "middle"), [("before", (5, 5, 8)), ("after", (5, 2, 5))])

@@ -75,6 +75,6 @@ def test_scans_read_only_what_they_need(plan):
     assert "open_price" not in plan("daily_returns")
 
 
-def test_years_of_an_export_are_chosen_by_the_parquet_reader(spark, export, plan, capsys):
-    Store.from_export(spark, export).prices.read(only=["2024"]).explain()
+def test_months_of_an_export_are_chosen_by_the_parquet_reader(spark, export, plan, capsys):
+    Store.from_export(spark, export).prices.read(only=["2024-01-01_0"]).explain()
     assert "GreaterThanOrEqual(price_date,2024-01-01)" in capsys.readouterr().out

@@ -1,4 +1,5 @@
 import io
+import os
 import time
 import urllib.error
 import urllib.request
@@ -8,8 +9,8 @@ import pytest
 
 from quotelake.plans import raw_log, sync
 from quotelake.schemas import PRICE_FEED, STATEMENT_FEED
-from quotelake.sources.landing import read_landing, write_landing
-from quotelake.sources.scratch import Scratch
+from quotelake.sources.landing import write_landing
+from quotelake.sources.scratch import Scratch, shared_root
 from quotelake.sources.store import Store
 from quotelake.sources.tables import Table
 from quotelake.sources.vendor import HttpConnection, call_vendor, seconds_until_turn
@@ -33,7 +34,7 @@ def table(spark, tmp_path, values):
     """A table in partitions of ten ids that starts from three rows elsewhere."""
     values(_1="a", _11="b", _21="c").write.parquet(str(tmp_path / "origin"))
     origin = str(tmp_path / "origin")
-    return Table(spark, str(tmp_path / "table"), SCHEMA, ["id"], partition="id DIV 10", origin=origin)
+    return Table(spark, str(tmp_path / "table"), SCHEMA, ["id"], partition="id DIV 10", export=origin)
 
 
 def test_a_table_without_writes_is_empty(store):
@@ -42,33 +43,42 @@ def test_a_table_without_writes_is_empty(store):
     assert store.prices.read().columns == store.prices.columns
 
 
-def test_a_patch_replaces_only_its_partitions(table, values):
+def test_publishing_partitions_replaces_only_those(table, values):
     table.replace_partitions(values(_12="d"), ["1", "2"])
     table.replace_partitions(values(_13="e", _31="f"), ["1", "3"])
-    table.append_new(values(_13="ignored", _14="g"))
-    assert rows(table.read()) == [(1, "a"), (13, "e"), (14, "g"), (31, "f")]
+    assert rows(table.read()) == [(1, "a"), (13, "e"), (31, "f")]
     assert rows(table.read(only=["0", "3"])) == [(1, "a"), (31, "f")]
-    assert rows(table.read(without=["0", "3"])) == [(13, "e"), (14, "g")]
-    assert [Path(path).parts[-2:] for path in table.superseded()] == [("000001-patch", "part=1")]
+    assert rows(table.read(only=[])) == table.unused_folders() == []
 
 
 def test_a_reader_keeps_its_version_while_the_table_is_replaced(table, values):
-    table.append_new(values(_2="d"))
+    table.replace_partitions(values(_1="a", _2="d"), ["0"])
     before = table.read()
     table.replace(table.read().where("id > 20"))
     assert rows(before, "id") == [(1,), (2,), (11,), (21,)]
     assert rows(table.read()) == [(21, "c")]
-    assert [Path(path).name for path in table.superseded()] == ["000001-append"]
+    assert [Path(path).name for path in table.unused_folders()] == ["000001-partitions"]
 
 
-def test_compacting_keeps_the_rows_and_frees_the_earlier_versions(table, values):
-    table.append_new(values(_2="d"))
-    table.replace_partitions(values(_12="e"), ["1"])
-    before = rows(table.read())
+def test_a_derived_table_learns_what_was_published_since(store, table, values):
+    derived = store.table("derived", SCHEMA)
+    assert table.changed_since(derived) is None
+    for partition in ("1", "2"):
+        derived.replace(values(), built_from=table.version())
+        assert table.changed_since(derived) == set()
+        table.replace_partitions(values(), [partition])
+        assert table.changed_since(derived) == {partition}
+    table.replace(values())
+    assert table.changed_since(derived) is None
+
+
+def test_an_append_that_stopped_midway_is_completed_without_repeats(spark, store):
+    log = store.log("log", SCHEMA, ["id"])
+    with pytest.raises(Exception, match="stopped"):
+        log.append_new(spark.range(0, 40, 1, 40).selectExpr("id", "if(id = 39, raise_error('stopped'), 'a') AS value"))
     for _ in range(2):
-        table.compact()
-    assert rows(table.read()) == before
-    assert [Path(path).name for path in table.superseded()] == ["000001-append", "000002-patch"]
+        log.append_new(spark.range(40).selectExpr("id", "'a' AS value"))
+    assert rows(log.read(), "id") == [(n,) for n in range(40)]
 
 
 def test_a_failed_write_changes_nothing(table, values):
@@ -93,12 +103,11 @@ def test_scratch_lies_in_the_shared_folder_and_removes_only_itself(spark):
     other = Scratch(spark, "other")
     with Scratch(spark, "test") as scratch:
         assert scratch.keep(spark.range(3)).count() == 3
-        shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-        assert scratch.path.startswith(shared)
+        assert scratch.path.startswith(shared_root(spark))
     assert other.has("") and not scratch.has("")
 
 
-def test_landed_files_hold_exactly_the_bodies(spark, tmp_path):
+def test_landed_files_hold_exactly_the_bodies(store, tmp_path):
     tickers = ["0700", "a/b", " pad ", "åb", "a+b%20,c=", "", "_x", "..", "[*]", "é" * 150]
     sent = [build.response(i - 2, t, f'{{\r\n "n": "{t}😀"\n}}') for i, t in enumerate(tickers)]
     unlanded = [
@@ -111,7 +120,8 @@ def test_landed_files_hold_exactly_the_bodies(spark, tmp_path):
     assert sorted(path.read_bytes().decode() for path in folder.rglob("*") if path.is_file()) == sorted(
         row["response_body"] for row in sent
     )
-    assert rows(read_landing(spark, str(folder)), "id", "api_called", "ticker", "response_json") == [
+    raw_log.land_files(store, str(folder), files_per_batch=6)
+    assert rows(store.raw_log.read(), "id", "api_called", "ticker", "response_json") == [
         (row["response_id"], PRICE_FEED, row["ticker"].upper(), row["response_body"]) for row in sent
     ]
 
@@ -132,6 +142,42 @@ def test_unreadable_files_are_set_aside(store, tmp_path):
     assert rows(store.raw_log.read(), "id", "response_json") == list(enumerate(bodies[:2]))
 
 
+def test_a_later_landing_opens_only_new_files_however_old_they_look(store, tmp_path):
+    folder = tmp_path / "landing"
+    folder.mkdir()
+    first, second = (folder / f"{n},{PRICE_FEED},A.json" for n in (1, 2))
+    first.write_text("cut off {")
+    raw_log.land_files(store, str(folder))
+    for file in (first, second):
+        file.write_text("{}")
+    os.utime(second, (86_400, 86_400))
+    receipts = raw_log.land_files(store, str(folder))
+    assert rows(receipts, "response_id", "status") == [(1, "UNREADABLE"), (2, "SUCCESS")]
+
+
+def test_a_stopped_fetch_goes_on_with_the_calls_that_have_no_answer(store, tmp_path):
+    log, outage = tmp_path / "calls.txt", tmp_path / "outage"
+
+    def connection(feed, symbol):
+        if symbol == "D" and outage.exists():
+            raise KeyboardInterrupt
+        with log.open("a") as file:
+            file.write(symbol)
+        return 200, "{}"
+
+    def fetch():
+        stocks = build.stocks(*map(build.stock, range(4), "ABCD"))
+        return rows(sync.fetch(store, connection, stocks, [PRICE_FEED], 0, 1, calls_per_chunk=3), "ticker")
+
+    outage.touch()
+    with pytest.raises(Exception, match="KeyboardInterrupt"):
+        fetch()
+    outage.unlink()
+    for runs in (1, 2):
+        assert fetch() == list(zip("ABCD"))
+        assert sorted(log.read_text()) == sorted("ABCD" * runs)
+
+
 def test_failed_calls_stop_no_other_and_stored_answers_call_nobody(store, tmp_path):
     log = tmp_path / "calls.txt"
 

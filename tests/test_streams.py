@@ -8,11 +8,12 @@ import pyarrow.parquet as pq
 
 from quotelake import schemas
 from quotelake.plans import gold, watchlist
+from quotelake.sources import scratch
 from quotelake.streaming import boards, calls, ingest, prices, waits
 from quotelake.streaming.runner import StreamJob, backfill
 from tests import builders as build
 from tests.builders import RUN_AT, day, entry, log_row, minute, price_body, write
-from tests.support import rows
+from tests.support import hot_above, rows, settings
 
 
 class Feeder:
@@ -42,10 +43,11 @@ class Feeder:
 def test_a_backfill_delivers_every_row_once_in_id_order(spark, store):
     seen = []
 
-    def job(stream):
-        return StreamJob(store, "test", stream, lambda batch, _: seen.append(rows(batch)))
+    def job(reopened, stream):
+        assert reopened is not store
+        return StreamJob(reopened, "test", stream, lambda batch, _: seen.append(rows(batch)))
 
-    backfill(job, spark.range(2**60, 2**60 + 90_000, 1000).repartition(4))
+    backfill(job, store, spark.range(2**60, 2**60 + 90_000, 1000).repartition(4))
     assert len(seen) == 3 and all(seen)
     assert sum(seen, []) == [(value,) for value in range(2**60, 2**60 + 90_000, 1000)]
 
@@ -81,6 +83,42 @@ def test_a_correction_moves_the_peak_and_an_edit_needs_no_write(new_store):
     assert boards.dashboard_table(store).read().isEmpty()
 
 
+def test_a_batch_for_one_stock_reads_no_history_of_other_buckets_even_after_a_restart(new_store):
+    stocks = range(1, 21)
+    store = new_store(dim_stocks=[build.stock(n, f"S{n:02}") for n in stocks])
+    histories = [bar for n in stocks for bar in build.history(n, [20, 30, *[10] * 68])]
+    store.prices.replace(build.prices(*histories).selectExpr("*", "now() - INTERVAL 99 YEARS AS extracted_at", "0L AS source_id"))
+    gold.refresh(store)
+    boards.refresh_dashboard(store)
+    [bucket] = store.prices.buckets_of(store.prices.partitions_of(build.prices(build.price(1, 0))))
+    # Whatever opens one of these files fails. March stays, since it holds the newest prices of all.
+    spoiled = list(Path(store.prices.folder.path).glob(f"*/part=2023-0[12]-01_[!{bucket}]/*.parquet"))
+    for file in spoiled:
+        file.write_bytes(b"spoiled for the test")
+    assert len(spoiled) == 2
+
+    def deliver(job, batch) -> None:
+        backfill(job, store, batch, deliveries=1)
+
+    deliver(boards.dashboard_stream, build.writes(write(1, 0, 1, 1, 5)))
+    peak = boards.dashboard_table(store).read().where("section = 'max_days' AND ticker <= 'S02'")
+    assert rows(peak, "ticker", "high_price") == [("S01", 20), ("S02", 30)]
+    for number, job in enumerate((ingest.ingest_stream, boards.layer_status_stream), 1):
+        deliver(job, build.raw_log(log_row(number, "S01", price_body({"2023-03-20": entry(str(number))}))))
+        assert rows(gold.published_prices(store), "close_price") == [(number,)] + [(10,)] * 19
+    newest = boards.layer_status_table(store).read().where("section = 'silver_data'")
+    assert rows(newest, "row_rank", "ticker") == list(enumerate(["S01", "S01", "S02", "S03", "S04", "S05"], 1))
+
+
+def test_a_batch_leaves_no_scratch_folder_behind(spark, store, tmp_path, monkeypatch):
+    monkeypatch.setattr(scratch, "shared_root", lambda spark: str(tmp_path / "shared"))
+    store.stocks.replace(build.stocks(build.stock(1, "ACME")))
+    with settings(spark, hot_above(2)):
+        backfill(boards.dashboard_stream, store, build.writes(*(write(n, 0, 1, n) for n in range(9))), deliveries=2)
+    assert store.prices.read().count() == 9
+    assert not list((tmp_path / "shared").iterdir())
+
+
 def test_a_new_day_makes_stocks_pending_again(new_store):
     store = new_store()
 
