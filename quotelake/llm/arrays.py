@@ -1,6 +1,6 @@
 """Small NumPy and Arrow helpers for the work inside tasks.
 
-Items of different lengths lie end to end in one array. Item `i` reaches from `offsets[i]` to `offsets[i + 1]`.
+Items of different lengths lie end to end in one array, item `i` from `offsets[i]` to `offsets[i + 1]`.
 """
 
 from collections.abc import Iterator

@@ -69,5 +69,6 @@ def least_owners(text: np.ndarray, owners: np.ndarray, length: int) -> np.ndarra
     suffixes = suffix_array(text, length)
     starts = np.flatnonzero(common_prefixes(text[suffixes - 1], length) < length)
     least = np.empty_like(owners)
-    least[suffixes] = np.repeat(np.minimum.reduceat(owners[suffixes], starts), np.diff(starts, append=len(text)))
+    per_interval = np.minimum.reduceat(owners[suffixes], starts)
+    least[suffixes] = np.repeat(per_interval, np.diff(starts, append=len(text)))
     return least

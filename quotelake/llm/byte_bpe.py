@@ -47,7 +47,9 @@ def load_vocabulary(ranks_file: str) -> tuple[Tokenizer, pa.Array]:
     ranks = {}
     for token, rank in map(bytes.split, Path(ranks_file).read_bytes().splitlines()):
         ranks[base64.b64decode(token).decode("latin-1").translate(CHARACTER_OF_BYTE)] = int(rank)
-    splits = ((token[:at], token[at:]) for token in sorted(ranks, key=ranks.get) for at in range(1, len(token)))
+    splits = (
+        (token[:at], token[at:]) for token in sorted(ranks, key=ranks.get) for at in range(1, len(token))
+    )
     merges = [(left, right) for left, right in splits if left in ranks and right in ranks]
     tokenizer = Tokenizer(models.BPE(ranks, merges, ignore_merges=True))
     tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=True)

@@ -8,6 +8,7 @@ are rescored exactly. See Anh and Moffat, "Pruned query evaluation using pre-com
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -16,8 +17,14 @@ from pyspark.sql import DataFrame
 from quotelake.llm import vectors
 from quotelake.llm.arrays import run_offsets
 
-_PARTS = {"ids": np.int64, "forward": np.int64, "dimensions": np.int32, "impacts": np.int64}
-_PARTS |= {"offsets": np.int64, "postings": np.int32}
+_PARTS = {
+    "ids": np.int64,
+    "forward": np.int64,
+    "dimensions": np.int32,
+    "impacts": np.int64,
+    "offsets": np.int64,
+    "postings": np.int32,
+}
 
 _QUERIES_AT_ONCE = 64
 _RESCORED_PER_RESULT = 16
@@ -29,14 +36,16 @@ class ImpactIndex:
     scale: int
 
 
-def build_impact_index(embeddings: DataFrame, scale: int = 64, shard_rows: int = vectors.SHARD_ROWS) -> ImpactIndex:
+def build_impact_index(
+    embeddings: DataFrame, scale: int = 64, shard_rows: int = vectors.SHARD_ROWS
+) -> ImpactIndex:
     """Index every `embedding` by `vec_id`, with each component x as floor(scale * x).
 
     Vectors that are null or hold a null or non-finite component take no part, nor do those with a
     null id, or so long (2 ** 31 after scaling) that a score might not fit 64 bits. Of rows that
     share an id, the least vector counts. A shorter vector is filled up with zeros.
     """
-    shards = vectors.build_shards(_quantised(embeddings, scale), _build_shard, list(_PARTS), shard_rows)
+    shards = vectors.build_shards(_quantised(embeddings, scale), _build_shard, _PARTS, shard_rows)
     return ImpactIndex(shards, scale)
 
 
@@ -46,27 +55,34 @@ def search_impact_index(index: ImpactIndex, queries: DataFrame, k: int = 20) ->
     Queries are read like the indexed vectors, and never find their own id. Ties go to the smaller id.
     """
     quantised = _quantised(queries, index.scale)
-    return vectors.search_shards(index.shards, quantised, lambda *tile: _search_shard(*tile, k), k, "long")
+    return vectors.search_shards(index.shards, quantised, partial(_search_shard, k=k), k, "long")
 
 
 def _quantised(embeddings: DataFrame, scale: int) -> DataFrame:
-    scaled = vectors.finite_vectors(embeddings).selectExpr("vec_id", f"transform(vector, x -> {scale:d} * x) AS vector")
+    finite = vectors.finite_vectors(embeddings)
+    scaled = finite.selectExpr("vec_id", f"transform(vector, x -> {scale:d} * x) AS vector")
     fitting = scaled.where("aggregate(vector, 0D, (sum, x) -> sum + x * x) < pow(2, 62)")
     return fitting.selectExpr("vec_id", "transform(vector, x -> floor(x)) AS vector")
 
 
-def _build_shard(rows: pa.Table) -> dict[str, np.ndarray]:
+def _build_shard(rows: pa.Table) -> vectors.Arrays:
     forward = vectors.as_matrix(rows["vector"])
     dimensions, postings = np.nonzero(forward.T)
     impacts = forward[postings, dimensions]
     order = np.lexsort((impacts, -np.abs(impacts)))
     dimensions, impacts = dimensions[order], impacts[order]
     offsets = run_offsets(impacts * forward.shape[1] + dimensions)
-    parts = rows["vec_id"].to_numpy(), forward, dimensions[offsets[:-1]], impacts[offsets[:-1]], offsets, postings[order]
-    return {name: part.astype(dtype) for (name, dtype), part in zip(_PARTS.items(), parts)}
+    return {
+        "ids": rows["vec_id"].to_numpy(),
+        "forward": forward,
+        "dimensions": dimensions[offsets[:-1]],
+        "impacts": impacts[offsets[:-1]],
+        "offsets": offsets,
+        "postings": postings[order],
+    }
 
 
-def _bands(shard: dict[str, np.ndarray], forward: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
+def _bands(shard: vectors.Arrays, forward: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
     """The segments in bands that each halve the impact, with what each vector has left after a band.
 
     A band is laid out by dimension and vector, so that one product adds it to the accumulators of
@@ -77,7 +93,8 @@ def _bands(shard: dict[str, np.ndarray], forward: np.ndarray) -> list[tuple[np.n
     for first, last in zip(edges[:-1], edges[1:]):
         offsets = shard["offsets"][first : last + 1]
         postings = shard["postings"][offsets[0] : offsets[-1]]
-        dimensions, impacts = (np.repeat(shard[name][first:last], np.diff(offsets)) for name in ("dimensions", "impacts"))
+        dimensions = np.repeat(shard["dimensions"][first:last], np.diff(offsets))
+        impacts = np.repeat(shard["impacts"][first:last], np.diff(offsets))
         band = np.zeros(forward.shape[::-1], np.float32)
         band[dimensions, postings] = impacts
         np.subtract.at(unread, postings, impacts**2)
@@ -111,8 +128,7 @@ def possible_members(
     yield from zip(reading, map(np.flatnonzero, possible))
 
 
-def _search_shard(stored: pa.Table, block: pa.Table, k: int) -> pa.Table:
-    shard = {name: vectors.stored_array(stored, name, dtype) for name, dtype in _PARTS.items()}
+def _search_shard(shard: vectors.Arrays, block: pa.Table, k: int) -> pa.Table:
     ids, forward = shard["ids"], shard["forward"].reshape(len(shard["ids"]), -1)
     bands, lengths = _bands(shard, forward), np.linalg.norm(forward, axis=1)
     found = []
@@ -122,5 +138,7 @@ def _search_shard(stored: pa.Table, block: pa.Table, k: int) -> pa.Table:
         # One of the best may be the query itself.
         for query, members in possible_members(queries, bands, lengths, k + 1):
             members = members[ids[members] != query_ids[query]]
-            found.append(vectors.best_of(query_ids[query], ids[members], forward[members] @ queries[query], k))
+            found.append(
+                vectors.best_of(query_ids[query], ids[members], forward[members] @ queries[query], k)
+            )
     return vectors.found_table(found)

@@ -73,9 +73,10 @@ def drop_near_duplicates(docs: DataFrame, percent: int = 80, width: int = 5) ->
         return F.concat_ws(":", "doc_id", text_hash).alias("identity")
 
     firsts = similarity_classes(docs, percent, width).where("is_first").select(identity(F.col("text_hash")))
-    rows = docs.select(packed(docs), identity(F.xxhash64("text"))).join(firsts, "identity", "left_semi")
+    rows = docs.select(packed(docs), identity(F.xxhash64("text")))
     other_columns = F.col("row").dropFields("text").cast("string")
-    return top_per_key(rows, ["identity"], [other_columns], 1).select("row.*")
+    once_each = top_per_key(rows, ["identity"], [other_columns], 1)
+    return once_each.join(firsts, "identity", "left_semi").select("row.*")
 
 
 def similar_pairs(docs: DataFrame, percent: int = 80, width: int = 5) -> tuple[DataFrame, DataFrame]:
@@ -95,7 +96,9 @@ def similar_pairs(docs: DataFrame, percent: int = 80, width: int = 5) -> tuple[D
     probes = _probes(groups)
     pairs = work.keep(_as_pairs(salted_join(probes, probes.toDF("token", "other"), ["token"], "group")))
     tiles = _own_tiles(groups).union(_tiles(pairs, groups))
-    links = work.keep(_compare(tiles, token_groups.all_links, percent, "node long, other long, similarity double"))
+    links = work.keep(
+        _compare(tiles, token_groups.all_links, percent, "node long, other long, similarity double")
+    )
     links = salted_join(links, distinct.selectExpr("node", "doc_id AS a"), ["node"], "other")
     links = salted_join(links, distinct.selectExpr("node AS other", "doc_id AS b"), ["other"], "node")
     return (
@@ -188,9 +191,13 @@ def _labelled_probes(groups: DataFrame, components: DataFrame) -> DataFrame:
 def _unconnected_pairs(probes: DataFrame) -> DataFrame:
     """The groups that share a probe but no label. Those of a probe's usual label never meet each other."""
     tallies = probes.groupBy("token", "label").count().groupBy("token")
-    usual = tallies.agg(F.max(F.struct("count", "label"))["label"].alias("usual"), F.count("*").alias("labels"))
+    usual = tallies.agg(
+        F.max(F.struct("count", "label"))["label"].alias("usual"), F.count("*").alias("labels")
+    )
     contested = salted_join(probes, usual.where("labels > 1"), ["token"], "group")
-    outsiders = contested.where("label != usual").selectExpr("token", "group AS other", "label AS other_label")
+    outsiders = contested.where("label != usual").selectExpr(
+        "token", "group AS other", "label AS other_label"
+    )
     return _as_pairs(salted_join(contested, outsiders, ["token"], "group").where("label != other_label"))
 
 
@@ -214,7 +221,9 @@ def _compare(tiles: DataFrame, links: Callable, percent: int, schema: str) -> Da
         for batch in batches:
             for some in batched(zip(batch["queries"], batch["target"]), 32):
                 found = [links(*map(token_groups.Group.read, tile), percent) for tile in some]
-                yield pa.record_batch({name: np.concatenate([one[name] for one in found]) for name in found[0]})
+                yield pa.record_batch(
+                    {name: np.concatenate([one[name] for one in found]) for name in found[0]}
+                )
 
     return tiles.mapInArrow(compare, schema)
 

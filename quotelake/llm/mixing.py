@@ -49,7 +49,8 @@ def word_count(text: Column) -> Column:
 def token_budgets(docs: DataFrame, recipe: Recipe, tokens: Column | None = None) -> DataFrame:
     """Each leaf (`domain`, `lang`, `source`) with its `documents`, its `tokens` and its `budget`."""
     with Workspace(docs.sparkSession, "budgets") as work:
-        return Workspace(docs.sparkSession, "budgets").keep(_budgets(_placed(docs, recipe, tokens), recipe, work))
+        budgets = _budgets(_placed(docs, recipe, tokens), recipe, work)
+        return Workspace(docs.sparkSession, "budgets").keep(budgets)
 
 
 def mix_sources(docs: DataFrame, recipe: Recipe, tokens: Column | None = None) -> DataFrame:
@@ -82,7 +83,8 @@ def mix_sources(docs: DataFrame, recipe: Recipe, tokens: Column | None = None) -
 
     planned = lookup_join(placed, plan, LEVELS, "identity")
     epochs = planned.withColumn("epoch", F.explode(F.sequence(F.lit(0), "last_epoch")))
-    taken = epochs.withColumn("draw", _draw("epoch", recipe.seed)).where("epoch < last_epoch OR draw <= cutoff")
+    drawn = epochs.withColumn("draw", _draw("epoch", recipe.seed))
+    taken = drawn.where("epoch < last_epoch OR draw <= cutoff")
     return taken.select("row.*", "domain", "n_tokens", "epoch", "draw")
 
 
@@ -92,11 +94,12 @@ def _looked_up(mapping: Mapping, key: Column, kind: str) -> Column:
 
 def _placed(docs: DataFrame, recipe: Recipe, tokens: Column | None) -> DataFrame:
     domain = _looked_up(recipe.domains, F.col("source"), "string")
+    tokens = word_count(F.col("text")) if tokens is None else tokens
     return docs.select(
         packed(docs, "domain", "n_tokens", "epoch", "draw"),
         F.coalesce(domain, F.lit(recipe.default_domain)).alias("domain"),
         *(F.coalesce(name, F.lit(UNKNOWN)).alias(name) for name in LEVELS[1:]),
-        F.greatest(word_count(F.col("text")) if tokens is None else tokens, F.lit(0)).cast("long").alias("n_tokens"),
+        F.greatest(tokens, F.lit(0)).cast("long").alias("n_tokens"),
         F.xxhash64("doc_id", "text").alias("identity"),
     )
 
@@ -119,12 +122,13 @@ def _budgets(sized: DataFrame, recipe: Recipe, work: Workspace) -> DataFrame:
     capacity = F.when(is_wanted, F.floor(F.col("tokens") * recipe.max_epochs)).otherwise(0)
     leaves = work.keep(leaves.withColumns({"capacity": capacity, "root": F.lit(0)}))
 
-    total = F.floor(F.sum("tokens") * recipe.corpus_share) if recipe.total_tokens is None else recipe.total_tokens
-    budgets = leaves.groupBy("root").agg(F.least(F.lit(total), F.sum("capacity")).alias("budget"))
+    total = F.coalesce(F.lit(recipe.total_tokens), F.floor(F.sum("tokens") * recipe.corpus_share))
+    budgets = leaves.groupBy("root").agg(F.least(total, F.sum("capacity")).alias("budget"))
     for path in paths:
         parent = ["root", *path[:-1]]
         nodes = leaves.where("capacity > 0").groupBy("root", *path).agg(F.sum("capacity").alias("capacity"))
-        budgets = _share_out(nodes.withColumn("weight", _weight(path, recipe)).join(budgets, parent), parent, path[-1])
+        weighted = nodes.withColumn("weight", _weight(path, recipe))
+        budgets = _share_out(weighted.join(budgets, parent), parent, path[-1])
     planned = leaves.join(budgets, ["root", *LEVELS], "left")
     return planned.selectExpr(*LEVELS, "documents", "tokens", "coalesce(budget, 0) AS budget")
 
@@ -155,7 +159,8 @@ def _cutoffs(sized: DataFrame, leaves: DataFrame, seed: int, work: Workspace) ->
     which the budget ends, and only that one is sorted.
     """
     drawn = lookup_join(sized, leaves.where("remainder > 0"), LEVELS, "identity")
-    drawn = drawn.withColumn("draw", _draw("last_epoch", seed)).withColumn("part", F.expr("draw DIV draws_per_part"))
+    drawn = drawn.withColumn("draw", _draw("last_epoch", seed))
+    drawn = drawn.withColumn("part", F.expr("draw DIV draws_per_part"))
     parts = drawn.groupBy(*LEVELS, "remainder", "part").agg(F.sum("n_tokens").alias("tokens"))
     parts = parts.withColumn("room", F.col("remainder") - total_before("tokens", LEVELS, ["part"]))
     last_parts = work.keep(parts.where("room >= 0 AND room < tokens").select(*LEVELS, "part", "room"))

@@ -7,6 +7,7 @@ See Amato and Savino, "Approximate similarity search in metric spaces using inve
 """
 
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +18,13 @@ from quotelake.llm import vectors
 from quotelake.llm.arrays import offsets_of
 from quotelake.llm.frames import Workspace
 
-_PARTS = {"ids": np.int64, "forward": np.float64, "offsets": np.int64, "postings": np.int32, "closeness": np.int16}
+_PARTS = {
+    "ids": np.int64,
+    "forward": np.float64,
+    "offsets": np.int64,
+    "postings": np.int32,
+    "closeness": np.int16,
+}
 
 _SAMPLE_PER_PIVOT = 8
 _VECTORS_AT_ONCE = 1024
@@ -47,22 +54,20 @@ def build_permutation_index(
         sample = work.keep(usable.orderBy(F.xxhash64("vec_id")).limit(_SAMPLE_PER_PIVOT * pivots))
         chosen = _spread_out(vectors.as_matrix(sample.toArrow().sort_by("vec_id")["vector"]), pivots)
         depth = min(depth, len(chosen))
-        shards = vectors.build_shards(usable, lambda rows: _build_shard(rows, chosen, depth), list(_PARTS), shard_rows)
-    return PermutationIndex(shards, chosen, depth)
+        build = partial(_build_shard, pivots=chosen, depth=depth)
+        return PermutationIndex(vectors.build_shards(usable, build, _PARTS, shard_rows), chosen, depth)
 
 
-def search_permutation_index(index: PermutationIndex, queries: DataFrame, k: int = 20, rerank: int = 25) -> DataFrame:
-    """The `k` nearest found for each query, or all if there are fewer: `query_id`, `rank`, `vec_id`, `score`.
+def search_permutation_index(
+    index: PermutationIndex, queries: DataFrame, k: int = 20, rerank: int = 25
+) -> DataFrame:
+    """Each query's `k` nearest found, or all if there are fewer: `query_id`, `rank`, `vec_id`, `score`.
 
     In each shard, the `rerank * k` vectors that are closest by footrule are scored, with all that tie
     with the last of them. The score is the exact inner product in double precision, and ties go to
     the smaller id. Queries are read like the indexed vectors, and never find their own id.
     """
-    pivots, depth = index.pivots, index.depth
-
-    def search(shard: pa.Table, block: pa.Table) -> pa.Table:
-        return _search_shard(shard, block, pivots, depth, k, max(rerank, 1) * k)
-
+    search = partial(_search_shard, pivots=index.pivots, depth=index.depth, k=k, reranked=max(rerank, 1) * k)
     return vectors.search_shards(index.shards, _usable(queries), search, k, "double")
 
 
@@ -84,7 +89,7 @@ def _spread_out(sample: np.ndarray, count: int) -> np.ndarray:
     taken, nearest = [], np.full(len(sample), -np.inf)
     for _ in range(min(count, len(sample))):
         taken.append(nearest.argmin())
-        nearest = np.maximum(nearest, directions @ directions[taken[-1]])
+        nearest = np.maximum(nearest, np.einsum("ij,j", directions, directions[taken[-1]]))
     return directions[taken]
 
 
@@ -93,23 +98,31 @@ def _nearest_pivots(column: pa.ChunkedArray, pivots: np.ndarray, depth: int) ->
     for start in range(0, len(column), _VECTORS_AT_ONCE):
         distances = -vectors.as_matrix(column[start : start + _VECTORS_AT_ONCE], pivots.shape[1]) @ pivots.T
         nearest = np.argpartition(distances, depth - 1, axis=1)[:, :depth]
-        orders.append(np.take_along_axis(nearest, np.take_along_axis(distances, nearest, 1).argsort(axis=1), 1))
+        rising = np.take_along_axis(distances, nearest, 1).argsort(axis=1)
+        orders.append(np.take_along_axis(nearest, rising, 1))
     return np.concatenate(orders)
 
 
-def _build_shard(rows: pa.Table, pivots: np.ndarray, depth: int) -> dict[str, np.ndarray]:
+def _build_shard(rows: pa.Table, pivots: np.ndarray, depth: int) -> vectors.Arrays:
     """A posting's `closeness` counts down from `depth` for the nearest pivot; unlisted pivots have 0."""
     listed = _nearest_pivots(rows["vector"], pivots, depth).ravel()
     postings, positions = np.divmod(np.argsort(listed, kind="stable"), depth)
-    offsets = offsets_of(np.bincount(listed, minlength=len(pivots)))
-    parts = rows["vec_id"].to_numpy(), vectors.as_matrix(rows["vector"]), offsets, postings, depth - positions
-    return {name: part.astype(dtype) for (name, dtype), part in zip(_PARTS.items(), parts)}
-
-
-def _search_shard(stored: pa.Table, block: pa.Table, pivots: np.ndarray, depth: int, k: int, reranked: int) -> pa.Table:
-    shard = {name: vectors.stored_array(stored, name, dtype) for name, dtype in _PARTS.items()}
+    return {
+        "ids": rows["vec_id"].to_numpy(),
+        "forward": vectors.as_matrix(rows["vector"]),
+        "offsets": offsets_of(np.bincount(listed, minlength=len(pivots))),
+        "postings": postings,
+        "closeness": depth - positions,
+    }
+
+
+def _search_shard(
+    shard: vectors.Arrays, block: pa.Table, pivots: np.ndarray, depth: int, k: int, reranked: int
+) -> pa.Table:
     ids, forward = shard["ids"], shard["forward"].reshape(len(shard["ids"]), -1)
-    postings, closeness = (np.split(shard[name], shard["offsets"][1:-1]) for name in ("postings", "closeness"))
+    postings, closeness = (
+        np.split(shard[name], shard["offsets"][1:-1]) for name in ("postings", "closeness")
+    )
     sizes, lengths = np.diff(shard["offsets"]), np.linalg.norm(forward, axis=1)
     own = np.arange(depth, 0, -1, dtype=np.int16)
     disjoint = depth * (depth + 1)
@@ -118,10 +131,13 @@ def _search_shard(stored: pa.Table, block: pa.Table, pivots: np.ndarray, depth:
 
     found = []
     queries = vectors.as_matrix(block["vector"], forward.shape[1])
-    for query_id, query, files in zip(block["vec_id"].to_numpy(), queries, _nearest_pivots(block["vector"], pivots, depth)):
-        members, theirs = (np.concatenate([part[pivot] for pivot in files.tolist()]) for part in (postings, closeness))
+    orders = _nearest_pivots(block["vector"], pivots, depth)
+    for query_id, query, files in zip(block["vec_id"].to_numpy(), queries, orders.tolist()):
+        members = np.concatenate([postings[pivot] for pivot in files])
+        theirs = np.concatenate([closeness[pivot] for pivot in files])
         # |a - b| = a + b - 2 min(a, b), so only the pivots that both lists hold change the distance.
-        footrule = disjoint - 2 * np.bincount(members, np.minimum(theirs, np.repeat(own, sizes[files])), len(ids))
+        agreement = np.bincount(members, np.minimum(theirs, np.repeat(own, sizes[files])), len(ids))
+        footrule = disjoint - 2 * agreement
         # Orders tell only directions apart, and an inner product also grows with the length.
         promise = (by_chance - footrule) * lengths
         close = np.flatnonzero((promise >= np.partition(promise, last)[last]) & (ids != query_id))

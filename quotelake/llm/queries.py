@@ -45,7 +45,7 @@ def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The predicted language of every document. A fifth is `held_out` of training, to measure accuracy."""
     held_out = F.expr("crc32(CAST(doc_id AS string)) % 5 = 0")
-    docs = read_corpus(spark, data_dir, "documents").select("doc_id", "text", "lang", held_out.alias("held_out"))
+    docs = read_corpus(spark, data_dir, "documents").withColumn("held_out", held_out)
     identified = language.identify_languages(docs, language.fit_languages(docs.where("NOT held_out")))
     return identified.select("doc_id", "held_out", "lang_pred", "score", "bits_per_byte")
 

@@ -96,7 +96,8 @@ def remove_repeats(docs: DataFrame, min_length: int = 50) -> DataFrame:
     rows = docs.select(F.struct("*").alias("doc"), "doc_id", "text")
     rows = rows.withColumn("doc", F.col("doc").withField("text", F.lit("")))
     cut = find_repeats(rows, min_length, whole_characters=True).where("n_bytes = 0 OR length(kept) > 0")
-    return cut.select(F.col("doc").withField("text", F.col("kept").cast("string")).alias("doc")).select("doc.*")
+    rewritten = F.col("doc").withField("text", F.col("kept").cast("string"))
+    return cut.select(rewritten.alias("doc")).select("doc.*")
 
 
 def _records(dtype: np.dtype, block: int | np.ndarray, starts: np.ndarray, *others) -> np.ndarray:

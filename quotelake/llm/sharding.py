@@ -52,10 +52,12 @@ def assign_shards(
         edges = work.keep(_edges(nodes, links))
         labels = work.keep(edges.selectExpr("node", f"CAST(node % {shards} AS int) AS shard").distinct())
         for step in range(max_steps):
-            moves = _next_moves(work.keep(_wishes(edges, labels)), _seats(labels, total, shards), part, step, work)
+            wishes = work.keep(_wishes(edges, labels))
+            moves = _next_moves(wishes, _seats(labels, total, shards), part, step, work)
             if moves is None:
                 break
-            labels = work.keep(labels.join(moves, "node", "left").selectExpr("node", "coalesce(target, shard) AS shard"))
+            moved = labels.join(moves, "node", "left")
+            labels = work.keep(moved.selectExpr("node", "coalesce(target, shard) AS shard"))
 
         unlinked = work.keep(nodes.select("node").join(labels, "node", "left_anti"))
         placed = work.keep(labels.union(_fill(unlinked, labels, total, shards, part)))
@@ -77,14 +79,18 @@ def _edges(nodes: DataFrame, links: DataFrame | None) -> DataFrame:
     if links is not None:
         node_of = nodes.groupBy("doc_id").agg(F.min("node"))
         given = salted_join(links.toDF("a", "b").distinct(), node_of.toDF("a", "node"), ["a"], "b")
-        pairs = pairs.union(salted_join(given, node_of.toDF("b", "other"), ["b"], "a").select("node", "other"))
+        pairs = pairs.union(
+            salted_join(given, node_of.toDF("b", "other"), ["b"], "a").select("node", "other")
+        )
     return pairs.where("node != other").selectExpr("stack(2, node, other, other, node) AS (node, other)")
 
 
 def _wishes(edges: DataFrame, labels: DataFrame) -> DataFrame:
     """The nodes that would `gain` neighbours in a `target` shard, and whether a lesser node draws them."""
     neighbours = salted_join(edges, labels.toDF("other", "target"), ["other"], "node")
-    votes = neighbours.groupBy("node", "target").agg(F.count("*").alias("votes"), F.min("other").alias("least"))
+    votes = neighbours.groupBy("node", "target").agg(
+        F.count("*").alias("votes"), F.min("other").alias("least")
+    )
     tallied = (
         votes.join(labels, "node")
         .groupBy("node", "shard")
@@ -105,7 +111,9 @@ def _seats(labels: DataFrame, total: int, shards: int) -> DataFrame:
     return taken.select(F.col("shard").alias("target"), (capacity - F.col("count")).alias("seats"))
 
 
-def _next_moves(wishes: DataFrame, seats: DataFrame, part: Column, step: int, work: Workspace) -> DataFrame | None:
+def _next_moves(
+    wishes: DataFrame, seats: DataFrame, part: Column, step: int, work: Workspace
+) -> DataFrame | None:
     """Two neighbours that followed each other at once would only trade places, so they take turns."""
     waiting = wishes.agg(F.collect_set("follows_lesser")).first()[0]
     for turn in sorted(waiting, reverse=step % 2 == 0):

@@ -7,7 +7,8 @@ WITH vectors AS (
     WHERE len(list_filter(embedding, lambda x: isfinite(x))) = len(embedding))
 SELECT q.vec_id AS query_id,
        row_number() OVER (
-           PARTITION BY q.vec_id ORDER BY list_dot_product(q.vector, c.vector) DESC, c.vec_id)::INTEGER AS rank,
+           PARTITION BY q.vec_id
+           ORDER BY list_dot_product(q.vector, c.vector) DESC, c.vec_id)::INTEGER AS rank,
        c.vec_id,
        list_dot_product(q.vector, c.vector)::BIGINT AS score
 FROM vectors q JOIN vectors c ON c.vec_id != q.vec_id
@@ -22,13 +23,18 @@ WITH RECURSIVE
             translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
             '[^\x20\x09-\x0D]+') AS words
         FROM documents),
-    placed AS (SELECT doc_id, len(words) AS n, unnest(words) AS word, unnest(range(len(words))) AS place FROM worded),
+    placed AS (
+        SELECT doc_id, len(words) AS n, unnest(words) AS word, unnest(range(len(words))) AS place
+        FROM worded),
     shingles AS (
         SELECT DISTINCT doc_id, string_agg(word, ' ') OVER (
             PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING) AS shingle
         FROM placed
         QUALIFY place = 0 OR place + 5 <= n),
-    sizes AS (SELECT doc_id, count(shingle) AS n_shingles FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY ALL),
+    sizes AS (
+        SELECT doc_id, count(shingle) AS n_shingles
+        FROM documents LEFT JOIN shingles USING (doc_id)
+        GROUP BY ALL),
     meetings AS (
         SELECT a.doc_id AS one, b.doc_id AS other, count(*) AS shared
         FROM shingles a JOIN shingles b USING (shingle)

@@ -58,7 +58,8 @@ def site_templates(
     outlined = hosted.select("host", F.inline(F.array(outline("html")))).where("size(subtrees) > 0")
     with Workspace(spark, "subtrees") as work:
         distinct = work.keep(top_per_key(outlined, ["host", "article"], [F.xxhash64("subtrees")], 1))
-        counts = distinct.select("host", F.explode("subtrees").alias("subtree")).groupBy("host", "subtree").count()
+        held = distinct.select("host", F.explode("subtrees").alias("subtree"))
+        counts = held.groupBy("host", "subtree").count()
         counts = work.keep(counts.where(F.col("count") >= min(around.pages, within.pages)))
         sizes = distinct.groupBy("host").agg(F.count("*").alias("pages"))
         recurring = salted_join(counts, sizes, ["host"], "subtree").where(around.is_met() | within.is_met())
@@ -83,7 +84,9 @@ def extract_text(pages: DataFrame, templates: DataFrame | None = None) -> DataFr
 
     @F.arrow_udf("text string, n_template_blocks int, n_marked_blocks int")
     def extract(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        kind = pa.struct({"text": pa.string(), "n_template_blocks": pa.int32(), "n_marked_blocks": pa.int32()})
+        kind = pa.struct(
+            {"text": pa.string(), "n_template_blocks": pa.int32(), "n_marked_blocks": pa.int32()}
+        )
         for columns in batches:
             for start in range(0, len(columns[0]), _PAGES_AT_ONCE):
                 some = (column[start : start + _PAGES_AT_ONCE].to_pylist() for column in columns)
@@ -117,11 +120,13 @@ def _articles(nodes: list[Node]) -> tuple[list[Node], bool]:
             shunned.add(node)
     for tag in ("article", "main"):
         marked = [node for node in nodes if node.tag == tag and not node.is_furniture]
+        clear = [node for node in marked if node not in shunned]
         # Furniture around the only article is a wrapper of the whole page, or was never closed.
-        chosen = [node for node in marked if node not in shunned] or [node for node in marked if node.has_title]
-        if chosen:
+        if chosen := clear or [node for node in marked if node.has_title]:
             return chosen, True
-    sections = [node for node in nodes if node.tag in _SECTIONS and node not in shunned and len(node.parts) > 1]
+    sections = [
+        node for node in nodes if node.tag in _SECTIONS and node not in shunned and len(node.parts) > 1
+    ]
     return [node for node in sections if 3 * node.prose >= 2 * nodes[0].prose][-1:] or nodes[:1], False
 
 
@@ -133,9 +138,10 @@ def _main_text(nodes: list[Node], around: Collection[int], within: Collection[in
     for node in nodes:
         if node.parent in inside:
             inside.add(node)
-        if node.parent in template or node.digest in (within if node in inside or node in holders else around):
+        recurring = within if node in inside or node in holders else around
+        if node.parent in template or node.digest in recurring:
             template.add(node)
-        is_own_title = node.has_title and node in inside and is_marked
+        is_own_title = node.has_title and node in inside and is_marked and not kept
         if node.parent in furniture or (node.is_furniture and node not in holders and not is_own_title):
             furniture.add(node)
         if not node.text:

@@ -80,7 +80,9 @@ def similarities(queries: Group, target: Group, percent: int) -> tuple[np.ndarra
     asked, members = asked[qualifies], target.holds(theirs)
     shared = np.zeros((len(asked), len(members)), np.int64)
     for start in range(0, len(ours), _COLUMNS_AT_ONCE):
-        left, right = (side[:, start : start + _COLUMNS_AT_ONCE].astype(np.float32) for side in (asked, members))
+        left, right = (
+            side[:, start : start + _COLUMNS_AT_ONCE].astype(np.float32) for side in (asked, members)
+        )
         shared += (left @ right.T).astype(np.int64)
     union = queries.sizes[qualifies, None] + target.sizes - shared
     return queries.nodes[qualifies], np.where(100 * shared >= percent * union, shared / union, 0.0)

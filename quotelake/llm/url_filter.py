@@ -83,7 +83,9 @@ def judge_urls(
     scored = salted_join(ruled, scores, ["url_key"], F.col("row").cast("string"))
     scored = scored.withColumn("block_probability", model.probability(F.col("score")))
     learned = F.when(F.col("block_probability") > block_above, BLOCK).otherwise(ALLOW)
-    judged = scored.withColumns({"rule": F.col("fitting.rule"), "verdict": F.coalesce("fitting.verdict", learned)})
+    judged = scored.withColumns(
+        {"rule": F.col("fitting.rule"), "verdict": F.coalesce("fitting.verdict", learned)}
+    )
     return judged.select("row.*", *added)
 
 
@@ -139,7 +141,8 @@ def _scores(urls: DataFrame, model: UrlModel, work: Workspace) -> DataFrame:
     distinct = work.keep(urls.select("url_key", "text").distinct())
     characters = distinct.select("url_key", _longest_grams(model.order).alias("longest"))
 
-    asked = characters.select("longest").distinct().select("longest", _endings("longest", model.order).alias("gram"))
+    longest = characters.select("longest").distinct()
+    asked = longest.select("longest", _endings("longest", model.order).alias("gram"))
     asked = lookup_join(asked.select("*", _context()), model.contexts, ["context"], "longest", "left")
     asked = lookup_join(asked, model.grams, ["gram"], "longest", "left")
     counts = [f"{side}{suffix}" for side in (ALLOW, BLOCK) for suffix in ("", "_total", "_kinds")]

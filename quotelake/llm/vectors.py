@@ -1,7 +1,7 @@
 """What the vector searches share: indexes in bounded shards, and queries that visit them in blocks."""
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,13 +15,16 @@ from quotelake.operators.ranking import top_per_key
 SHARD_ROWS = 8192
 QUERY_BLOCK_ROWS = 8192
 
+Arrays = dict[str, np.ndarray]
+
 
 @dataclass(frozen=True)
 class Shards:
-    """A stored index with one row per `shard`, which are numbered from 0 up to `count`."""
+    """A stored index with one row per `shard`, from 0 up to `count`. `parts` gives the type of each array."""
 
     rows: DataFrame
     count: int
+    parts: Mapping[str, type]
 
 
 def finite_vectors(embeddings: DataFrame) -> DataFrame:
@@ -29,7 +32,9 @@ def finite_vectors(embeddings: DataFrame) -> DataFrame:
 
     Of the rows that share an id, the least vector stands for all.
     """
-    rows = embeddings.selectExpr("CAST(vec_id AS long) AS vec_id", "CAST(embedding AS array<double>) AS vector")
+    rows = embeddings.selectExpr(
+        "CAST(vec_id AS long) AS vec_id", "CAST(embedding AS array<double>) AS vector"
+    )
     finite = rows.where("vec_id IS NOT NULL AND forall(vector, x -> abs(x) < double('inf'))")
     return top_per_key(finite, ["vec_id"], ["vector"], 1).drop("rank")
 
@@ -44,25 +49,27 @@ def as_matrix(vectors: pa.ChunkedArray, width: int | None = None) -> np.ndarray:
 
 
 def build_shards(
-    vectors: DataFrame, build: Callable[[pa.Table], dict[str, np.ndarray]], parts: list[str], shard_rows: int
+    vectors: DataFrame, build: Callable[[pa.Table], Arrays], parts: Mapping[str, type], shard_rows: int
 ) -> Shards:
-    """Deal vectors into shards by id, and store the arrays that `build` makes of each as `parts`."""
+    """Deal vectors into shards by id, and store the arrays that `build` makes of each."""
 
     def store(rows: pa.Table) -> pa.Table:
         built = build(rows.sort_by("vec_id"))
-        return pa.table({"shard": rows["shard"][:1]} | {name: [built[name].tobytes()] for name in parts})
+        arrays = {name: [built[name].astype(dtype).tobytes()] for name, dtype in parts.items()}
+        return pa.table({"shard": rows["shard"][:1], **arrays})
 
     dealt, count = _dealt(vectors, "shard", shard_rows)
     schema = ", ".join(["shard int", *(f"{name} binary" for name in parts)])
-    return Shards(Workspace(vectors.sparkSession, "index").keep(dealt.groupBy("shard").applyInArrow(store, schema)), count)
-
-
-def stored_array(shard: pa.Table, name: str, dtype) -> np.ndarray:
-    return np.frombuffer(shard[name][0].as_py(), dtype)
+    shards = dealt.groupBy("shard").applyInArrow(store, schema)
+    return Shards(Workspace(vectors.sparkSession, "index").keep(shards), count, parts)
 
 
 def search_shards(
-    shards: Shards, queries: DataFrame, search: Callable[[pa.Table, pa.Table], pa.Table], k: int, score_type: str
+    shards: Shards,
+    queries: DataFrame,
+    search: Callable[[Arrays, pa.Table], pa.Table],
+    k: int,
+    score_type: str,
 ) -> DataFrame:
     """Let every block of queries `search` every shard, and rank the best `k` of what each query finds.
 
@@ -70,16 +77,21 @@ def search_shards(
     """
     if k < 1:
         raise ValueError("k must be positive.")
+    parts = shards.parts
 
     def visit(shard: pa.Table, block: pa.Table) -> pa.Table:
-        return search(shard, block) if len(shard) and len(block) else pa.table({})
+        if not (len(shard) and len(block)):
+            return pa.table({})
+        arrays = {name: np.frombuffer(shard[name][0].as_py(), dtype) for name, dtype in parts.items()}
+        return search(arrays, block)
 
     dealt, blocks = _dealt(queries, "block", QUERY_BLOCK_ROWS)
     visitors = dealt.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards.count - 1))))
     hosts = shards.rows.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
     tiles = hosts.groupBy("shard", "block").cogroup(visitors.groupBy("shard", "block"))
     found = tiles.applyInArrow(visit, f"query_id long, vec_id long, score {score_type}")
-    return top_per_key(found, ["query_id"], [F.desc("score"), "vec_id"], k).select("query_id", "rank", "vec_id", "score")
+    ranked = top_per_key(found, ["query_id"], [F.desc("score"), "vec_id"], k)
+    return ranked.select("query_id", "rank", "vec_id", "score")
 
 
 def best_of(query_id: int, ids: np.ndarray, scores: np.ndarray, k: int) -> tuple[np.ndarray, ...]:

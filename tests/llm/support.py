@@ -54,5 +54,7 @@ def keeps_clashing_columns(records: list[dict]) -> bool:
 def sql_rows(sql: str, export: str, name: str) -> list[tuple]:
     path = Path(export, f"{name}.parquet")
     with duckdb.connect() as connection:
-        connection.execute(f"CREATE VIEW {name} AS FROM read_parquet('{path / '*.parquet' if path.is_dir() else path}')")
+        connection.execute(
+            f"CREATE VIEW {name} AS FROM read_parquet('{path / '*.parquet' if path.is_dir() else path}')"
+        )
         return sorted(connection.execute(sql).fetchall())

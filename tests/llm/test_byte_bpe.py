@@ -15,8 +15,33 @@ from tests.support import rows
 pytestmark = pytest.mark.usefixtures("spark")
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-PIECES = [*" \n\t\r\x0b\x0c\x1c\x00\x85\xa0\u1680\u2003\u2028\u200b\u3000\ufeff", "  ", " ", " ", "\n\n", "'s", "'ll", "'"]
-PIECES += ["the", "aaaa", "É", "à", "日本語", "。", "😀", "👩‍💻", "e\u0301", "123", "٣", "!!", "---", "<|endoftext|>", "ст"]
+PIECES = [
+    *" \n\t\r\x0b\x0c\x1c\x00\x85\xa0\u1680\u2003\u2028\u200b\u3000\ufeff",
+    "  ",
+    " ",
+    " ",
+    "\n\n",
+    "'s",
+    "'ll",
+    "'",
+]
+PIECES += [
+    "the",
+    "aaaa",
+    "É",
+    "à",
+    "日本語",
+    "。",
+    "😀",
+    "👩‍💻",
+    "e\u0301",
+    "123",
+    "٣",
+    "!!",
+    "---",
+    "<|endoftext|>",
+    "ст",
+]
 
 
 def vocabulary_file(name: str) -> str:
@@ -31,7 +56,14 @@ def by_ranks(name: str) -> tiktoken.Encoding:
 
 def awkward_texts() -> list[str | None]:
     dice = random.Random(0)
-    return [None, "", " ", *("".join(dice.choices(PIECES, k=dice.randint(1, 25))) for _ in range(3000)), "x", "x"]
+    return [
+        None,
+        "",
+        " ",
+        *("".join(dice.choices(PIECES, k=dice.randint(1, 25))) for _ in range(3000)),
+        "x",
+        "x",
+    ]
 
 
 @pytest.mark.parametrize("name", [byte_bpe.DEFAULT_RANKS, "byte_bpe_multi_50k.tiktoken"])
@@ -39,7 +71,9 @@ def test_ids_are_those_of_the_ranks_and_decode_to_the_text(name):
     texts = [*awkward_texts(), prose(random.Random(1), 3000, "fr") * 200, "ab" * 5000]
     docs = with_clashing_columns(documents(enumerate(texts)), "token_ids")
     encoded = byte_bpe.encode_texts(docs, vocabulary_file(name), decoded=True).toArrow().sort_by("doc_id")
-    assert encoded["token_ids"].to_pylist() == by_ranks(name).encode_ordinary_batch([text or "" for text in texts])
+    assert encoded["token_ids"].to_pylist() == by_ranks(name).encode_ordinary_batch(
+        [text or "" for text in texts]
+    )
     assert encoded["decoded"].to_pylist() == [(text or "").encode() for text in texts]
     assert keeps_clashing_columns(encoded[:9].to_pylist())
 
@@ -47,14 +81,27 @@ def test_ids_are_those_of_the_ranks_and_decode_to_the_text(name):
 def test_offsets_are_those_of_encoding_each_text_by_itself():
     tokenizer = Tokenizer.from_file(vocabulary_file("byte_bpe_50k.json"))
     tokenizer.encode_special_tokens = True
-    for row in byte_bpe.encode_texts(documents(enumerate(awkward_texts())), offsets=True).toArrow().to_pylist():
-        assert list(zip(row["token_starts"], row["token_ends"])) == tokenizer.encode(row["text"] or "").offsets
+    for row in byte_bpe.encode_texts(
+        documents(enumerate(awkward_texts())), offsets=True
+    ).toArrow().to_pylist():
+        assert list(
+            zip(row["token_starts"], row["token_ends"])
+        ) == tokenizer.encode(row["text"] or "").offsets
 
 
 def test_decoding_marks_split_characters_and_unknown_ids():
     a, first_half, second_half, b = by_ranks(byte_bpe.DEFAULT_RANKS).encode_ordinary("a😀b")
-    lists = [[a, first_half, second_half, b], [a, first_half], [second_half, b], [a, None, -1, 10**6], [], None]
-    decoded = rows(byte_bpe.decode_tokens(table("n int, token_ids array<int>", enumerate(lists))).drop("token_ids"))
+    lists = [
+        [a, first_half, second_half, b],
+        [a, first_half],
+        [second_half, b],
+        [a, None, -1, 10**6],
+        [],
+        None,
+    ]
+    decoded = rows(
+        byte_bpe.decode_tokens(table("n int, token_ids array<int>", enumerate(lists))).drop("token_ids")
+    )
     assert [text for _, _, text in decoded] == ["a😀b", "a\ufffd", "\ufffdb", "a\ufffd\ufffd\ufffd", "", ""]
     assert decoded[1][1] + decoded[2][1] == "a😀b".encode()
 

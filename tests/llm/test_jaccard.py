@@ -42,14 +42,20 @@ def families(seed):
         text = words(dice, dice.randint(8, 150))
         for _ in range(dice.choice([1, 2, 5, 30])):
             texts.append(text)
-            text = [word if dice.random() > 0.02 else dice.choice("abc") for word in dice.choice([text, texts[-1]])]
+            text = [
+                word if dice.random() > 0.02 else dice.choice("abc")
+                for word in dice.choice([text, texts[-1]])
+            ]
     texts += [passage + words(dice, dice.randint(0, 12)) for _ in range(30)]
     ids = dice.sample(range(-500, 500), len(texts))
     return [(doc_id, " ".join(text)) for doc_id, text in zip(ids, texts)]
 
 
 ODD_ROWS = [
-    *enumerate([None, None, "", " \t\n", "One two", "one\x0b TWO\r", "one two three", "É", "é", "a\xa0b", "a b"], 1000),
+    *enumerate(
+        [None, None, "", " \t\n", "One two", "one\x0b TWO\r", "one two three", "É", "é", "a\xa0b", "a b"],
+        1000,
+    ),
     *[(2000, "same row twice")] * 2,
     (2000, "another text under that id"),
     (None, "same row twice"),
@@ -65,7 +71,9 @@ def test_classes_are_those_of_comparing_all_pairs(monkeypatch, members, percent,
     monkeypatch.setattr(token_groups, "MAX_MEMBERS", members)
     records = families(members) + ODD_ROWS
     classes = jaccard.similarity_classes(documents(records), percent, width, block_bytes=6000)
-    assert Counter(rows(classes, "doc_id", "n_shingles", "component_id")) == brute_force(records, percent, width)
+    assert Counter(
+        rows(classes, "doc_id", "n_shingles", "component_id")
+    ) == brute_force(records, percent, width)
 
 
 def test_every_link_between_different_sets_is_listed(monkeypatch):
@@ -80,7 +88,9 @@ def test_every_link_between_different_sets_is_listed(monkeypatch):
 def test_one_row_of_each_class_stays_from_exactly_eighty_percent_on():
     counted, long = [f"w{n}" for n in range(104)], words(random.Random(1), 300_000)
     records = [(1, counted), (2, counted[:84]), (3, counted[21:]), (4, long), (5, long[50_000:])]
-    records += [(n, ["hot", "copy"]) for n in range(10, 1500)] + [(7, ["twice"])] * 2 + [(8, [])] * 2 + [(9, [])]
+    records += [
+        (n, ["hot", "copy"]) for n in range(10, 1500)
+    ] + [(7, ["twice"])] * 2 + [(8, [])] * 2 + [(9, [])]
     docs = with_clashing_columns(documents((doc_id, " ".join(text)) for doc_id, text in records))
     kept = jaccard.drop_near_duplicates(docs).toArrow()
     assert sorted(kept["doc_id"].to_pylist()) == [1, 3, 4, 7, 8, 9, 10]
@@ -92,4 +102,6 @@ def test_an_empty_table_has_no_classes():
 
 
 def test_the_query_matches_sql(spark, export):
-    assert rows(queries.near_duplicate_classes(spark, export)) == sql_rows(sql.SHINGLE_COMPONENTS, export, "documents")
+    assert rows(
+        queries.near_duplicate_classes(spark, export)
+    ) == sql_rows(sql.SHINGLE_COMPONENTS, export, "documents")

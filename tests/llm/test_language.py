@@ -14,7 +14,14 @@ pytestmark = pytest.mark.usefixtures("spark")
 
 DICE = random.Random(0)
 TRAINING = [(n, prose(DICE, 60, lang), lang) for n, lang in enumerate(list(SYLLABLES) * 15)]
-TRAINING += [(100, "a", "en"), (100, "a", "en"), (None, "on", "en"), (101, None, "xx"), (102, "", "xx"), (103, "zq", None)]
+TRAINING += [
+    (100, "a", "en"),
+    (100, "a", "en"),
+    (None, "on", "en"),
+    (101, None, "xx"),
+    (102, "", "xx"),
+    (103, "zq", None),
+]
 
 
 @pytest.fixture(scope="module")
@@ -75,7 +82,9 @@ def test_new_texts_are_identified_from_their_whole_text_alone(model):
 
 def test_equal_languages_tie_and_no_language_is_undetermined():
     docs = documents([(1, "the same", "b"), (2, "the same", "a")])
-    assert rows(language.identify_languages(docs, language.fit_languages(docs)), "lang_pred", "score") == [("a", 0.5)] * 2
+    assert rows(
+        language.identify_languages(docs, language.fit_languages(docs)), "lang_pred", "score"
+    ) == [("a", 0.5)] * 2
     unlearned = language.fit_languages(documents([]))
     assert rows(language.identify_languages(docs, unlearned), "lang_pred", "score") == [("und", 0.0)] * 2
     assert language.identify_languages(documents([]), unlearned).isEmpty()

@@ -65,7 +65,9 @@ def test_each_leaf_takes_the_longest_prefix_of_its_epochs_that_fits(spark, overr
     for row in every_epoch.selectExpr("*", draw).collect():
         queues[row.lang or "unknown", row.source or "unknown"][row.epoch, row.draw].append(row)
     expected = Counter()
-    for lang, source, budget in rows(token_budgets(docs, recipe).where("budget > 0"), "lang", "source", "budget"):
+    for lang, source, budget in rows(
+        token_budgets(docs, recipe).where("budget > 0"), "lang", "source", "budget"
+    ):
         for _, tied in sorted(queues[lang, source].items()):
             budget -= sum(len((row.text or "").split()) for row in tied)
             if budget < 0:

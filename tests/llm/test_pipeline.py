@@ -20,7 +20,9 @@ def run_stages(spark, docs, folder) -> dict[str, list[dict]]:
 
 def test_each_stage_catches_its_cases_and_leaves_clean_documents_alone(spark, tmp_path):
     dice = random.Random(0)
-    clean = [(n, prose(dice, 120, lang), lang, f"src{n % 20}") for n, lang in enumerate(["en", "de", "fr"] * 30)]
+    clean = [
+        (n, prose(dice, 120, lang), lang, f"src{n % 20}") for n, lang in enumerate(["en", "de", "fr"] * 30)
+    ]
     passage, own = clean[3][1][100:500], prose(dice, 100)
     planted = [
         (100, clean[0][1], "en", "src1"),
@@ -30,13 +32,17 @@ def test_each_stage_catches_its_cases_and_leaves_clean_documents_alone(spark, tm
         (104, "1234 5678", "en", "src1"),
         clean[2],
     ]
-    results = run_stages(spark, with_clashing_columns(documents(clean + planted), "score", "epoch", "kept"), tmp_path)
+    results = run_stages(
+        spark, with_clashing_columns(documents(clean + planted), "score", "epoch", "kept"), tmp_path
+    )
     ids = {name: [row["doc_id"] for row in found] for name, found in results.items()}
     assert ids["language_id"] == sorted([*range(90), 2, 100, 101, 102])
     assert [row["lang"] for row in results["language_id"][-2:]] == ["de", "en"]
     assert ids["near_duplicates"] == [*range(90), 102]
     texts = [*(record[1] for record in clean), f"{own}||"]
-    assert [(row["text"], row["n_chars"]) for row in results["repeated_passages"]] == [(t, len(t)) for t in texts]
+    assert [(row["text"], row["n_chars"]) for row in results["repeated_passages"]] == [
+        (t, len(t)) for t in texts
+    ]
     assert all(row in results["repeated_passages"] for row in results["source_mixing"])
     assert keeps_clashing_columns(results["source_mixing"])
     assert ids["byte_bpe"] == ids["source_mixing"] != []

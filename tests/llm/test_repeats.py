@@ -44,7 +44,9 @@ def patchwork(seed):
     shared = [prose(dice, dice.choice([3, 7, 9, 12, 60]), dice.choice(["en", "fr", "ru"])) for _ in range(8)]
 
     def piece():
-        return dice.choice([prose(dice, dice.randint(0, 30)), dice.choice(shared), "ab" * dice.randint(0, 300)])
+        return dice.choice(
+            [prose(dice, dice.randint(0, 30)), dice.choice(shared), "ab" * dice.randint(0, 300)]
+        )
 
     records = [(n * 7 - 50, " ".join(piece() for _ in range(dice.randint(1, 6)))) for n in range(150)]
     records += [(2000 + n, text) for n, (_, text) in enumerate(records[:10] * 3)]
@@ -74,7 +76,9 @@ def test_repeats_are_those_of_a_brute_force_search(monkeypatch, length, anchor,
     monkeypatch.setattr(passages, "COMMON_LEVEL", common)
     monkeypatch.setattr(passages, "CROWDED_LEVEL", crowded)
     records = patchwork(anchor + length)
-    assert found(records, length, anchor_length=anchor, block_bytes=9000) == Counter(brute_force(records, length))
+    assert found(
+        records, length, anchor_length=anchor, block_bytes=9000
+    ) == Counter(brute_force(records, length))
 
 
 def test_a_repeat_needs_fifty_bytes_within_one_earlier_document():
@@ -87,14 +91,23 @@ def test_a_repeat_needs_fifty_bytes_within_one_earlier_document():
 def test_very_long_texts_and_a_line_that_a_third_of_the_rows_hold():
     dice = random.Random(3)
     long, line = prose(dice, 60_000), prose(dice, 12)
-    records = [(1, long), (2, long[:200_000] + "?" + long[200_001:]), (3, f"{line}\n" * 17_000), (4, "z" * 300_000)]
-    records += [(n, f"{prose(dice, 3)} {line if n % 3 == 0 else ''}\n{prose(dice, 3)}") for n in range(5, 900)]
+    records = [
+        (1, long),
+        (2, long[:200_000] + "?" + long[200_001:]),
+        (3, f"{line}\n" * 17_000),
+        (4, "z" * 300_000),
+    ]
+    records += [
+        (n, f"{prose(dice, 3)} {line if n % 3 == 0 else ''}\n{prose(dice, 3)}") for n in range(5, 900)
+    ]
     assert found(records, 50) == Counter(brute_force(records, 50))
 
 
 def test_cutting_keeps_characters_whole_and_other_columns_in_place():
     passage = prose(random.Random(4), 20)
-    docs = with_clashing_columns(documents([(1, f"ä{passage}é"), (2, f"a Ф{passage}è z"), (3, passage), (4, None)]), "kept")
+    docs = with_clashing_columns(
+        documents([(1, f"ä{passage}é"), (2, f"a Ф{passage}è z"), (3, passage), (4, None)]), "kept"
+    )
     cut = remove_repeats(docs).toArrow()
     assert cut.column_names == docs.columns and keeps_clashing_columns(cut.to_pylist())
     assert {row["doc_id"]: row["text"] for row in cut.to_pylist()} == {1: f"ä{passage}é", 2: "a  z", 4: ""}

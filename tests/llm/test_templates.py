@@ -19,16 +19,34 @@ LONE_PAGES = {
     None: "",
     "": "",
     "just text < 3 & more": "just text < 3 & more",
-    "<p> A &amp;amp; b\n\t&#233;&#x41;&nbsp;c<br>d<b>e</b> <i>f</i></p><p> </p><P>&lt;p&gt;": "A &amp; b éA c de f\n\n<p>",
-    '<title>T</title><style>p{}</style><script>var t="</p><p>";</script><!-- <p>x --><p title="a>b">Text': "Text",
-    "<ul><li>One<li>Two<ul><li>Three</ul></ul><table><tr><td>A<td>B<tr><td>C</table>": "One\n\nTwo\n\nThree\n\nA\n\nB\n\nC",
-    f"<header>Site</header><nav>Menu</nav><p>{LONG}<aside>More</aside><form>Name</form><footer>End</footer>": LONG,
-    "<div>Outside</div><article><header><h1>Title</h1></header><p><b>Open<br><p>Next</article>": "Title\n\nOpen\n\nNext",
-    '<article><p>Text<div class="ad-slot">Buy</div>More<section id="comments"><article>Hi</article></section>': "Text\n\nMore",
+    "<p> A &amp;amp; b\n\t&#233;&#x41;&nbsp;c<br>d<b>e</b> <i>f</i></p><p> </p><P>&lt;p&gt;": (
+        "A &amp; b éA c de f\n\n<p>"
+    ),
+    '<title>T</title><style>p{}</style><script>var t="</p><p>";</script><!-- <p>x --><p title="a>b">Text': (
+        "Text"
+    ),
+    "<ul><li>One<li>Two<ul><li>Three</ul></ul><table><tr><td>A<td>B<tr><td>C</table>": (
+        "One\n\nTwo\n\nThree\n\nA\n\nB\n\nC"
+    ),
+    f"<header>Top</header><nav>Menu</nav><p>{LONG}<aside>Ad</aside><form>Name</form><footer>End</footer>": (
+        LONG
+    ),
+    "<div>Outside</div><article><header><h1>Title</h1></header><p><b>Open<br><p>Next</article>": (
+        "Title\n\nOpen\n\nNext"
+    ),
+    '<article><p>Text<div class="ad-slot">Buy</div>More<section id="comments"><article>Hi</article>': (
+        "Text\n\nMore"
+    ),
     '<main><p>Text</p></main><div class="comments"><article><p>Hi</p></article></div>': "Text",
-    '<body class="has-sidebar"><form><article class="tag-social"><h1>Title</h1><p>Text</article></form>': "Title\n\nText",
-    '<p>Press <button><b>here</b></button>on<span hidden>x</span> <svg/>it<p style="display: none">No': "Press on it",
-    f'<div><a href="/">Home</a> <a href="/b">About</a></div><div><p>{LONG}</p><p>{LONG}</p></div>': f"{LONG}\n\n{LONG}",
+    '<body class="has-sidebar"><form><article class="tag-social"><h1>Title</h1><p>Text</article></form>': (
+        "Title\n\nText"
+    ),
+    '<p>Press <button><b>here</b></button>on<span hidden>x</span> <svg/>it<p style="display: none">No': (
+        "Press on it"
+    ),
+    f'<div><a href="/">Home</a> <a href="/b">About</a></div><div><p>{LONG}</p><p>{LONG}</p></div>': (
+        f"{LONG}\n\n{LONG}"
+    ),
     "<article><p>Cut off in a <a href='x": "Cut off in a",
     "</div></p>" + "<div>" * 5000 + "Deep": "Deep",
     "<article>" + "<p>Again</p>" * 50_000: "\n\n".join(["Again"] * 50_000),
@@ -58,7 +76,10 @@ def test_unmarked_subtrees_go_only_where_they_recur_on_the_host(spark, overrides
 
     copied = [prose(dice, 50), prose(dice, 50)]
     for n in range(30):
-        publish("Big.example" if n % 2 else "big.example", [prose(dice, 80), quotation if n < 12 else prose(dice, 9)])
+        publish(
+            "Big.example" if n % 2 else "big.example",
+            [prose(dice, 80), quotation if n < 12 else prose(dice, 9)],
+        )
     for _ in range(300):
         publish("big.example", copied)
     publish("small.example", copied, is_known=False)
@@ -81,7 +102,9 @@ def test_the_query_gives_exactly_the_blocks_of_each_article(spark, export):
     expected = []
     for page_id, url, page in rows(queries.read_corpus(spark, export, "pages")):
         article = "".join(re.findall("(?s)<article>(.*?)(?:</article>|$)", page or ""))
-        blocks = (html.unescape(re.sub("<.*?>", "", block)).split() for block in re.split("</?(?:p|h1)>", article))
+        blocks = (
+            html.unescape(re.sub("<.*?>", "", block)).split() for block in re.split("</?(?:p|h1)>", article)
+        )
         text = "\n\n".join(" ".join(block) for block in blocks if block)
         expected.append((page_id, url, text, len(text)))
     extracted = rows(queries.page_texts(spark, export))

@@ -67,7 +67,9 @@ def log_likelihood(url: str, examples: list[str]) -> float:
 
 def test_the_longest_rule_that_fits_host_and_path_wins():
     host, path = urls.host_of(F.col("url")), urls.path_of(F.col("url"))
-    found = pages(PARTS_AND_RULES).select("url", host, path, urls.fitting_rule(host, path, queries.URL_RULES)["rule"])
+    found = pages(PARTS_AND_RULES).select(
+        "url", host, path, urls.fitting_rule(host, path, queries.URL_RULES)["rule"]
+    )
     assert {url: tuple(parts) for url, *parts in found.collect()} == PARTS_AND_RULES
 
 
@@ -75,7 +77,13 @@ def test_the_longest_rule_that_fits_host_and_path_wins():
 def test_scores_are_those_of_two_plain_markov_models(spark, model, overrides):
     counted = rows(table("url string, verdict string", set(EXAMPLES)).where("pmod(xxhash64(url), 5) != 0"))
     good, bad = ([url for url, verdict in counted if verdict == side] for side in ("allow", "block"))
-    asked = [url for url, _ in made_up_urls(1, 3)] + ["", None, None, "😀\n日本", "http://a.example/" + "ab/" * 20_000]
+    asked = [url for url, _ in made_up_urls(1, 3)] + [
+        "",
+        None,
+        None,
+        "😀\n日本",
+        "http://a.example/" + "ab/" * 20_000,
+    ]
     with settings(spark, overrides):
         scores = rows(judge_urls(pages(asked), {}, model), "page_id", "score")
     texts = [url or "" for url in asked]
@@ -94,7 +102,10 @@ def test_new_urls_are_told_apart_and_a_rule_overrides_the_model(model):
 
 def test_without_both_kinds_of_example_only_rules_block():
     judged = judge_urls(pages(url for url, _ in EXAMPLES), {"win-bet.example/": "block"})
-    assert set(rows(judged, "rule IS NULL", "verdict", "block_probability")) == {(True, "allow", 0.5), (False, "block", 0.5)}
+    assert set(rows(judged, "rule IS NULL", "verdict", "block_probability")) == {
+        (True, "allow", 0.5),
+        (False, "block", 0.5),
+    }
     assert judge_urls(pages([]), queries.URL_RULES).isEmpty()
 
 

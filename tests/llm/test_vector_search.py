@@ -9,12 +9,20 @@ from tests.support import assert_same_rows, rows
 
 pytestmark = pytest.mark.usefixtures("spark")
 
-UNUSABLE = [(9000, None), (9001, [1.0, None]), (9002, [math.nan, 1.0]), (9003, [-math.inf]), (None, [1.0, 1.0])]
+UNUSABLE = [
+    (9000, None),
+    (9001, [1.0, None]),
+    (9002, [math.nan, 1.0]),
+    (9003, [-math.inf]),
+    (None, [1.0, 1.0]),
+]
 RESULT = "query_id long, rank int, vec_id long, score double"
 
 
 def embeddings(records):
-    return with_clashing_columns(table("vec_id long, embedding array<float>", records), "vector", "shard", "score")
+    return with_clashing_columns(
+        table("vec_id long, embedding array<float>", records), "vector", "shard", "score"
+    )
 
 
 def brute_force(matrix: np.ndarray, query_ids, k: int) -> list[tuple]:
@@ -30,7 +38,9 @@ def random_vectors(count: int, width: int, spread: float) -> np.ndarray:
     """Random directions, whose lengths vary by a factor of about e to the power of `spread`."""
     dice = np.random.default_rng(0)
     matrix = dice.normal(size=(count, width))
-    return (matrix / np.linalg.norm(matrix, axis=1, keepdims=True) * dice.lognormal(0, spread, (count, 1))).astype("f4")
+    return (
+        matrix / np.linalg.norm(matrix, axis=1, keepdims=True) * dice.lognormal(0, spread, (count, 1))
+    ).astype("f4")
 
 
 def test_the_impact_search_is_exact_with_ties_zeros_and_huge_values(monkeypatch):
@@ -41,7 +51,9 @@ def test_the_impact_search_is_exact_with_ties_zeros_and_huge_values(monkeypatch)
     table_rows = embeddings([*records, *records[:9], *UNUSABLE, (9009, [1e30])])
     index = impact_search.build_impact_index(table_rows, shard_rows=600)
     found = impact_search.search_impact_index(index, table_rows.where("vec_id % 7 = 0"), k=5)
-    assert rows(found) == brute_force(np.floor(64 * matrix.astype(float)).astype(np.int64), range(0, 1500, 7), 5)
+    assert rows(found) == brute_force(
+        np.floor(64 * matrix.astype(float)).astype(np.int64), range(0, 1500, 7), 5
+    )
 
 
 def test_a_proof_ends_the_reading_early():
@@ -53,7 +65,9 @@ def test_a_proof_ends_the_reading_early():
     assert members.tolist() == [0, 1]
 
 
-@pytest.mark.parametrize(("spread", "crowd"), [(0.0, 0), (0.3, 0), (0.0, 5000)], ids=["unit", "any_length", "clustered"])
+@pytest.mark.parametrize(
+    ("spread", "crowd"), [(0.0, 0), (0.3, 0), (0.0, 5000)], ids=["unit", "any_length", "clustered"]
+)
 def test_the_permutation_index_recalls_nine_in_ten(spread, crowd):
     matrix = random_vectors(15_000, 64, spread)
     matrix[:crowd] = matrix[-1] + 0.1 * matrix[:crowd]
@@ -62,7 +76,9 @@ def test_the_permutation_index_recalls_nine_in_ten(spread, crowd):
     found = rows(permutation_index.search_permutation_index(index, table_rows.where("vec_id % 100 = 0")))
     truth = brute_force(matrix.astype(float), range(0, 15_000, 100), 20)
     assert [row[:2] for row in found] == [row[:2] for row in truth]
-    assert [row[3] for row in found] == pytest.approx([matrix[a].astype(float) @ matrix[b] for a, _, b, _ in found], 1e-12)
+    assert [row[3] for row in found] == pytest.approx(
+        [matrix[a].astype(float) @ matrix[b] for a, _, b, _ in found], 1e-12
+    )
     assert permutation_index.recall(table(RESULT, found), table(RESULT, truth)) >= 0.9
 
 
@@ -71,7 +87,9 @@ def test_few_vectors_are_all_found_with_ties_to_the_smaller_id():
     records = [(0, [1.0, 2.0]), *list(enumerate(matrix.tolist()))[1:], (4, [9.0]), (5, [0.0, -0.0]), (6, [])]
     table_rows = embeddings(records + UNUSABLE)
     index = permutation_index.build_permutation_index(table_rows, shard_rows=1)
-    assert_same_rows(rows(permutation_index.search_permutation_index(index, table_rows)), brute_force(matrix, range(5), 20))
+    assert_same_rows(
+        rows(permutation_index.search_permutation_index(index, table_rows)), brute_force(matrix, range(5), 20)
+    )
 
 
 @pytest.mark.parametrize(
@@ -89,7 +107,9 @@ def test_without_candidates_or_queries_nothing_is_found(build, search):
 
 
 def test_the_exact_query_matches_sql(spark, export):
-    assert rows(queries.exact_neighbours(spark, export)) == sql_rows(sql.QUANTISED_NEIGHBOURS, export, "embeddings")
+    assert rows(queries.exact_neighbours(spark, export)) == sql_rows(
+        sql.QUANTISED_NEIGHBOURS, export, "embeddings"
+    )
 
 
 def test_the_approximate_query_recalls_nine_in_ten(spark, export):
