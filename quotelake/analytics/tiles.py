@@ -6,6 +6,7 @@ back only each stock's few best peers, so pairs of stocks never become rows.
 
 import math
 from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -65,15 +66,15 @@ def exhaustive_candidates(series: DataFrame, scorer: Scorer, peers: int, block_s
     """
     with Scratch(series.sparkSession, "series") as scratch:
         stored, uri = scratch.keep(series), scratch.uri
-        blocks = max(math.ceil(stored.count() / block_size), series.sparkSession.sparkContext.defaultParallelism)
+        cores = series.sparkSession.sparkContext.defaultParallelism
+        blocks = max(math.ceil(stored.count() / block_size), cores)
 
         def score(block: pa.Table) -> pa.Table:
-            best = []
-            for partners in _read_blocks(uri, block_size):
-                best = [_leading(pa.concat_tables([*best, best_in_tile(block, partners, scorer, peers)]), peers)]
-            return best[0]
+            tiles = (best_in_tile(block, others, scorer, peers) for others in _read_blocks(uri, block_size))
+            return reduce(lambda best, tile: _leading(pa.concat_tables([best, tile]), peers), tiles)
 
-        dealt = stored.selectExpr("*", f"pmod(xxhash64(stock_id), {blocks}) AS block").repartition(blocks, "block")
+        block = F.pmod(F.xxhash64("stock_id"), F.lit(blocks))
+        dealt = stored.withColumn("block", block).repartition(blocks, "block")
         return materialize(dealt.groupBy("block").applyInArrow(score, CANDIDATES))
 
 

@@ -202,7 +202,9 @@ def _recent(store: Store, arguments: Arguments) -> DataFrame:
     """Show the newest prices of each tracked stock or, with a period, its newest statements."""
     stocks, limit = store.stocks.read(), arguments.limit
     if arguments.period:
-        newest = views.recent_statements(store.statements.read(), stocks, arguments.period.capitalize(), limit)
+        newest = views.recent_statements(
+            store.statements.read(), stocks, arguments.period.capitalize(), limit
+        )
         return newest.orderBy("ticker", F.desc("fiscal_date_ending"))
     return views.recent_prices(store.prices.read(), stocks, limit).orderBy("ticker", "row_rank")
 
@@ -283,7 +285,9 @@ def _parser() -> argparse.ArgumentParser:
 
     sub = command(_init, on_store)
     sub.add_argument("export", nargs="?")
-    sub.add_argument("--buckets", type=int, default=DEFAULT_BUCKETS, help="hash buckets of the facts, for good")
+    sub.add_argument(
+        "--buckets", type=int, default=DEFAULT_BUCKETS, help="hash buckets of the facts, for good"
+    )
     command(_add, on_store, positional="ticker name")
     command(_untrack, on_store, positional="ticker")
     command(_apply_requests, on_store, positional="requests")
@@ -309,7 +313,9 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("folders", nargs="*", help="log rows, price writes, or requests and responses")
     sub.add_argument("--every", help='keep running, with a batch this often, as in "5 seconds"')
     sub.add_argument("--batch-megabytes", type=int, default=4096, help="split a backlog into such batches")
-    sub.add_argument("--state-partitions", type=int, help="partitions of a job's state, fixed at its first start")
+    sub.add_argument(
+        "--state-partitions", type=int, help="partitions of a job's state, fixed at its first start"
+    )
     command(_tracked, on_store, shows)
     sub = command(_recent, on_store, shows)
     sub.add_argument("--limit", type=int, default=10, help="rows per stock")

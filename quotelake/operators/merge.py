@@ -38,9 +38,9 @@ def compare(
     paired = changes.selectExpr(*key, f"struct({', '.join(given)}) AS new").join(
         stored.selectExpr(*key, f"struct({', '.join(given + kept)}) AS old"), list(key), "left"
     )
-    is_older, is_newer = (
-        f"{fields('new', version)} {relation} {fields('old', version)}" if version else "false" for relation in "<>"
-    )
+    is_older = is_newer = "false"
+    if version:
+        is_older, is_newer = (f"{fields('new', version)} {way} {fields('old', version)}" for way in "<>")
     result = f"""CASE WHEN old IS NULL THEN 'inserted'
                       WHEN {is_older} THEN 'untouched'
                       WHEN {fields('new', values)} = {fields('old', values)} THEN 'same'

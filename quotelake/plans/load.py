@@ -118,9 +118,9 @@ def ingest(
         responses = responses.where(equals_in_any_case("ticker", ticker))
     with received(store, responses, feeds) as batches:
         admit_stocks(store, batches, run_at, retrack=True)
-        outcomes = reduce(DataFrame.union, (call_outcomes(batch.records) for batch in batches)).selectExpr(
-            "id AS response_id", "api_called", "ticker", "extracted_at", "outcome", "loaded_rows", "skipped_rows"
-        )
+        outcomes = reduce(DataFrame.union, (call_outcomes(batch.records) for batch in batches))
+        ending = ("outcome", "loaded_rows", "skipped_rows")
+        outcomes = outcomes.selectExpr("id AS response_id", "api_called", "ticker", "extracted_at", *ending)
         steps = partial(store.publish, "ingest_outcomes", outcomes), partial(store_records, store, batches)
         return run_together(store.spark, *steps)[0]
 

@@ -12,7 +12,8 @@ def read_parquet(spark: SparkSession, schema: StructType, paths: list[str]) -> D
     """The rows at any number of paths, which are none without a path."""
     if paths:
         return spark.read.schema(schema).parquet(*paths)
-    return spark.range(1).selectExpr(*(f"CAST(NULL AS {f.dataType.simpleString()}) AS {f.name}" for f in schema)).limit(0)
+    nulls = [f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in schema]
+    return spark.range(1).selectExpr(*nulls).limit(0)
 
 
 def task_file_system(uri: str) -> tuple[fs.FileSystem, str]:

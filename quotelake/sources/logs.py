@@ -7,7 +7,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from quotelake import schemas
 from quotelake.functions.times import utc_date
@@ -44,7 +44,7 @@ class Log:
 
     def read(self, folders: str = "true") -> DataFrame:
         """The stored rows, of those partitions for which the SQL in `folders` is true."""
-        levels = [StructType().add(name, "string")[0] for name in self.partitions]
+        levels = [StructField(name, StringType()) for name in self.partitions]
         paths = [self.folder.path] if self.folder.has("") else []
         stored = read_parquet(self.spark, StructType([*self.schema, *levels]), paths)
         return stored.where(folders).drop(*self.partitions)
@@ -61,7 +61,9 @@ class Log:
         writer.parquet(self.folder.path, mode="append", compression=self.compression)
 
 
-def absent_from(stored: DataFrame, rows: DataFrame, key: Sequence[str], id_range: IdRange | None) -> DataFrame:
+def absent_from(
+    stored: DataFrame, rows: DataFrame, key: Sequence[str], id_range: IdRange | None
+) -> DataFrame:
     """The rows whose key isn't stored.
 
     Only stored ids within the rows' `id_range` are compared, which lets Parquet statistics skip almost
@@ -130,7 +132,9 @@ class RawLog:
         """The live folders of archived days, which no new reader opens."""
         live, first = self.live_files.folder, f"day={self.archived_before()}"
         feeds = [name for name in live.names() if name.startswith("feed=")]
-        return [f"{live.path}/{feed}/{day}" for feed in feeds for day in live.names(feed) if "day=" < day < first]
+        return [
+            f"{live.path}/{feed}/{day}" for feed in feeds for day in live.names(feed) if "day=" < day < first
+        ]
 
     def _live(self, feeds: Sequence[str], day: str) -> DataFrame:
         own = self.live_files.read(f"{_of_feeds('feed', feeds)} AND day >= '{day}'")

@@ -30,7 +30,9 @@ class Store:
         self._export = self._setting(_EXPORT)
 
     @classmethod
-    def create(cls, spark: SparkSession, location: str | None = None, buckets: int = DEFAULT_BUCKETS) -> "Store":
+    def create(
+        cls, spark: SparkSession, location: str | None = None, buckets: int = DEFAULT_BUCKETS
+    ) -> "Store":
         """Start an empty store. Without a location, it lives in scratch space until the application ends.
 
         Facts are split into `buckets` by stock, for good. A change rewrites one period of one bucket,
@@ -59,8 +61,8 @@ class Store:
 
     def fact_table(self, name: str, schema: str, key: Sequence[str], period: str) -> FactTable:
         """A table whose key starts with the stock and a date."""
-        layout = {"dated_by": key[1], "period": period, "buckets": self.buckets, "export": self._exported(name)}
-        return FactTable(self.spark, f"{self.location}/{name}", schema, key, **layout)
+        path = f"{self.location}/{name}"
+        return FactTable(self.spark, path, schema, key, period, self.buckets, self._exported(name))
 
     def log(self, name: str, schema: StructType | str, key: Sequence[str], **layout) -> Log:
         """Any table of the store that only grows."""

@@ -128,8 +128,8 @@ class Table:
 
     def unused_folders(self) -> list[str]:
         """The folders from before the last publication of the whole table, which no new reader opens."""
-        folders, current = self._folders(), self.publications()
-        return [f"{self.folder.path}/{name}" for name in folders[: folders.index(current[0])]] if current else []
+        first = min(map(_number, self.publications()), default=0)
+        return [f"{self.folder.path}/{name}" for name in self._folders() if _number(name) < first]
 
     def _folders(self) -> list[str]:
         return sorted(filter(_PUBLICATION.fullmatch, self.folder.names()), key=_number)
@@ -168,16 +168,26 @@ class Table:
 
 
 class FactTable(Table):
-    """Rows of stocks, partitioned by the `period` (month or year) of a date and a hash bucket of the stock.
+    """Rows keyed by stock and date, partitioned by the date's `period` (month or year) and a hash bucket.
 
     A partition is named by the period's first day and the bucket. One task writes it, so `buckets`
     should grow with the number of stocks.
     """
 
-    def __init__(self, *table, dated_by: str, period: str, buckets: int, export: str | None = None):
-        self.dated_by = dated_by
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType | str,
+        key: Sequence[str],
+        period: str,
+        buckets: int,
+        export: str | None = None,
+    ):
+        self.dated_by = key[1]
         self.bucket = f"pmod(xxhash64(stock_id), {buckets})"
-        super().__init__(*table, partition=f"concat(trunc({dated_by}, '{period}'), '_', {self.bucket})", export=export)
+        partition = f"concat(trunc({self.dated_by}, '{period}'), '_', {self.bucket})"
+        super().__init__(spark, path, schema, key, partition=partition, export=export)
 
     @staticmethod
     def buckets_of(partitions: Collection[str]) -> set[str]:
@@ -185,19 +195,24 @@ class FactTable(Table):
 
     def read_buckets(self, buckets: Collection[str]) -> DataFrame:
         """The whole histories of the stocks in some buckets."""
-        return self._read(lambda partition: partition.split("_")[1] in buckets, _is_among(self.bucket, buckets))
+        return self._read(
+            lambda partition: partition.split("_")[1] in buckets, _is_among(self.bucket, buckets)
+        )
 
     def read_since(self, day: date) -> DataFrame:
         """The rows from a day on."""
         since = f"{self.dated_by} >= DATE '{day}'"
-        first = max((partition[:10] for partition in self._newest() if partition[:10] <= str(day)), default="")
+        first = max(
+            (partition[:10] for partition in self._newest() if partition[:10] <= str(day)), default=""
+        )
         return self._read(lambda partition: partition >= first, "true").where(since)
 
     def lies_in(self, partitions: Collection[str]) -> str:
         """The plain bound on the date reaches the Parquet reader, as the partition's expression doesn't."""
         if not partitions:
             return "false"
-        return f"({self.dated_by} >= DATE '{min(partitions).split('_')[0]}' AND {super().lies_in(partitions)})"
+        first_day = min(partitions).split("_")[0]
+        return f"({self.dated_by} >= DATE '{first_day}' AND {super().lies_in(partitions)})"
 
     def _clustered(self, rows: DataFrame) -> DataFrame:
         return spread(rows, "part")

@@ -46,7 +46,9 @@ def _candidates(prices: FactTable, changed: Collection[str], shown: Table) -> Da
     columns = [*prices.key, *schemas.BAR]
     before, fresh = shown.read(prices.buckets_of(changed)), prices.read(changed).select(columns)
     peaks = before.where("section = 'max_days'").selectExpr(*prices.key, "high_price AS peak")
-    lowered, buckets = shown.locate(peaks.join(fresh, prices.key).where("high_price < peak").select("stock_id"))
+    lowered, buckets = shown.locate(
+        peaks.join(fresh, prices.key).where("high_price < peak").select("stock_id")
+    )
     histories = prices.read_buckets(buckets).join(lowered, "stock_id", "left_semi")
     older = before.select(columns).union(histories.select(columns)).where(f"NOT {prices.lies_in(changed)}")
     return fresh.union(older.distinct())

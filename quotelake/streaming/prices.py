@@ -92,7 +92,9 @@ def alert_stream(store: Store, writes: DataFrame, percent: int = 5) -> StreamJob
         upsert(closes, winners, partitions, newer_only=True)
 
         buckets = closes.buckets_of(partitions)
-        spans = winners.groupBy("stock_id").agg(F.min("price_date").alias("since"), F.max("price_date").alias("until"))
+        spans = winners.groupBy("stock_id").agg(
+            F.min("price_date").alias("since"), F.max("price_date").alias("until")
+        )
         before = standing.read_buckets(buckets).join(spans, "stock_id")
         before = before.where("price_date >= since AND previous_date <= until").select(standing.columns)
         due = large_moves(_closes_around(closes.read_buckets(buckets), spans), store.stocks.read(), percent)
@@ -110,7 +112,8 @@ def alert_stream(store: Store, writes: DataFrame, percent: int = 5) -> StreamJob
 def _closes_around(closes: DataFrame, spans: DataFrame) -> DataFrame:
     """The positive closes within each stock's span, and the nearest one on either side of it."""
     slot = "greatest(least(price_date, until + 1), since - 1) AS slot"
-    placed = closes.where("close_price > 0").join(spans, "stock_id").selectExpr(*PRICE_KEY, "close_price", slot)
+    positive = closes.where("close_price > 0")
+    placed = positive.join(spans, "stock_id").selectExpr(*PRICE_KEY, "close_price", slot)
     return top_per_key(placed, ["stock_id", "slot"], [F.abs(F.datediff("price_date", "slot"))], 1)
 
 

@@ -98,14 +98,18 @@ def test_streams_over_the_log_see_each_response_wherever_it_lies(spark, run, sto
     assert rows(store.prices.read(), "price_date", "close_price") == expected and len(expected) == 4
 
     reopened = Store(spark, store.location)
-    reopened.raw_log.append_new(build.raw_log(build.log_row(7, "ACME", price_body({"2024-01-04": entry()}), -9999)))
+    reopened.raw_log.append_new(
+        build.raw_log(build.log_row(7, "ACME", price_body({"2024-01-04": entry()}), -9999))
+    )
     run("archive", "2024-01-30")
     for folder in run("compact").split():
         assert Path(folder).is_relative_to(tmp_path)
         shutil.rmtree(folder)
     run("stream", "ingest")
     run("stream", "call-sessions")
-    assert rows(store.prices.read(), "price_date", "close_price") == sorted([*expected, (date(2024, 1, 4), 11)])
+    assert rows(
+        store.prices.read(), "price_date", "close_price"
+    ) == sorted([*expected, (date(2024, 1, 4), 11)])
     assert rows(calls.session_table(store).read(), "sum(calls)") == [(4,)]
 
 
@@ -113,7 +117,9 @@ def test_streams_over_the_log_see_each_response_wherever_it_lies(spark, run, sto
     ("body", "outcome"), [("<html>", "CALL_FAILED"), ('{"Note": 1}', "API_ERROR"), ("{}", "NO_VALID_ROWS")]
 )
 def test_loading_one_ticker_fails_unless_its_last_response_loads(run, tmp_path, body, outcome):
-    build.responses(response(1, "acme", BODY), response(2, "acme", body)).write.parquet(str(tmp_path / "sent"))
+    build.responses(
+        response(1, "acme", BODY), response(2, "acme", body)
+    ).write.parquet(str(tmp_path / "sent"))
     with pytest.raises(SystemExit, match=outcome):
         run("ingest", "--feed", "prices", "--ticker", "acme", "--responses", str(tmp_path / "sent"))
 

@@ -282,7 +282,12 @@ def test_a_currency_and_a_symbol_are_taken_as_sent():
 
 def test_totals_of_any_length_are_added_exactly():
     huge = 10**45
-    totals = [(huge, huge - 1, 1), (huge, huge, 1), (huge - 1, 2 * huge, -huge - 1), (huge, 2 * huge, 1 - huge)]
+    totals = [
+        (huge, huge - 1, 1),
+        (huge, huge, 1),
+        (huge - 1, 2 * huge, -huge - 1),
+        (huge, 2 * huge, 1 - huge),
+    ]
     body = statement_body([report(**dict(zip(TOTALS, map(str, sent)))) for sent in totals])
     reasons = rows(statement_records(calls_with([body])), "report_index", "reject_reason")
     assert reasons == list(enumerate(["out_of_range", "unbalanced"] * 2))

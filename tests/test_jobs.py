@@ -212,7 +212,9 @@ def test_a_purged_id_never_goes_to_another_stock(new_store):
     watchlist.purge(store, build.requests(build.request(2, "purge", "next")))
     load.ingest(store, responses(), [PRICE_FEED], "new")
     assert rows(store.stocks.read().where("id > 5"), "id", "ticker") == [(8, "NEW")]
-    assert merge_writes(store, PRICE_FEED, build.writes(build.write(1, 0, 6, 0), build.write(2, 0, 7, 0))).isEmpty()
+    assert merge_writes(
+        store, PRICE_FEED, build.writes(build.write(1, 0, 6, 0), build.write(2, 0, 7, 0))
+    ).isEmpty()
     assert rows(unknown_writes(store), "stock_id") == [(6,), (7,)]
 
 

@@ -113,7 +113,12 @@ def test_merge_replaces_whole_rows_unless_the_change_is_older():
     changes = table(schema, [(1, 6, 1), (2, None, 1), (3, None, 3), (5, 7, None)])
     plain, versioned = (compare(stored, changes, ["key"], ["value"], version) for version in ([], ["at"]))
     verdict = ("key", "merge_result", "must_be_written")
-    assert rows(plain, *verdict) == [(1, "updated", True), (2, "updated", True), (3, "same", False), (5, "inserted", True)]
+    assert rows(plain, *verdict) == [
+        (1, "updated", True),
+        (2, "updated", True),
+        (3, "same", False),
+        (5, "inserted", True),
+    ]
     assert rows(versioned, *verdict) == [
         (1, "untouched", False),
         (2, "updated", True),

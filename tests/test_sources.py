@@ -75,7 +75,9 @@ def test_a_derived_table_learns_what_was_published_since(store, table, values):
 def test_an_append_that_stopped_midway_is_completed_without_repeats(spark, store):
     log = store.log("log", SCHEMA, ["id"])
     with pytest.raises(Exception, match="stopped"):
-        log.append_new(spark.range(0, 40, 1, 40).selectExpr("id", "if(id = 39, raise_error('stopped'), 'a') AS value"))
+        log.append_new(
+            spark.range(0, 40, 1, 40).selectExpr("id", "if(id = 39, raise_error('stopped'), 'a') AS value")
+        )
     for _ in range(2):
         log.append_new(spark.range(40).selectExpr("id", "'a' AS value"))
     assert rows(log.read(), "id") == [(n,) for n in range(40)]

@@ -87,7 +87,11 @@ def test_a_batch_for_one_stock_reads_no_history_of_other_buckets_even_after_a_re
     stocks = range(1, 21)
     store = new_store(dim_stocks=[build.stock(n, f"S{n:02}") for n in stocks])
     histories = [bar for n in stocks for bar in build.history(n, [20, 30, *[10] * 68])]
-    store.prices.replace(build.prices(*histories).selectExpr("*", "now() - INTERVAL 99 YEARS AS extracted_at", "0L AS source_id"))
+    store.prices.replace(
+        build.prices(*histories).selectExpr(
+            "*", "now() - INTERVAL 99 YEARS AS extracted_at", "0L AS source_id"
+        )
+    )
     gold.refresh(store)
     boards.refresh_dashboard(store)
     [bucket] = store.prices.buckets_of(store.prices.partitions_of(build.prices(build.price(1, 0))))
@@ -107,14 +111,18 @@ def test_a_batch_for_one_stock_reads_no_history_of_other_buckets_even_after_a_re
         deliver(job, build.raw_log(log_row(number, "S01", price_body({"2023-03-20": entry(str(number))}))))
         assert rows(gold.published_prices(store), "close_price") == [(number,)] + [(10,)] * 19
     newest = boards.layer_status_table(store).read().where("section = 'silver_data'")
-    assert rows(newest, "row_rank", "ticker") == list(enumerate(["S01", "S01", "S02", "S03", "S04", "S05"], 1))
+    assert rows(newest, "row_rank", "ticker") == list(
+        enumerate(["S01", "S01", "S02", "S03", "S04", "S05"], 1)
+    )
 
 
 def test_a_batch_leaves_no_scratch_folder_behind(spark, store, tmp_path, monkeypatch):
     monkeypatch.setattr(scratch, "shared_root", lambda spark: str(tmp_path / "shared"))
     store.stocks.replace(build.stocks(build.stock(1, "ACME")))
     with settings(spark, hot_above(2)):
-        backfill(boards.dashboard_stream, store, build.writes(*(write(n, 0, 1, n) for n in range(9))), deliveries=2)
+        backfill(
+            boards.dashboard_stream, store, build.writes(*(write(n, 0, 1, n) for n in range(9))), deliveries=2
+        )
     assert store.prices.read().count() == 9
     assert not list((tmp_path / "shared").iterdir())
 

@@ -61,7 +61,11 @@ AUDITS = {
             "dim_stocks": [stock(1, "Å" * 10), stock(2, "B" * 11)],
             "staged_prices": [write(1, 0, 1, 0), write(2, 0, 1, 0, volume=None), *[write(3, 0, 9, 0)] * 2],
             "fact_balance_sheets": [statement(1, YEAR_END, "x" * 20), statement(1, YEAR_END, "x" * 21)],
-            "watchlist_requests": [request(1, "track", "a"), request(2, "track", "A", ""), request(3, "purge", "a")],
+            "watchlist_requests": [
+                request(1, "track", "a"),
+                request(2, "track", "A", ""),
+                request(3, "purge", "a"),
+            ],
         },
         "table_name rule_name violations",
         [
@@ -93,7 +97,12 @@ AUDITS = {
         {
             "bronze_api_responses": [
                 log_row(n, "A", at=at, status=status)
-                for n, at, status in [(7, 1, "ERROR"), (2, 900, "ERROR"), (3, 900, "SUCCESS"), (4, 900, "ERROR")]
+                for n, at, status in [
+                    (7, 1, "ERROR"),
+                    (2, 900, "ERROR"),
+                    (3, 900, "SUCCESS"),
+                    (4, 900, "ERROR"),
+                ]
             ]
             + [log_row(5, "A", at=None, status="ERROR"), log_row(6, "A", at=5, feed=STATEMENT_FEED)]
         },
@@ -103,7 +112,9 @@ AUDITS = {
     "payload_schema_drift": Example(
         {
             "bronze_api_responses": [
-                log_row(1, "A", '{"annualReports": [{"x": null}, {"x": 1, "{X": 2}, 5, "{\\"y\\": 1}"]}', at=None),
+                log_row(
+                    1, "A", '{"annualReports": [{"x": null}, {"x": 1, "{X": 2}, 5, "{\\"y\\": 1}"]}', at=None
+                ),
                 log_row(2, "A", '{"annualReports": {"z": {}}, "quarterlyReports": [{"x": 1}]}', at=3),
                 log_row(3, "A", '{"Note": 1}', status="ERROR"),
             ]
@@ -119,7 +130,10 @@ AUDITS = {
     "payload_symbol_mismatches": Example(
         {
             "bronze_api_responses": [
-                *(log_row(n, "A", statement_body(symbol=sent)) for n, sent in enumerate(["a", "a ", None, 700])),
+                *(
+                    log_row(n, "A", statement_body(symbol=sent))
+                    for n, sent in enumerate(["a", "a ", None, 700])
+                ),
                 log_row(4, "A", price_body({})),
                 log_row(5, "A", price_body({}), status="ERROR"),
             ]
@@ -162,9 +176,20 @@ AUDITS = {
         ],
     ),
     "price_revision_history": Example(
-        {"staged_prices": [write(9, None, 1, 0, 5), *[write(1, 1, 1, 0, 5)] * 2, write(2, 2, 1, 0, 6), write(3, 2, 1, 0, 5)]},
+        {
+            "staged_prices": [
+                write(9, None, 1, 0, 5),
+                *[write(1, 1, 1, 0, 5)] * 2,
+                write(2, 2, 1, 0, 6),
+                write(3, 2, 1, 0, 5),
+            ]
+        },
         "version_no close_price writes valid_from valid_to is_current",
-        [(1, 5, 2, None, minute(2), False), (2, 6, 1, minute(2), minute(2), False), (3, 5, 1, minute(2), None, True)],
+        [
+            (1, 5, 2, None, minute(2), False),
+            (2, 6, 1, minute(2), minute(2), False),
+            (3, 5, 1, minute(2), None, True),
+        ],
     ),
     "prices_as_known_at": Example(
         {
@@ -193,9 +218,15 @@ AUDITS = {
     "reconcile_bronze_silver": Example(
         {
             "dim_stocks": STOCKS,
-            "bronze_api_responses": [logged_prices(1, "OFF", {1: GOOD, 3: GOOD, 4: GOOD}), logged_prices(2, "X", {1: GOOD})],
+            "bronze_api_responses": [
+                logged_prices(1, "OFF", {1: GOOD, 3: GOOD, 4: GOOD}),
+                logged_prices(2, "X", {1: GOOD}),
+            ],
             "fact_daily_prices": [
-                *(price(3, n, 11, 5 + (n == 3), open_price=10, high_price=12, low_price=9) for n in (0, 1, 2, 3, 5)),
+                *(
+                    price(3, n, 11, 5 + (n == 3), open_price=10, high_price=12, low_price=9)
+                    for n in (0, 1, 2, 3, 5)
+                ),
                 price(1, 2),
             ],
         },
@@ -221,7 +252,14 @@ AUDITS = {
         [("THREE", day(0), 3, True), ("NONE", None, None, False)],
     ),
     "price_gaps": Example(
-        {"fact_daily_prices": [*(price(1, n) for n in (0, 1, 3, 5, 6, 9, 10)), price(2, 1), price(2, 6, 0), price(2, 9)]},
+        {
+            "fact_daily_prices": [
+                *(price(1, n) for n in (0, 1, 3, 5, 6, 9, 10)),
+                price(2, 1),
+                price(2, 6, 0),
+                price(2, 9),
+            ]
+        },
         "stock_id first_missing last_missing missing_days",
         [(2, day(3), day(5), 2)],
     ),
@@ -234,14 +272,23 @@ AUDITS = {
             ]
         },
         "stock_id price_date flag",
-        [(1, day(1), "jump"), (1, day(3), "zero_price"), (2, day(1), "wide_range"), (2, day(1), "outside_range")],
+        [
+            (1, day(1), "jump"),
+            (1, day(3), "zero_price"),
+            (2, day(1), "wide_range"),
+            (2, day(1), "outside_range"),
+        ],
     ),
     "balance_consistency_breaks": Example(
         {
             "fact_balance_sheets": [
-                statement(1, YEAR_END, "Annual", goodwill=0, inventory=3, total_assets=0, total_current_assets=1),
+                statement(
+                    1, YEAR_END, "Annual", goodwill=0, inventory=3, total_assets=0, total_current_assets=1
+                ),
                 statement(1, YEAR_END, goodwill=1),
-                statement(2, YEAR_END, total_assets=0, total_current_assets=2**62, total_non_current_assets=2**62),
+                statement(
+                    2, YEAR_END, total_assets=0, total_current_assets=2**62, total_non_current_assets=2**62
+                ),
             ]
         },
         "stock_id check_name measure reported expected",
@@ -250,7 +297,10 @@ AUDITS = {
     "balance_measure_coverage": Example(
         {
             "fact_balance_sheets": [
-                *(statement(1, ending, goodwill=value) for ending, value in zip(QUARTER_ENDS, [None, 0, -1, 2, None])),
+                *(
+                    statement(1, ending, goodwill=value)
+                    for ending, value in zip(QUARTER_ENDS, [None, 0, -1, 2, None])
+                ),
                 statement(2, YEAR_END),
             ]
         },
@@ -286,7 +336,13 @@ ANALYTICS = {
         where=f"price_date >= '{day(198)}'",
     ),
     "max_drawdown": Example(
-        {"fact_daily_prices": [*history(1, [8, 8, 0, 4, 8, 20, 10]), *history(2, [1, 1, 2]), *history(3, [4, 3])]},
+        {
+            "fact_daily_prices": [
+                *history(1, [8, 8, 0, 4, 8, 20, 10]),
+                *history(2, [1, 1, 2]),
+                *history(3, [4, 3]),
+            ]
+        },
         "stock_id max_drawdown peak_date trough_date recovery_date",
         [(1, 0.5, day(0), day(3), day(4)), (2, 0.0, None, None, None), (3, 0.25, day(0), day(1), None)],
     ),
@@ -305,7 +361,12 @@ ANALYTICS = {
     "filled_daily_closes": Example(
         {"fact_daily_prices": [*history(1, [0, 5, 0]), price(1, 4, 6), price(1, 5, 0)]},
         "calendar_date close_price source_date is_filled",
-        [(day(1), 5, day(1), False), (day(2), 5, day(1), True), (day(3), 5, day(1), True), (day(4), 6, day(4), False)],
+        [
+            (day(1), 5, day(1), False),
+            (day(2), 5, day(1), True),
+            (day(3), 5, day(1), True),
+            (day(4), 6, day(4), False),
+        ],
     ),
     "market_index": Example(
         {"fact_daily_prices": [*history(1, [10, 20, 10]), *history(2, [10, 10]), *history(3, [4, 0, 5])]},
@@ -314,7 +375,13 @@ ANALYTICS = {
     ),
     # The second stock stands still, so the market moves half as much as the first. The third has 59 returns.
     "market_beta": Example(
-        {"fact_daily_prices": [*history(1, [*[1, 2] * 30, 1]), *history(2, [5] * 61), *history(3, [1, 2] * 30, 100)]},
+        {
+            "fact_daily_prices": [
+                *history(1, [*[1, 2] * 30, 1]),
+                *history(2, [5] * 61),
+                *history(3, [1, 2] * 30, 100),
+            ]
+        },
         "stock_id observations alpha beta r_squared",
         [(1, 60, 0.0, 2.0, 1.0), (2, 60, 0.0, 0.0, None)],
     ),
@@ -324,7 +391,9 @@ ANALYTICS = {
             "fact_balance_sheets": [
                 statement(1, day(0), "Annual", shares_outstanding=9),
                 statement(1, day(1), shares_outstanding=10, total_shareholder_equity=40),
-                statement(1, day(3), shares_outstanding=10, total_shareholder_equity=40, reported_currency="usd"),
+                statement(
+                    1, day(3), shares_outstanding=10, total_shareholder_equity=40, reported_currency="usd"
+                ),
                 statement(1, day(4), total_shareholder_equity=40),
             ],
         },
@@ -340,8 +409,12 @@ ANALYTICS = {
     "balance_ratios": Example(
         {
             "fact_balance_sheets": [
-                statement(1, date(2022, 12, 1), total_assets=50, total_current_assets=6, total_current_liabilities=4),
-                statement(1, date(2022, 12, 25), total_assets=80, total_liabilities=9, total_shareholder_equity=-3),
+                statement(
+                    1, date(2022, 12, 1), total_assets=50, total_current_assets=6, total_current_liabilities=4
+                ),
+                statement(
+                    1, date(2022, 12, 25), total_assets=80, total_liabilities=9, total_shareholder_equity=-3
+                ),
                 statement(1, YEAR_END, total_assets=100, total_liabilities=75, total_shareholder_equity=25),
                 statement(1, date(2024, 12, 31), total_assets=200, reported_currency="EUR"),
             ]
@@ -381,10 +454,17 @@ READS = {
             ],
         },
         "ticker spell_no opened_by opened_at closed_by closed_at",
-        [("A", 1, None, None, 9, None), ("A", 2, 1, minute(5), 2, minute(5)), ("B", 1, None, None, None, None)],
+        [
+            ("A", 1, None, None, 9, None),
+            ("A", 2, 1, minute(5), 2, minute(5)),
+            ("B", 1, None, None, None, None),
+        ],
     ),
     "recent_prices": Example(
-        {"dim_stocks": STOCKS, "fact_daily_prices": [*(price(2, 7 * n) for n in range(11)), *(price(n, 0) for n in (1, 3, 4))]},
+        {
+            "dim_stocks": STOCKS,
+            "fact_daily_prices": [*(price(2, 7 * n) for n in range(11)), *(price(n, 0) for n in (1, 3, 4))],
+        },
         "ticker price_date",
         [("A", day(0)), *(("B", day(n)) for n in range(70, 0, -7))],
         in_order=True,
@@ -402,7 +482,12 @@ READS = {
         in_order=True,
     ),
     "bronze_tail": Example(
-        {"bronze_api_responses": [log_row(1, "A", at=1), *(log_row(n, "A", at=0 if n < 20 else None) for n in range(2, 22))]},
+        {
+            "bronze_api_responses": [
+                log_row(1, "A", at=1),
+                *(log_row(n, "A", at=0 if n < 20 else None) for n in range(2, 22)),
+            ]
+        },
         "id",
         [(1,), *((n,) for n in range(19, 1, -1)), (21,)],
         in_order=True,
@@ -431,7 +516,11 @@ def results(spark, tmp_path_factory):
 
     def run(name: str, data_dir: str) -> list[tuple]:
         example = EXAMPLES[name]
-        return tuples(named_queries()[name](spark, data_dir).where(example.where).select(example.columns.split()).toArrow())
+        return tuples(
+            named_queries()[name](spark, data_dir).where(example.where).select(
+                example.columns.split()
+            ).toArrow()
+        )
 
     with ThreadPoolExecutor(6) as pool:
         yield {
