@@ -7,6 +7,7 @@ it. A second pass deletes the subtrees that recur. Only hashes are counted and s
 from collections.abc import Collection, Iterator
 from dataclasses import dataclass
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -33,7 +34,7 @@ class Recurrence:
 
 # Sites rotate menus and adverts, so around the article a small share is telling. Articles quote each
 # other, so within one, only what nearly every page has is template.
-AROUND_ARTICLE = Recurrence(pages=3, share=0.05)
+AROUND_ARTICLE = Recurrence(pages=3, share=0.01)
 WITHIN_ARTICLE = Recurrence(pages=8, share=0.9)
 
 
@@ -89,7 +90,7 @@ def extract_text(pages: DataFrame, templates: DataFrame | None = None) -> DataFr
         )
         for columns in batches:
             for start in range(0, len(columns[0]), _PAGES_AT_ONCE):
-                some = (column[start : start + _PAGES_AT_ONCE].to_pylist() for column in columns)
+                some = (column[start : start + _PAGES_AT_ONCE].to_numpy(False) for column in columns)
                 yield pa.array(map(_extract, *some), kind)
 
     added = ["text", "n_template_blocks", "n_marked_blocks"]
@@ -108,8 +109,10 @@ def _outline(html: str) -> tuple[int, list[int]]:
     return digest_of(_main_text(nodes, (), ())[0]), sorted({node.digest for node in nodes})
 
 
-def _extract(html: str, around: list[int] | None, within: list[int] | None) -> tuple[str, int, int]:
-    return _main_text(parse(html), set(around or ()), set(within or ()))
+def _extract(html: str, around: np.ndarray | None, within: np.ndarray | None) -> tuple[str, int, int]:
+    if around is None:
+        return _main_text(parse(html), (), ())
+    return _main_text(parse(html), set(around.tolist()), set(within.tolist()))
 
 
 def _articles(nodes: list[Node]) -> tuple[list[Node], bool]:
