@@ -225,7 +225,7 @@ def _latest_gold(store: Store, arguments: Arguments) -> DataFrame:
 def _tail(store: Store, arguments: Arguments) -> DataFrame:
     """Show the newest rows of the raw log or of a fact table."""
     if arguments.table == "log":
-        return views.log_tail(store.raw_log.read(), arguments.rows)
+        return views.log_tail(store.raw_log.recent(arguments.rows), arguments.rows)
     if arguments.table == "prices":
         return views.prices_tail(store.prices.read(), store.stocks.read(), arguments.rows)
     return views.statements_tail(store.statements.read(), store.stocks.read(), arguments.rows)

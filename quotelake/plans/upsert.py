@@ -28,7 +28,7 @@ def upsert(
     compared, changed = table.locate(compared, "must_be_written")
     if changed:
         merged = overwrite(table.read(changed), compared.where("must_be_written"), table.key)
-        table.replace_partitions(merged, changed)
+        table.replace_partitions(merged)
     return compared.select(*table.key, "merge_result")
 
 

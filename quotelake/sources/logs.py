@@ -17,6 +17,8 @@ IdRange = Sequence[int | None]
 
 _ARCHIVED_BEFORE = "_archived_before"
 _OTHER_FEED = "other"
+# Sorts after every date, so responses without a time always stay live.
+_UNKNOWN_DAY = "unknown"
 
 
 class Log:
@@ -83,7 +85,7 @@ class RawLog:
 
     PARTITIONS = {
         "feed": f"if(api_called IN {schemas.FEEDS}, api_called, '{_OTHER_FEED}')",
-        "day": f"coalesce(string({utc_date('extracted_at')}), 'unknown')",
+        "day": f"coalesce(string({utc_date('extracted_at')}), '{_UNKNOWN_DAY}')",
     }
 
     def __init__(self, live_files: Log, archive_files: Log, export: str | None = None):
@@ -111,6 +113,17 @@ class RawLog:
     def archived(self) -> DataFrame:
         return self._archived((), self.archived_before())
 
+    def recent(self, count: int) -> DataFrame:
+        """The last days of the log, as many as it takes to include the newest `count` responses."""
+        files, first = self.live_files.folder, self.archived_before()
+        days = {day.removeprefix("day=") for feed in schemas.FEEDS for day in files.names(f"feed={feed}")}
+        days = sorted((day for day in days if first <= day < _UNKNOWN_DAY), reverse=True)
+        for doublings in range(len(days).bit_length()):
+            rows = self._live((), days[2**doublings - 1]).where("extracted_at IS NOT NULL")
+            if rows.count() >= count:
+                return rows
+        return self.read()
+
     def append_new(self, rows: DataFrame, id_range: IdRange | None = None) -> None:
         """Add the responses that neither tier has. One for an archived day goes straight to the archive."""
         new, day = absent_from(self.read(), rows, ["id"], id_range), self.archived_before()

@@ -106,9 +106,9 @@ class Table:
         return self.read()
 
     def replace_partitions(
-        self, rows: DataFrame, partitions: Collection[str], built_from: str | None = None
+        self, rows: DataFrame, partitions: Collection[str] = (), built_from: str | None = None
     ) -> None:
-        """Make these rows the content of the given partitions, all at once."""
+        """Make these rows the content of their partitions and of any further given ones, all at once."""
         self._write(rows, "partitions", partitions, built_from)
 
     def version(self) -> str:

@@ -98,7 +98,8 @@ def _publish_layer_status(store: Store, calls: DataFrame, run_at: datetime | Non
 
 def refresh_layer_status(store: Store, run_at: datetime | None = None) -> None:
     """Publish the view of all layers from the stored tables, as is also needed on a new day."""
-    _publish_layer_status(store, _with_newest_of(store, store.raw_log.read()), run_at)
+    logged = store.raw_log.recent(boards.NEWEST_RESPONSES)
+    _publish_layer_status(store, _with_newest_of(store, logged), run_at)
 
 
 def layer_status_stream(store: Store, log_rows: DataFrame, run_at: datetime | None = None) -> StreamJob:

@@ -83,6 +83,12 @@ def test_an_append_that_stopped_midway_is_completed_without_repeats(spark, store
     assert rows(log.read(), "id") == [(n,) for n in range(40)]
 
 
+def test_the_newest_responses_are_read_from_the_last_days_alone(store):
+    times = [None, -9 * 1440, -1, 0, 1439]
+    store.raw_log.append_new(build.raw_log(*(build.log_row(n, "A", at=at) for n, at in enumerate(times))))
+    assert [rows(store.raw_log.recent(count), "min(id)") for count in (2, 3, 5)] == [[(3,)], [(2,)], [(0,)]]
+
+
 def test_a_failed_write_changes_nothing(table, values):
     failing = values(_1="x", _11="y").selectExpr("id", "if(id = 11, raise_error('stopped'), value) AS value")
     with pytest.raises(Exception, match="stopped"):
