@@ -38,6 +38,14 @@ def ascii_lower(text: Column) -> Column:
     return F.translate(text, ascii_uppercase, ascii_lowercase)
 
 
+def may_be_among_least(draw: Column, wanted: int, total: Column | int) -> Column:
+    """Whether a 64-bit hash can, short of a freak, be among the `wanted` least of `total` hashes.
+
+    Filtering by this first leaves few rows to rank, however many tasks hold them.
+    """
+    return (draw / 2.0**64 + 0.5) * total <= 2 * wanted + 20
+
+
 def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 

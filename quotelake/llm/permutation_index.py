@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from quotelake.llm import vectors
 from quotelake.llm.arrays import offsets_of
-from quotelake.llm.frames import Workspace
+from quotelake.llm.frames import Workspace, may_be_among_least
 
 _PARTS = {
     "ids": np.int64,
@@ -51,7 +51,8 @@ def build_permutation_index(
     """
     with Workspace(embeddings.sparkSession, "vectors") as work:
         usable = work.keep(_usable(embeddings))
-        sample = work.keep(usable.orderBy(F.xxhash64("vec_id")).limit(_SAMPLE_PER_PIVOT * pivots))
+        draw, wanted = F.xxhash64("vec_id"), _SAMPLE_PER_PIVOT * pivots
+        sample = usable.where(may_be_among_least(draw, wanted, usable.count())).orderBy(draw).limit(wanted)
         chosen = _spread_out(vectors.as_matrix(sample.toArrow().sort_by("vec_id")["vector"]), pivots)
         depth = min(depth, len(chosen))
         build = partial(_build_shard, pivots=chosen, depth=depth)
