@@ -92,8 +92,8 @@ def test_streams_over_the_log_see_each_response_wherever_it_lies(spark, run, sto
     logged = [build.log_row(n, "ACME", body, at=-n * 1440) for n, body in enumerate(bodies)]
     export = write_export(tmp_path, {"bronze_api_responses": logged})
     run("init", export, "--buckets", "3")
-    run("stream", "ingest")
-    run("stream", "call-sessions")
+    for job in ("ingest", "call-sessions", "error-rates"):
+        run("stream", job)
     expected = rows(cli.named_queries()["stream_ingest"](spark, export), "row_date", "close_price")
     assert rows(store.prices.read(), "price_date", "close_price") == expected and len(expected) == 4
 
@@ -105,12 +105,13 @@ def test_streams_over_the_log_see_each_response_wherever_it_lies(spark, run, sto
     for folder in run("compact").split():
         assert Path(folder).is_relative_to(tmp_path)
         shutil.rmtree(folder)
-    run("stream", "ingest")
-    run("stream", "call-sessions")
+    for job in ("ingest", "call-sessions", "error-rates"):
+        run("stream", job)
     assert rows(
         store.prices.read(), "price_date", "close_price"
     ) == sorted([*expected, (date(2024, 1, 4), 11)])
     assert rows(calls.session_table(store).read(), "sum(calls)") == [(4,)]
+    assert rows(calls.error_rate_table(store).read(), "sum(calls)") == [(4 * 4,)]
 
 
 @pytest.mark.parametrize(
