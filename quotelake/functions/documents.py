@@ -72,8 +72,7 @@ def with_fields(records: DataFrame, record: str, keys: Mapping[str, str]) -> Dat
     `record` is a value taken from `read_document`; `keys` maps each new column to its JSON key.
     """
     marked = records.select("*", F.json_tuple(_if_object(record), *keys.values()).alias(*keys))
-    fields = ", ".join(f"{as_sent(name)} AS {name}" for name in keys)
-    return marked.selectExpr(*records.columns, f"inline(array(struct({fields})))")
+    return marked.selectExpr(*records.columns, *(f"{as_sent(name)} AS {name}" for name in keys))
 
 
 def record_keys(record: Column) -> Column:

@@ -13,3 +13,8 @@ def equals_in_any_case(column: str, text: str) -> Column:
     """Whether a column and a given text are the same once both are in upper case."""
     given = f"CAST(X'{text.encode().hex()}' AS STRING)"
     return F.expr(f"{upper_case(column)} = {upper_case(given)}")
+
+
+def distinct_words(value: str) -> str:
+    """SQL that aggregates the few distinct values of an expression into one text, with spaces between."""
+    return f"concat_ws(' ', collect_set(string({value})))"

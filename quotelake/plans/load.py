@@ -6,30 +6,29 @@ from dataclasses import dataclass
 from datetime import UTC, datetime
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, Observation
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from quotelake.feeds.records import call_outcomes, last_valid, records_of, rejected, valid
 from quotelake.feeds.responses import classify, logged_payloads, of_feeds
-from quotelake.functions.text import equals_in_any_case
+from quotelake.functions.text import distinct_words, equals_in_any_case
 from quotelake.operators.execution import cached, run_together
 from quotelake.plans.upsert import upsert
 from quotelake.schemas import FEEDS
-from quotelake.sources.scratch import materialize, short_lived
+from quotelake.sources.scratch import materialize_and_measure, short_lived
 from quotelake.sources.store import Store
 from quotelake.watchlist import edits
-from quotelake.watchlist.schedule import tracked
 
 
 @dataclass(frozen=True)
 class Batch:
-    """One feed's checked records, with the call ids that they span.
+    """One feed's checked records, with the periods of the facts and the call ids that they span.
 
     A call without records keeps one row, so that it still has an outcome.
     """
 
     feed: str
     records: DataFrame
+    periods: list[str]
     id_range: list[int | None]
 
 
@@ -49,11 +48,13 @@ def parsed(store: Store, calls: DataFrame, feeds: Sequence[str]) -> Iterator[lis
     added = store.added_measures()
 
     def parse(feed: str) -> Batch:
-        extent = Observation()
-        records = records_of(calls, feed, keep_empty=True, added=added).observe(
-            extent, F.expr("min(id) AS least"), F.expr("max(id) AS greatest")
+        records, seen = materialize_and_measure(
+            records_of(calls, feed, keep_empty=True, added=added),
+            periods=distinct_words(store.facts(feed).period),
+            least="min(id)",
+            greatest="max(id)",
         )
-        return Batch(feed, materialize(records), [extent.get["least"], extent.get["greatest"]])
+        return Batch(feed, records, seen["periods"].split(), [seen["least"], seen["greatest"]])
 
     with short_lived(store.spark):
         yield run_together(store.spark, *(partial(parse, feed) for feed in feeds))
@@ -73,26 +74,38 @@ def received(
 
 def admit_stocks(
     store: Store, batches: Sequence[Batch], run_at: datetime | None, retrack: bool
-) -> None:
+) -> list[str]:
     """Make sure that every ticker with a valid record is on the watchlist.
 
-    Usually all are, and then the watchlist isn't rewritten.
+    Usually all are, and then the watchlist isn't rewritten. Returns the buckets of those that were
+    on it before, which hold all stored facts of these tickers.
     """
     stocks = store.stocks.read()
     tickers = reduce(DataFrame.union, (valid(batch.records).select("ticker") for batch in batches))
-    settled = tracked(stocks) if retrack else stocks
-    pending = materialize(tickers.distinct().join(settled, "ticker", "left_anti"))
-    if not pending.isEmpty():
+    is_pending = "should_fetch IS NOT TRUE" if retrack else "stock_id IS NULL"
+    listed, seen = materialize_and_measure(
+        tickers.distinct().join(stocks.withColumnRenamed("id", "stock_id"), "ticker", "left"),
+        pending=f"count_if({is_pending})",
+        buckets=distinct_words(f"nvl2(stock_id, {store.prices.bucket}, NULL)"),
+    )
+    if seen["pending"]:
         run_at = run_at or datetime.now(UTC)
-        store.stocks.replace(edits.resolve(stocks, pending, run_at, store.purged_ids.read()))
+        store.stocks.replace(edits.resolve(stocks, listed.where(is_pending), run_at, store.purged_ids.read()))
+    return seen["buckets"].split()
+
 
+def store_records(
+    store: Store, batches: Sequence[Batch], buckets: Sequence[str] | None = None, newer_only: bool = False
+) -> None:
+    """Merge the valid records of known stocks into the facts, and quarantine the rejected ones.
 
-def store_records(store: Store, batches: Sequence[Batch], newer_only: bool = False) -> None:
-    """Merge the valid records of known stocks into the facts, and quarantine the rejected ones."""
+    The stored facts of these stocks are looked for in the given `buckets`, or else in all.
+    """
 
     def merge_facts(batch: Batch) -> None:
         table = store.facts(batch.feed)
-        upsert(table, *table.locate(_as_facts(store, batch)), newer_only)
+        partitions = table.partitions_in(batch.periods, range(store.buckets) if buckets is None else buckets)
+        upsert(table, _as_facts(store, batch), partitions, newer_only)
 
     def quarantine(batch: Batch) -> None:
         rejects = rejected(batch.records).hint("rebalance")
@@ -117,12 +130,12 @@ def ingest(
     if ticker:
         responses = responses.where(equals_in_any_case("ticker", ticker))
     with received(store, responses, feeds) as batches:
-        admit_stocks(store, batches, run_at, retrack=True)
+        buckets = admit_stocks(store, batches, run_at, retrack=True)
         outcomes = reduce(DataFrame.union, (call_outcomes(batch.records) for batch in batches))
         ending = ("outcome", "loaded_rows", "skipped_rows")
         outcomes = outcomes.selectExpr("id AS response_id", "api_called", "ticker", "extracted_at", *ending)
-        steps = partial(store.publish, "ingest_outcomes", outcomes), partial(store_records, store, batches)
-        return run_together(store.spark, *steps)[0]
+        publish = partial(store.publish, "ingest_outcomes", outcomes)
+        return run_together(store.spark, publish, partial(store_records, store, batches, buckets))[0]
 
 
 def replay(store: Store, feeds: Sequence[str] = FEEDS, run_at: datetime | None = None) -> None:

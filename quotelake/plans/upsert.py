@@ -17,11 +17,11 @@ from quotelake.sources.tables import Table
 def upsert(
     table: Table, changes: DataFrame, partitions: Collection[str], newer_only: bool = False
 ) -> DataFrame:
-    """Merge changes, at most one per key, that all belong in `partitions`; return each one's `merge_result`.
+    """Merge changes, at most one per key, and return each one's `merge_result`.
 
     A change normally beats the stored row. With `newer_only`, a row that came from a later source
-    stays, so batches may arrive in any order. The given partitions are read, but only those with a
-    row to write are published again.
+    stays, so batches may arrive in any order. The stored rows of these keys must all lie in
+    `partitions`. Those are read, but only partitions with a row to write are published again.
     """
     values = [name for name in changes.columns if name not in (*table.key, *LINEAGE)]
     compared = compare(table.read(partitions), changes, table.key, values, LINEAGE if newer_only else ())

@@ -10,7 +10,8 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from quotelake.sources.files import Folder
 
@@ -57,6 +58,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return (_current.get() or Scratch(rows.sparkSession, "rows")).keep(rows)
 
 
+def materialize_and_measure(rows: DataFrame, **aggregates: str) -> tuple[DataFrame, dict]:
+    """Materialize the rows, and compute SQL aggregates of single values over them in the same pass."""
+    seen = Observation()
+    observed = rows.observe(seen, *(F.expr(sql).alias(name) for name, sql in aggregates.items()))
+    return materialize(observed), seen.get
+
+
 @contextmanager
 def short_lived(spark: SparkSession) -> Iterator[None]:
     """Remove whatever is materialized within this block when it ends."""

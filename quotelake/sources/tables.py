@@ -15,13 +15,14 @@ import re
 from collections.abc import Callable, Collection, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from quotelake.functions.text import distinct_words
 from quotelake.operators.execution import spread
 from quotelake.sources.files import Folder, read_parquet
-from quotelake.sources.scratch import materialize
+from quotelake.sources.scratch import materialize_and_measure
 
 _PUBLICATION = re.compile(r"\d+-(table|partitions)")
 _BUILT_FROM = "_built_from"
@@ -93,9 +94,9 @@ class Table:
 
     def locate(self, rows: DataFrame, condition: str = "true") -> tuple[DataFrame, list[str]]:
         """Compute rows once, and give them with the partitions of those that meet the condition."""
-        seen = Observation()
-        partitions = f"concat_ws(' ', collect_set(if({condition}, string({self.partition}), NULL))) AS names"
-        return materialize(rows.observe(seen, F.expr(partitions))), seen.get["names"].split()
+        names = distinct_words(f"if({condition}, {self.partition}, NULL)")
+        stored, seen = materialize_and_measure(rows, names=names)
+        return stored, seen["names"].split()
 
     def replace(self, rows: DataFrame, built_from: str | None = None) -> DataFrame:
         """Make these rows the whole table, and return them as stored.
@@ -186,9 +187,14 @@ class FactTable(Table):
     ):
         self.dated_by = key[1]
         self.bucket = f"pmod(xxhash64(stock_id), {buckets})"
-        partition = f"concat(trunc({self.dated_by}, '{period}'), '_', {self.bucket})"
+        self.period = f"trunc({self.dated_by}, '{period}')"
+        partition = f"concat({self.period}, '_', {self.bucket})"
         super().__init__(spark, path, schema, key, partition=partition, export=export)
 
+    @staticmethod
+    def partitions_in(periods: Collection[str], buckets: Collection[str | int]) -> list[str]:
+        return [f"{period}_{bucket}" for period in periods for bucket in buckets]
+
     @staticmethod
     def buckets_of(partitions: Collection[str]) -> set[str]:
         return {partition.split("_")[1] for partition in partitions}

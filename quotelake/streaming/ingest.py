@@ -22,10 +22,10 @@ def load_batch(store: Store, log_rows: DataFrame, feeds: Sequence[str] = FEEDS)
     A fact from a later call stays, whenever that call arrived, so rows may come late or twice.
     """
     with parsed(store, logged_payloads(log_rows, *feeds), feeds) as batches:
-        admit_stocks(store, batches, run_at=None, retrack=True)
+        buckets = admit_stocks(store, batches, run_at=None, retrack=True)
 
         def load(batch: Batch) -> None:
-            store_records(store, [batch], newer_only=True)
+            store_records(store, [batch], buckets, newer_only=True)
             _REFRESHES[batch.feed](store)
 
         run_together(store.spark, *(partial(load, batch) for batch in batches))
