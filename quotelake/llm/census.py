@@ -12,28 +12,35 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from quotelake.llm.arrays import binary_column, flatten, offsets_of, run_offsets
+from quotelake.llm.frames import shuffle_partitions
 
 BLOCK_BYTES = 4 << 20
-REPORT = "bucket long, block long, prints binary, counts binary, pages binary"
+REPORT = "bucket int, block int, prints binary, counts binary, pages binary"
 
-_ANSWER = "block long, bucket long, levels binary, homes binary"
+_ANSWER = "block int, bucket int, levels binary, homes binary"
 _ROW_BYTES = 64
 
 
-def deal_blocks(docs: DataFrame, block_bytes: int) -> tuple[DataFrame, int]:
-    """The documents, shuffled by their new column `block`, and the number of blocks.
+def deal_blocks(docs: DataFrame, block_bytes: int) -> tuple[GroupedData, int]:
+    """The documents, grouped by their new column `block`, and the number of blocks.
 
     All uses of the result within one query read the same shuffle files.
     """
     size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + _ROW_BYTES
     total = docs.agg(F.sum(size)).first()[0] or 0
     count = max(math.ceil(total / block_bytes), docs.sparkSession.sparkContext.defaultParallelism)
-    dealt = docs.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(count)))
-    return dealt.repartition(count, "block"), count
+    dealt = docs.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(count)).cast("int"))
+    return dealt_in_turn(dealt, "block", count), count
+
+
+def dealt_in_turn(rows: DataFrame, number: str, count: int) -> GroupedData:
+    """Group by a number below `count`, with equally many groups per task, which hashing wouldn't give."""
+    tasks = max(shuffle_partitions(rows), rows.sparkSession.sparkContext.defaultParallelism)
+    return rows.repartitionById(min(tasks, count), number).groupBy(number)
 
 
 def in_fixed_order(block: pa.Table) -> pa.Table:
@@ -53,7 +60,7 @@ class Tally:
 
     def report(self, block: int, pages: np.ndarray | None = None) -> pa.Table:
         """One row per bucket. `pages` says where in the block each hash lies, if homes are wanted."""
-        buckets = (self._keys >> 32).astype(np.int64)
+        buckets = (self._keys >> 32).astype(np.int32)
         rows = run_offsets(buckets)
         first_pages = pa.nulls(len(rows) - 1, pa.binary())
         if pages is not None:
@@ -62,7 +69,7 @@ class Tally:
         return pa.table(
             {
                 "bucket": buckets[rows[:-1]],
-                "block": np.full(len(rows) - 1, block),
+                "block": np.full(len(rows) - 1, block, np.int32),
                 "prints": binary_column(self._keys.astype(np.uint32), rows),
                 "counts": binary_column(np.diff(self._runs).astype(np.uint32), rows),
                 "pages": first_pages,
@@ -86,9 +93,10 @@ class Tally:
         return spread
 
 
-def answer_reports(reports: DataFrame) -> DataFrame:
-    """Add up the reports of all blocks, and give one answer to each row."""
-    return reports.groupBy("bucket").applyInArrow(_answer_bucket, _ANSWER)
+def answer_reports(reports: DataFrame, count: int) -> GroupedData:
+    """Add up the reports of all `count` blocks, and give one answer to each row, grouped by block."""
+    answers = dealt_in_turn(reports, "bucket", count).applyInArrow(_answer_bucket, _ANSWER)
+    return dealt_in_turn(answers, "block", count)
 
 
 def _answer_bucket(reports: pa.Table) -> pa.Table:
@@ -103,7 +111,7 @@ def _answer_bucket(reports: pa.Table) -> pa.Table:
     levels = np.frexp(totals - 1)[1].astype(np.uint8)[run_of]
     homes = pa.nulls(len(reports), pa.binary())
     if not reports["pages"].null_count:
-        blocks = np.repeat(reports["block"].to_numpy(), np.diff(rows))
+        blocks = np.repeat(reports["block"].to_numpy().astype(np.int64), np.diff(rows))
         pages = blocks << 16 | flatten(reports["pages"], np.uint16)[0]
         homes = binary_column(pages[order[runs[run_of[levels > 0]]]], offsets_of(levels > 0)[rows])
     columns = [reports["block"], reports["bucket"], binary_column(levels, rows), homes]

@@ -112,7 +112,7 @@ def _shingle_sets(docs: DataFrame, percent: int, width: int, block_bytes: int) -
     if not 0 < percent <= 100 or width < 1:
         raise ValueError("percent must lie between 1 and 100, and width must be positive.")
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").alias("text"))
-    dealt, count = census.deal_blocks(rows.withColumn("text_hash", F.xxhash64("text")), block_bytes)
+    blocks, count = census.deal_blocks(rows.withColumn("text_hash", F.xxhash64("text")), block_bytes)
 
     def report(block: pa.Table) -> pa.Table:
         return census.Tally(shingle_sets(block["text"], width)[0], count).report(block["block"][0].as_py())
@@ -123,9 +123,8 @@ def _shingle_sets(docs: DataFrame, percent: int, width: int, block_bytes: int) -
         levels = census.Tally(shingles, count).levels(answers)
         return _describe_sets(block, shingles.view(np.int64), offsets, levels, percent)
 
-    blocks = dealt.groupBy("block")
-    answers = census.answer_reports(blocks.applyInArrow(report, census.REPORT))
-    return blocks.cogroup(answers.groupBy("block")).applyInArrow(describe, _SETS)
+    answers = census.answer_reports(blocks.applyInArrow(report, census.REPORT), count)
+    return blocks.cogroup(answers).applyInArrow(describe, _SETS)
 
 
 def _describe_sets(
@@ -144,7 +143,7 @@ def _describe_sets(
         contents[row], tokens[row] = xxhash.xxh3_128_digest(shingles[own]), shared.tobytes()
     return pa.table(
         {
-            "node": block["block"].to_numpy() << 32 | np.arange(len(block)),
+            "node": block["block"][0].as_py() << 32 | np.arange(len(block)),
             "doc_id": block["doc_id"],
             "text_hash": block["text_hash"],
             "n_shingles": sizes,

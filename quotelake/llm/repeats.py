@@ -66,23 +66,23 @@ def find_repeats(
         raise ValueError("min_length and anchor_length must be positive.")
     row = packed(docs, "text", "n_bytes", "spans", "kept")
     rows = docs.select(row, F.col("doc_id").cast("long").alias("doc_id"), F.col("text").alias("text"))
-    dealt, count = census.deal_blocks(rows, block_bytes)
-    steps, blocks = _Steps(min_length, anchor_length, count, whole_characters), dealt.groupBy("block")
+    blocks, count = census.deal_blocks(rows, block_bytes)
+    steps = _Steps(min_length, anchor_length, count, whole_characters)
 
-    answers = census.answer_reports(blocks.applyInArrow(lambda docs: steps.report(docs), census.REPORT))
-    mail = blocks.cogroup(answers.groupBy("block")).applyInArrow(
+    reports = blocks.applyInArrow(lambda docs: steps.report(docs), census.REPORT)
+    mail = blocks.cogroup(census.answer_reports(reports, count)).applyInArrow(
         lambda docs, answers: steps.send_passages(docs, answers),
-        "bucket long, passages binary, text binary, findings binary",
+        "bucket int, passages binary, text binary, findings binary",
     )
-    by_bucket = mail.repartition(count, "bucket").groupBy("bucket")
-    findings = by_bucket.applyInArrow(lambda mail: steps.compare(mail), "block long, findings binary")
+    by_bucket = census.dealt_in_turn(mail, "bucket", count)
+    findings = by_bucket.applyInArrow(lambda mail: steps.compare(mail), "block int, findings binary")
     result = rows.selectExpr(
         "row",
         "CAST(NULL AS long) AS n_bytes",
         "CAST(NULL AS array<struct<start: long, end: long>>) AS spans",
         "CAST(NULL AS binary) AS kept",
     )
-    cut = blocks.cogroup(findings.groupBy("block")).applyInArrow(
+    cut = blocks.cogroup(census.dealt_in_turn(findings, "block", count)).applyInArrow(
         lambda docs, findings: steps.cut(docs, findings), result.schema
     )
     return cut.select("row.*", "n_bytes", "spans", "kept")
@@ -152,7 +152,7 @@ class _Steps:
 
     def _mail(self, block: Block, number: int, runs: Runs, findings: np.ndarray) -> pa.Table:
         """One row per bucket. The block's own findings ride along, spread over these rows."""
-        buckets = (scramble(runs.keys) % self.buckets).astype(np.int64)
+        buckets = (scramble(runs.keys) % self.buckets).astype(np.int32)
         order = np.argsort(buckets)
         runs, buckets = runs[order], buckets[order]
         rows = run_offsets(buckets)
@@ -186,7 +186,8 @@ class _Steps:
         findings = np.concatenate(findings)
         findings = findings[np.argsort(findings["block"])]
         rows = run_offsets(findings["block"])
-        return pa.table({"block": findings["block"][rows[:-1]], "findings": binary_column(findings, rows)})
+        blocks = findings["block"][rows[:-1]].astype(np.int32)
+        return pa.table({"block": blocks, "findings": binary_column(findings, rows)})
 
     def _search(self, sent: np.ndarray, texts: pa.Array) -> np.ndarray:
         text, offsets = flatten(texts)
