@@ -9,6 +9,7 @@ A *gram* is a context and the byte after it, packed in an integer whose top byte
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotelake.llm.arrays import flatten, run_offsets
-from quotelake.llm.frames import Workspace, packed
+from quotelake.llm.frames import Workspace, may_be_among_least, packed
 from quotelake.operators.ranking import top_per_key
 
 UNDETERMINED = "und"
@@ -43,18 +44,16 @@ def fit_languages(
 ) -> LanguageModel:
     """Count contexts of up to `order` bytes in the whole `text`s of each `lang`.
 
-    The sample is bounded: `docs_per_language` ids of each language, chosen by a hash of `doc_id`.
+    The sample is bounded: `docs_per_language` documents of each language, chosen by a hash.
     So is the model, which every executor gets: beyond `max_grams`, the rarest grams are left to
     shorter contexts. Rows with a null `lang`, or a null or empty text, teach nothing.
     """
     if not 0 <= order <= 6:
         raise ValueError("order must lie between 0 and 6.")
-    rows = labelled.where("lang IS NOT NULL AND text != ''").select("lang", "text", F.xxhash64("doc_id"))
-    rows = rows.toDF("lang", "text", "draw")
+    usable = labelled.where("lang IS NOT NULL AND text != ''")
+    rows = usable.select("lang", "text", F.xxhash64("doc_id", "text")).toDF("lang", "text", "draw")
     with Workspace(labelled.sparkSession, "languages") as work:
-        drawn = work.keep(top_per_key(rows.select("lang", "draw"), ["lang"], ["draw"], docs_per_language))
-        if drawn.where("rank = 1").count() > MAX_LANGUAGES:
-            raise ValueError(f"There are more than {MAX_LANGUAGES} languages.")
+        drawn = work.keep(_least_draws(rows.select("lang", "draw"), docs_per_language))
         sample = rows.join(F.broadcast(drawn), ["lang", "draw"], "left_semi")
         tasks = labelled.sparkSession.sparkContext.defaultParallelism
         counted = sample.repartition(tasks, "draw").mapInArrow(
@@ -146,6 +145,15 @@ def _contexts(grams: np.ndarray) -> np.ndarray:
     return _last_bytes(grams >> 8, (grams >> _LENGTH) - 1)
 
 
+def _least_draws(draws: DataFrame, wanted: int) -> DataFrame:
+    sizes = draws.groupBy("lang").agg(F.approx_count_distinct("draw")).take(MAX_LANGUAGES + 1)
+    if len(sizes) > MAX_LANGUAGES:
+        raise ValueError(f"There are more than {MAX_LANGUAGES} languages.")
+    size = F.create_map(*map(F.lit, chain(*sizes))).cast("map<string, long>")[F.col("lang")]
+    likely = draws.where(may_be_among_least(F.col("draw"), wanted, size))
+    return top_per_key(likely.distinct(), ["lang"], ["draw"], wanted)
+
+
 def _count_grams(batches: Iterable[pa.RecordBatch], order: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for lang in batch["lang"].unique():
