@@ -126,20 +126,23 @@ def _next_moves(
 def _granted(wishes: DataFrame, seats: DataFrame, part: Column) -> DataFrame:
     """Two shards trade as many rows as both want to, and the other wishes compete for free seats.
 
-    Quotas are worked out on counts of wishes in small lots, and only then applied to a lot's rows.
+    Quotas are worked out on the counts of equal wishes, divided among their parts, and only then
+    applied to rows.
     """
-    lot, route = ["shard", "target", "gain", "part"], ["shard", "target"]
-    wishes = wishes.withColumn("part", part)
+    route, wish = ["shard", "target"], ["shard", "target", "gain"]
+    wishes, lot = wishes.withColumn("part", part), [*wish, "part"]
     both_ways = Window.partitionBy(F.least(*route), F.greatest(*route))
-    upward = F.sum(F.expr("if(shard < target, count, 0)")).over(both_ways)
-    lots = wishes.groupBy(*lot).count().withColumn("trades", F.least(upward, F.sum("count").over(both_ways) - upward))
+    upward, downward = (F.sum(F.expr(f"if(shard {way} target, count, 0)")).over(both_ways) for way in "<>")
+    demand = wishes.groupBy(*wish).count().withColumn("trades", F.least(upward, downward))
 
     def share(quota: str, wanted: Column, rivals: list[str]) -> Column:
-        left = F.col(quota) - total_before(wanted, rivals, [F.desc("gain"), "part", "shard"])
+        left = F.col(quota) - total_before(wanted, rivals, [F.desc("gain"), "shard"])
         return F.greatest(F.least(left, wanted), F.lit(0))
 
-    lots = lots.withColumn("traded", share("trades", F.col("count"), route)).join(seats, "target")
-    quotas = lots.select(*lot, (F.col("traded") + share("seats", F.expr("count - traded"), ["target"])).alias("quota"))
+    demand = demand.withColumn("traded", share("trades", F.col("count"), route)).join(seats, "target")
+    allowed = (F.col("traded") + share("seats", F.expr("count - traded"), ["target"])).alias("allowed")
+    lots = wishes.groupBy(*lot).count().join(demand.select(*wish, allowed), wish)
+    quotas = lots.select(*lot, (F.col("allowed") - total_before("count", wish, ["part"])).alias("quota"))
     turn = F.row_number().over(Window.partitionBy(*lot).orderBy("node"))
     queued = wishes.join(quotas.where("quota > 0"), lot).withColumn("turn", turn)
     return queued.where("turn <= quota").select("node", "target")
