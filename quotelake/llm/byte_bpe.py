@@ -7,6 +7,7 @@ in the middle of a character. Nothing is shuffled.
 
 import base64
 import os
+import string
 from collections.abc import Iterator
 from functools import cache
 from itertools import chain
@@ -30,6 +31,12 @@ _HIDDEN = [byte for byte in range(256) if byte not in _VISIBLE]
 CHARACTER_OF_BYTE = {byte: byte for byte in _VISIBLE} | {byte: 256 + i for i, byte in enumerate(_HIDDEN)}
 BYTE_OF_CHARACTER = {character: byte for byte, character in CHARACTER_OF_BYTE.items()}
 
+_LETTER, _DIGIT, _SPACE, _SYMBOL, _BEYOND_ASCII = range(5)
+_KIND_OF_BYTE = np.repeat(np.uint8([_SYMBOL, _BEYOND_ASCII]), 128)
+_KIND_OF_BYTE[list(string.ascii_letters.encode())] = _LETTER
+_KIND_OF_BYTE[list(string.digits.encode())] = _DIGIT
+_KIND_OF_BYTE[list(string.whitespace.encode())] = _SPACE
+
 # The last two UTF-8 bytes of each white-space character beyond ASCII.
 _WIDE_SPACE_ENDS = [int.from_bytes(chr(c).encode()[-2:]) for c in range(0x80, 0x3001) if chr(c).isspace()]
 
@@ -113,10 +120,12 @@ def _or_default(ranks_file: str | None) -> str:
 
 
 def _word_offsets(text: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Cut where white space follows something else, which no match of the split pattern spans."""
-    is_space = (text == ord(" ")) | ((text >= ord("\t")) & (text <= ord("\r")))
+    """Cut where no match of the split pattern goes on: before white space, and after letters or digits."""
+    kinds = _KIND_OF_BYTE[text]
     is_cut = np.zeros(len(text) + 1, bool)
-    is_cut[1:-1] = is_space[1:] & ~is_space[:-1]
+    is_cut[1:-1] = (kinds[1:] != kinds[:-1]) & (
+        (kinds[1:] == _SPACE) | ((kinds[:-1] <= _DIGIT) & (kinds[1:] != _BEYOND_ASCII))
+    )
     after_wide = np.flatnonzero(is_cut[2:-1] & (text[1:-1] >= 0x80)) + 2
     ends = text[after_wide - 2].astype(np.int32) << 8 | text[after_wide - 1]
     is_cut[after_wide[np.isin(ends, _WIDE_SPACE_ENDS)]] = False
