@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from quotelake.llm.arrays import binary_column, flatten, offsets_of, run_offsets
-from quotelake.llm.frames import shuffle_partitions
+from quotelake.llm.frames import dealt_in_turn, scatter_piles
 
 BLOCK_BYTES = 4 << 20
 REPORT = "bucket int, block int, prints binary, counts binary, pages binary"
@@ -28,21 +28,16 @@ _ROW_BYTES = 64
 def deal_blocks(docs: DataFrame, block_bytes: int) -> tuple[GroupedData, int]:
     """The documents, grouped by their new column `block`, and the number of blocks.
 
-    All uses of the result within one query read the same shuffle files.
+    A row that is repeated more often than a block can hold is spread over all blocks. All uses of the
+    result within one query read the same shuffle files.
     """
     size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + _ROW_BYTES
-    total = docs.agg(F.sum(size)).first()[0] or 0
+    drawn, total = scatter_piles(docs.withColumn("draw", F.xxhash64("doc_id", "text")), size, block_bytes)
     count = max(math.ceil(total / block_bytes), docs.sparkSession.sparkContext.defaultParallelism)
-    dealt = docs.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(count)).cast("int"))
+    dealt = drawn.withColumn("block", F.pmod("draw", F.lit(count)).cast("int")).drop("draw")
     return dealt_in_turn(dealt, "block", count), count
 
 
-def dealt_in_turn(rows: DataFrame, number: str, count: int) -> GroupedData:
-    """Group by a number below `count`, with equally many groups per task, which hashing wouldn't give."""
-    tasks = max(shuffle_partitions(rows), rows.sparkSession.sparkContext.defaultParallelism)
-    return rows.repartitionById(min(tasks, count), number).groupBy(number)
-
-
 def in_fixed_order(block: pa.Table) -> pa.Table:
     """A block's rows in an order that doesn't depend on how the shuffle delivered them."""
     return block.sort_by([("doc_id", "ascending"), ("text", "ascending")])

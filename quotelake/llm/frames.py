@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from string import ascii_lowercase, ascii_uppercase
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from quotelake.sources.scratch import Scratch
@@ -11,6 +11,9 @@ from quotelake.sources.scratch import Scratch
 BROADCAST_BYTES_SETTING = "spark.quotelake.llm.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 32 << 20
 
+# What counts as a pile grows with the table, so that their draws can always be broadcast.
+MAX_PILES = 1_000_000
+
 _DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -50,6 +53,30 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def dealt_in_turn(rows: DataFrame, number: str, count: int) -> GroupedData:
+    """Group by a number below `count`, with equally many groups per task, which hashing wouldn't give."""
+    tasks = max(shuffle_partitions(rows), rows.sparkSession.sparkContext.defaultParallelism)
+    return rows.repartitionById(min(tasks, count), number).groupBy(number)
+
+
+def scatter_piles(drawn: DataFrame, weight: Column, limit: int) -> tuple[DataFrame, int]:
+    """The rows, of which those with one `draw` weigh about `limit` at most, and the weight of all.
+
+    No hash tells repeated rows apart. So each row of a heavier *pile* draws anew, by its position, and
+    is stored with that draw, which a retried task therefore finds unchanged.
+    """
+    piles = drawn.groupBy("draw").agg(F.sum(weight).alias("weight"), F.count("*").alias("copies"))
+    total, heaviest = piles.selectExpr("sum(weight)", "max(if(copies > 1, weight, 0))").fillna(0).first()
+    limit = max(limit, total // MAX_PILES)
+    if heaviest <= limit:
+        return drawn, total
+    work = Workspace(drawn.sparkSession, "piles")
+    heavy = F.broadcast(work.keep(piles.where(f"copies > 1 AND weight > {limit}").select("draw")))
+    piled = drawn.join(heavy, "draw", "left_semi")
+    scattered = work.keep(piled.withColumn("draw", F.xxhash64(F.monotonically_increasing_id())))
+    return drawn.join(heavy, "draw", "left_anti").unionByName(scattered), total
+
+
 def salted_join(
     rows: DataFrame, lookup: DataFrame, key: Sequence[str], spread_by: Column | str, how: str = "inner"
 ) -> DataFrame:

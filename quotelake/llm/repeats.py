@@ -32,7 +32,7 @@ from quotelake.llm.arrays import (
     true_runs,
 )
 from quotelake.llm.bwt import least_owners
-from quotelake.llm.frames import packed
+from quotelake.llm.frames import dealt_in_turn, packed
 from quotelake.llm.passages import Block, Runs
 
 # `count` windows from `start` of a block are repeats, or are so wherever those from `like` are.
@@ -74,7 +74,7 @@ def find_repeats(
         lambda docs, answers: steps.send_passages(docs, answers),
         "bucket int, passages binary, text binary, findings binary",
     )
-    by_bucket = census.dealt_in_turn(mail, "bucket", count)
+    by_bucket = dealt_in_turn(mail, "bucket", count)
     findings = by_bucket.applyInArrow(lambda mail: steps.compare(mail), "block int, findings binary")
     result = rows.selectExpr(
         "row",
@@ -82,7 +82,7 @@ def find_repeats(
         "CAST(NULL AS array<struct<start: long, end: long>>) AS spans",
         "CAST(NULL AS binary) AS kept",
     )
-    cut = blocks.cogroup(census.dealt_in_turn(findings, "block", count)).applyInArrow(
+    cut = blocks.cogroup(dealt_in_turn(findings, "block", count)).applyInArrow(
         lambda docs, findings: steps.cut(docs, findings), result.schema
     )
     return cut.select("row.*", "n_bytes", "spans", "kept")

@@ -10,7 +10,15 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quotelake.llm.frames import Workspace, numbered, packed, salted_join, shuffle_partitions, total_before
+from quotelake.llm.frames import (
+    Workspace,
+    numbered,
+    packed,
+    salted_join,
+    scatter_piles,
+    shuffle_partitions,
+    total_before,
+)
 
 _ROWS_PER_PART = 1_000_000
 
@@ -43,9 +51,9 @@ def assign_shards(
     digest = F.unhex(F.sha2((F.col("text") if group is None else group).cast("string"), 256))
     with Workspace(spark, "sharding") as work:
         rows = work.keep(docs.select(packed(docs, "shard", "slot"), "doc_id", digest.alias("group")))
-        total = rows.count()
-        parts = max(shuffle_partitions(docs), math.ceil(total / _ROWS_PER_PART))
         drawn = rows.withColumn("draw", F.xxhash64(F.lit(seed), "doc_id", "group"))
+        drawn, total = scatter_piles(drawn, F.lit(1), _ROWS_PER_PART)
+        parts = max(shuffle_partitions(docs), math.ceil(total / _ROWS_PER_PART))
         nodes = work.keep(numbered(drawn, [], F.pmod("draw", F.lit(parts)), ["draw", "doc_id"], "node"))
         part = F.expr(f"node DIV {total // parts + 1}")
 

@@ -1,8 +1,9 @@
 import pytest
 from pyspark.sql import functions as F
 
+from quotelake.llm.census import deal_blocks
 from quotelake.llm.frames import lookup_join, numbered
-from tests.llm.support import NO_BROADCASTS
+from tests.llm.support import NO_BROADCASTS, documents
 from tests.support import rows, settings
 
 
@@ -20,3 +21,12 @@ def test_numbering_continues_across_parts(spark):
     source = spark.range(600).selectExpr("id % 2 AS key", "id")
     found = numbered(source, ["key"], F.expr("id DIV 50"), ["id"], "n")
     assert rows(found, "id", "n") == [(n, n // 2) for n in range(600)]
+
+
+@pytest.mark.parametrize("repeated", [(7, "same"), (None, None)], ids=["one_id", "all_null"])
+def test_a_row_that_is_a_third_of_the_table_fills_no_single_block(spark, repeated):
+    docs = documents([repeated] * 1000 + [(n, "own") for n in range(2000)])
+    blocks, count = deal_blocks(docs, block_bytes=6700)
+    sizes = [size for _, size in rows(blocks.count())]
+    assert (len(sizes), sum(sizes)) == (count, 3000)
+    assert max(sizes) < 150

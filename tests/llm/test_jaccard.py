@@ -76,6 +76,13 @@ def test_classes_are_those_of_comparing_all_pairs(monkeypatch, members, percent,
     ) == brute_force(records, percent, width)
 
 
+def test_rows_repeated_beyond_a_block_keep_their_classes():
+    records = ODD_ROWS + [(3000, "x x x x x x")] * 60 + [(None, None)] * 60
+    classes = jaccard.similarity_classes(documents(records), block_bytes=1000)
+    assert Counter(rows(classes, "doc_id", "n_shingles", "component_id")) == brute_force(records)
+    assert rows(classes.where("is_first AND component_id = 2001"), "doc_id") == [(2001,)]
+
+
 def test_every_link_between_different_sets_is_listed(monkeypatch):
     monkeypatch.setattr(token_groups, "MAX_MEMBERS", 4)
     records = sorted(families(9))

@@ -81,6 +81,12 @@ def test_repeats_are_those_of_a_brute_force_search(monkeypatch, length, anchor,
     ) == Counter(brute_force(records, length))
 
 
+def test_rows_repeated_beyond_a_block_take_nothing_from_each_other():
+    earlier, own = (prose(random.Random(seed), 30) for seed in (1, 2))
+    records = [(1, earlier), *[(2, f"{own} {earlier}")] * 60, (3, own), *[(None, None)] * 60]
+    assert found(records, 50, block_bytes=3000) == Counter(brute_force(records, 50))
+
+
 def test_a_repeat_needs_fifty_bytes_within_one_earlier_document():
     line = "".join(map(chr, range(40, 110)))
     records = [(1, line[:50]), (2, f"!{line[:49]}!"), (3, f"#{line[:50]}#"), (4, line[50:]), (5, line[10:])]
