@@ -46,7 +46,8 @@ def fit_languages(
 
     The sample is bounded: `docs_per_language` documents of each language, chosen by a hash.
     So is the model, which every executor gets: beyond `max_grams`, the rarest grams are left to
-    shorter contexts. Rows with a null `lang`, or a null or empty text, teach nothing.
+    shorter contexts. Rows with a null `lang`, or a null or empty text, teach nothing, and a repeated
+    row teaches once.
     """
     if not 0 <= order <= 6:
         raise ValueError("order must lie between 0 and 6.")
@@ -54,7 +55,7 @@ def fit_languages(
     rows = usable.select("lang", "text", F.xxhash64("doc_id", "text")).toDF("lang", "text", "draw")
     with Workspace(labelled.sparkSession, "languages") as work:
         drawn = work.keep(_least_draws(rows.select("lang", "draw"), docs_per_language))
-        sample = rows.join(F.broadcast(drawn), ["lang", "draw"], "left_semi")
+        sample = rows.join(F.broadcast(drawn), ["lang", "draw"], "left_semi").distinct()
         tasks = labelled.sparkSession.sparkContext.defaultParallelism
         counted = sample.repartition(tasks, "draw").mapInArrow(
             lambda batches: _count_grams(batches, order), "lang string, gram long, n long"

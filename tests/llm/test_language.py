@@ -32,7 +32,7 @@ def model(spark):
 def coded_bits(text: bytes, lang: str, order: int = 4) -> float:
     """Method C with exclusions, byte by byte."""
     tree = defaultdict(Counter)
-    for seen in (sample.encode() for _, sample, label in TRAINING if label == lang):
+    for seen in (sample.encode() for _, sample, label in set(TRAINING) if label == lang):
         for end, byte in enumerate(seen):
             for start in range(max(end - order, 0), end + 1):
                 tree[seen[start:end]][byte] += 1
@@ -67,6 +67,13 @@ def test_a_pruned_tree_keeps_its_bound_and_still_codes_every_byte():
     assert sum(2 ** (prefix - bits) for bits in continued) == pytest.approx([1] * 4, abs=1e-5)
 
 
+def test_repeating_a_row_doesnt_swell_the_sample(model):
+    swollen = language.fit_languages(documents(TRAINING + TRAINING[:1] * 2000))
+    texts = pa.array([text for _, text, _ in TRAINING[:4]])
+    lengths = [language.code_lengths(texts, one.trees, one.order).tolist() for one in (model, swollen)]
+    assert lengths[0] == lengths[1]
+
+
 def test_new_texts_are_identified_from_their_whole_text_alone(model):
     truths = list(SYLLABLES) * 10
     records = [(n, prose(DICE, 12, lang), "wrong") for n, lang in enumerate(truths)]
