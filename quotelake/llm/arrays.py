@@ -74,3 +74,13 @@ def scramble(values: np.ndarray) -> np.ndarray:
     values = (values ^ (values >> 30)) * 0xBF58476D1CE4E5B9
     values = (values ^ (values >> 27)) * 0x94D049BB133111EB
     return values ^ (values >> 31)
+
+
+def narrowed(values: np.ndarray) -> np.ndarray:
+    """The same numbers in the smallest signed type of their kind that holds them exactly."""
+    if values.dtype.kind == "f":
+        with np.errstate(over="ignore"):
+            singles = values.astype(np.float32)
+        return singles if np.array_equal(singles, values) else values
+    reach = min(int(values.min(initial=0)), -1 - int(values.max(initial=0)))
+    return values.astype(np.min_scalar_type(reach))

@@ -11,28 +11,18 @@ from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from quotelake.llm import vectors
 from quotelake.llm.arrays import run_offsets
 
-_PARTS = {
-    "ids": np.int64,
-    "forward": np.int64,
-    "dimensions": np.int32,
-    "impacts": np.int64,
-    "offsets": np.int64,
-    "postings": np.int32,
-}
-
 _QUERIES_AT_ONCE = 64
 _RESCORED_PER_RESULT = 16
 
 
 @dataclass(frozen=True)
 class ImpactIndex:
-    shards: vectors.Shards
+    shards: DataFrame
     scale: int
 
 
@@ -45,8 +35,8 @@ def build_impact_index(
     null id, or so long (2 ** 31 after scaling) that a score might not fit 64 bits. Of rows that
     share an id, the least vector counts. A shorter vector is filled up with zeros.
     """
-    shards = vectors.build_shards(_quantised(embeddings, scale), _build_shard, _PARTS, shard_rows)
-    return ImpactIndex(shards, scale)
+    build = partial(_build_shard, scale=scale)
+    return ImpactIndex(vectors.build_shards(_usable(embeddings, scale), build, shard_rows), scale)
 
 
 def search_impact_index(index: ImpactIndex, queries: DataFrame, k: int = 20) -> DataFrame:
@@ -54,26 +44,27 @@ def search_impact_index(index: ImpactIndex, queries: DataFrame, k: int = 20) ->
 
     Queries are read like the indexed vectors, and never find their own id. Ties go to the smaller id.
     """
-    quantised = _quantised(queries, index.scale)
-    return vectors.search_shards(index.shards, quantised, partial(_search_shard, k=k), k, "long")
+    usable, describe = _usable(queries, index.scale), partial(_quantised, scale=index.scale)
+    return vectors.search_shards(index.shards, usable, describe, _search_shard, k, "long")
+
+
+def _usable(embeddings: DataFrame, scale: int) -> DataFrame:
+    squared_length = "aggregate(vector, 0D, (sum, x) -> sum + double(x) * x)"
+    return vectors.finite_vectors(embeddings).where(f"pow({scale:d}, 2) * {squared_length} < pow(2, 62)")
 
 
-def _quantised(embeddings: DataFrame, scale: int) -> DataFrame:
-    finite = vectors.finite_vectors(embeddings)
-    scaled = finite.selectExpr("vec_id", f"transform(vector, x -> {scale:d} * x) AS vector")
-    fitting = scaled.where("aggregate(vector, 0D, (sum, x) -> sum + x * x) < pow(2, 62)")
-    return fitting.selectExpr("vec_id", "transform(vector, x -> floor(x)) AS vector")
+def _quantised(matrix: np.ndarray, scale: int) -> vectors.Arrays:
+    return {"forward": np.floor(scale * matrix).astype(np.int64)}
 
 
-def _build_shard(rows: pa.Table) -> vectors.Arrays:
-    forward = vectors.as_matrix(rows["vector"])
+def _build_shard(matrix: np.ndarray, scale: int) -> vectors.Arrays:
+    forward = _quantised(matrix, scale)["forward"]
     dimensions, postings = np.nonzero(forward.T)
     impacts = forward[postings, dimensions]
     order = np.lexsort((impacts, -np.abs(impacts)))
     dimensions, impacts = dimensions[order], impacts[order]
     offsets = run_offsets(impacts * forward.shape[1] + dimensions)
     return {
-        "ids": rows["vec_id"].to_numpy(),
         "forward": forward,
         "dimensions": dimensions[offsets[:-1]],
         "impacts": impacts[offsets[:-1]],
@@ -103,14 +94,20 @@ def _bands(shard: vectors.Arrays, forward: np.ndarray) -> list[tuple[np.ndarray,
 
 
 def possible_members(
-    queries: np.ndarray, bands: list[tuple[np.ndarray, np.ndarray]], lengths: np.ndarray, k: int
+    queries: np.ndarray,
+    bands: list[tuple[np.ndarray, np.ndarray]],
+    lengths: np.ndarray,
+    k: int,
+    floors: np.ndarray | float = -np.inf,
 ) -> Iterator[tuple[int, np.ndarray]]:
     """Each query's number, with the vectors that aren't proven to lie outside its best `k`.
 
     Queries are scaled to length 1. The unread segments then change a vector's score by no more than
-    the length of its unread part, and a vector is out once `k` others are sure to score higher.
+    the length of its unread part, and a vector is out once `k` others are sure to score higher. It is
+    also out if it can't reach the query's entry in `floors`, which vectors of other shards have reached.
     """
-    weights = (queries / np.linalg.norm(queries, axis=1, keepdims=True).clip(min=1)).astype(np.float32)
+    norms = np.linalg.norm(queries, axis=1).clip(min=1)
+    weights, floors = (queries / norms[:, None]).astype(np.float32), (floors / norms).astype(np.float32)
     rounding = (lengths * (queries.shape[1] + len(bands) + 8) * np.finfo(np.float32).eps).astype(np.float32)
     reading, scores = np.arange(len(queries)), np.zeros((len(queries), len(lengths)), np.float32)
     possible, kth = np.ones(scores.shape, bool), max(len(lengths) - k, 0)
@@ -118,7 +115,7 @@ def possible_members(
         scores += weights[reading] @ band
         at_least = scores - (unread + rounding)
         at_least.partition(kth, axis=1)
-        possible = scores + (unread + rounding) >= at_least[:, kth, None]
+        possible = scores + (unread + rounding) >= np.maximum(at_least[:, kth], floors[reading])[:, None]
         proven = np.count_nonzero(possible, axis=1) <= _RESCORED_PER_RESULT * k
         if proven.any():
             yield from zip(reading[proven], map(np.flatnonzero, possible[proven]))
@@ -128,17 +125,13 @@ def possible_members(
     yield from zip(reading, map(np.flatnonzero, possible))
 
 
-def _search_shard(shard: vectors.Arrays, block: pa.Table, k: int) -> pa.Table:
-    ids, forward = shard["ids"], shard["forward"].reshape(len(shard["ids"]), -1)
+def _search_shard(shard: vectors.Arrays, block: vectors.Arrays, best: vectors.Best) -> None:
+    shard = {name: values.astype(np.int64) for name, values in shard.items()}
+    ids, forward = shard["ids"], shard["forward"]
     bands, lengths = _bands(shard, forward), np.linalg.norm(forward, axis=1)
-    found = []
-    for start in range(0, len(block), _QUERIES_AT_ONCE):
-        some = block[start : start + _QUERIES_AT_ONCE]
-        query_ids, queries = some["vec_id"].to_numpy(), vectors.as_matrix(some["vector"], forward.shape[1])
+    for start in range(0, len(block["ids"]), _QUERIES_AT_ONCE):
+        some = slice(start, start + _QUERIES_AT_ONCE)
+        queries = vectors.of_width(block["forward"][some], forward.shape[1]).astype(np.int64)
         # One of the best may be the query itself.
-        for query, members in possible_members(queries, bands, lengths, k + 1):
-            members = members[ids[members] != query_ids[query]]
-            found.append(
-                vectors.best_of(query_ids[query], ids[members], forward[members] @ queries[query], k)
-            )
-    return vectors.found_table(found)
+        for query, members in possible_members(queries, bands, lengths, best.k + 1, best.floors[some]):
+            best.offer(start + query, ids[members], forward[members] @ queries[query])

@@ -10,21 +10,12 @@ from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotelake.llm import vectors
 from quotelake.llm.arrays import offsets_of
-from quotelake.llm.frames import Workspace, may_be_among_least
-
-_PARTS = {
-    "ids": np.int64,
-    "forward": np.float64,
-    "offsets": np.int64,
-    "postings": np.int32,
-    "closeness": np.int16,
-}
+from quotelake.llm.frames import may_be_among_least
 
 _SAMPLE_PER_PIVOT = 8
 _VECTORS_AT_ONCE = 1024
@@ -34,7 +25,7 @@ _VECTORS_AT_ONCE = 1024
 class PermutationIndex:
     """The inverted files, the pivots (of length 1), and how many of them represent a vector."""
 
-    shards: vectors.Shards
+    shards: DataFrame
     pivots: np.ndarray
     depth: int
 
@@ -49,14 +40,14 @@ def build_permutation_index(
     with a null id. Of rows that share an id, the least vector counts. A shorter vector is filled up
     with zeros.
     """
-    with Workspace(embeddings.sparkSession, "vectors") as work:
-        usable = work.keep(_usable(embeddings))
-        draw, wanted = F.xxhash64("vec_id"), _SAMPLE_PER_PIVOT * pivots
-        sample = usable.where(may_be_among_least(draw, wanted, usable.count())).orderBy(draw).limit(wanted)
-        chosen = _spread_out(vectors.as_matrix(sample.toArrow().sort_by("vec_id")["vector"]), pivots)
-        depth = min(depth, len(chosen))
-        build = partial(_build_shard, pivots=chosen, depth=depth)
-        return PermutationIndex(vectors.build_shards(usable, build, _PARTS, shard_rows), chosen, depth)
+    usable, draw, wanted = _usable(embeddings), F.xxhash64("vec_id"), _SAMPLE_PER_PIVOT * pivots
+    total = usable.agg(F.approx_count_distinct("vec_id")).first()[0]
+    sample = vectors.one_per_id(usable.where(may_be_among_least(draw, wanted, total)))
+    sample = sample.orderBy(draw).limit(wanted).toArrow().sort_by("vec_id")
+    chosen = _spread_out(vectors.as_matrix(sample["vector"]), pivots)
+    depth = min(depth, len(chosen))
+    build = partial(_build_shard, pivots=chosen, depth=depth)
+    return PermutationIndex(vectors.build_shards(usable, build, shard_rows), chosen, depth)
 
 
 def search_permutation_index(
@@ -68,8 +59,9 @@ def search_permutation_index(
     with the last of them. The score is the exact inner product in double precision, and ties go to
     the smaller id. Queries are read like the indexed vectors, and never find their own id.
     """
-    search = partial(_search_shard, pivots=index.pivots, depth=index.depth, k=k, reranked=max(rerank, 1) * k)
-    return vectors.search_shards(index.shards, _usable(queries), search, k, "double")
+    describe = partial(_with_orders, pivots=index.pivots, depth=index.depth)
+    search = partial(_search_shard, reranked=max(rerank, 1) * k)
+    return vectors.search_shards(index.shards, _usable(queries), describe, search, k, "double")
 
 
 def recall(found: DataFrame, truth: DataFrame) -> float:
@@ -94,46 +86,46 @@ def _spread_out(sample: np.ndarray, count: int) -> np.ndarray:
     return directions[taken]
 
 
-def _nearest_pivots(column: pa.ChunkedArray, pivots: np.ndarray, depth: int) -> np.ndarray:
+def _nearest_pivots(matrix: np.ndarray, pivots: np.ndarray, depth: int) -> np.ndarray:
     orders = []
-    for start in range(0, len(column), _VECTORS_AT_ONCE):
-        distances = -vectors.as_matrix(column[start : start + _VECTORS_AT_ONCE], pivots.shape[1]) @ pivots.T
+    for start in range(0, len(matrix), _VECTORS_AT_ONCE):
+        distances = -vectors.of_width(matrix[start : start + _VECTORS_AT_ONCE], pivots.shape[1]) @ pivots.T
         nearest = np.argpartition(distances, depth - 1, axis=1)[:, :depth]
         rising = np.take_along_axis(distances, nearest, 1).argsort(axis=1)
         orders.append(np.take_along_axis(nearest, rising, 1))
     return np.concatenate(orders)
 
 
-def _build_shard(rows: pa.Table, pivots: np.ndarray, depth: int) -> vectors.Arrays:
+def _with_orders(matrix: np.ndarray, pivots: np.ndarray, depth: int) -> vectors.Arrays:
+    return {"forward": matrix, "orders": _nearest_pivots(matrix, pivots, depth)}
+
+
+def _build_shard(matrix: np.ndarray, pivots: np.ndarray, depth: int) -> vectors.Arrays:
     """A posting's `closeness` counts down from `depth` for the nearest pivot; unlisted pivots have 0."""
-    listed = _nearest_pivots(rows["vector"], pivots, depth).ravel()
+    listed = _nearest_pivots(matrix, pivots, depth).ravel()
     postings, positions = np.divmod(np.argsort(listed, kind="stable"), depth)
     return {
-        "ids": rows["vec_id"].to_numpy(),
-        "forward": vectors.as_matrix(rows["vector"]),
+        "forward": matrix,
         "offsets": offsets_of(np.bincount(listed, minlength=len(pivots))),
         "postings": postings,
         "closeness": depth - positions,
     }
 
 
-def _search_shard(
-    shard: vectors.Arrays, block: pa.Table, pivots: np.ndarray, depth: int, k: int, reranked: int
-) -> pa.Table:
-    ids, forward = shard["ids"], shard["forward"].reshape(len(shard["ids"]), -1)
+def _search_shard(shard: vectors.Arrays, block: vectors.Arrays, best: vectors.Best, reranked: int) -> None:
+    ids, forward = shard["ids"], shard["forward"].astype(np.float64)
     postings, closeness = (
         np.split(shard[name], shard["offsets"][1:-1]) for name in ("postings", "closeness")
     )
     sizes, lengths = np.diff(shard["offsets"]), np.linalg.norm(forward, axis=1)
+    depth = block["orders"].shape[1]
     own = np.arange(depth, 0, -1, dtype=np.int16)
     disjoint = depth * (depth + 1)
-    by_chance = disjoint - 2 * np.minimum.outer(own, own).sum() / len(pivots)
+    by_chance = disjoint - 2 * np.minimum.outer(own, own).sum() / len(sizes)
     last = max(len(ids) - reranked - 1, 0)
 
-    found = []
-    queries = vectors.as_matrix(block["vector"], forward.shape[1])
-    orders = _nearest_pivots(block["vector"], pivots, depth)
-    for query_id, query, files in zip(block["vec_id"].to_numpy(), queries, orders.tolist()):
+    queries = vectors.of_width(block["forward"], forward.shape[1]).astype(np.float64)
+    for query, files in enumerate(block["orders"].tolist()):
         members = np.concatenate([postings[pivot] for pivot in files])
         theirs = np.concatenate([closeness[pivot] for pivot in files])
         # |a - b| = a + b - 2 min(a, b), so only the pivots that both lists hold change the distance.
@@ -141,6 +133,5 @@ def _search_shard(
         footrule = disjoint - 2 * agreement
         # Orders tell only directions apart, and an inner product also grows with the length.
         promise = (by_chance - footrule) * lengths
-        close = np.flatnonzero((promise >= np.partition(promise, last)[last]) & (ids != query_id))
-        found.append(vectors.best_of(query_id, ids[close], (forward[close] * query).sum(axis=1), k))
-    return vectors.found_table(found)
+        close = np.flatnonzero(promise >= np.partition(promise, last)[last])
+        best.offer(query, ids[close], (forward[close] * queries[query]).sum(axis=1))

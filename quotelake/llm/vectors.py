@@ -1,109 +1,160 @@
-"""What the vector searches share: indexes in bounded shards, and queries that visit them in blocks."""
+"""What the vector searches share: indexes in bounded shards, and queries that visit them in blocks.
 
+A shard or block is one row of packed arrays, each in the smallest type that holds it exactly. A task
+gets a *tile* of several shards and several blocks, and keeps only the best that each query finds in it.
+"""
+
+import io
 import math
-from collections.abc import Callable, Mapping
-from dataclasses import dataclass
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotelake.llm.frames import Workspace
+from quotelake.llm.arrays import narrowed
+from quotelake.llm.frames import Workspace, dealt_in_turn
 from quotelake.operators.ranking import top_per_key
 
 SHARD_ROWS = 8192
 QUERY_BLOCK_ROWS = 8192
 
+# The limits of either side of a tile. They bound a task's memory, and the work that is lost with it.
+TILE_SIDE_BYTES = 64 << 20
+TILE_SIDE_ROWS = 16
+
+SHARD = "shard int, n_bytes long, arrays binary"
+
+_RESULT_BYTES = 24
+
 Arrays = dict[str, np.ndarray]
 
 
-@dataclass(frozen=True)
-class Shards:
-    """A stored index with one row per `shard`, from 0 up to `count`. `parts` gives the type of each array."""
+class Best:
+    """The `k` best vectors that each query of a block has found so far, its own left out.
+
+    A vector that scores below a query's entry in `floors` can't be among them any more.
+    """
 
-    rows: DataFrame
-    count: int
-    parts: Mapping[str, type]
+    def __init__(self, query_ids: np.ndarray, k: int):
+        self.query_ids = query_ids.astype(np.int64)
+        self.k = k
+        self.floors = np.full(len(query_ids), -np.inf)
+        self._ids = [np.empty(0, np.int64)] * len(query_ids)
+        self._scores = [np.empty(0, np.int64)] * len(query_ids)
+
+    def offer(self, query: int, ids: np.ndarray, scores: np.ndarray) -> None:
+        others = ids != self.query_ids[query]
+        ids = np.concatenate([self._ids[query], ids[others]])
+        scores = np.concatenate([self._scores[query], scores[others]])
+        best = np.lexsort((ids, -scores))[: self.k]
+        self._ids[query], self._scores[query] = ids[best], scores[best]
+        if len(best) == self.k:
+            self.floors[query] = scores[best[-1]]
+
+    def table(self) -> pa.Table:
+        return pa.table(
+            {
+                "query_id": np.repeat(self.query_ids, [len(ids) for ids in self._ids]),
+                "vec_id": np.concatenate(self._ids),
+                "score": np.concatenate(self._scores),
+            }
+        )
 
 
 def finite_vectors(embeddings: DataFrame) -> DataFrame:
-    """`vec_id` and its `vector` of doubles, without null ids and null or non-finite components.
+    """`vec_id` and its `vector`, without null ids and null or non-finite components."""
+    [(_, kind)] = embeddings.select("embedding").dtypes
+    kind = kind if kind == "array<float>" else "array<double>"
+    rows = embeddings.selectExpr("CAST(vec_id AS long) AS vec_id", f"CAST(embedding AS {kind}) AS vector")
+    return rows.where(F.isnotnull("vec_id") & F.forall("vector", lambda x: F.abs(x) < math.inf))
 
-    Of the rows that share an id, the least vector stands for all.
-    """
-    rows = embeddings.selectExpr(
-        "CAST(vec_id AS long) AS vec_id", "CAST(embedding AS array<double>) AS vector"
-    )
-    finite = rows.where("vec_id IS NOT NULL AND forall(vector, x -> abs(x) < double('inf'))")
-    return top_per_key(finite, ["vec_id"], ["vector"], 1).drop("rank")
+
+def one_per_id(vectors: DataFrame) -> DataFrame:
+    """Of the rows that share an id, the least vector stands for all."""
+    return top_per_key(vectors, ["vec_id"], ["vector"], 1).drop("rank")
 
 
-def as_matrix(vectors: pa.ChunkedArray, width: int | None = None) -> np.ndarray:
-    """One row per vector, filled up with zeros to the longest, or else filled or cut to `width`."""
+def as_matrix(vectors: pa.ChunkedArray) -> np.ndarray:
+    """One row of doubles per vector, filled up with zeros to the longest."""
     vectors = vectors.combine_chunks()
-    lengths, values = vectors.value_lengths().to_numpy(), vectors.flatten().to_numpy()
-    matrix = np.zeros((len(vectors), max(lengths.max(initial=1), width or 0)), values.dtype)
-    matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = values
-    return matrix[:, :width]
+    lengths = vectors.value_lengths().to_numpy()
+    matrix = np.zeros((len(vectors), lengths.max(initial=1)))
+    matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = vectors.flatten().to_numpy()
+    return matrix
+
+
+def of_width(matrix: np.ndarray, width: int) -> np.ndarray:
+    """The rows cut to `width`, or filled up to it with zeros."""
+    return np.pad(matrix[:, :width], [(0, 0), (0, max(width - matrix.shape[1], 0))])
 
 
-def build_shards(
-    vectors: DataFrame, build: Callable[[pa.Table], Arrays], parts: Mapping[str, type], shard_rows: int
-) -> Shards:
-    """Deal vectors into shards by id, and store the arrays that `build` makes of each."""
+def build_shards(vectors: DataFrame, describe: Callable[[np.ndarray], Arrays], shard_rows: int) -> DataFrame:
+    """Deal vectors into shards by id, and store their `ids` with what `describe` makes of their matrix."""
 
     def store(rows: pa.Table) -> pa.Table:
-        built = build(rows.sort_by("vec_id"))
-        arrays = {name: [built[name].astype(dtype).tobytes()] for name, dtype in parts.items()}
-        return pa.table({"shard": rows["shard"][:1], **arrays})
+        rows = rows.sort_by("vec_id")
+        packed = _packed({"ids": rows["vec_id"].to_numpy(), **describe(as_matrix(rows["vector"]))})
+        return pa.table({"shard": rows["shard"][:1], "n_bytes": [len(packed)], "arrays": [packed]})
 
-    dealt, count = _dealt(vectors, "shard", shard_rows)
-    schema = ", ".join(["shard int", *(f"{name} binary" for name in parts)])
-    shards = dealt.groupBy("shard").applyInArrow(store, schema)
-    return Shards(Workspace(vectors.sparkSession, "index").keep(shards), count, parts)
+    count = max(math.ceil(vectors.count() / shard_rows), 1)
+    dealt = one_per_id(vectors).withColumn("shard", F.pmod(F.xxhash64("vec_id"), F.lit(count)).cast("int"))
+    shards = dealt_in_turn(dealt, "shard", count).applyInArrow(store, SHARD)
+    return Workspace(vectors.sparkSession, "index").keep(shards)
 
 
 def search_shards(
-    shards: Shards,
+    shards: DataFrame,
     queries: DataFrame,
-    search: Callable[[Arrays, pa.Table], pa.Table],
+    describe: Callable[[np.ndarray], Arrays],
+    search: Callable[[Arrays, Arrays, Best], None],
     k: int,
     score_type: str,
 ) -> DataFrame:
     """Let every block of queries `search` every shard, and rank the best `k` of what each query finds.
 
-    A task holds one shard and one block at a time, and neither side is broadcast.
+    A block holds what `describe` makes of its queries. Neither side is broadcast.
     """
     if k < 1:
         raise ValueError("k must be positive.")
-    parts = shards.parts
 
-    def visit(shard: pa.Table, block: pa.Table) -> pa.Table:
-        if not (len(shard) and len(block)):
+    def visit(hosts: pa.Table, visitors: pa.Table) -> pa.Table:
+        if not (len(hosts) and len(visitors)):
             return pa.table({})
-        arrays = {name: np.frombuffer(shard[name][0].as_py(), dtype) for name, dtype in parts.items()}
-        return search(arrays, block)
-
-    dealt, blocks = _dealt(queries, "block", QUERY_BLOCK_ROWS)
-    visitors = dealt.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards.count - 1))))
-    hosts = shards.rows.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-    tiles = hosts.groupBy("shard", "block").cogroup(visitors.groupBy("shard", "block"))
-    found = tiles.applyInArrow(visit, f"query_id long, vec_id long, score {score_type}")
+        searches = [(block, Best(block["ids"], k)) for block in map(_unpacked, visitors["arrays"])]
+        for shard in map(_unpacked, hosts["arrays"]):
+            for block, best in searches:
+                search(shard, block, best)
+        return pa.concat_tables(best.table() for _, best in searches)
+
+    blocks = build_shards(queries, describe, QUERY_BLOCK_ROWS)
+    cores = shards.sparkSession.sparkContext.defaultParallelism
+    rows = _tiles_along(shards, cores)
+    columns = _tiles_along(blocks, math.ceil(cores / rows), QUERY_BLOCK_ROWS * k * _RESULT_BYTES)
+    count = rows * columns
+    in_row = f"sequence(shard % {rows} * {columns}, (shard % {rows} + 1) * {columns} - 1)"
+    in_column = f"sequence(shard % {columns}, {count - 1}, {columns})"
+    hosts = dealt_in_turn(shards.selectExpr("arrays", f"explode({in_row}) AS tile"), "tile", count)
+    visitors = dealt_in_turn(blocks.selectExpr("arrays", f"explode({in_column}) AS tile"), "tile", count)
+    found = hosts.cogroup(visitors).applyInArrow(visit, f"query_id long, vec_id long, score {score_type}")
     ranked = top_per_key(found, ["query_id"], [F.desc("score"), "vec_id"], k)
     return ranked.select("query_id", "rank", "vec_id", "score")
 
 
-def best_of(query_id: int, ids: np.ndarray, scores: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
-    """A query's `k` best candidates, which come in the order of their ids."""
-    best = np.argsort(-scores, kind="stable")[:k]
-    return np.full(len(best), query_id), ids[best], scores[best]
+def _tiles_along(side: DataFrame, wanted: int, result_bytes: int = 0) -> int:
+    """Into how many parts to cut the shards or blocks: the `wanted` number, or more if the limits say so."""
+    count, largest = side.selectExpr("count(*)", "coalesce(max(n_bytes), 1)").first()
+    per_tile = max(min(TILE_SIDE_BYTES // (largest + result_bytes), TILE_SIDE_ROWS), 1)
+    return max(math.ceil(count / per_tile), min(count, wanted), 1)
 
 
-def found_table(found: list[tuple[np.ndarray, ...]]) -> pa.Table:
-    return pa.table([np.concatenate(column) for column in zip(*found)], ["query_id", "vec_id", "score"])
+def _packed(arrays: Arrays) -> bytes:
+    buffer = io.BytesIO()
+    np.savez(buffer, **{name: narrowed(values) for name, values in arrays.items()})
+    return buffer.getvalue()
 
 
-def _dealt(vectors: DataFrame, name: str, rows: int) -> tuple[DataFrame, int]:
-    count = max(math.ceil(vectors.count() / rows), 1)
-    return vectors.withColumn(name, F.pmod(F.xxhash64("vec_id"), F.lit(count)).cast("int")), count
+def _unpacked(packed: pa.BinaryScalar) -> Arrays:
+    with np.load(io.BytesIO(packed.as_py())) as arrays:
+        return dict(arrays)

@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from quotelake.llm import impact_search, permutation_index, queries, sql, vectors
+from quotelake.llm.arrays import narrowed
 from tests.llm.support import sql_rows, table, with_clashing_columns
 from tests.support import assert_same_rows, rows
 
@@ -43,13 +44,32 @@ def random_vectors(count: int, width: int, spread: float) -> np.ndarray:
     ).astype("f4")
 
 
-def test_the_impact_search_is_exact_with_ties_zeros_and_huge_values(monkeypatch):
+@pytest.mark.parametrize(
+    ("values", "dtype"),
+    [
+        ([-128, 127], np.int8),
+        ([128], np.int16),
+        ([-32769], np.int32),
+        ([-(2**63), 2**63 - 1], np.int64),
+        ([0.5, -3.0], np.float32),
+        ([0.1], np.float64),
+        ([1e300], np.float64),
+    ],
+)
+def test_narrowing_changes_no_number(values, dtype):
+    narrow = narrowed(np.array(values))
+    assert (narrow.tolist(), narrow.dtype) == (values, dtype)
+
+
+@pytest.mark.parametrize(("shard_rows", "tile_side"), [(600, 16), (25, 3)], ids=["few_shards", "many_tiles"])
+def test_the_impact_search_is_exact_with_ties_zeros_and_huge_values(monkeypatch, shard_rows, tile_side):
     monkeypatch.setattr(vectors, "QUERY_BLOCK_ROWS", 70)
+    monkeypatch.setattr(vectors, "TILE_SIDE_ROWS", tile_side)
     matrix = random_vectors(1500, 12, 1.0)
     matrix[::3], matrix[7], matrix[14], matrix[28, 2:], matrix[35] = matrix[0], 0, matrix[14] * 1e5, 0, -1e-9
     records = [(n, vector[:2] if n == 28 else vector) for n, vector in enumerate(matrix.tolist())]
     table_rows = embeddings([*records, *records[:9], *UNUSABLE, (9009, [1e30])])
-    index = impact_search.build_impact_index(table_rows, shard_rows=600)
+    index = impact_search.build_impact_index(table_rows, shard_rows=shard_rows)
     found = impact_search.search_impact_index(index, table_rows.where("vec_id % 7 = 0"), k=5)
     assert rows(found) == brute_force(
         np.floor(64 * matrix.astype(float)).astype(np.int64), range(0, 1500, 7), 5
@@ -65,6 +85,14 @@ def test_a_proof_ends_the_reading_early():
     assert members.tolist() == [0, 1]
 
 
+def test_what_other_shards_gave_can_prove_a_whole_shard_out_but_never_a_tie():
+    bands = [(np.full((1, 100), 60, np.float32), np.full(100, 3, np.float32))]
+    bands.append((np.full((1, 100), 3, np.float32), np.zeros(100, np.float32)))
+    floors = np.array([7 * 63, 7 * 63 + 1])
+    proven = impact_search.possible_members(np.array([[7], [7]]), bands, np.full(100, 63.0), 1, floors)
+    assert [(query, len(members)) for query, members in proven] == [(1, 0), (0, 100)]
+
+
 @pytest.mark.parametrize(
     ("spread", "crowd"), [(0.0, 0), (0.3, 0), (0.0, 5000)], ids=["unit", "any_length", "clustered"]
 )
