@@ -12,6 +12,7 @@ table has one writer at a time.
 
 import copy
 import re
+from bisect import bisect_left
 from collections.abc import Callable, Collection, Sequence
 from datetime import date
 
@@ -205,6 +206,22 @@ class FactTable(Table):
             lambda partition: partition.split("_")[1] in buckets, _is_among(self.bucket, buckets)
         )
 
+    def divided_at(self, partitions: Collection[str]) -> tuple[list[str], list[str]]:
+        """The published partitions in the buckets of these: the recent ones, and the older ones.
+
+        A bucket's recent partitions begin with its last one before those that are given.
+        """
+        by_bucket = {bucket: [] for bucket in self.buckets_of(partitions)}
+        for partition in sorted(self._newest()):
+            by_bucket.get(partition.split("_")[1], []).append(partition)
+        firsts = {partition.split("_")[1]: partition for partition in sorted(partitions, reverse=True)}
+        recent, older = [], []
+        for bucket, published in by_bucket.items():
+            cut = max(bisect_left(published, firsts[bucket]) - 1, 0)
+            recent += published[cut:]
+            older += published[:cut]
+        return recent, older
+
     def read_since(self, day: date) -> DataFrame:
         """The rows from a day on."""
         since = f"{self.dated_by} >= DATE '{day}'"

@@ -91,13 +91,13 @@ def alert_stream(store: Store, writes: DataFrame, percent: int = 5) -> StreamJob
         winners, partitions = closes.locate(last_writes(sent, PRICE_KEY))
         upsert(closes, winners, partitions, newer_only=True)
 
-        buckets = closes.buckets_of(partitions)
         spans = winners.groupBy("stock_id").agg(
             F.min("price_date").alias("since"), F.max("price_date").alias("until")
         )
-        before = standing.read_buckets(buckets).join(spans, "stock_id")
+        before = standing.read(standing.divided_at(partitions)[0]).join(spans, "stock_id")
         before = before.where("price_date >= since AND previous_date <= until").select(standing.columns)
-        due = large_moves(_closes_around(closes.read_buckets(buckets), spans), store.stocks.read(), percent)
+        nearby = closes.read(_partitions_around(closes, spans, partitions))
+        due = large_moves(_closes_around(nearby, spans), store.stocks.read(), percent)
         differences, changed = standing.locate(_differences(before, due))
         if changed:
             # The log comes first: until the standing alerts change, a rerun finds the same differences.
@@ -109,6 +109,23 @@ def alert_stream(store: Store, writes: DataFrame, percent: int = 5) -> StreamJob
     return StreamJob(store, "alerts", writes, handle)
 
 
+def _partitions_around(closes: FactTable, spans: DataFrame, written: list[str]) -> list[str]:
+    """The partitions that hold the spans and the closes next to them.
+
+    The month before a batch nearly always has each stock's previous close. Older months are read only
+    in the bucket of a stock that is new, or back from a long pause.
+    """
+    recent, older = closes.divided_at(written)
+    if not older:
+        return recent
+    firsts = closes.read(recent).where("close_price > 0").groupBy("stock_id")
+    firsts = firsts.agg(F.min("price_date").alias("first_date"))
+    lacking = spans.join(firsts, "stock_id", "left").where("first_date IS NULL OR first_date >= since")
+    lacking = closes.partitions_of(lacking.selectExpr("stock_id", "since AS price_date"))
+    buckets = closes.buckets_of(lacking)
+    return recent + [partition for partition in older if closes.buckets_of([partition]) <= buckets]
+
+
 def _closes_around(closes: DataFrame, spans: DataFrame) -> DataFrame:
     """The positive closes within each stock's span, and the nearest one on either side of it."""
     slot = "greatest(least(price_date, until + 1), since - 1) AS slot"

@@ -167,6 +167,25 @@ def test_alerts_are_raised_changed_and_withdrawn(new_store):
     ]
 
 
+def test_alerts_open_old_months_only_for_a_stock_without_a_recent_close(new_store):
+    store = new_store(dim_stocks=[build.stock(1, "ACME"), build.stock(2, "IDLE")])
+    feeder = Feeder(store, prices.alert_stream, schemas.PRICE_WRITES)
+    steady = [write(n + 1, 0, 1, n, 100) for n in (0, 40, 70, 100)]
+    paused = [write(n + 2, 0, 2, n, 0 if n else 100) for n in (0, 40, 70, 100)]
+    feeder.send(steady + paused)
+    feeder.send([write(200, 0, 2, 101, 50)])
+    # Whatever opens January or February from here on fails.
+    spoiled = list(Path(store.location).glob("alert_closes/*/part=2023-0[12]-01_*/*.parquet"))
+    for file in spoiled:
+        file.write_bytes(b"spoiled for the test")
+    feeder.send([write(201, 0, 1, 101, 200), write(202, 0, 2, 102, 50)])
+    assert spoiled
+    assert rows(prices.alert_changes(store).read(), "batch_id", "ticker", "previous_date", "direction") == [
+        (1, "IDLE", day(0), "DOWN"),
+        (2, "ACME", day(100), "UP"),
+    ]
+
+
 def test_a_late_error_still_counts_in_its_windows(new_store):
     store = new_store()
     feeder = Feeder(store, calls.error_rate_stream, schemas.RAW_LOG)
