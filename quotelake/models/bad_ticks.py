@@ -19,7 +19,7 @@ from quotelake.sources.store import Store
 from quotelake.sources.tables import Table
 
 SUSPECT_SCORE = 10.0
-MAX_SCORE = 1000.0
+NON_POSITIVE_SCORE = 1000.0
 
 _LEVEL = "abs(ln(close_price / {0}.close)) / sqrt(greatest(abs(datediff(price_date, {0}.price_date)), 1))"
 _FEATURES = {
@@ -79,8 +79,8 @@ def train(store: Store, prices: DataFrame) -> None:
 def score(store: Store, writes: DataFrame, prices: DataFrame) -> DataFrame:
     """Each write once, with its `score`, the feature behind it as `reason`, and `is_suspect`.
 
-    The score is 0 for a typical bar and 1 at the upper quantile of normal ones. A price that isn't
-    positive gets the greatest score.
+    The score is 0 for a typical bar and 1 at the upper quantile of normal ones, and has no upper
+    limit. A bar with a price that isn't positive can't be measured, and gets `NON_POSITIVE_SCORE`.
     """
     shapes = {row.feature: row for row in shape_table(store).read().collect()}
     market_range = next((row.market_range for row in shapes.values()), _FALLBACK_RANGE)
@@ -97,12 +97,11 @@ def score(store: Store, writes: DataFrame, prices: DataFrame) -> DataFrame:
         .join(range_table(store).read(), "stock_id", "left")
     )
     placed = _as_doubles(join_lookup(writes, context, PRICE_KEY))
-    impossible = f"struct({MAX_SCORE}D AS score, 'non_positive' AS reason)"
+    impossible = f"struct({NON_POSITIVE_SCORE}D AS score, 'non_positive' AS reason)"
     worst = f"if({_ALL_POSITIVE}, greatest({', '.join(map(unusual, _FEATURES))}), {impossible})"
     return (
         _with_features(placed, market_range)
         .selectExpr("write_id", *PRICE_KEY, f"inline(array({worst}))")
-        .withColumn("score", F.least("score", F.lit(MAX_SCORE)))
         .distinct()
         .selectExpr("*", f"score >= {SUSPECT_SCORE} AS is_suspect")
     )

@@ -195,6 +195,16 @@ def test_writes_are_scored_even_with_nothing_stored(store):
     ]
 
 
+def test_even_among_absurd_ticks_the_worse_one_scores_higher(store):
+    bad_ticks.train(store, build.prices())
+    # The spikes are made up for the test.
+    writes = [build.write(n, 0, 7, 0, "0.0001", high_price=10**n) for n in (6, 7)]
+    (_, bad), (_, worse) = rows(
+        bad_ticks.score(store, build.writes(*writes), build.prices()), "write_id", "score"
+    )
+    assert bad_ticks.NON_POSITIVE_SCORE < bad < worse
+
+
 def can_add_up(statement: dict) -> bool:
     """Whether any values for the missing measures satisfy all identities."""
     signs = np.array(
