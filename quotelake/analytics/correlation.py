@@ -1,8 +1,9 @@
 """Each stock's most correlated peers, found exactly.
 
-A correlation over only the days that two stocks share obeys no triangle inequality, so nothing can
-be pruned and the arithmetic grows with the square of the number of stocks. It is spread over
-bounded tiles. For universes where that costs too much, see `similarity`.
+A correlation over only the days that two stocks share obeys no triangle inequality, so every pair
+has to be looked at and the arithmetic grows with the square of the number of stocks. It is spread over
+bounded tiles, in which a cheap estimate with a known error leaves only a few pairs to be scored in
+full. For universes where that still costs too much, see `similarity`.
 """
 
 from functools import partial
@@ -11,11 +12,13 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from quotelake.analytics.returns import return_series
-from quotelake.analytics.tiles import exhaustive_candidates, rank_peers
+from quotelake.analytics.tiles import Block, exhaustive_candidates, rank_peers
 from quotelake.watchlist.schedule import tracked
 
 # A pair whose variance is a smaller share of its sum of squares loses digits in the matrix formula.
 _WELL_CONDITIONED = 1e-4
+# The same for an estimate in single precision, whose error bound rests on this share.
+_ESTIMABLE = 0.25
 
 
 def correlated_peers(
@@ -25,12 +28,52 @@ def correlated_peers(
     watched = prices.join(tracked(stocks).selectExpr("id AS stock_id"), "stock_id", "left_semi")
     series = return_series(watched).where(f"size(days) >= {int(min_days)}")
     scorer = partial(pairwise_correlation, min_days=min_days)
-    candidates = exhaustive_candidates(series, scorer, peers, block_size)
+    estimator = partial(estimated_correlation, min_days=min_days)
+    candidates = exhaustive_candidates(series, scorer, estimator, peers, block_size)
     return rank_peers(candidates, peers).selectExpr(
         "stock_id", "peer_rank", "peer_id", "shared_days", "score AS correlation"
     )
 
 
+def estimated_correlation(left: Block, right: Block, min_days: int) -> tuple[np.ndarray, float]:
+    """The correlations in single precision, and the most by which they can be off.
+
+    A sum over n days is off by at most n half units in the last place of the sum of its terms' sizes.
+    With variances of at least a quarter of the sums of squares, that makes 12 n units in a correlation.
+    """
+    left_days, right_days = left.common_days(right)
+    x, has_x = left.centred[left_days], left.calendars[left_days]
+    y, has_y = right.centred[right_days], right.calendars[right_days]
+    days = has_x.T @ has_y
+    weights = 1 / np.sqrt(np.where(days >= max(min_days, 1), days, np.nan))
+    shift_x, scale_x = _moments(x, has_y, weights.T.take(left.calendar_of, axis=1))
+    shift_y, scale_y = _moments(y, has_x, weights.take(right.calendar_of, axis=1))
+    is_doubtful = np.isinf(scale_x).any() or np.isinf(scale_y).any()
+
+    shifts, scales = (side.T.take(right.calendar_of, axis=1) for side in (shift_x, scale_x))
+    shifts *= shift_y[left.calendar_of]
+    scales *= scale_y[left.calendar_of]
+    estimates = x.T @ y
+    estimates -= shifts
+    if is_doubtful:
+        estimates[np.isinf(scales)] = 1
+    estimates *= scales
+    return estimates, 16 * (len(left_days) + 8) * float(np.finfo(np.float32).eps)
+
+
+def _moments(centred: np.ndarray, calendars: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Per calendar and stock, the weighted sum on the shared days and the inverse root of the spread.
+
+    The latter is NaN without a weight or a change, and infinite if it has too few good digits.
+    """
+    shifts, squares = calendars.T @ centred * weights, calendars.T @ centred**2
+    spreads = squares - shifts**2
+    spreads[spreads < _ESTIMABLE * squares] = 0
+    spreads[squares == 0] = np.nan
+    with np.errstate(divide="ignore"):
+        return shifts, 1 / np.sqrt(spreads)
+
+
 def pairwise_correlation(
     left: np.ndarray, right: np.ndarray, min_days: int
 ) -> tuple[np.ndarray, np.ndarray]:

@@ -6,7 +6,7 @@ back only each stock's few best peers, so pairs of stocks never become rows.
 
 import math
 from collections.abc import Callable, Iterator
-from functools import reduce
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +15,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotelake.operators.matrices import dense, flat
+from quotelake.operators.matrices import dense, flat, in_blocks
 from quotelake.operators.ranking import top_per_key
 from quotelake.sources.files import task_file_system
 from quotelake.sources.scratch import Scratch, materialize
@@ -24,11 +24,48 @@ from quotelake.sources.scratch import Scratch, materialize
 # of each pair, NaN if it has none, and the number of days behind that score.
 Scorer = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
 
+# Takes two blocks. Gives a cheap estimate of each pair's score, and the most by which any is off.
+# An estimate is NaN if the pair has no score, and infinite if only the scorer can tell.
+Estimator = Callable[["Block", "Block"], tuple[np.ndarray, float]]
+
 CANDIDATES = "stock_id bigint, peer_id bigint, shared_days bigint, score double, sort_score double"
 
 # Scores that agree to this many places tie, and the lesser peer id wins.
 _TIE_PLACES = 9
 
+# A task searches for this many blocks of stocks at once, in strips whose tiles fit a processor's cache.
+_BLOCKS_PER_TASK = 4
+_STRIPS_PER_BLOCK = 4
+
+# The stocks whose remaining contenders are scored in one call.
+_SCORED_TOGETHER = 32
+
+
+class Block:
+    """Some series by stock id, as `returns` for a scorer and in single precision for an estimator.
+
+    `centred` has a row per day and a column per stock: the return less the stock's median, or else 0.
+    `calendars` has a column of ones and zeros per distinct set of days; `calendar_of` gives each stock's.
+    """
+
+    def __init__(self, series: pa.Table | pa.RecordBatch):
+        series = series.sort_by("stock_id")
+        self.ids = series["stock_id"].to_numpy()
+        self.days = np.sort(pa.array(flat(series["days"])).unique())
+        self.returns = dense(series["days"], self.days, series["returns"], np.nan)
+        present = ~np.isnan(self.returns)
+        medians = np.take_along_axis(np.sort(self.returns), present.sum(axis=1, keepdims=True) // 2, axis=1)
+        self.centred = np.ascontiguousarray(np.where(present, self.returns - medians, 0).T, np.float32)
+        packed = np.packbits(present, axis=1)
+        _, firsts, self.calendar_of = np.unique(
+            packed.view(f"V{packed.shape[1]}").ravel(), return_index=True, return_inverse=True
+        )
+        self.calendars = np.ascontiguousarray(present[firsts].T, np.float32)
+
+    def common_days(self, other: "Block") -> tuple[np.ndarray, np.ndarray]:
+        """The positions, here and in the other block, of the days that both have."""
+        return np.intersect1d(self.days, other.days, assume_unique=True, return_indices=True)[1:]
+
 
 def best_in_tile(left: pa.Table, right: pa.Table, scorer: Scorer, peers: int) -> pa.Table:
     """The best right-hand peers of each left-hand stock."""
@@ -58,24 +95,74 @@ def _best_per_row(
     return pa.concat_tables(picks)
 
 
-def exhaustive_candidates(series: DataFrame, scorer: Scorer, peers: int, block_size: int) -> DataFrame:
+def exhaustive_candidates(
+    series: DataFrame, scorer: Scorer, estimator: Estimator, peers: int, block_size: int
+) -> DataFrame:
     """Every stock's true best peers among all the series.
 
-    The series are written once to the shared folder. Each block of stocks then reads through all of
-    them and keeps its best so far, so that shuffles and results grow only with the number of stocks.
+    The series are written to the shared folder in order of the days that they span, so that a block
+    has few days beyond each member's own. Each task then reads through all of them and keeps its
+    stocks' best so far, so that shuffles and results grow only with the number of stocks.
     """
-    with Scratch(series.sparkSession, "series") as scratch:
-        stored, uri = scratch.keep(series), scratch.uri
-        cores = series.sparkSession.sparkContext.defaultParallelism
-        blocks = max(math.ceil(stored.count() / block_size), cores)
-
-        def score(block: pa.Table) -> pa.Table:
-            tiles = (best_in_tile(block, others, scorer, peers) for others in _read_blocks(uri, block_size))
-            return reduce(lambda best, tile: _leading(pa.concat_tables([best, tile]), peers), tiles)
-
-        block = F.pmod(F.xxhash64("stock_id"), F.lit(blocks))
-        dealt = stored.withColumn("block", block).repartition(blocks, "block")
-        return materialize(dealt.groupBy("block").applyInArrow(score, CANDIDATES))
+    spark = series.sparkSession
+    with Scratch(spark, "series") as scratch, Scratch(spark, "blocks") as blocks:
+        stored, uri = scratch.keep(series), blocks.uri
+        cores = spark.sparkContext.defaultParallelism
+        tasks = cores * max(math.ceil(stored.count() / (cores * _BLOCKS_PER_TASK * block_size)), 1)
+        span = [F.array_min("days"), F.array_max("days"), F.xxhash64("days"), "stock_id"]
+        ordered = stored.repartitionByRange(tasks, *span).sortWithinPartitions(*span)
+        blocks.keep(ordered)
+
+        def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            strips = in_blocks(batches, math.ceil(block_size / _STRIPS_PER_BLOCK))
+            for held in batched(strips, _BLOCKS_PER_TASK * _STRIPS_PER_BLOCK):
+                searches = [_Search(Block(strip), scorer, estimator, peers) for strip in held]
+                for others in map(Block, _read_blocks(uri, block_size)):
+                    for running in searches:
+                        running.visit(others)
+                for finished in searches:
+                    yield from finished.best
+
+        return materialize(ordered.mapInArrow(search, CANDIDATES))
+
+
+class _Search:
+    """The `best` peers so far of a block's stocks, and the `floors` that further ones have to reach."""
+
+    def __init__(self, block: Block, scorer: Scorer, estimator: Estimator, peers: int):
+        self.block, self.scorer, self.estimator, self.peers = block, scorer, estimator, peers
+        self.best: list[pa.RecordBatch] = []
+        self.floors = np.full(len(block.ids), -np.inf)
+
+    def visit(self, others: Block) -> None:
+        found = [batch for tile in self._scored(others) for batch in tile.to_batches()]
+        if found:
+            best = _leading(pa.Table.from_batches(self.best + found), self.peers)
+            self.best = best.combine_chunks().to_batches()
+            ids = best["stock_id"].to_numpy()
+            last = _places(ids) == self.peers - 1
+            self.floors[np.searchsorted(self.block.ids, ids[last])] = best["sort_score"].to_numpy()[last]
+
+    def _scored(self, others: Block) -> Iterator[pa.Table]:
+        open_rows, contends = self._contenders(others)
+        own_days, other_days = self.block.common_days(others)
+        for start in range(0, len(open_rows), _SCORED_TOGETHER):
+            some = slice(start, start + _SCORED_TOGETHER)
+            rows, columns = open_rows[some], np.flatnonzero(contends[some].any(axis=0))
+            sides = self.block.returns[rows][:, own_days], others.returns[columns][:, other_days]
+            yield _best_per_row(*self.scorer(*sides), self.block.ids[rows], others.ids[columns], self.peers)
+
+    def _contenders(self, others: Block) -> tuple[np.ndarray, np.ndarray]:
+        """The rows that may find a better peer among the others, and for each which ones that may be."""
+        estimates, error = self.estimator(self.block, others)
+        error += 10.0**-_TIE_PLACES
+        rows = np.flatnonzero(np.fmax.reduce(estimates, axis=1) >= self.floors - error)
+        estimates, floors = estimates[rows], self.floors[rows]
+        if len(others.ids) > self.peers:
+            # One place further down, since the stock itself may be among the others.
+            known = np.sort(np.where(np.isfinite(estimates), estimates, -np.inf))
+            floors = np.maximum(floors, known[:, -self.peers - 1].astype(float) - error)
+        return rows, estimates >= (floors - error)[:, None]
 
 
 def _read_blocks(uri: str, block_size: int) -> Iterator[pa.Table]:
@@ -89,8 +176,11 @@ def _read_blocks(uri: str, block_size: int) -> Iterator[pa.Table]:
 def _leading(candidates: pa.Table, peers: int) -> pa.Table:
     order = [("stock_id", "ascending"), ("sort_score", "descending"), ("peer_id", "ascending")]
     ranked = candidates.sort_by(order)
-    ids = ranked["stock_id"].to_numpy()
-    return ranked.filter(np.arange(len(ids)) - np.searchsorted(ids, ids) < peers)
+    return ranked.filter(_places(ranked["stock_id"].to_numpy()) < peers)
+
+
+def _places(sorted_ids: np.ndarray) -> np.ndarray:
+    return np.arange(len(sorted_ids)) - np.searchsorted(sorted_ids, sorted_ids)
 
 
 def rank_peers(candidates: DataFrame, peers: int) -> DataFrame:

@@ -3,16 +3,18 @@
 import math
 from collections import defaultdict
 from decimal import Decimal
+from functools import partial
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from quotelake.analytics import backtests, correlation, factor, returns, similarity, splits, trends
+from quotelake.analytics import backtests, correlation, factor, returns, similarity, splits, tiles, trends
 from quotelake.analytics.market import capped_weights, daily_movers
 from tests import markets
 from tests import builders as build
 from tests.builders import day
-from tests.support import assert_same_rows, rows
+from tests.support import assert_same_rows, rows, tuples
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -118,6 +120,52 @@ def test_correlated_peers_do_not_depend_on_the_blocks():
     assert_same_rows(many, few)
 
 
+def made_up_series(stocks: int) -> pa.Table:
+    """Returns with ragged spans and holes, among them spikes, near copies and flat stretches."""
+    random = np.random.default_rng(0)
+    values = random.normal(0, 0.02, (stocks, 300)) + random.normal(0, 0.01, 300)
+    values[:12] = values[0] + random.normal(0, 1e-6, (12, 300))
+    values[12:20, 150] = 1e11
+    values[20:23, 200:] = 0.5 + 1e-9 * values[20:23, 200:]
+    values[23, 200:] = values[24] = 0.1
+    days = np.arange(300)
+    starts, ends = random.choice([0, 90, 200], (stocks, 1)), random.choice([262, 300], (stocks, 1))
+    starts[20:30], ends[25:30] = 0, 80
+    present = (days >= starts) & (days < ends) & (random.random(values.shape) > 0.01)
+    return pa.table(
+        {
+            "stock_id": np.arange(stocks),
+            "days": [days[has].astype(np.int32) for has in present],
+            "returns": [row[has] for row, has in zip(values, present)],
+        }
+    )
+
+
+@pytest.mark.parametrize("block_size", [64, 1024])
+def test_the_best_peers_are_found_without_scoring_most_pairs_in_full(spark, block_size):
+    series, scored = made_up_series(1500), spark.sparkContext.accumulator(0)
+    in_full = partial(correlation.pairwise_correlation, min_days=60)
+
+    def counting(left, right):
+        scored.add(len(left) * len(right))
+        return in_full(left, right)
+
+    estimator = partial(correlation.estimated_correlation, min_days=60)
+    found = tiles.exhaustive_candidates(spark.createDataFrame(series), counting, estimator, 5, block_size)
+    expected = tiles.best_in_tile(series, series, in_full, 5)
+    assert_same_rows(rows(found.drop("sort_score")), tuples(expected.drop_columns("sort_score")))
+    assert 0 < scored.value < len(series) ** 2 / 3
+
+
+def test_estimated_correlations_stay_within_their_error():
+    block = tiles.Block(made_up_series(200))
+    estimates, error = correlation.estimated_correlation(block, block, 60)
+    scores, _ = correlation.pairwise_correlation(block.returns, block.returns, 60)
+    decided = estimates != np.inf
+    assert error < 1e-3 and 0.95 < decided.mean() < 1
+    assert np.allclose(estimates[decided], scores[decided], rtol=0, atol=error, equal_nan=True)
+
+
 def test_correlation_is_exact_for_series_that_barely_change_on_shared_days():
     wobble = np.random.default_rng(0).normal(size=70)
     shared = np.stack([0.5 + 1e-9 * wobble, np.full(70, 0.1)])
