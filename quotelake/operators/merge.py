@@ -1,6 +1,6 @@
 """Keyed merges and differences between two tables that each hold a key at most once."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -54,6 +54,22 @@ def compare(
     )
 
 
-def overwrite(stored: DataFrame, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The stored rows, with these rows in the place of those that have the same key."""
-    return stored.join(rows, list(key), "left_anti").unionByName(rows.select(stored.columns))
+def overwrite(
+    stored: DataFrame,
+    rows: DataFrame,
+    key: Sequence[str],
+    version: Sequence[str] = (),
+    cluster: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+) -> DataFrame:
+    """The stored rows, with these rows in the place of those that have the same key and no later `version`.
+
+    `cluster` may shuffle the rows by columns that it derives from the key. These stay in the result,
+    and no other shuffle is needed. A key with a null matches nothing.
+    """
+    both = stored.selectExpr("*", "false AS _is_new").union(rows.selectExpr(*stored.columns, "true"))
+    clustered = cluster(both)
+    groups = ", ".join([*(name for name in clustered.columns if name not in both.columns), *key])
+    backwards = ", ".join(f"{name} DESC" for name in (*version, "_is_new"))
+    ranked = clustered.selectExpr("*", f"rank() OVER (PARTITION BY {groups} ORDER BY {backwards}) AS _rank")
+    stays = " OR ".join(["_rank = 1", *(f"{name} IS NULL" for name in key)])
+    return ranked.where(stays).drop("_is_new", "_rank")

@@ -1,11 +1,12 @@
 """Merging rows into a fact table, rewriting only the partitions in which something changes."""
 
-from collections.abc import Collection
+import math
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame
 
 from quotelake.operators.execution import run_together
-from quotelake.operators.merge import compare, overwrite
+from quotelake.operators.merge import compare
 from quotelake.operators.ranking import last_per_key
 from quotelake.operators.skew import join_lookup
 from quotelake.schemas import LINEAGE
@@ -24,14 +25,45 @@ def upsert(
     `partitions`. Those are read, but only partitions with a row to write are published again.
     """
     values = [name for name in changes.columns if name not in (*table.key, *LINEAGE)]
-    compared = compare(table.read(partitions), changes, table.key, values, LINEAGE if newer_only else ())
-    compared, changed = table.locate(compared, "must_be_written")
+    version = LINEAGE if newer_only else ()
+    stored = table.read(partitions)
+    if newer_only and set(table.columns) <= set(changes.columns):
+        # Whole rows win or lose by their source alone, so the write needn't wait for the comparison.
+        changes = materialize(changes)
+        compared = compare(stored, changes, table.key, values, version)
+        changed, unchanged = _divided_by_change(table, stored, changes, values)
+        rows = changes.where(f"{table.lies_in(unchanged)} IS NOT TRUE")
+    else:
+        compared = compare(stored, changes, table.key, values, version)
+        compared, changed = table.locate(compared, "must_be_written")
+        rows = compared.where("must_be_written")
     if changed:
-        merged = overwrite(table.read(changed), compared.where("must_be_written"), table.key)
-        table.replace_partitions(merged)
+        table.overwrite(rows, changed, version)
     return compared.select(*table.key, "merge_result")
 
 
+def _divided_by_change(
+    table: Table, stored: DataFrame, changes: DataFrame, values: Sequence[str]
+) -> tuple[set[str], set[str]]:
+    """The partitions of the changes: those with a row to write, and the others.
+
+    A change that is later than all of its partition must be written, whatever its key. So rows are
+    compared by key only in partitions that get nothing but late or repeated changes.
+    """
+    time = "unix_micros(extracted_at)"
+    sent, held = run_together(
+        table.spark,
+        lambda: table.greatest(changes, time),
+        lambda: table.greatest(stored.where("extracted_at IS NOT NULL"), time),
+    )
+    unchanged = {name for name, at in sent.items() if at is None or at <= held.get(name, -math.inf)}
+    if unchanged:
+        late = changes.where(table.lies_in(unchanged))
+        compared = compare(table.read(unchanged), late, table.key, values, LINEAGE)
+        unchanged -= set(table.partitions_of(compared.where("must_be_written")))
+    return sent.keys() - unchanged, unchanged
+
+
 def last_writes(writes: DataFrame, key: Collection[str]) -> DataFrame:
     """The typed write that is last by time, then id, for each key."""
     return last_per_key(writes.withColumnRenamed("write_id", "source_id"), list(key), LINEAGE)

@@ -16,17 +16,20 @@ from bisect import bisect_left
 from collections.abc import Callable, Collection, Sequence
 from datetime import date
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quotelake.functions.text import distinct_words
 from quotelake.operators.execution import spread
+from quotelake.operators.merge import overwrite
 from quotelake.sources.files import Folder, read_parquet
 from quotelake.sources.scratch import materialize_and_measure
 
 _PUBLICATION = re.compile(r"\d+-(table|partitions)")
 _BUILT_FROM = "_built_from"
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 class Table:
@@ -52,6 +55,7 @@ class Table:
         self.key = list(key)
         self.partition = partition
         self.export = export
+        self._partition_terms = [partition]
         self._held: dict[str, list[str]] = {}
 
     @property
@@ -87,11 +91,17 @@ class Table:
 
     def lies_in(self, partitions: Collection[str]) -> str:
         """SQL that is true for the rows of these partitions."""
-        return _is_among(self.partition, partitions)
+        return self._belongs_to(partitions)
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions in which these rows belong."""
-        return rows.agg(F.collect_set(F.expr(self.partition)).cast("array<string>")).first()[0]
+        return list(self.greatest(rows, "0"))
+
+    def greatest(self, rows: DataFrame, value: str) -> dict[str, int | None]:
+        """For each partition in which some of these rows belong, their greatest value of a SQL expression."""
+        groups = rows.groupBy(*map(F.expr, self._partition_terms))
+        found = groups.agg(F.expr(f"string({self.partition}) AS name"), F.expr(f"max({value}) AS value"))
+        return {name: value for name, value in found.select("name", "value").collect() if name is not None}
 
     def locate(self, rows: DataFrame, condition: str = "true") -> tuple[DataFrame, list[str]]:
         """Compute rows once, and give them with the partitions of those that meet the condition."""
@@ -104,14 +114,22 @@ class Table:
 
         A derived table names the `version` of its source in `built_from`.
         """
-        self._write(rows, "table", (), built_from)
+        self._write(self._laid_out(rows.select(self.columns)), "table", (), built_from)
         return self.read()
 
     def replace_partitions(
         self, rows: DataFrame, partitions: Collection[str] = (), built_from: str | None = None
     ) -> None:
         """Make these rows the content of their partitions and of any further given ones, all at once."""
-        self._write(rows, "partitions", partitions, built_from)
+        self._write(self._laid_out(rows.select(self.columns)), "partitions", partitions, built_from)
+
+    def overwrite(self, rows: DataFrame, partitions: Collection[str], version: Sequence[str] = ()) -> None:
+        """Put rows, which lie in these partitions, in the place of those with their key and no later version.
+
+        The shuffle and sort that lay out the files also bring the rows of a key together.
+        """
+        merged = overwrite(self.read(partitions), rows, self.key, version, self._laid_out)
+        self._write(merged, "partitions", (), None)
 
     def version(self) -> str:
         """The name of the newest publication, which is empty before the first."""
@@ -147,9 +165,15 @@ class Table:
         if self.export is None or (names and names[0].endswith("table")):
             return read_parquet(self.spark, self.schema, paths)
         exported = read_parquet(self.spark, self.schema, [self.export])
-        exported = exported.where(f"{from_export} AND NOT {_is_among(self.partition, newest)}")
+        exported = exported.where(f"{from_export} AND NOT {self._belongs_to(newest)}")
         return exported.unionByName(read_parquet(self.spark, self.schema, paths)) if paths else exported
 
+    def _belongs_to(self, partitions: Collection[str]) -> str:
+        return _is_among(self.partition, partitions)
+
+    def _laid_out(self, rows: DataFrame) -> DataFrame:
+        return self._clustered(rows.withColumn("part", F.expr(self.partition))) if self.partition else rows
+
     def _clustered(self, rows: DataFrame) -> DataFrame:
         return rows.hint("rebalance", "part")
 
@@ -160,11 +184,9 @@ class Table:
         # A partition that ends up without rows still needs its folder.
         for partition in partitions:
             self.folder.make(f"{name}/part={partition}")
-        rows = rows.selectExpr(*self.columns)
         writer = rows.write
         if self.partition:
-            clustered = self._clustered(rows.withColumn("part", F.expr(self.partition)))
-            writer = clustered.sortWithinPartitions("part", *self.key).write.partitionBy("part")
+            writer = rows.sortWithinPartitions("part", *self.key).write.partitionBy("part")
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
         writer.parquet(f"{self.folder.path}/{name}", mode="append")
 
@@ -191,6 +213,8 @@ class FactTable(Table):
         self.period = f"trunc({self.dated_by}, '{period}')"
         partition = f"concat({self.period}, '_', {self.bucket})"
         super().__init__(spark, path, schema, key, partition=partition, export=export)
+        self._buckets = buckets
+        self._partition_terms = [self.period, self.bucket]
 
     @staticmethod
     def partitions_in(periods: Collection[str], buckets: Collection[str | int]) -> list[str]:
@@ -237,6 +261,14 @@ class FactTable(Table):
         first_day = min(partitions).split("_")[0]
         return f"({self.dated_by} >= DATE '{first_day}' AND {super().lies_in(partitions)})"
 
+    def _belongs_to(self, partitions: Collection[str]) -> str:
+        """Compares numbers, since spelling out each row's partition costs more than reading the row."""
+        if not partitions:
+            return "false"
+        names = (partition.split("_") for partition in sorted(partitions) if partition != _NULL_PARTITION)
+        numbers = ", ".join(str(_epoch_day(day) * self._buckets + int(bucket)) for day, bucket in names)
+        return f"(unix_date({self.period}) * {self._buckets}L + {self.bucket} IN ({numbers or 'NULL'}))"
+
     def _clustered(self, rows: DataFrame) -> DataFrame:
         return spread(rows, "part")
 
@@ -245,5 +277,9 @@ def _number(publication: str) -> int:
     return int(publication.split("-")[0])
 
 
+def _epoch_day(day: str) -> int:
+    return int(np.datetime64(day, "D").astype(np.int64))
+
+
 def _is_among(expression: str | None, values: Collection[str]) -> str:
     return f"(string({expression}) IN ({', '.join(map(repr, sorted(values)))}))" if values else "false"

@@ -1,6 +1,8 @@
 """Comparing Spark results with expected rows and with DuckDB."""
 
 import math
+import uuid
+from collections.abc import Callable
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -33,6 +35,22 @@ def hot_above(max_group_rows: int) -> dict[str, str]:
     return {MAX_GROUP_ROWS_SETTING: str(max_group_rows)}
 
 
+def shuffled_rows(spark: SparkSession, job: Callable[[], object]) -> int:
+    """The rows that a job shuffles when, as with large tables, no side of a join is broadcast."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+            job()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, status = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    stages = {stage for info in jobs for stage in info.stageIds if tracker.getStageInfo(stage)}
+    return sum(status.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
+
+
 def run_sql(sql: str, export: str) -> pa.Table:
     """Run DuckDB SQL with the export's tables as views."""
     with duckdb.connect() as connection:
