@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 
 from quotelake import schemas
 from quotelake.operators.execution import run_together
+from quotelake.operators.merge import pair_up
 from quotelake.plans.upsert import merge_writes
 from quotelake.serving import boards
 from quotelake.serving.views import newest_calls
-from quotelake.sources.scratch import short_lived
+from quotelake.sources.scratch import materialize, short_lived
 from quotelake.sources.store import Store
 from quotelake.sources.tables import FactTable, Table
 from quotelake.streaming.ingest import load_batch
@@ -36,22 +37,29 @@ def refresh_dashboard(store: Store) -> None:
     elif changed:
         buckets = prices.buckets_of(changed)
         with short_lived(store.spark):
-            candidates = _candidates(prices, changed, shown)
-            shown.replace_partitions(boards.highlights(candidates), buckets, version)
+            shown.replace_partitions(_advanced(prices, changed, shown), buckets, version)
     dashboard_table(store).replace(boards.with_json(boards.dashboard(shown.read(), store.stocks.read())))
 
 
-def _candidates(prices: FactTable, changed: Collection[str], shown: Table) -> DataFrame:
-    """The changed partitions and what was shown before. Only a lowered peak needs a stock's history."""
+def _advanced(prices: FactTable, changed: Collection[str], shown: Table) -> DataFrame:
+    """The highlights of the changed partitions and what was shown before.
+
+    A row that wasn't shown can't beat the former peak. So only a stock whose peak is now lower, or
+    as high but later, needs its history, and finding those joins just one row per stock.
+    """
     columns = [*prices.key, *schemas.BAR]
-    before, fresh = shown.read(prices.buckets_of(changed)), prices.read(changed).select(columns)
-    peaks = before.where("section = 'max_days'").selectExpr(*prices.key, "high_price AS peak")
-    lowered, buckets = shown.locate(
-        peaks.join(fresh, prices.key).where("high_price < peak").select("stock_id")
-    )
-    histories = prices.read_buckets(buckets).join(lowered, "stock_id", "left_semi")
-    older = before.select(columns).union(histories.select(columns)).where(f"NOT {prices.lies_in(changed)}")
-    return fresh.union(older.distinct())
+    before = shown.read(prices.buckets_of(changed))
+    standing = before.select(columns).where(f"NOT {prices.lies_in(changed)}").distinct()
+    after = materialize(boards.highlights(prices.read(changed).select(columns).union(standing)))
+    peak = "struct(-high_price AS depth, price_date) AS place"
+    peaks = (rows.where("section = 'max_days'").selectExpr("stock_id", peak) for rows in (before, after))
+    fallen = pair_up(*peaks, ["stock_id"]).where("new.place > old.place")
+    lowered, buckets = shown.locate(fallen.select("stock_id"))
+    if not buckets:
+        return after
+    histories = prices.read_buckets(buckets).select(columns).join(lowered, "stock_id", "left_semi")
+    redone = boards.highlights(materialize(histories))
+    return after.join(lowered, "stock_id", "left_anti").unionByName(redone)
 
 
 def dashboard_stream(store: Store, writes: DataFrame) -> StreamJob:
