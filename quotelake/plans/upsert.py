@@ -12,7 +12,7 @@ from quotelake.operators.skew import join_lookup
 from quotelake.schemas import LINEAGE
 from quotelake.sources.scratch import materialize, short_lived
 from quotelake.sources.store import Store
-from quotelake.sources.tables import Table
+from quotelake.sources.tables import SOURCE_TIME, Table
 
 
 def upsert(
@@ -22,7 +22,8 @@ def upsert(
 
     A change normally beats the stored row. With `newer_only`, a row that came from a later source
     stays, so batches may arrive in any order. The stored rows of these keys must all lie in
-    `partitions`. Those are read, but only partitions with a row to write are published again.
+    `partitions`. Only partitions with a row to write are published again, except that a first batch
+    that rewrites most of an export publishes the whole table, so that later ones needn't scan it.
     """
     values = [name for name in changes.columns if name not in (*table.key, *LINEAGE)]
     version = LINEAGE if newer_only else ()
@@ -31,37 +32,35 @@ def upsert(
         # Whole rows win or lose by their source alone, so the write needn't wait for the comparison.
         changes = materialize(changes)
         compared = compare(stored, changes, table.key, values, version)
-        changed, unchanged = _divided_by_change(table, stored, changes, values)
-        rows = changes.where(f"{table.lies_in(unchanged)} IS NOT TRUE")
+        changed, unchanged, times = _divided_by_change(table, changes, values)
+        if changed:
+            rows = changes.where(f"{table.lies_in(unchanged)} IS NOT TRUE")
+            table.overwrite(rows, changed, version, times, may_retire_export=True)
     else:
         compared = compare(stored, changes, table.key, values, version)
         compared, changed = table.locate(compared, "must_be_written")
-        rows = compared.where("must_be_written")
-    if changed:
-        table.overwrite(rows, changed, version)
+        if changed:
+            table.overwrite(compared.where("must_be_written"), changed, version)
     return compared.select(*table.key, "merge_result")
 
 
 def _divided_by_change(
-    table: Table, stored: DataFrame, changes: DataFrame, values: Sequence[str]
-) -> tuple[set[str], set[str]]:
-    """The partitions of the changes: those with a row to write, and the others.
+    table: Table, changes: DataFrame, values: Sequence[str]
+) -> tuple[set[str], set[str], dict[str, int]]:
+    """The partitions of the changes: those with a row to write, the others, and their latest times after it.
 
     A change that is later than all of its partition must be written, whatever its key. So rows are
     compared by key only in partitions that get nothing but late or repeated changes.
     """
-    time = "unix_micros(extracted_at)"
-    sent, held = run_together(
-        table.spark,
-        lambda: table.greatest(changes, time),
-        lambda: table.greatest(stored.where("extracted_at IS NOT NULL"), time),
-    )
-    unchanged = {name for name, at in sent.items() if at is None or at <= held.get(name, -math.inf)}
+    sent = table.greatest(changes, SOURCE_TIME)
+    held = table.latest_times(sent)
+    later = {name: at for name, at in sent.items() if at is not None and at > held.get(name, -math.inf)}
+    unchanged = sent.keys() - later.keys()
     if unchanged:
         late = changes.where(table.lies_in(unchanged))
         compared = compare(table.read(unchanged), late, table.key, values, LINEAGE)
         unchanged -= set(table.partitions_of(compared.where("must_be_written")))
-    return sent.keys() - unchanged, unchanged
+    return sent.keys() - unchanged, unchanged, held | later
 
 
 def last_writes(writes: DataFrame, key: Collection[str]) -> DataFrame:

@@ -11,9 +11,10 @@ table has one writer at a time.
 """
 
 import copy
+import json
 import re
 from bisect import bisect_left
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from datetime import date
 
 import numpy as np
@@ -27,8 +28,11 @@ from quotelake.operators.merge import overwrite
 from quotelake.sources.files import Folder, read_parquet
 from quotelake.sources.scratch import materialize_and_measure
 
+SOURCE_TIME = "unix_micros(extracted_at)"
+
 _PUBLICATION = re.compile(r"\d+-(table|partitions)")
 _BUILT_FROM = "_built_from"
+_LATEST_TIMES = "_latest_times"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -123,13 +127,44 @@ class Table:
         """Make these rows the content of their partitions and of any further given ones, all at once."""
         self._write(self._laid_out(rows.select(self.columns)), "partitions", partitions, built_from)
 
-    def overwrite(self, rows: DataFrame, partitions: Collection[str], version: Sequence[str] = ()) -> None:
+    def overwrite(
+        self,
+        rows: DataFrame,
+        partitions: Collection[str],
+        version: Sequence[str] = (),
+        times: Mapping[str, int] | None = None,
+        may_retire_export: bool = False,
+    ) -> None:
         """Put rows, which lie in these partitions, in the place of those with their key and no later version.
 
-        The shuffle and sort that lay out the files also bring the rows of a key together.
+        The shuffle and sort that lay out the files also bring the rows of a key together. `times` are
+        the `latest_times` of these partitions afterwards, if the caller knows them.
+
+        An export has no partition folders, so readers scan it however few of its rows still count. With
+        `may_retire_export`, a first publication that rewrites most of it takes the rest along.
         """
-        merged = overwrite(self.read(partitions), rows, self.key, version, self._laid_out)
-        self._write(merged, "partitions", (), None)
+        if may_retire_export and self._cover_most_of_export(partitions):
+            stored = self.read().where(" AND ".join(f"{term} IS NOT NULL" for term in self._partition_terms))
+            kind, lay_out = "table", self._laid_out_wider
+        else:
+            stored, kind, lay_out = self.read(partitions), "partitions", self._laid_out
+        self._write(overwrite(stored, rows, self.key, version, lay_out), kind, (), None, times)
+
+    def latest_times(self, partitions: Collection[str]) -> dict[str, int]:
+        """The greatest `SOURCE_TIME` in each of these partitions that has one. Exported rows have none.
+
+        Only partitions whose publication didn't note their times are read.
+        """
+        holders = {partition: name for partition, name in self._newest().items() if partition in partitions}
+        notes = {
+            name: json.loads(self.folder.read_text(f"{name}/{_LATEST_TIMES}"))
+            for name in set(holders.values())
+            if self.folder.has(f"{name}/{_LATEST_TIMES}")
+        }
+        times = {part: notes[name].get(part) for part, name in holders.items() if name in notes}
+        if unnoted := holders.keys() - times.keys():
+            times |= self.greatest(self.read(unnoted), SOURCE_TIME)
+        return {partition: time for partition, time in times.items() if time is not None}
 
     def version(self) -> str:
         """The name of the newest publication, which is empty before the first."""
@@ -171,16 +206,37 @@ class Table:
     def _belongs_to(self, partitions: Collection[str]) -> str:
         return _is_among(self.partition, partitions)
 
+    def _cover_most_of_export(self, partitions: Collection[str]) -> bool:
+        """Whether the table is still just its export, and over half of that lies in these partitions."""
+        if self.export is None or self.publications():
+            return False
+        return self.read().selectExpr(f"2 * count_if({self.lies_in(partitions)}) > count(*)").first()[0]
+
     def _laid_out(self, rows: DataFrame) -> DataFrame:
         return self._clustered(rows.withColumn("part", F.expr(self.partition))) if self.partition else rows
 
+    def _laid_out_wider(self, rows: DataFrame) -> DataFrame:
+        """For up to twice the rows of a merge: twice its tasks, so that each one's sort stays as small."""
+        tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        tasks = max(tasks, self.spark.sparkContext.defaultParallelism)
+        return rows.withColumn("part", F.expr(self.partition)).repartition(2 * tasks, "part")
+
     def _clustered(self, rows: DataFrame) -> DataFrame:
         return rows.hint("rebalance", "part")
 
-    def _write(self, rows: DataFrame, kind: str, partitions: Collection[str], built_from: str | None) -> None:
+    def _write(
+        self,
+        rows: DataFrame,
+        kind: str,
+        partitions: Collection[str],
+        built_from: str | None,
+        times: Mapping[str, int] | None = None,
+    ) -> None:
         name = f"{max(map(_number, self._folders()), default=0) + 1:06d}-{kind}"
         if built_from is not None:
             self.folder.create_text(f"{name}/{_BUILT_FROM}", built_from)
+        if times is not None:
+            self.folder.create_text(f"{name}/{_LATEST_TIMES}", json.dumps(times))
         # A partition that ends up without rows still needs its folder.
         for partition in partitions:
             self.folder.make(f"{name}/part={partition}")

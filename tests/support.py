@@ -37,6 +37,15 @@ def hot_above(max_group_rows: int) -> dict[str, str]:
 
 def shuffled_rows(spark: SparkSession, job: Callable[[], object]) -> int:
     """The rows that a job shuffles when, as with large tables, no side of a join is broadcast."""
+    return sum(stage.shuffleWriteRecords() for stage in _stages_of(spark, job))
+
+
+def rows_read(spark: SparkSession, job: Callable[[], object]) -> int:
+    """The rows that a job reads from files, over all its scans."""
+    return sum(stage.inputRecords() for stage in _stages_of(spark, job))
+
+
+def _stages_of(spark: SparkSession, job: Callable[[], object]) -> list:
     context, group = spark.sparkContext, uuid.uuid4().hex
     context.setLocalProperty("spark.jobGroup.id", group)
     try:
@@ -48,7 +57,7 @@ def shuffled_rows(spark: SparkSession, job: Callable[[], object]) -> int:
     tracker, status = context.statusTracker(), context._jsc.sc().statusStore()
     jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
     stages = {stage for info in jobs for stage in info.stageIds if tracker.getStageInfo(stage)}
-    return sum(status.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
+    return [status.lastStageAttempt(stage) for stage in stages]
 
 
 def run_sql(sql: str, export: str) -> pa.Table:

@@ -2,9 +2,20 @@
 
 from quotelake.plans.upsert import merge_writes
 from quotelake.schemas import PRICE_FEED
+from quotelake.sources.store import Store
 from tests import builders as build
+from tests.awkward_export import write_export
 from tests.builders import day, write
-from tests.support import rows, shuffled_rows
+from tests.support import rows, rows_read, shuffled_rows
+
+
+def exported(spark, folder, prices: list[dict]) -> Store:
+    tables = {"dim_stocks": [build.stock(1, "ACME")], "fact_daily_prices": prices}
+    return Store.from_export(spark, write_export(folder, tables), str(folder / "store"))
+
+
+def merge(store: Store, *writes: dict) -> None:
+    merge_writes(Store(store.spark, store.location), PRICE_FEED, build.writes(*writes), True)
 
 
 def test_a_batch_that_touches_every_month_shuffles_the_stored_rows_once(spark, store):
@@ -32,3 +43,43 @@ def test_late_writes_lose_beside_newer_ones_and_publish_no_month_of_their_own(st
     assert closes == [11, 10, 10, 10, 11, 11]
     published = store.prices.folder.names(store.prices.version())
     assert {name[5:12] for name in published if name.startswith("part=")} == {"2023-01", "2023-03", "2023-04"}
+
+
+def test_a_later_batch_reads_the_stored_rows_once_and_a_superseded_export_not_at_all(spark, tmp_path):
+    store = exported(spark, tmp_path, build.history(1, [10] * 400))
+    merge(store, *(write(n, 0, 1, n, 11) for n in range(100, 400, 25)))
+    second = [write(400 + n, 1, 1, n, 12) for n in range(1, 400, 25)]
+    assert 300 < rows_read(spark, lambda: merge(store, *second)) < 500
+    assert rows(store.prices.read().groupBy("close_price").count()) == [(10, 372), (11, 12), (12, 16)]
+
+
+def test_a_small_first_batch_leaves_the_rest_of_the_export_in_place(spark, tmp_path):
+    store = exported(spark, tmp_path, build.history(1, [10] * 90))
+    merge(store, write(1, 0, 1, 40, 11))
+    assert spark.read.parquet(f"{store.prices.folder.path}/{store.prices.version()}").count() == 28
+    assert rows(store.prices.read(), "count(*)", "sum(close_price)") == [(90, 901)]
+
+
+def test_null_keys_copies_and_empty_batches_over_an_export(spark, tmp_path):
+    odd = [build.price(None, 40), build.price(1, 0) | {"price_date": None}, *[build.price(1, 70)] * 2]
+    store = exported(spark, tmp_path, build.history(1, [10] * 9) + odd)
+    merge(store)
+    assert not store.prices.publications()
+    merge(store, *[write(1, None, 1, 0, 11)] * 2, write(2, 0, None, 1, 11))
+    assert rows(store.prices.read(), "stock_id", "price_date", "close_price") == [
+        (None, day(40), 10),
+        (1, day(0), 11),
+        *((1, day(n), 10) for n in (*range(1, 9), 70, 70)),
+    ]
+
+
+def test_a_late_write_publishes_nothing_whichever_job_wrote_its_month_last(spark, tmp_path):
+    store = exported(spark, tmp_path, build.history(1, [10] * 3))
+    merge(store, write(1, 5, 1, 0, 11))
+    merge(store, write(2, 1, 1, 1, 12))
+    merge(store, write(3, 3, 1, 0, 99))
+    assert len(store.prices.publications()) == 2
+    merge_writes(store, PRICE_FEED, build.writes(write(4, 9, 1, 2, 13)))
+    merge(store, write(5, 7, 1, 2, 99))
+    assert len(store.prices.publications()) == 3
+    assert rows(store.prices.read(), "close_price") == [(11,), (12,), (13,)]
