@@ -15,9 +15,18 @@ from quotelake.sources.store import Store
 from quotelake.sources.tables import Table
 
 
-def refresh_prices(store: Store) -> None:
-    """Publish the price snapshot."""
-    _refresh(store, store.prices, store.gold_prices, views.latest_prices)
+def prices_are_current(store: Store) -> bool:
+    """Whether the price snapshot was built from the prices as they are stored now."""
+    return store.prices.changed_since(store.gold_prices) == set()
+
+
+def refresh_prices(store: Store, since: str | None = None) -> None:
+    """Publish the price snapshot.
+
+    `since` is the first day of a month, such as "2024-01-01". Earlier months aren't read, so give it
+    only if every stock that changed after the last refresh has a price from that day on.
+    """
+    _refresh(store, store.prices, store.gold_prices, views.latest_prices, since)
 
 
 def refresh_statements(store: Store) -> None:
@@ -25,12 +34,16 @@ def refresh_statements(store: Store) -> None:
     _refresh(store, store.statements, store.gold_statements, views.latest_statements)
 
 
-def _refresh(store: Store, facts: Table, snapshot: Table, latest: Callable[..., DataFrame]) -> None:
+def _refresh(
+    store: Store, facts: Table, snapshot: Table, latest: Callable[..., DataFrame], since: str | None = None
+) -> None:
     """Read only the facts published since the last refresh, whichever job made that.
 
     A fact goes only with its whole stock, so the snapshot can stand in for all other partitions.
     """
     version, changed = facts.version(), facts.changed_since(snapshot)
+    if changed and since:
+        changed = {partition for partition in changed if partition >= since}
     candidates = facts.read(changed)
     if changed is not None:
         standing = snapshot.read().where(f"NOT {facts.lies_in(changed)}")

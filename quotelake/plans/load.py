@@ -7,13 +7,14 @@ from datetime import UTC, datetime
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from quotelake.feeds.records import call_outcomes, last_valid, records_of, rejected, valid
 from quotelake.feeds.responses import classify, logged_payloads, of_feeds
 from quotelake.functions.text import distinct_words, equals_in_any_case
 from quotelake.operators.execution import cached, run_together
 from quotelake.plans.upsert import upsert
-from quotelake.schemas import FEEDS
+from quotelake.schemas import FEEDS, PRICE_FEED
 from quotelake.sources.scratch import materialize_and_measure, short_lived
 from quotelake.sources.store import Store
 from quotelake.watchlist import edits
@@ -32,6 +33,18 @@ class Batch:
     id_range: list[int | None]
 
 
+@dataclass(frozen=True)
+class Admitted:
+    """Where the facts of a load's tickers lie.
+
+    `buckets` hold all that are stored already. No ticker's newest price record is from a month before
+    `newest_since`, which is None if there are no price records.
+    """
+
+    buckets: list[str]
+    newest_since: str | None
+
+
 def log_responses(store: Store, responses: DataFrame) -> None:
     """Append the delivered responses, vendor errors included, that the raw log doesn't have yet."""
     _log(store, responses, classify(responses))
@@ -72,26 +85,30 @@ def received(
         yield batches
 
 
-def admit_stocks(
-    store: Store, batches: Sequence[Batch], run_at: datetime | None, retrack: bool
-) -> list[str]:
+def admit_stocks(store: Store, batches: Sequence[Batch], run_at: datetime | None, retrack: bool) -> Admitted:
     """Make sure that every ticker with a valid record is on the watchlist.
 
-    Usually all are, and then the watchlist isn't rewritten. Returns the buckets of those that were
-    on it before, which hold all stored facts of these tickers.
+    Usually all are, and then the watchlist isn't rewritten.
     """
+
+    def dated_tickers(batch: Batch) -> DataFrame:
+        date = "price_date" if batch.feed == PRICE_FEED else "CAST(NULL AS DATE) AS price_date"
+        return valid(batch.records).selectExpr("ticker", date)
+
     stocks = store.stocks.read()
-    tickers = reduce(DataFrame.union, (valid(batch.records).select("ticker") for batch in batches))
+    dated = reduce(DataFrame.union, map(dated_tickers, batches))
+    tickers = dated.groupBy("ticker").agg(F.max("price_date").alias("price_date"))
     is_pending = "should_fetch IS NOT TRUE" if retrack else "stock_id IS NULL"
     listed, seen = materialize_and_measure(
-        tickers.distinct().join(stocks.withColumnRenamed("id", "stock_id"), "ticker", "left"),
+        tickers.join(stocks.withColumnRenamed("id", "stock_id"), "ticker", "left"),
         pending=f"count_if({is_pending})",
         buckets=distinct_words(f"nvl2(stock_id, {store.prices.bucket}, NULL)"),
+        newest_since=f"string(min({store.prices.period}))",
     )
     if seen["pending"]:
         run_at = run_at or datetime.now(UTC)
         store.stocks.replace(edits.resolve(stocks, listed.where(is_pending), run_at, store.purged_ids.read()))
-    return seen["buckets"].split()
+    return Admitted(seen["buckets"].split(), seen["newest_since"])
 
 
 def store_records(
@@ -130,7 +147,7 @@ def ingest(
     if ticker:
         responses = responses.where(equals_in_any_case("ticker", ticker))
     with received(store, responses, feeds) as batches:
-        buckets = admit_stocks(store, batches, run_at, retrack=True)
+        buckets = admit_stocks(store, batches, run_at, retrack=True).buckets
         outcomes = reduce(DataFrame.union, (call_outcomes(batch.records) for batch in batches))
         ending = ("outcome", "loaded_rows", "skipped_rows")
         outcomes = outcomes.selectExpr("id AS response_id", "api_called", "ticker", "extracted_at", *ending)

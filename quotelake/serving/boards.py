@@ -47,15 +47,24 @@ def newest_price_calls(raw_log: DataFrame) -> DataFrame:
 
 
 def layer_status(
-    raw_log: DataFrame, prices: DataFrame, stocks: DataFrame, gold: DataFrame, run_at: datetime
+    raw_log: DataFrame,
+    prices: DataFrame,
+    stocks: DataFrame,
+    gold: DataFrame,
+    run_at: datetime,
+    narrowed: bool = False,
 ) -> DataFrame:
-    """The stocks awaiting a price sync, and the newest content of bronze, silver and gold."""
+    """The stocks awaiting a price sync, and the newest content of bronze, silver and gold.
+
+    `narrowed` says that the prices are only those of the last dates.
+    """
     calls = newest_price_calls(raw_log)
+    newest = views.prices_tail(prices, stocks, NEWEST_PRICES, narrowed)
     return _stack(
         ["company_name", "log_id", "status", "price_date", *BAR],
         pending_syncs=due(stocks, PRICE_FEED, run_at).select("ticker", "company_name"),
         bronze_data=calls.selectExpr("ticker", "row_rank", "id AS log_id", "status"),
-        silver_data=_ranked(views.prices_tail(prices, stocks, NEWEST_PRICES), "price_date DESC, ticker"),
+        silver_data=_ranked(newest, "price_date DESC, ticker"),
         gold_data=gold,
     )
 

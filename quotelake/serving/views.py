@@ -89,9 +89,12 @@ def log_tail(raw_log: DataFrame, limit: int) -> DataFrame:
     return newest_calls(shown, limit)
 
 
-def prices_tail(prices: DataFrame, stocks: DataFrame, limit: int) -> DataFrame:
-    """The newest prices over all stocks, then by ticker."""
-    return _tail(prices, stocks, limit, "price_date").select("ticker", "price_date", *BAR)
+def prices_tail(prices: DataFrame, stocks: DataFrame, limit: int, narrowed: bool = False) -> DataFrame:
+    """The newest prices over all stocks, then by ticker.
+
+    Prices that are `narrowed` to the last dates already are read once, without a search for those dates.
+    """
+    return _tail(prices, stocks, limit, "price_date", narrowed=narrowed).select("ticker", "price_date", *BAR)
 
 
 def statements_tail(statements: DataFrame, stocks: DataFrame, limit: int) -> DataFrame:
@@ -101,7 +104,14 @@ def statements_tail(statements: DataFrame, stocks: DataFrame, limit: int) -> Dat
     )
 
 
-def _tail(facts: DataFrame, stocks: DataFrame, limit: int, date: str, *ties: str) -> DataFrame:
+def _tail(
+    facts: DataFrame, stocks: DataFrame, limit: int, date: str, *ties: str, narrowed: bool = False
+) -> DataFrame:
+    named = with_stock(facts, stocks) if narrowed else _last_dates_with_stock(facts, stocks, limit, date)
+    return named.orderBy(F.desc(date), "ticker", *ties).limit(limit)
+
+
+def _last_dates_with_stock(facts: DataFrame, stocks: DataFrame, limit: int, date: str) -> DataFrame:
     """Only the last dates are joined: as many as hold `limit` facts that have a stock."""
     named = with_stock(facts, stocks)
     # One row per calendar day.
@@ -112,6 +122,5 @@ def _tail(facts: DataFrame, stocks: DataFrame, limit: int, date: str, *ties: str
         if reached >= wanted:
             newest, wanted = named.where(F.col(date) >= since), 2 * reached
             if newest.count() >= limit:
-                named = newest
-                break
-    return named.orderBy(F.desc(date), "ticker", *ties).limit(limit)
+                return newest
+    return named

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from quotelake import schemas
 from quotelake.operators.execution import run_together
 from quotelake.operators.merge import pair_up
+from quotelake.plans import gold
 from quotelake.plans.upsert import merge_writes
 from quotelake.serving import boards
 from quotelake.serving.views import newest_calls
@@ -89,18 +90,19 @@ def _with_newest_of(store: Store, log_rows: DataFrame) -> DataFrame:
     return newest_calls(_seen_calls(store).read().unionByName(fresh).distinct(), limit)
 
 
-def _recent_prices(store: Store) -> DataFrame:
-    """Prices that include the newest few. Those of a current snapshot bound how far back these lie."""
-    if store.prices.changed_since(store.gold_prices) == set():
+def _recent_prices(store: Store) -> tuple[DataFrame, bool]:
+    """Prices that include the newest few, and whether a current snapshot narrowed them to the last dates."""
+    if gold.prices_are_current(store):
         newest = store.gold_prices.read().orderBy(F.desc("price_date")).take(boards.NEWEST_PRICES)
         if len(newest) == boards.NEWEST_PRICES:
-            return store.prices.read_since(newest[-1].price_date)
-    return store.prices.read()
+            return store.prices.read_since(newest[-1].price_date), True
+    return store.prices.read(), False
 
 
 def _publish_layer_status(store: Store, calls: DataFrame, run_at: datetime | None) -> None:
     snapshot, stocks = store.gold_prices.read(), store.stocks.read()
-    board = boards.layer_status(calls, _recent_prices(store), stocks, snapshot, run_at or datetime.now(UTC))
+    prices, narrowed = _recent_prices(store)
+    board = boards.layer_status(calls, prices, stocks, snapshot, run_at or datetime.now(UTC), narrowed)
     layer_status_table(store).replace(boards.with_json(board))
 
 

@@ -9,12 +9,10 @@ from quotelake.feeds.responses import logged_payloads
 from quotelake.operators.execution import run_together
 from quotelake.plans import gold
 from quotelake.plans.load import Batch, admit_stocks, parsed, store_records
-from quotelake.schemas import FEEDS, PRICE_FEED, STATEMENT_FEED
+from quotelake.schemas import FEEDS, PRICE_FEED
 from quotelake.sources.store import Store
 from quotelake.streaming.runner import StreamJob
 
-_REFRESHES = {PRICE_FEED: gold.refresh_prices, STATEMENT_FEED: gold.refresh_statements}
-
 
 def load_batch(store: Store, log_rows: DataFrame, feeds: Sequence[str] = FEEDS) -> None:
     """Load rows of the raw log, and advance those feeds' snapshots.
@@ -22,11 +20,16 @@ def load_batch(store: Store, log_rows: DataFrame, feeds: Sequence[str] = FEEDS)
     A fact from a later call stays, whenever that call arrived, so rows may come late or twice.
     """
     with parsed(store, logged_payloads(log_rows, *feeds), feeds) as batches:
-        buckets = admit_stocks(store, batches, run_at=None, retrack=True)
+        admitted = admit_stocks(store, batches, run_at=None, retrack=True)
+        # A snapshot that is behind also lacks changes about which these rows say nothing.
+        since = admitted.newest_since if gold.prices_are_current(store) else None
 
         def load(batch: Batch) -> None:
-            store_records(store, [batch], buckets, newer_only=True)
-            _REFRESHES[batch.feed](store)
+            store_records(store, [batch], admitted.buckets, newer_only=True)
+            if batch.feed == PRICE_FEED:
+                gold.refresh_prices(store, since)
+            else:
+                gold.refresh_statements(store)
 
         run_together(store.spark, *(partial(load, batch) for batch in batches))
 
