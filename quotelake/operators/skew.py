Reuse what earlier scans found in dashboard_feed

Symptom: dashboard_feed read 58.3 million rows to apply 3.2 million price writes.
Evidence: Each batch was scanned up to seven times, five of them only for counts, ids and months, and a lowered peak had the changed months read again right after their highlights were picked.
Fix: One tally per stock and month now gives the partitions, unknown stocks, hot keys and id range, and a lowered peak is settled from the highlights at hand plus the unchanged months.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1806 -> 1235 s, shuffle 5.11 -> 5.13 GB, spill 0.00 -> 0.00 GB, read 10.21 -> 6.10 GB, longest task 15 -> 11 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 6530 -> 5290 s, shuffle 29.67 -> 29.77 GB, spill 1.34 -> 1.51 GB, read 58.27 -> 35.36 GB, longest task 31 -> 27 s, peak JVM execution memory of a task 973 -> 940 MB; with hot keys, at 1 GB of input CPU 1626 -> 1609 s, shuffle 4.92 -> 4.94 GB, spill 0.00 -> 0.00 GB, read 10.09 -> 6.19 GB, longest task 12 -> 16 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -31,25 +31,40 @@ class HotKeys:
         return rows.join(F.broadcast(self.keys), self.keys.columns, "left_anti")
 
 
-def find_hot_keys(rows: DataFrame, key: Sequence[str], total: int | None = None) -> HotKeys | None:
-    """Count the rows of each key; None if none is hot. `total` is the number of rows, if known."""
+def find_hot_keys(
+    rows: DataFrame, key: Sequence[str], total: int | None = None, counts: DataFrame | None = None
+) -> HotKeys | None:
+    """Count the rows of each key; None if none is hot.
+
+    `total` is the number of rows, and `counts` has each key's `count`. Either saves a scan if known.
+    """
     if total is None:
         total = rows.count()
     setting = rows.sparkSession.conf.get(MAX_GROUP_ROWS_SETTING, str(DEFAULT_MAX_GROUP_ROWS))
     limit = max(int(setting), math.ceil(total / MAX_HOT_KEYS))
     if total <= limit:
         return None
-    sizes = materialize(rows.groupBy(*key).count().where(f"count > {limit}"))
+    if counts is None:
+        counts = rows.groupBy(*key).count()
+    sizes = materialize(counts.where(f"count > {limit}"))
     hot_rows = sizes.agg(F.sum("count")).first()[0]
     return HotKeys(sizes.select(*key), math.ceil(hot_rows / limit)) if hot_rows else None
 
 
-def join_lookup(rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
+def join_lookup(
+    rows: DataFrame,
+    lookup: DataFrame,
+    key: Sequence[str],
+    how: str = "inner",
+    total: int | None = None,
+    counts: DataFrame | None = None,
+) -> DataFrame:
     """An inner or left join to a table of any size that has at most one small row per key.
 
-    The rows of hot keys stay where they are, and only their few lookup rows are broadcast.
+    The rows of hot keys stay where they are, and only their few lookup rows are broadcast. `total` and
+    `counts` are as for `find_hot_keys`.
     """
-    hot = find_hot_keys(rows, key)
+    hot = find_hot_keys(rows, key, total, counts)
     if hot is None:
         return rows.join(lookup, list(key), how)
     ordinary = hot.without(rows).join(lookup, list(key), how)

@@ -4,15 +4,16 @@ import math
 from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from quotelake.operators.execution import run_together
 from quotelake.operators.merge import compare
 from quotelake.operators.ranking import last_per_key
 from quotelake.operators.skew import join_lookup
 from quotelake.schemas import LINEAGE
-from quotelake.sources.scratch import materialize, short_lived
+from quotelake.sources.scratch import materialize, materialize_and_measure, short_lived
 from quotelake.sources.store import Store
-from quotelake.sources.tables import SOURCE_TIME, Table
+from quotelake.sources.tables import SOURCE_TIME, FactTable, Table
 
 
 def upsert(
@@ -75,21 +76,43 @@ def merge_writes(store: Store, feed: str, writes: DataFrame, newer_only: bool =
     """
     table = store.facts(feed)
     known = store.stocks.read().selectExpr("id AS stock_id")
+    tally, total = _tallied(table, writes)
 
     def merge_known() -> DataFrame:
         winners = last_writes(writes, table.key).join(known, "stock_id", "left_semi")
-        return upsert(table, winners, table.partitions_of(writes), newer_only)
+        return upsert(table, winners, table.partitions_of(tally), newer_only)
 
     def set_aside_unknown() -> None:
         set_aside = store.log(f"unknown_stock_writes/{feed}", writes.schema, ["write_id"])
-        unknown_ids = writes.select("stock_id").distinct().join(known, "stock_id", "left_anti")
+        stocks = tally.groupBy("stock_id").agg(
+            F.sum("count").alias("count"), F.min("least").alias("least"), F.max("greatest").alias("greatest")
+        )
         # Once written, the ids have a known size: if they are few, the writes aren't shuffled.
         with short_lived(store.spark):
-            set_aside.append_new(join_lookup(writes, materialize(unknown_ids), ["stock_id"]).distinct())
+            unknown, seen = materialize_and_measure(
+                stocks.join(known, "stock_id", "left_anti").drop("count"),
+                stocks="count(*)",
+                least="min(least)",
+                greatest="max(greatest)",
+            )
+            if seen["stocks"]:
+                ids, counts = unknown.select("stock_id"), stocks.select("stock_id", "count")
+                found = join_lookup(writes, ids, ["stock_id"], total=total, counts=counts)
+                set_aside.append_new(found.distinct(), [seen["least"], seen["greatest"]])
 
     return run_together(store.spark, merge_known, set_aside_unknown)[0]
 
 
+def _tallied(table: FactTable, writes: DataFrame) -> tuple[DataFrame, int]:
+    """The `count` and the `least` and `greatest` id of the writes per stock and period, and their total."""
+    groups = writes.groupBy("stock_id", F.expr(table.period).alias(table.dated_by))
+    tally = groups.agg(
+        F.count("*").alias("count"), F.min("write_id").alias("least"), F.max("write_id").alias("greatest")
+    )
+    tally, seen = materialize_and_measure(tally, total="sum(count)")
+    return tally, seen["total"] or 0
+
+
 def with_merge_results(table: Table, results: DataFrame) -> DataFrame:
     """All rows of a table after a merge, with what that did to each."""
     return table.read().join(results, table.key, "left").fillna("untouched", ["merge_result"])

@@ -22,10 +22,19 @@ DASHBOARD = f"{_HEAD}, price_date date, {BAR_DDL}"
 LAYER_STATUS = f"{_HEAD}, log_id bigint, status string, price_date date, {BAR_DDL}"
 
 
-def highlights(prices: DataFrame) -> DataFrame:
-    """The prices that a dashboard shows: each stock's peak day (`max_days`) and newest rows (`history`)."""
-    peaks = top_per_key(prices, ["stock_id"], [F.desc("high_price"), "price_date"], 1, "row_rank")
-    newest = top_per_key(prices, ["stock_id"], [F.desc("price_date")], HISTORY_ROWS, "row_rank")
+def highlights(prices: DataFrame, others: DataFrame | None = None) -> DataFrame:
+    """The prices that a dashboard shows: each stock's peak day (`max_days`) and newest rows (`history`).
+
+    `others` are the highlights of further prices, and stand in for those.
+    """
+
+    def rivals(section: str) -> DataFrame:
+        if others is None:
+            return prices
+        return prices.union(others.where(F.col("section") == section).select(prices.columns))
+
+    peaks = top_per_key(rivals("max_days"), ["stock_id"], [F.desc("high_price"), "price_date"], 1, "row_rank")
+    newest = top_per_key(rivals("history"), ["stock_id"], [F.desc("price_date")], HISTORY_ROWS, "row_rank")
     return peaks.selectExpr("*", "'max_days' AS section").union(newest.selectExpr("*", "'history'"))
 
 

@@ -280,10 +280,11 @@ class FactTable(Table):
     def buckets_of(partitions: Collection[str]) -> set[str]:
         return {partition.split("_")[1] for partition in partitions}
 
-    def read_buckets(self, buckets: Collection[str]) -> DataFrame:
-        """The whole histories of the stocks in some buckets."""
+    def read_buckets(self, buckets: Collection[str], without: Collection[str] = ()) -> DataFrame:
+        """The histories of the stocks in some buckets, whole or `without` some published partitions."""
         return self._read(
-            lambda partition: partition.split("_")[1] in buckets, _is_among(self.bucket, buckets)
+            lambda partition: partition.split("_")[1] in buckets and partition not in without,
+            _is_among(self.bucket, buckets),
         )
 
     def divided_at(self, partitions: Collection[str]) -> tuple[list[str], list[str]]:

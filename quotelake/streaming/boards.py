@@ -46,7 +46,7 @@ def _advanced(prices: FactTable, changed: Collection[str], shown: Table) -> Data
     """The highlights of the changed partitions and what was shown before.
 
     A row that wasn't shown can't beat the former peak. So only a stock whose peak is now lower, or
-    as high but later, needs its history, and finding those joins just one row per stock.
+    as high but later, needs its unchanged partitions, and finding those joins just one row per stock.
     """
     columns = [*prices.key, *schemas.BAR]
     before = shown.read(prices.buckets_of(changed))
@@ -58,8 +58,10 @@ def _advanced(prices: FactTable, changed: Collection[str], shown: Table) -> Data
     lowered, buckets = shown.locate(fallen.select("stock_id"))
     if not buckets:
         return after
-    histories = prices.read_buckets(buckets).select(columns).join(lowered, "stock_id", "left_semi")
-    redone = boards.highlights(materialize(histories))
+    unchanged = prices.read_buckets(buckets, without=changed).select(columns)
+    histories = materialize(unchanged.join(lowered, "stock_id", "left_semi"))
+    of_changed = after.where(prices.lies_in(changed)).join(lowered, "stock_id", "left_semi")
+    redone = boards.highlights(histories, of_changed)
     return after.join(lowered, "stock_id", "left_anti").unionByName(redone)
 
 

@@ -7,7 +7,7 @@ from quotelake.schemas import PRICE_FEED
 from quotelake.streaming import boards
 from tests import builders as build
 from tests.builders import day, write
-from tests.support import rows, shuffled_rows
+from tests.support import rows, rows_read, shuffled_rows
 
 
 @pytest.fixture
@@ -37,3 +37,21 @@ def test_a_lowered_peak_gives_way_to_the_earliest_equal_one_even_in_an_unchanged
     assert peaks(shown) == [(day(100),)]
     history = boards.dashboard_table(shown).read().where("section = 'history'")
     assert rows(history, "row_rank", "price_date") == [(n, day(400 - n)) for n in range(1, 11)]
+
+
+def test_a_lowered_peak_does_not_have_the_changed_months_read_again(spark, shown):
+    corrections = build.writes(*(write(400 + n, 1, 1, n, 11) for n in range(0, 400, 25)))
+    merge_writes(shown, PRICE_FEED, corrections, True)
+    assert 400 < rows_read(spark, lambda: boards.refresh_dashboard(shown)) < 3 * 400
+    assert peaks(shown) == [(day(0),)]
+    history = boards.dashboard_table(shown).read().where("section = 'history'")
+    assert rows(history, "row_rank", "price_date") == [(n, day(400 - n)) for n in range(1, 11)]
+
+
+def test_a_new_peak_among_the_newest_days_is_in_the_history_once_when_all_months_change(shown):
+    corrections = (write(400 + n, 1, 1, n, 10) for n in range(0, 400, 25))
+    merge_writes(shown, PRICE_FEED, build.writes(*corrections, write(900, 1, 1, 398, 20)), True)
+    boards.refresh_dashboard(shown)
+    assert peaks(shown) == [(day(398),)]
+    history = boards.dashboard_table(shown).read().where("section = 'history'")
+    assert rows(history, "row_rank", "price_date") == [(n, day(400 - n)) for n in range(1, 11)]

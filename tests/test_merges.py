@@ -1,12 +1,12 @@
 """What a merge of streamed writes stores, and how many rows it moves for that."""
 
 from quotelake.plans.upsert import merge_writes
-from quotelake.schemas import PRICE_FEED
+from quotelake.schemas import PRICE_FEED, PRICE_WRITES
 from quotelake.sources.store import Store
 from tests import builders as build
 from tests.awkward_export import write_export
 from tests.builders import day, write
-from tests.support import rows, rows_read, shuffled_rows
+from tests.support import hot_above, rows, rows_read, settings, shuffled_rows
 
 
 def exported(spark, folder, prices: list[dict]) -> Store:
@@ -83,3 +83,24 @@ def test_a_late_write_publishes_nothing_whichever_job_wrote_its_month_last(spark
     merge(store, write(5, 7, 1, 2, 99))
     assert len(store.prices.publications()) == 3
     assert rows(store.prices.read(), "close_price") == [(11,), (12,), (13,)]
+
+
+def test_a_batch_with_an_unknown_stock_is_read_three_times(spark, store, tmp_path):
+    store.stocks.replace(build.stocks(build.stock(1, "ACME")))
+    merge(store, write(-1, 0, 99, 0))
+    sent = build.writes(*(write(n, 1, 1 if n else 99, n % 5) for n in range(1000)))
+    sent.coalesce(1).write.parquet(str(tmp_path / "batch"))
+    batch = spark.read.parquet(str(tmp_path / "batch"))
+    with settings(spark, hot_above(999)):
+        assert 1000 < rows_read(spark, lambda: merge_writes(store, PRICE_FEED, batch, True)) < 3100
+
+
+def test_unknown_stocks_writes_are_set_aside_once_among_copies_null_ids_and_hot_stocks(spark, store):
+    store.stocks.replace(build.stocks(build.stock(1, "ACME")))
+    batch = [write(n, None, stock, 20 * n) for n, stock in enumerate([98, 1, None, 99, 99, 99, 99])] * 2
+    with settings(spark, hot_above(4)):
+        for sent in (batch[:4], batch):
+            merge(store, *sent)
+    set_aside = store.log(f"unknown_stock_writes/{PRICE_FEED}", PRICE_WRITES, ["write_id"]).read()
+    assert rows(set_aside, "write_id", "stock_id") == [(0, 98), (3, 99), (4, 99), (5, 99), (6, 99)]
+    assert rows(store.prices.read(), "source_id") == [(1,)]
